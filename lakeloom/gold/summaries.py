@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.frames import all_present, union_all
+from lakeloom.frames import all_present, union_all, with_computed_once
+from lakeloom.functions.times import utc_day
 from lakeloom.gold.publishing import with_day
 from lakeloom.gold.tables import DAY
 from lakeloom.operators.joins import lookup, reconcile
@@ -18,6 +19,9 @@ from lakeloom.silver.flights import mean_delays
 from lakeloom.silver.passengers import conform_checkins, conform_tickets, conform_weather
 from lakeloom.storage.scratch import materialize
 
+# What a check-in lacks; 0 is nothing.
+_NO_FLIGHT, _NO_DAY, _NEITHER = 1, 2, 3
+
 
 def flight_stats(checkins: DataFrame, tickets: DataFrame, delays: DataFrame, processed_at: datetime) -> DataFrame:
     """Each merged flight's route, mean delay and number of distinct passengers.
@@ -55,28 +59,31 @@ def _merged_counts(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
     passenger's tickets are totalled once for each kind of gap among their check-ins. An unpaired
     ticket is like one paired with a check-in that lacks both.
     """
-    gap_columns = ["lacks_flight", "lacks_day"]
-    lacks_flight, lacks_day = map(F.col, gap_columns)
-    checkins = materialize(
-        with_day(conform_checkins(checkins))
-        .groupBy(*BOOKING, DAY)
-        .agg(F.count("*").alias("checkin_rows"))
-        .withColumns({"lacks_flight": F.isnull("flight_id"), "lacks_day": F.isnull(DAY)}),
-        "checkins",
+    gap = F.col("gap")
+    checkins = with_computed_once(conform_checkins(checkins), DAY, utc_day("created_at")).select(*BOOKING, DAY)
+    lacks = F.isnull("flight_id").cast("int") * _NO_FLIGHT + F.isnull(DAY).cast("int") * _NO_DAY
+    checkins = checkins.withColumn("gap", lacks)
+    incomplete = materialize(checkins.where(gap > 0).groupBy(*checkins.columns).count(), "incomplete")
+
+    gaps = checkins.groupBy("passenger_id").agg(
+        F.array_compact(F.array(*[F.max(F.when(gap == kind, kind)) for kind in range(_NEITHER + 1)])).alias("gaps")
     )
-    gaps = checkins.groupBy("passenger_id").agg(F.collect_set(F.struct(*gap_columns)).alias("gaps"))
-    lacks_both = F.array(F.struct(*[F.lit(True).alias(name) for name in gap_columns]))
     tickets = with_day(conform_tickets(tickets)).select(*BOOKING, DAY, F.isnotnull("ticket_price").alias("priced"))
     tickets = materialize(
         lookup(tickets, gaps, ["passenger_id"])
-        .select(*tickets.columns, F.inline(F.coalesce("gaps", lacks_both)))
-        .withColumns({"flight_id": F.when(lacks_flight, F.col("flight_id")), DAY: F.when(lacks_day, F.col(DAY))})
-        .groupBy(*BOOKING, DAY, *gap_columns)
+        .withColumn("gap", F.explode_outer("gaps"))
+        .fillna({"gap": _NEITHER})
+        .groupBy(
+            "passenger_id",
+            gap,
+            F.when(gap.isin(_NO_FLIGHT, _NEITHER), F.col("flight_id")).alias("flight_id"),
+            F.when(gap.isin(_NO_DAY, _NEITHER), F.col(DAY)).alias(DAY),
+        )
         .agg(F.count("*").alias("ticket_rows"), F.bool_or("priced").alias("priced")),
         "tickets",
     )
-    rows = F.coalesce("checkin_rows", F.lit(1)) * F.coalesce("ticket_rows", F.lit(1))
-    merged = reconcile(checkins, tickets, ["passenger_id", *gap_columns])
+    merged = reconcile(union_all([checkins.where(gap == 0), incomplete]), tickets, ["passenger_id", "gap"])
+    rows = F.coalesce("count", F.lit(1)) * F.coalesce("ticket_rows", F.lit(1))
     return merged.select(*BOOKING, DAY, rows.alias("rows"), "priced")
 
 

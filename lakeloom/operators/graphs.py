@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import union_all
-from lakeloom.operators.hot_keys import find_hot_keys
+from lakeloom.operators.hot_keys import find_hot_keys, is_small
 from lakeloom.operators.joins import lookup, lookup_around, pair
 from lakeloom.storage.scratch import materialize, materialize_with
 
@@ -99,7 +99,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         levels.append(level)
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """``(node, score)``: the weighted PageRank of the ``(src, dst, weight)`` edges.
 
     The scores are proportional to the solution of ``x = c + damping * P'x``, in which dead ends
@@ -107,35 +107,35 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     Between passes the scores are scaled to sum to 1, and ``c`` to the share that then jumps.
 
     Args:
-        tolerance: stop once a pass moves the scores by less than this in total.
+        tolerance: stop once a whole pass moves the scores by less than this in total.
     """
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct().join(outflow, "src", "left")
-    jump_chance = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
-    state, size = materialize_with(
-        nodes.select(F.col("src").alias("node"), jump_chance.alias("jump_chance")), "nodes", F.count("*")
+    score, weight = F.col("score"), F.col("weight")
+    outflow = F.sum(F.when(F.col("end") == 0, weight))
+    nodes = (
+        edges.select(F.posexplode(F.array(*_ENDS)).alias("end", "node"), weight)
+        .groupBy("node")
+        .agg(outflow.alias("outflow"), F.sum(weight).cast("double").alias("score"))
     )
+    sums = F.sum(score), F.sum(score * F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping))
+    nodes, size, total, jumping = materialize_with(nodes, "scores", F.count("*"), *sums)
     if not size:
-        return state.select("node", F.lit(0.0).alias("score"))
+        return nodes.select("node", score)
 
     # Every node gets a weightless loop, so that one without inflow is not lost in the join.
-    follows = lookup(edges, outflow, ["src"]).select("src", "dst", (damping * F.col("weight") / F.col("outflow")))
-    loops = state.select("node", "node", F.lit(0.0))
-    moves = materialize(follows.toDF("node", "dst", "chance").union(loops), "moves")
-    hubs = find_hot_keys(["node"], moves)
-
-    score, before = F.col("score"), F.col("before")
-    state = state.withColumns({"score": F.lit(1 / size), "before": F.lit(0.0)})
-    while True:
-        total, jumping, moved = state.agg(
-            F.sum(score), F.sum(score * F.col("jump_chance")), F.sum(F.abs(score - before))
-        ).first()
-        state = state.withColumn("score", score / total)
-        scores = state.select("node", "score")
-        if moved < tolerance:
-            return scores
+    follows = lookup(edges.withColumnRenamed("src", "node"), nodes, ["node"])
+    moves = follows.select("node", "dst", (damping * weight / F.col("outflow")).alias("chance"))
+    moves = materialize(moves.union(nodes.select("node", "node", F.lit(0.0))), "moves")
+    hubs = None if is_small(moves) else find_hot_keys(["node"], moves)
+
+    moved = 1.0
+    while moved >= tolerance:
+        scores = nodes.select("node", (score / total).alias("score"))
         for _ in range(_RANK_STEPS_PER_PASS):
+            # The scores leave each aggregate partitioned by node, so a merge join moves nothing more.
+            flows = lookup_around(hubs, moves, scores.hint("merge"), ["node"], "inner")
             inflow = F.sum(score * F.col("chance")) + jumping / total / size
-            flows = lookup_around(hubs, moves, scores, ["node"], "inner")
             scores = flows.groupBy(F.col("dst").alias("node")).agg(inflow.alias("score"))
-        state = materialize(state.select("node", "jump_chance", score.alias("before")).join(scores, "node"), "scores")
+        before = nodes.select("node", "outflow", (score / total).alias("before"))
+        change = F.sum(F.abs(score - F.col("before")))
+        nodes, moved, total, jumping = materialize_with(before.join(scores, "node"), "scores", change, *sums)
+    return nodes.select("node", (score / total).alias("score"))

@@ -6,6 +6,7 @@ found, so an estimate is enough, and a key that is not listed simply takes the o
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,64 +18,84 @@ from lakeloom.frames import all_present, union_all
 ROWS_PER_TASK = "spark.lakeloom.hotKeys.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-LEFT_SLICES, RIGHT_SLICES = "_left_slices", "_right_slices"
-
-# These two bound what is broadcast. A key outside the heaviest 1,000 has under 0.1% of the work.
+# A key outside the heaviest 1,000 has under 0.1% of the work.
 MAX_HOT_KEYS = 1_000
 MAX_SLICES = 32_768
 
 _PROBES_PER_TASK = 1_000
 
 
+def _fingerprints(keys: Sequence[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a key. Together they tell any two keys apart."""
+    return F.xxhash64(F.lit(1), *keys), F.xxhash64(F.lit(2), *keys)
+
+
+@dataclass(frozen=True)
+class HotKey:
+    """A key, known by its fingerprints, and the slices into which each side's rows are divided."""
+
+    fingerprints: tuple[int, int]
+    left_slices: int
+    right_slices: int
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """Attributes:
-    table: the keys, each with the number of slices for its left and for its right rows.
-    slices: the number of tasks that all of them together deserve.
-    """
+    """At most ``MAX_HOT_KEYS`` keys of the given columns, heaviest first, as column expressions."""
+
+    columns: Sequence[str]
+    found: Sequence[HotKey]
 
-    table: DataFrame
-    slices: int
+    def is_hot(self) -> Column:
+        """Whether a row's key is among them; the test is one hash look-up."""
+        return _fingerprints(self.columns)[0].isin([key.fingerprints[0] for key in self.found])
+
+    def slices(self) -> Column:
+        """A row's ``[left slices, right slices]``; ``[1, 1]`` for ordinary and for null keys."""
+        entries = (f"{key.fingerprints[1]}L, array({key.left_slices}, {key.right_slices})" for key in self.found)
+        listed = F.expr(f"map({', '.join(entries)})")[_fingerprints(self.columns)[1]]
+        return F.coalesce(F.when(self.is_hot() & all_present(self.columns), listed), F.array(F.lit(1), F.lit(1)))
+
+    def total_slices(self) -> int:
+        """The number of tasks that the left rows of all of them deserve."""
+        return min(sum(key.left_slices for key in self.found), MAX_SLICES)
+
+
+def _grid(left_rows: float, right_rows: float, cells: int) -> tuple[int, int]:
+    """Slices per side. Square cells copy the fewest rows; a side with one row is not divided."""
+    right_slices = max(1, min(cells, isqrt(int(cells * right_rows / left_rows))))
+    return ceil(cells / right_slices), right_slices
 
 
 def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys | None:
     """The keys that are too heavy in ``left``, or in its join with ``right``; None if none is.
 
-    This runs one small job that reads only the key columns.
+    This runs one small job that reads only the key columns. A side is only divided for a key that
+    was seen on that side.
     """
-    spark = left.sparkSession
-    budget = int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    budget = int(left.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
     fraction = min(1.0, _PROBES_PER_TASK / budget)
+    sides = {"left": left} if right is None else {"left": left, "right": right}
+    probes = union_all(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items())
 
-    sides = [left.select(*keys, F.lit(True).alias("_is_left"))]
-    if right is not None:
-        sides.append(right.select(*keys, F.lit(False).alias("_is_left")))
-    sizes = (
-        union_all(sides)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg(
-            F.greatest(F.count_if("_is_left") / fraction, F.lit(1.0)).alias("_m"),
-            F.greatest(F.count_if(~F.col("_is_left")) / fraction, F.lit(1.0)).alias("_n"),
-        )
-    )
-
-    m, n = F.col("_m"), F.col("_n")
-    work = F.when(all_present(keys), m * n).otherwise(F.greatest(m, n))
-    cells = F.ceil(F.least(work / budget, F.lit(MAX_SLICES)))
-    # Square cells copy the fewest rows. A side on which the key was not seen gets one slice.
-    right_slices = F.greatest(F.least(F.floor(F.sqrt(cells * n / m)), cells), F.lit(1))
+    m, n = (F.greatest(F.count_if(F.col("_side") == side) / fraction, F.lit(1.0)) for side in ("left", "right"))
+    work = F.when(F.bool_or(all_present(keys)), m * n).otherwise(F.greatest(m, n))
     heaviest = (
-        sizes.where(work > budget)
-        .orderBy(work.desc())
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.ceil(cells / right_slices).alias(LEFT_SLICES), right_slices.alias(RIGHT_SLICES))
-        .toArrow()
+        probes.sample(fraction=fraction, seed=0)
+        .groupBy(*_fingerprints(keys))
+        .agg(m.alias("m"), n.alias("n"), work.alias("work"))
+        .where(F.col("work") > budget)
+        .orderBy(F.desc("work"))
+        .take(MAX_HOT_KEYS)
     )
-    if heaviest.num_rows == 0:
-        return None
-    slices = min(sum(heaviest[LEFT_SLICES].to_pylist()), MAX_SLICES)
-    return HotKeys(F.broadcast(spark.createDataFrame(heaviest)), slices)
+    found = [HotKey(key[:2], *_grid(key.m, key.n, min(ceil(key.work / budget), MAX_SLICES))) for key in heaviest]
+    return HotKeys(keys, found) if found else None
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def scatter(rows: DataFrame) -> Column:

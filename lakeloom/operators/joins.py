@@ -1,7 +1,8 @@
 """Equi-joins that spread hot keys over many tasks and return exactly what a plain join returns.
 
 Adaptive execution splits neither a full outer join nor a join whose other side is an aggregate on
-the same key, and those are the joins that this library lives on.
+the same key, and those are the joins that this library lives on. Where a side is small enough for
+Spark to broadcast, nothing is shuffled by key and a plain join is used.
 """
 
 from collections.abc import Sequence
@@ -10,41 +11,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import all_present
-from lakeloom.operators.hot_keys import LEFT_SLICES, RIGHT_SLICES, HotKeys, find_hot_keys, scatter
+from lakeloom.operators.hot_keys import HotKeys, find_hot_keys, is_small, scatter
 
 _CELL, _LEFT_COPIED, _RIGHT_COPIED = "_cell", "_left_copied", "_right_copied"
 
 
-def _on_grid(rows: DataFrame, keys: Sequence[str], hot: HotKeys, is_left: bool) -> DataFrame:
+def _on_grid(rows: DataFrame, hot: HotKeys, is_left: bool) -> DataFrame:
     """Place one side's rows on each key's grid of left slices by right slices.
 
     A row takes one slice of its own side and is copied along the other, so every left row meets
     every right row in exactly one cell. An ordinary key has a single cell. Rows with a null key
     meet nothing and are scattered.
     """
-    own, other = (LEFT_SLICES, RIGHT_SLICES) if is_left else (RIGHT_SLICES, LEFT_SLICES)
-    own_step, other_step = (F.col(RIGHT_SLICES), F.lit(1)) if is_left else (F.lit(1), F.col(RIGHT_SLICES))
+    left_slices, right_slices = F.col("_slices")[0], F.col("_slices")[1]
+    own, other = (left_slices, right_slices) if is_left else (right_slices, left_slices)
+    own_step, other_step = (right_slices, 1) if is_left else (1, right_slices)
     first_cell = (
-        F.when(F.col(own).isNotNull(), F.pmod(scatter(rows), F.col(own)) * own_step)
-        .when(all_present(keys), 0)
-        .otherwise(scatter(rows))
+        F.when(~all_present(hot.columns), scatter(rows)).when(own > 1, F.pmod(scatter(rows), own) * own_step).otherwise(0)
     )
-    copies = F.coalesce(F.col(other), F.lit(1))
     return (
-        rows.join(hot.table, list(keys), "left")
+        rows.withColumn("_slices", hot.slices())
         .withColumn(_CELL, first_cell)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        .withColumn("_copy", F.explode_outer(F.sequence(F.lit(0), other - 1)))
         .select(
             *rows.columns,
-            (F.col(_CELL) + F.coalesce(F.col("_copy") * other_step, F.lit(0))).alias(_CELL),
-            (copies > 1).alias(_LEFT_COPIED if is_left else _RIGHT_COPIED),
+            (F.col(_CELL) + F.col("_copy") * other_step).alias(_CELL),
+            (other > 1).alias(_LEFT_COPIED if is_left else _RIGHT_COPIED),
         )
     )
 
 
-def _join_on_grid(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
-    left, right = _on_grid(left, keys, hot, is_left=True), _on_grid(right, keys, hot, is_left=False)
-    return left.join(right, [*keys, _CELL], how).drop(_CELL)
+def _join_on_grid(left: DataFrame, right: DataFrame, how: str, hot: HotKeys) -> DataFrame:
+    if left.select(*hot.columns).dtypes != right.select(*hot.columns).dtypes:
+        raise TypeError(f"The keys {hot.columns} must have the same types on both sides.")
+    left, right = _on_grid(left, hot, is_left=True), _on_grid(right, hot, is_left=False)
+    return left.join(right, [*hot.columns, _CELL], how).drop(_CELL)
 
 
 def lookup(
@@ -56,7 +57,8 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         like: a frame with about the same keys as ``rows`` that is cheaper to read.
     """
-    return lookup_around(find_hot_keys(keys, rows if like is None else like), rows, table, keys, how)
+    hot = None if is_small(table) else find_hot_keys(keys, rows if like is None else like)
+    return lookup_around(hot, rows, table, keys, how)
 
 
 def lookup_around(hot: HotKeys | None, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -65,7 +67,7 @@ def lookup_around(hot: HotKeys | None, rows: DataFrame, table: DataFrame, keys:
         raise ValueError(f"A lookup cannot be a {how!r} join.")
     if hot is None:
         return rows.join(table, list(keys), how)
-    return _join_on_grid(rows, table, keys, how, hot).drop(_LEFT_COPIED, _RIGHT_COPIED)
+    return _join_on_grid(rows, table, how, hot).drop(_LEFT_COPIED, _RIGHT_COPIED)
 
 
 def pair(
@@ -87,7 +89,9 @@ def pair(
         raise ValueError(f"Cannot pair rows by a {how!r} join.")
     if (how == "full" and like is not None) or (how != "inner" and right_like is not None):
         raise ValueError(f"A {how} join must look at the true keys of the other side.")
-    hot = find_hot_keys(keys, left if like is None else like, right if right_like is None else right_like)
+    hot = None
+    if how == "full" or not is_small(right):
+        hot = find_hot_keys(keys, left if like is None else like, right if right_like is None else right_like)
     if hot is None:
         return left.join(right, list(keys), how)
 
@@ -96,7 +100,7 @@ def pair(
     def spare(copied: str, partner: str) -> Column:
         return F.col(copied).eqNullSafe(True) & F.col(partner).isNull()
 
-    joined = _join_on_grid(left, right, keys, how, hot)
+    joined = _join_on_grid(left, right, how, hot)
     is_spare = spare(_LEFT_COPIED, _RIGHT_COPIED) | spare(_RIGHT_COPIED, _LEFT_COPIED)
     return joined.where(~is_spare).drop(_LEFT_COPIED, _RIGHT_COPIED)
 

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakeloom.operators.hot_keys import find_hot_keys, scatter
+from lakeloom.operators.hot_keys import find_hot_keys, is_small, scatter
 from lakeloom.storage.scratch import materialize
 
 _SEGMENT, _CARRY = "_segment", "_carry"
@@ -41,17 +41,18 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Self:
         """Arrange ``rows``. ``like`` is a frame with about the same keys that is cheaper to read."""
-        hot = find_hot_keys(keys, rows if like is None else like)
+        like = rows if like is None else like
+        hot = None if is_small(like.select(*keys)) else find_hot_keys(keys, like)
         if hot is None:
             return cls(keys, order, rows)
         segmented = (
-            rows.join(hot.table, list(keys), "left_semi")
+            rows.where(hot.is_hot())
             .withColumn(_SEGMENT, scatter(rows))
-            .repartitionByRange(hot.slices, *keys, *order, _SEGMENT)
+            .repartitionByRange(hot.total_slices(), *keys, *order, _SEGMENT)
             .withColumn(_SEGMENT, F.spark_partition_id())
         )
         # Range bounds are drawn anew by every job, so the segments are fixed by writing them.
-        return cls(keys, order, rows.join(hot.table, list(keys), "left_anti"), materialize(segmented, "segments"))
+        return cls(keys, order, rows.where(~hot.is_hot()), materialize(segmented, "segments"))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeloom.concurrency import run_together
 from lakeloom.frames import union_all
 from lakeloom.operators.conform import conform
-from lakeloom.operators.hot_keys import find_hot_keys
+from lakeloom.operators.hot_keys import find_hot_keys, is_small
 from lakeloom.operators.joins import enrich, lookup, lookup_around, reconcile
 from lakeloom.schemas import BOOKING, DOUBLE, INSTANT, TEXT, layout
 from lakeloom.storage.scratch import materialize
@@ -100,7 +100,8 @@ def refresh_silver(silver: VersionedTable, bronze: Sources, increment: Sources)
     touched = materialize(units.distinct(), "touched")
 
     stored = silver.read()
-    hot = find_hot_keys(["_unit"], _with_unit(union_all([stored, _bookings(new_checkins, new_tickets)])))
+    all_units = _with_unit(union_all([stored, _bookings(new_checkins, new_tickets)]))
+    hot = None if is_small(touched) else find_hot_keys(["_unit"], all_units)
 
     def select(rows: DataFrame, how: str) -> DataFrame:
         return lookup_around(hot, _with_unit(rows), touched, ["_unit"], how).drop("_unit")

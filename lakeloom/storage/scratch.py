@@ -41,8 +41,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int | float | None]:
-    """``materialize``, together with one aggregate that is gathered during the write."""
+def materialize_with(rows: DataFrame, label: str, *measures: Column) -> tuple:
+    """``materialize``, followed by the value of each aggregate, gathered during the write."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")), label)
-    return stored, observation.get["value"]
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    stored = materialize(rows.observe(observation, *[measure.alias(name) for name, measure in named.items()]), label)
+    return stored, *map(observation.get.get, named)

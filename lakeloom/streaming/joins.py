@@ -47,21 +47,23 @@ class _RunningJoin:
     def run(self, left: DataFrame, right: DataFrame, folder: str) -> DataFrame:
         """Take in what the two streams hold, and return the whole result."""
         spark = left.sparkSession
-        streams = {"left": left, "right": right}
-        seen = {side: VersionedTable(spark, f"{folder}/{side}", rows.schema) for side, rows in streams.items()}
+        both = union_all([left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))])
+        arrivals = VersionedTable(spark, f"{folder}/arrivals", both.schema.toNullable())
         result = VersionedTable(spark, f"{folder}/rows", StructType([*self.schema, *layout(is_paired=FLAG)]))
 
+        def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            return rows.where("is_left").select(*left.columns), rows.where(~F.col("is_left")).select(*right.columns)
+
         def apply(batch: DataFrame, batch_no: int) -> None:
-            for side, table in seen.items():
-                table.append(batch.where(F.col("side") == side), batch_no)
-            new_left, new_right = (table.written_in(batch_no) for table in seen.values())
+            arrivals.append(batch, batch_no)
+            new_left, new_right = sides(arrivals.written_in(batch_no))
             joins = [partial(self.pairs_and_unpaired, new_left, new_right)]
             if batch_no:
-                old_left, old_right = (table.read(before=batch_no) for table in seen.values())
+                old_left, old_right = sides(arrivals.read(before=batch_no))
                 joins += [partial(self.pairs, new_left, old_right), partial(self.pairs, old_left, new_right)]
             result.append(union_all(run_together(spark, joins)).fillna({_PAIRED: True}), batch_no)
 
-        for_each_batch(union_all(rows.withColumn("side", F.lit(side)) for side, rows in streams.items()), folder, apply)
+        for_each_batch(both, folder, apply)
         return self._current(result.read())
 
     def _current(self, stored: DataFrame) -> DataFrame:
