@@ -59,7 +59,8 @@ SELECT * EXCLUDE (made) FROM (
                    WHEN made IS NULL THEN 'unreadable_time'
                    WHEN made <= {EPOCH} THEN 'not_after_epoch'
                    WHEN made > delivered_at THEN 'future_time' END AS reason
-    FROM (SELECT * REPLACE (timezone('UTC', delivered_at) AS delivered_at), {instant("created_at")} AS made FROM checkins))
+    FROM (SELECT * REPLACE (timezone('UTC', delivered_at) AS delivered_at), {instant("created_at")} AS made
+          FROM checkins))
 WHERE reason IS NOT NULL"""
 
 _BY_HEADER = ", ".join(

@@ -64,7 +64,7 @@ def load_with_lookback(
     previous = bronze.last_entry()
     horizon = previous.mark - lookback
     recent = newer_than(source.read(bronze.spark, horizon), bronze.cursor, horizon)
-    known = newer_than(bronze.read(), bronze.cursor, horizon).select(*identity)
+    known = bronze.newer_than(horizon).select(*identity)
     unseen = recent.dropDuplicates(list(identity)).join(known, list(identity), "left_anti").select(*recent.columns)
     rows = unseen.withColumn(RECOVERED, instant_of(unseen, bronze.cursor) <= F.lit(previous.mark))
     return _finish(bronze, _write(rows, bronze, previous, load_no))

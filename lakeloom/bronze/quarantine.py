@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from lakeloom.bronze.loading import load
 from lakeloom.bronze.table import BronzeTable
+from lakeloom.concurrency import run_together
 from lakeloom.functions.times import EPOCH
 from lakeloom.operators.conform import with_instant
 from lakeloom.schemas import CHECKINS, TEXT, layout
@@ -35,7 +36,10 @@ def screen_checkins(checkins: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_screened(checkins: DataFrame, bronze: BronzeTable, quarantine: VersionedTable) -> LogEntry | None:
-    """Load the accepted rows, which alone set the mark, and make the rejected ones the quarantine."""
+    """Load the accepted rows, which alone set the mark, and make the rejected ones the quarantine.
+
+    Pass all check-ins of the drop: a row that was mended or withdrawn then leaves the quarantine.
+    """
     accepted, rejected = screen_checkins(checkins)
-    quarantine.overwrite(rejected)
-    return load(FrameSource(lambda: accepted), bronze)
+    writes = [lambda: load(FrameSource(lambda: accepted), bronze), lambda: quarantine.overwrite(rejected)]
+    return run_together(bronze.spark, writes)[0]

@@ -7,19 +7,29 @@ from pyspark.sql.types import StructType
 
 from lakeloom.bronze.compaction import compact
 from lakeloom.bronze.loading import load, load_with_lookback, stage, with_load_marks
-from lakeloom.bronze.mixed_headers import OTHER_FIELDS, checkins_in_files
-from lakeloom.bronze.quarantine import QUARANTINE, load_screened
+from lakeloom.bronze.quarantine import load_screened
 from lakeloom.bronze.readiness import readiness
 from lakeloom.bronze.table import LOAD_NO
 from lakeloom.functions.times import utc
 from lakeloom.operators.conform import with_instant
-from lakeloom.plans.lake import trial_lake
-from lakeloom.schemas import API, CHECKIN_HEADER, CSV, FLAG, INT, SQL, TICKETS, WEATHER_RECORD, layout
+from lakeloom.plans.trials import trial_lake
+from lakeloom.schemas import (
+    API,
+    CHECKIN_HEADER,
+    CSV,
+    FLAG,
+    INT,
+    OPTIONAL_CHECKIN_COLUMNS,
+    SQL,
+    TICKETS,
+    WEATHER_RECORD,
+    layout,
+)
 from lakeloom.sources.base import FrameSource
 from lakeloom.sources.extracts import Extracts
+from lakeloom.sources.mixed_headers import OTHER_FIELDS, records_by_header
 from lakeloom.sources.web_service import answer_records
 from lakeloom.storage.scratch import scratch_path
-from lakeloom.storage.versioned_table import VersionedTable
 
 FEBRUARY, MARCH = utc(2024, 2, 1), utc(2024, 3, 1)
 
@@ -50,7 +60,8 @@ def bronze_backfill_late_tickets(spark: SparkSession, data_dir: str) -> DataFram
     """Three monthly ticket loads that look 72 hours behind the mark for late commits."""
     extracts, bronze = Extracts(spark, data_dir), trial_lake(spark).bronze(SQL)
     for load_no, end in enumerate((FEBRUARY, MARCH, None), start=1):
-        load_with_lookback(FrameSource(extracts.before(end).tickets), bronze, ["version_id"], timedelta(hours=72), load_no)
+        source = FrameSource(extracts.before(end).tickets)
+        load_with_lookback(source, bronze, ["version_id"], timedelta(hours=72), load_no)
     return bronze.read().to(StructType([*TICKETS, *layout(load_no=INT, recovered=FLAG)]))
 
 
@@ -71,13 +82,13 @@ def bronze_compact_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkin_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check-ins that a screened load keeps out of bronze, each with the reason."""
     lake = trial_lake(spark)
-    quarantine = VersionedTable(spark, f"{lake.folders['bronze']}/quarantine", QUARANTINE)
-    load_screened(Extracts(spark, data_dir).checkins(), lake.bronze(CSV), quarantine)
-    return quarantine.read()
+    load_screened(Extracts(spark, data_dir).checkins(), lake.bronze(CSV), lake.quarantine)
+    return lake.quarantine.read()
 
 
 def bronze_load_mixed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first load of undecoded check-in files, each read by its own header."""
-    bronze = trial_lake(spark).bronze(CSV)
-    load(FrameSource(lambda: checkins_in_files(Extracts(spark, data_dir).checkin_files())), bronze)
-    return bronze.read().drop(OTHER_FIELDS, LOAD_NO)
+    files, bronze = Extracts(spark, data_dir).checkin_files(), trial_lake(spark).bronze(CSV)
+    checkins = with_instant(records_by_header(files, CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS), "created_at")
+    load(FrameSource(lambda: checkins), bronze)
+    return bronze.read().drop("delivered_at", OTHER_FIELDS, LOAD_NO)

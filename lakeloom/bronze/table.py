@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeloom.functions.times import from_micros
-from lakeloom.operators.conform import instant_of
 from lakeloom.frames import empty_frame, union_all
+from lakeloom.functions.times import from_micros
+from lakeloom.operators.conform import instant_of, newer_than
 from lakeloom.storage import files
 from lakeloom.storage.control_log import ControlLog, LogEntry
 
@@ -53,6 +53,21 @@ class BronzeTable:
         """
         return self._scan(*self._live(self.log.history(self.source)))
 
+    def loaded_after(self, entry_no: int) -> DataFrame:
+        """The rows that were added after an entry of the log."""
+        batches, _ = self._live(self.log.history(self.source))
+        return self._scan([entry for entry in batches if entry.entry_no > entry_no], with_inherited=False)
+
+    def newer_than(self, time: datetime) -> DataFrame:
+        """The rows strictly after a time. Batches that end before it are not opened."""
+        batches, has_inherited = self._live(self.log.history(self.source))
+        rows = self._scan([entry for entry in batches if entry.mark > time], has_inherited)
+        return newer_than(rows, self.cursor, time)
+
+    def was_rewound_after(self, entry_no: int) -> bool:
+        """Whether rows may have been taken out since an entry of the log."""
+        return any(entry.replaces for entry in self.log.history(self.source) if entry.entry_no > entry_no)
+
     def write_batch(self, rows: DataFrame, previous: LogEntry) -> LogEntry | None:
         """Write rows that readers do not see yet, and return the entry that will ``commit`` them.
 

@@ -1,64 +1,113 @@
-"""The command line: one subcommand per job, each taking the path of a configuration file."""
+"""The command line: one subcommand per job of a lake, and ``query`` for a folder of extracts."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from lakeloom.plans import jobs
+from lakeloom.bronze import queries as bronze
+from lakeloom.gold import queries as gold
+from lakeloom.models import queries as models
+from lakeloom.plans import jobs, reporting, streams, upkeep
 from lakeloom.plans.lake import SOURCE_NAMES, Lake
+from lakeloom.quality import queries as quality
+from lakeloom.reports import queries as reports
 from lakeloom.session import build_session
+from lakeloom.silver import queries as silver
 
-_SHOWN_ROWS = 10_000
+_SHOWN_ROWS = 100
+
+QUERIES = {
+    name: query
+    for module in (bronze, silver, gold, quality, reports, models)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
 
 
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
-    return time if time.tzinfo else time.replace(tzinfo=UTC)
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+_SOURCE = {"--source": {"choices": SOURCE_NAMES, "required": True}}
+
 # Each job with the options that it takes beyond the configuration.
 _JOBS = {
     jobs.daily_run: {},
     jobs.check_sources: {},
     jobs.report_readiness: {},
+    jobs.list_faulty_files: {},
     jobs.load_checkins: {},
+    jobs.load_screened_checkins: {},
     jobs.load_tickets: {},
+    jobs.backfill_tickets: {"--lookback-hours": {"type": float, "default": 72}},
     jobs.load_weather: {},
-    jobs.rewind: {"--source": {"choices": SOURCE_NAMES, "required": True}, "--to": {"type": _instant, "required": True}},
+    jobs.audit_bronze: _SOURCE,
+    jobs.rewind: {**_SOURCE, "--to": {"type": _instant, "required": True}},
+    jobs.compact_checkins: {},
     jobs.rebuild_silver: {},
+    upkeep.refresh_silver: {},
     jobs.rebuild_bookings: {},
+    upkeep.update_current_tickets: {},
+    upkeep.update_ticket_history: {},
+    upkeep.update_passenger_master: {},
     jobs.export_gold: {},
     jobs.append_gold: {"--first-open-day": {"type": date.fromisoformat, "required": True}},
     jobs.refresh_gold: {},
     jobs.declare_gold: {},
     jobs.fill_flight_stats: {"--processed-at": {"type": _instant}},
+    reporting.publish_report: {"--name": {"choices": reporting.REPORTS, "required": True}},
+    streams.run_stream: {"--name": {"choices": streams.STREAMS, "required": True}},
     jobs.list_unused: {},
 }
 
 
+def _run_job(job: Callable, config: str, **options: object) -> object:
+    return job(Lake.from_config(build_session(f"lakeloom {job.__name__}"), config), **options)
+
+
+def _run_query(name: str, extracts: str, output: str | None) -> DataFrame | None:
+    rows = QUERIES[name](build_session(f"lakeloom {name}"), extracts)
+    if output is None:
+        return rows
+    rows.write.parquet(output)
+    return None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeloom", description="Run one job of an airline data lake.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job, options in _JOBS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__.splitlines()[0])
         command.add_argument("config", help="path of the JSON configuration file")
-        command.set_defaults(job=job)
+        command.set_defaults(run=_run_job, job=job)
         for flag, settings in options.items():
             command.add_argument(flag, **settings)
+
+    command = commands.add_parser(
+        "query",
+        help="Run one query on a folder of Parquet extracts.",
+        epilog="\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    command.add_argument("extracts", help="folder that holds checkins.parquet, tickets.parquet and so on")
+    command.add_argument("--output", help="new folder for the whole result as Parquet; by default its start is shown")
+    command.set_defaults(run=_run_query)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print its report if it has one."""
+    """Run what the arguments name, and print its report if it has one."""
     options = vars(_parser().parse_args(arguments))
-    job, config_path = options.pop("job"), options.pop("config")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakeloom").setLevel(logging.INFO)
 
-    report = job(Lake.from_config(build_session(f"lakeloom {job.__name__}"), config_path), **options)
+    report = options.pop("run")(**options)
     if isinstance(report, DataFrame):
         report.show(_SHOWN_ROWS, truncate=False)
     elif report:

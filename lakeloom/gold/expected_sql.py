@@ -49,8 +49,10 @@ GOLD_REFRESH_CHANGED_DAYS = query(
 
 GOLD_DAILY_SUMMARY = query(f"""
 SELECT fecha, count(*) AS row_count, count(DISTINCT passenger_id) AS passengers, count(DISTINCT flight_id) AS flights,
-       count(DISTINCT booking) AS bookings, count(DISTINCT booking) FILTER (ticket_price IS NOT NULL) AS priced_bookings,
+       count(DISTINCT booking) AS bookings,
+       count(DISTINCT booking) FILTER (ticket_price IS NOT NULL) AS priced_bookings,
        count(DISTINCT booking) FILTER (weather_conditions IS NOT NULL) AS weather_bookings
-FROM (SELECT *, CASE WHEN passenger_id IS NOT NULL AND flight_id IS NOT NULL THEN [passenger_id, flight_id] END AS booking
+FROM (SELECT *,
+             CASE WHEN passenger_id IS NOT NULL AND flight_id IS NOT NULL THEN [passenger_id, flight_id] END AS booking
       FROM {gold(silver())})
 GROUP BY fecha""")

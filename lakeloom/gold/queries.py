@@ -7,7 +7,7 @@ from lakeloom.gold import publishing
 from lakeloom.gold.summaries import daily_summary
 from lakeloom.gold.tables import DECLARED_PASSENGER_SUMMARY, FLIGHT_STATS, PASSENGER_SUMMARY
 from lakeloom.plans import jobs
-from lakeloom.plans.lake import trial_lake, write_trial_config
+from lakeloom.plans.trials import trial_lake, write_trial_config
 from lakeloom.silver.passengers import build_silver
 from lakeloom.sources.extracts import Extracts
 
@@ -40,7 +40,7 @@ def gold_append_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts, lake = Extracts(spark, data_dir), trial_lake(spark)
     for cutoff in (utc(2024, 2, 1), utc(2024, 3, 1), utc(2024, 4, 1)):
         silver = build_silver(*extracts.before(cutoff).sources())
-        publishing.append_closed_days(lake.warehouse, lake.log, silver, cutoff.date())
+        publishing.append_closed_days(lake.warehouse, lake.progress_of(lake.folders["gold"]), silver, cutoff.date())
     return lake.warehouse.read(PASSENGER_SUMMARY)
 
 

@@ -11,7 +11,8 @@ SELECT ticket_id, ticket_price, sold_at < '2024-03-01' AS is_training FROM live_
 
 TICKET_NO_SHOWS = query("""
 SELECT ticket_id, sold_at < '2024-03-01' AS is_training,
-       NOT EXISTS (FROM checkins c WHERE c.passenger_id = t.passenger_id::VARCHAR AND c.flight_id = t.flight_id) AS no_show
+       NOT EXISTS (FROM checkins c WHERE c.passenger_id = t.passenger_id::VARCHAR AND c.flight_id = t.flight_id)
+           AS no_show
 FROM live_ticket t WHERE passenger_id IS NOT NULL AND flight_id IS NOT NULL AND sold_at IS NOT NULL""")
 
 DAILY_CHECKINS = query("""

@@ -85,6 +85,7 @@ def predict_no_shows(tickets: DataFrame, checkins: DataFrame, cutoff: datetime)
 
     is_training = F.col("sold_at") < F.lit(cutoff)
     label = F.when(is_training, F.col("no_show").cast("double"))
-    scored = predict_by_effects(materialize(rows, "tickets"), label, ["fare_class", "price_level", "status"], prior_rows=50)
+    features = ["fare_class", "price_level", "status"]
+    scored = predict_by_effects(materialize(rows, "tickets"), label, features, prior_rows=50)
     probability = F.least(F.greatest(F.col(PREDICTION), F.lit(0.0)), F.lit(1.0))
     return scored.where(~is_training).select("ticket_id", "no_show", probability.alias("probability"))

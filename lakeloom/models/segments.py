@@ -49,4 +49,5 @@ def segment_passengers(tickets: DataFrame, segments: int = 5, starts: int = 4) -
     }
     points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(buyers.withColumns(standardised))
     models = run_together(tickets.sparkSession, [partial(_fit, points, segments, seed) for seed in range(starts)])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).select(*buyers.columns, "segment")
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).select(*buyers.columns, "segment")

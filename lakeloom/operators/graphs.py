@@ -1,17 +1,20 @@
 """Graph algorithms as repeated joins. Each pass is written to the shared folder."""
 
+from collections.abc import Callable
 from itertools import count
+from math import ceil
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import union_all
-from lakeloom.operators.hot_keys import find_hot_keys, is_small
-from lakeloom.operators.joins import lookup, lookup_around, pair
+from lakeloom.operators.hot_keys import rows_per_task
+from lakeloom.operators.joins import lookup, pair
 from lakeloom.storage.scratch import materialize, materialize_with
 
 _ENDS = ("src", "dst")
-_RANK_STEPS_PER_PASS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,8 +75,8 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
         )
         open_before = open_walks
         walks, open_walks = materialize_with(longer.unionByName(walks.where("done")), "walks", unfinished)
-    done = F.col("done")
-    return walks.select("node", F.when(done, F.col("reached")).alias("root"), F.when(done, F.col("steps")).alias("steps"))
+    ending = F.when(F.col("done"), F.struct(F.col("reached").alias("root"), "steps"))
+    return walks.withColumn("ending", ending).select("node", "ending.*")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -99,43 +102,61 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         levels.append(level)
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def _block_solver(tolerance: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function that settles one block's scores; a closure, so executors need not have this package."""
+
+    def settle(nodes: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
+        places = pd.Index(nodes["node"])
+        starts, ends = places.get_indexer(moves["node"]), places.get_indexer(moves["dst"])
+        chances, inflow = moves["chance"].to_numpy(float), nodes["inflow"].to_numpy()
+        before, scores = np.zeros(len(nodes)), nodes["score"].to_numpy()
+        while np.abs(scores - before).sum() > tolerance * scores.sum():
+            before, scores = scores, inflow + np.bincount(ends, chances * scores[starts], len(nodes))
+        return nodes.assign(settled=scores)
+
+    return settle
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``(node, score)``: the weighted PageRank of the ``(src, dst, weight)`` edges.
 
-    The scores are proportional to the solution of ``x = c + damping * P'x``, in which dead ends
-    need no special term. So a step is one join and one aggregate, and several steps share a plan.
-    Between passes the scores are scaled to sum to 1, and ``c`` to the share that then jumps.
+    The nodes are hashed into as many blocks as the counted edges need. In each pass, a join carries
+    the flow between blocks, and every block then settles the flow within itself in one task (the
+    block Jacobi method). So a pass does the work of many plain steps.
 
     Args:
-        tolerance: stop once a whole pass moves the scores by less than this in total.
+        edges: read twice, so best a stored table.
+        tolerance: stop once the scores, which add up to 1, move by less than this in total.
     """
-    score, weight = F.col("score"), F.col("weight")
-    outflow = F.sum(F.when(F.col("end") == 0, weight))
+    score, settled, weight = F.col("score"), F.col("settled"), F.col("weight")
     nodes = (
         edges.select(F.posexplode(F.array(*_ENDS)).alias("end", "node"), weight)
         .groupBy("node")
-        .agg(outflow.alias("outflow"), F.sum(weight).cast("double").alias("score"))
+        .agg(F.sum(F.when(F.col("end") == 0, weight)).cast("double").alias("outflow"), F.count("*").alias("ends"))
+        .withColumn("settled", F.lit(1.0))
     )
-    sums = F.sum(score), F.sum(score * F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping))
-    nodes, size, total, jumping = materialize_with(nodes, "scores", F.count("*"), *sums)
+    sums = F.sum(settled), F.sum(settled * F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping))
+    nodes, size, ends, total, jumping = materialize_with(nodes, "scores", F.count("*"), F.sum("ends"), *sums)
     if not size:
-        return nodes.select("node", score)
+        return nodes.select("node", settled.alias("score"))
+    blocks = ceil(ends / 2 / rows_per_task(edges.sparkSession))
+
+    def block(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(blocks))
 
-    # Every node gets a weightless loop, so that one without inflow is not lost in the join.
     follows = lookup(edges.withColumnRenamed("src", "node"), nodes, ["node"])
-    moves = follows.select("node", "dst", (damping * weight / F.col("outflow")).alias("chance"))
-    moves = materialize(moves.union(nodes.select("node", "node", F.lit(0.0))), "moves")
-    hubs = None if is_small(moves) else find_hot_keys(["node"], moves)
-
-    moved = 1.0
-    while moved >= tolerance:
-        scores = nodes.select("node", (score / total).alias("score"))
-        for _ in range(_RANK_STEPS_PER_PASS):
-            # The scores leave each aggregate partitioned by node, so a merge join moves nothing more.
-            flows = lookup_around(hubs, moves, scores.hint("merge"), ["node"], "inner")
-            inflow = F.sum(score * F.col("chance")) + jumping / total / size
-            scores = flows.groupBy(F.col("dst").alias("node")).agg(inflow.alias("score"))
-        before = nodes.select("node", "outflow", (score / total).alias("before"))
-        change = F.sum(F.abs(score - F.col("before")))
-        nodes, moved, total, jumping = materialize_with(before.join(scores, "node"), "scores", change, *sums)
-    return nodes.select("node", (score / total).alias("score"))
+    moves = materialize(follows.select("node", "dst", (damping * weight / F.col("outflow")).alias("chance")), "moves")
+    within, between = moves.where(block("node") == block("dst")), moves.where(block("node") != block("dst"))
+    while True:
+        scores = nodes.select("node", "outflow", (settled / total).alias("score"))
+        flows = lookup(between, scores, ["node"], "inner")
+        carried = flows.groupBy(F.col("dst").alias("node")).agg(F.sum(score * F.col("chance")).alias("inflow"))
+        fed = scores.join(carried, "node", "left").withColumn("inflow", F.zeroifnull("inflow") + jumping / total / size)
+        solved = (
+            fed.groupBy(block("node"))
+            .cogroup(within.groupBy(block("node")))
+            .applyInPandas(_block_solver(tolerance / 100), fed.withColumn("settled", score).schema)
+        )
+        nodes, moved, total, jumping = materialize_with(solved, "scores", F.sum(F.abs(settled - score)), *sums)
+        if blocks == 1 or moved < tolerance:
+            return nodes.select("node", (settled / total).alias("score"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil, isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -25,6 +25,11 @@ MAX_SLICES = 32_768
 _PROBES_PER_TASK = 1_000
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The session's value of the ``ROWS_PER_TASK`` setting."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def _fingerprints(keys: Sequence[str]) -> tuple[Column, Column]:
     """Two independent 64-bit hashes of a key. Together they tell any two keys apart."""
     return F.xxhash64(F.lit(1), *keys), F.xxhash64(F.lit(2), *keys)
@@ -73,7 +78,7 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
     This runs one small job that reads only the key columns. A side is only divided for a key that
     was seen on that side.
     """
-    budget = int(left.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    budget = rows_per_task(left.sparkSession)
     fraction = min(1.0, _PROBES_PER_TASK / budget)
     sides = {"left": left} if right is None else {"left": left, "right": right}
     probes = union_all(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items())

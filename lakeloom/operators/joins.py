@@ -1,8 +1,8 @@
 """Equi-joins that spread hot keys over many tasks and return exactly what a plain join returns.
 
 Adaptive execution splits neither a full outer join nor a join whose other side is an aggregate on
-the same key, and those are the joins that this library lives on. Where a side is small enough for
-Spark to broadcast, nothing is shuffled by key and a plain join is used.
+the same key, and those are the joins that this library lives on. A side that is within Spark's
+broadcast limit is broadcast instead, and then no key is shuffled at all.
 """
 
 from collections.abc import Sequence
@@ -26,9 +26,8 @@ def _on_grid(rows: DataFrame, hot: HotKeys, is_left: bool) -> DataFrame:
     left_slices, right_slices = F.col("_slices")[0], F.col("_slices")[1]
     own, other = (left_slices, right_slices) if is_left else (right_slices, left_slices)
     own_step, other_step = (right_slices, 1) if is_left else (1, right_slices)
-    first_cell = (
-        F.when(~all_present(hot.columns), scatter(rows)).when(own > 1, F.pmod(scatter(rows), own) * own_step).otherwise(0)
-    )
+    salt = scatter(rows)
+    first_cell = F.when(~all_present(hot.columns), salt).when(own > 1, F.pmod(salt, own) * own_step).otherwise(0)
     return (
         rows.withColumn("_slices", hot.slices())
         .withColumn(_CELL, first_cell)
@@ -57,14 +56,11 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         like: a frame with about the same keys as ``rows`` that is cheaper to read.
     """
-    hot = None if is_small(table) else find_hot_keys(keys, rows if like is None else like)
-    return lookup_around(hot, rows, table, keys, how)
-
-
-def lookup_around(hot: HotKeys | None, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """``lookup`` with hot keys that are known already, for several joins on the same keys."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join.")
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot = find_hot_keys(keys, rows if like is None else like)
     if hot is None:
         return rows.join(table, list(keys), how)
     return _join_on_grid(rows, table, how, hot).drop(_LEFT_COPIED, _RIGHT_COPIED)
@@ -89,9 +85,9 @@ def pair(
         raise ValueError(f"Cannot pair rows by a {how!r} join.")
     if (how == "full" and like is not None) or (how != "inner" and right_like is not None):
         raise ValueError(f"A {how} join must look at the true keys of the other side.")
-    hot = None
-    if how == "full" or not is_small(right):
-        hot = find_hot_keys(keys, left if like is None else like, right if right_like is None else right_like)
+    if how != "full" and is_small(right):
+        return left.join(F.broadcast(right), list(keys), how)
+    hot = find_hot_keys(keys, left if like is None else like, right if right_like is None else right_like)
     if hot is None:
         return left.join(right, list(keys), how)
 

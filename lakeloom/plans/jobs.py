@@ -3,24 +3,26 @@
 import logging
 import time
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.bronze.loading import load
+from lakeloom.bronze.compaction import compact
+from lakeloom.bronze.loading import load, load_with_lookback
+from lakeloom.bronze.quarantine import load_screened
 from lakeloom.bronze.readiness import readiness
 from lakeloom.concurrency import run_together
-from lakeloom.frames import empty_frame
 from lakeloom.gold import publishing
 from lakeloom.gold.summaries import flight_stats
-from lakeloom.gold.tables import FLIGHT_STATS, PASSENGER_SUMMARY
+from lakeloom.gold.tables import FLIGHT_STATS
 from lakeloom.plans.lake import SOURCE_NAMES, Lake
-from lakeloom.schemas import API, CSV, FLIGHT_DELAYS, SQL
+from lakeloom.quality.raw_inputs import validate_files
+from lakeloom.quality.reconciliation import audit_days
+from lakeloom.schemas import API, CSV, CURSORS, SQL
 from lakeloom.silver.bookings import build_bookings
 from lakeloom.silver.passengers import build_silver
-from lakeloom.storage.warehouse import Connector
 
 logger = logging.getLogger(__name__)
 
@@ -35,26 +37,53 @@ def report_readiness(lake: Lake) -> DataFrame:
     return readiness({name: lake.source(name) for name in SOURCE_NAMES}, lake.log)
 
 
+def list_faulty_files(lake: Lake) -> DataFrame:
+    """Show the files of the CSV drop that have an unusual header, ragged lines or a twin."""
+    verdicts = validate_files(lake.source(CSV).whole_files(lake.spark))
+    return verdicts.where("verdict != 'ok' OR ragged_lines > 0 OR copy_of IS NOT NULL")
+
+
 def load_checkins(lake: Lake) -> None:
     """Load the new check-ins from the CSV drop into bronze."""
     load(lake.source(CSV), lake.bronze(CSV))
 
 
+def load_screened_checkins(lake: Lake) -> None:
+    """Load the new check-ins, but quarantine those whose time is unusable or in the future."""
+    load_screened(lake.source(CSV).read_as_written(lake.spark), lake.bronze(CSV), lake.quarantine)
+
+
 def load_tickets(lake: Lake) -> None:
     """Load the changed ticket versions from the database into bronze."""
     load(lake.source(SQL), lake.bronze(SQL))
 
 
+def backfill_tickets(lake: Lake, lookback_hours: float) -> None:
+    """Load the changed ticket versions, and also unseen ones from shortly before the mark."""
+    load_with_lookback(lake.source(SQL), lake.bronze(SQL), ["version_id"], timedelta(hours=lookback_hours))
+
+
 def load_weather(lake: Lake) -> None:
     """Load the new weather updates from the web service into bronze."""
     load(lake.source(API), lake.bronze(API))
 
 
+def audit_bronze(lake: Lake, source: str) -> DataFrame:
+    """Show the days on which bronze does not hold what its source holds."""
+    days = audit_days(lake.source(source).read(lake.spark), lake.bronze(source).read(), CURSORS[source])
+    return days.where("verdict != 'complete'").orderBy("day")
+
+
 def rewind(lake: Lake, source: str, to: datetime) -> None:
     """Take a source's rows after a time out of bronze, so that its next load starts from there."""
     lake.bronze(source).rewind(to)
 
 
+def compact_checkins(lake: Lake) -> None:
+    """Write the bronze check-ins as one dataset without repeated deliveries."""
+    compact(lake.bronze(CSV).read(), f"{lake.folders['bronze']}/checkins_compacted")
+
+
 def rebuild_silver(lake: Lake) -> None:
     """Overwrite the silver passenger table from all of bronze."""
     lake.silver.overwrite(build_silver(*lake.bronze_rows()))
@@ -67,16 +96,13 @@ def rebuild_bookings(lake: Lake) -> None:
 
 def export_gold(lake: Lake) -> None:
     """Replace passenger_summary by stored silver, partitioned by day."""
-    silver = _built_silver(lake)
-    if lake.connector:
-        Connector(**lake.connector).publish(lake.dataset, PASSENGER_SUMMARY, publishing.with_day(silver))
-    else:
-        publishing.export(lake.warehouse, silver)
+    publishing.export(lake.destination, _built_silver(lake))
 
 
 def append_gold(lake: Lake, first_open_day: date) -> None:
     """Add to passenger_summary the days that have closed since the last time."""
-    publishing.append_closed_days(lake.warehouse, lake.log, _built_silver(lake), first_open_day)
+    progress = lake.progress_of(lake.folders["gold"])
+    publishing.append_closed_days(lake.destination, progress, _built_silver(lake), first_open_day)
 
 
 def refresh_gold(lake: Lake) -> DataFrame:
@@ -86,22 +112,21 @@ def refresh_gold(lake: Lake) -> DataFrame:
 
 def declare_gold(lake: Lake) -> None:
     """Create or replace the two declared tables, and fill passenger_summary from stored silver."""
-    publishing.define_tables(lake.warehouse)
-    publishing.fill_declared(lake.warehouse, lake.silver.read())
+    publishing.define_tables(lake.destination)
+    publishing.fill_declared(lake.destination, lake.silver.read())
 
 
 def fill_flight_stats(lake: Lake, processed_at: datetime | None = None) -> None:
     """Replace the rows of flight_stats. Without delay reports, the mean delays are null."""
-    delays = empty_frame(lake.spark, FLIGHT_DELAYS)
-    if lake.flight_delays:
-        delays = lake.spark.read.parquet(lake.flight_delays)
-    stats = flight_stats(lake.bronze(CSV).read(), lake.bronze(SQL).read(), delays, processed_at or datetime.now(UTC))
-    lake.warehouse.fill(FLIGHT_STATS, stats)
+    checkins, tickets = lake.bronze(CSV).read(), lake.bronze(SQL).read()
+    stats = flight_stats(checkins, tickets, lake.delay_reports(), processed_at or datetime.now(UTC))
+    lake.destination.fill(FLIGHT_STATS, stats)
 
 
 def list_unused(lake: Lake) -> list[str]:
     """List the folders that no reader needs any more, for the retention policy."""
-    tables = [*map(lake.bronze, SOURCE_NAMES), lake.silver, lake.bookings]
+    tables = [*map(lake.bronze, SOURCE_NAMES), lake.quarantine, lake.silver, lake.bookings]
+    tables += [lake.current_tickets, lake.ticket_history, lake.passenger_master]
     return [folder for table in tables for folder in table.unused_folders()]
 
 
@@ -111,7 +136,8 @@ def daily_run(lake: Lake) -> None:
     A step that fails is tried once more. If it fails again, no later step runs.
     """
     _with_one_retry(check_sources, lake)
-    run_together(lake.spark, [partial(_with_one_retry, job, lake) for job in (load_checkins, load_tickets, load_weather)])
+    loads = [partial(_with_one_retry, job, lake) for job in (load_checkins, load_tickets, load_weather)]
+    run_together(lake.spark, loads)
     _with_one_retry(rebuild_silver, lake)
     _with_one_retry(export_gold, lake)
 

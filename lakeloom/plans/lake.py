@@ -5,24 +5,27 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any, Self
-from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakeloom import schemas
+from lakeloom.bronze.quarantine import QUARANTINE
 from lakeloom.bronze.table import BronzeTable
+from lakeloom.frames import empty_frame
 from lakeloom.schemas import API, CSV, CURSORS, SQL
 from lakeloom.silver.bookings import BOOKINGS
+from lakeloom.silver.master import MASTER
 from lakeloom.silver.passengers import SILVER, Sources
+from lakeloom.silver.tickets import HISTORY, HISTORY_KEYS
 from lakeloom.sources.base import Source
 from lakeloom.sources.csv_drop import CsvDrop
 from lakeloom.sources.database import DatabaseTable
 from lakeloom.sources.web_service import HttpTransport, Transport, WebService
 from lakeloom.storage import files
 from lakeloom.storage.control_log import ControlLog
-from lakeloom.storage.scratch import scratch_path
 from lakeloom.storage.versioned_table import VersionedTable
-from lakeloom.storage.warehouse import Warehouse
+from lakeloom.storage.warehouse import Connector, Destination, Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
 SOURCE_NAMES = (CSV, SQL, API)
@@ -46,7 +49,9 @@ class Lake:
             ``sql`` and ``api``.
         inherited: Parquet datasets from before this lake, read in place: a ``control_log``, and
             bronze rows under each source's name.
-        connector: the arguments of a ``Connector`` to export through, instead of the catalog.
+        landing: for the streams, the folders in which ticket versions (``sql``) and weather updates
+            (``api``) arrive as Parquet files.
+        connector: the arguments of a ``Connector`` to publish through, instead of the catalog.
         flight_delays: a Parquet dataset of delay reports, for ``flight_stats``.
         retry_delay_seconds: how long the daily run waits before it retries a step.
     """
@@ -56,6 +61,7 @@ class Lake:
     dataset: str = "airline_analytics"
     sources: Mapping[str, Mapping[str, Any]] = field(default_factory=dict, repr=False)
     inherited: Mapping[str, str] = field(default_factory=dict)
+    landing: Mapping[str, str] = field(default_factory=dict)
     connector: Mapping[str, Any] | None = field(default=None, repr=False)
     flight_delays: str | None = None
     retry_delay_seconds: float = 300
@@ -64,7 +70,7 @@ class Lake:
     def __post_init__(self) -> None:
         if set(self.folders) != set(LAYERS):
             raise ValueError(f"folders must name exactly {', '.join(LAYERS)}.")
-        if unknown := (set(self.sources) | set(self.inherited) - {"control_log"}) - set(SOURCE_NAMES):
+        if unknown := {*self.sources, *self.landing, *self.inherited} - {*SOURCE_NAMES, "control_log"}:
             raise ValueError(f"Unknown sources: {', '.join(sorted(unknown))}.")
 
     @classmethod
@@ -76,18 +82,46 @@ class Lake:
     def log(self) -> ControlLog:
         return ControlLog(self.spark, f"{self.folders['bronze']}/control_log", self.inherited.get("control_log"))
 
+    @property
+    def quarantine(self) -> VersionedTable:
+        return self._table("bronze", "quarantine", QUARANTINE)
+
     @property
     def silver(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folders['silver']}/passengers_cleaned", SILVER)
+        return self._table("silver", "passengers_cleaned", SILVER)
 
     @property
     def bookings(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folders['silver']}/bookings", BOOKINGS)
+        return self._table("silver", "bookings", BOOKINGS)
+
+    @property
+    def current_tickets(self) -> VersionedTable:
+        return self._table("silver", "current_tickets", schemas.TICKETS, "ticket_id")
+
+    @property
+    def ticket_history(self) -> VersionedTable:
+        return self._table("silver", "ticket_history", HISTORY, *HISTORY_KEYS)
+
+    @property
+    def passenger_master(self) -> VersionedTable:
+        return self._table("silver", "passenger_master", MASTER, "passenger_id")
 
     @property
     def warehouse(self) -> Warehouse:
+        """The gold tables in Spark's catalog, for the jobs that read them or change single days."""
+        if self.connector:
+            raise ValueError("This job needs the gold tables in the catalog, not behind a connector.")
         return Warehouse(self.spark, self.dataset, self.folders["gold"])
 
+    @property
+    def destination(self) -> Destination:
+        """Where gold tables are published."""
+        return Connector(self.spark, self.dataset, **self.connector) if self.connector else self.warehouse
+
+    def progress_of(self, folder: str) -> ControlLog:
+        """The log in which whatever is kept in ``folder`` notes how far it has got."""
+        return ControlLog(self.spark, f"{folder}/progress")
+
     def bronze(self, name: str) -> BronzeTable:
         """The bronze table of one source."""
         folder = f"{self.folders['bronze']}/passengers_{name}"
@@ -106,19 +140,19 @@ class Lake:
             return WebService(**{**defaults, **self.sources[name]})
         return {CSV: CsvDrop, SQL: DatabaseTable}[name](**self.sources[name])
 
-
-def write_trial_config(spark: SparkSession, **settings: Any) -> str:
-    """Describe a new, empty lake in the scratch folder, for trials and replays; return the file's path."""
-    root = scratch_path(spark, "lake")
-    defaults = {
-        "folders": {layer: f"{root}/{layer}" for layer in LAYERS},
-        "dataset": f"trial_{uuid4().hex}",
-        "retry_delay_seconds": 0,
-    }
-    files.write_text(spark, f"{root}/config.json", json.dumps(defaults | settings))
-    return f"{root}/config.json"
-
-
-def trial_lake(spark: SparkSession, **settings: Any) -> Lake:
-    """The lake of a ``write_trial_config``."""
-    return Lake.from_config(spark, write_trial_config(spark, **settings))
+    def stream(self, name: str) -> DataFrame:
+        """The files that land for one source, as a stream."""
+        if name == CSV:
+            return self.source(CSV).stream(self.spark)
+        if name not in self.landing:
+            raise ValueError(f"The configuration has no landing folder for the source {name!r}.")
+        return self.spark.readStream.schema(_DECLARED[name]).parquet(self.landing[name])
+
+    def delay_reports(self) -> DataFrame:
+        """The reports of flight delays; none unless ``flight_delays`` is configured."""
+        if self.flight_delays is None:
+            return empty_frame(self.spark, schemas.FLIGHT_DELAYS)
+        return self.spark.read.parquet(self.flight_delays)
+
+    def _table(self, layer: str, name: str, schema: StructType, *keys: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folders[layer]}/{name}", schema, keys)

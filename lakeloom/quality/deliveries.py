@@ -1,10 +1,13 @@
 """What each daily load received, kept and silently lost."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.frames import union_all
-from lakeloom.functions.times import EPOCH, utc_day
+from lakeloom.functions.times import EPOCH, shift, utc_day
 from lakeloom.operators.conform import instant_of
 from lakeloom.schemas import API, BOOKING, CSV, CURSORS, SQL
 
@@ -65,6 +68,27 @@ def late_rows(delivered: DataFrame) -> DataFrame:
     return late.select("source", *BOOKING, "row_time", "delivered_at", F.col("mark_before").alias("mark"))
 
 
+def lookback_gains(delivered: DataFrame, hours: Sequence[int] = (1, 6, 24, 72, 168, 720)) -> DataFrame:
+    """For each source that loses late rows: how many a look-back of each length would recover.
+
+    A load that looks back reads that stretch again every day, so this shows what the cost buys.
+    """
+    choices = [
+        F.struct(
+            F.lit(length).alias("lookback_hours"),
+            F.count_if(F.col("row_time") > shift("mark", -timedelta(hours=length))).alias("recovered_rows"),
+        )
+        for length in hours
+    ]
+    return (
+        late_rows(delivered)
+        .groupBy("source")
+        .agg(F.count("*").alias("late_rows"), F.array(*choices).alias("choices"))
+        .select("source", F.inline("choices"), "late_rows")
+        .withColumn("recovered_share", F.col("recovered_rows") / F.col("late_rows"))
+    )
+
+
 def volume_anomalies(delivered: DataFrame) -> DataFrame:
     """Each source's rows per day, silent days included, judged by the same weekday of the last weeks."""
     last_silent_day = F.coalesce(F.date_sub(F.lead("load_day").over(_IN_DAY_ORDER), 1), F.col("load_day"))

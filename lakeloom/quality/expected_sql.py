@@ -21,7 +21,8 @@ marks AS (
 DAILY_LOAD_HISTORY = query(
     """
     SELECT source, load_day, mark_before, mark_after, count(*) AS delivered_rows,
-           count(*) FILTER (row_time > mark_before) AS loaded_rows, count(*) FILTER (row_time <= mark_before) AS late_rows,
+           count(*) FILTER (row_time > mark_before) AS loaded_rows,
+           count(*) FILTER (row_time <= mark_before) AS late_rows,
            count(*) FILTER (row_time IS NULL) AS untimed_rows
     FROM delivered JOIN marks USING (source, load_day) GROUP BY ALL""",
     _LOADS,
@@ -34,6 +35,16 @@ LATE_ROWS_LOST = query(
     _LOADS,
 )
 
+LATE_ROW_LOOKBACK = query(
+    """
+    SELECT source, lookback_hours,
+           count(*) FILTER (row_time > mark_before - to_hours(lookback_hours)) AS recovered_rows,
+           count(*) AS late_rows, recovered_rows / late_rows AS recovered_share
+    FROM delivered JOIN marks USING (source, load_day), unnest([1, 6, 24, 72, 168, 720]) choice(lookback_hours)
+    WHERE row_time <= mark_before GROUP BY source, lookback_hours""",
+    _LOADS,
+)
+
 LOAD_VOLUME_ANOMALIES = query(
     """
     SELECT *, CASE WHEN delivered_rows = 0 THEN 'missing' WHEN usual_rows IS NULL THEN 'unknown'
@@ -48,7 +59,8 @@ LOAD_VOLUME_ANOMALIES = query(
         SELECT source, unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY))::DATE AS load_day
         FROM daily GROUP BY source),
     volume AS (
-        SELECT source, load_day, coalesce(size, 0) AS delivered_rows FROM calendar LEFT JOIN daily USING (source, load_day))""",
+        SELECT source, load_day, coalesce(size, 0) AS delivered_rows
+        FROM calendar LEFT JOIN daily USING (source, load_day))""",
 )
 
 _ON_PASSENGER = "ON c.passenger_id = t.passenger_id::VARCHAR"
@@ -77,6 +89,18 @@ LAYER_ROW_RECONCILIATION = query(
     s AS {silver("c", "t", "w")}""",
 )
 
+BRONZE_SOURCE_AUDIT = query(
+    f"""
+    SELECT fecha_actualizacion::DATE AS day, count(*) AS source_rows,
+           count(*) FILTER (fecha_actualizacion > CASE WHEN delivered_at < '2024-03-01' THEN {EPOCH} ELSE mark END)
+               AS bronze_rows,
+           CASE WHEN bronze_rows = source_rows THEN 'complete' ELSE 'short' END AS verdict
+    FROM ticket, first_load GROUP BY day""",
+    f"""
+    first_load AS (
+        SELECT greatest(max(fecha_actualizacion), {EPOCH}) AS mark FROM ticket WHERE delivered_at < '2024-03-01')""",
+)
+
 _EXPECTED_HEADER = "['passenger_id', 'name', 'flight_id', 'origin', 'destination', 'created_at']"
 CSV_FILE_VALIDATION = query(
     f"""
@@ -84,7 +108,8 @@ CSV_FILE_VALIDATION = query(
            CASE WHEN header IS NULL THEN 'empty' WHEN len(missing_columns) > 0 THEN 'missing_columns'
                 WHEN header[:6] <> {_EXPECTED_HEADER} THEN 'reordered' WHEN len(header) > 6 THEN 'extra_columns'
                 ELSE 'ok' END AS verdict,
-           missing_columns, len(lines[2:]) AS data_lines, len([l FOR l IN lines IF len(l) <> len(header)]) AS ragged_lines,
+           missing_columns, len(lines[2:]) AS data_lines,
+           len([l FOR l IN lines IF len(l) <> len(header)]) AS ragged_lines,
            nullif(min(file_name) OVER (PARTITION BY content), file_name) AS copy_of
     FROM (SELECT *, lines[1] AS header,
                  [c FOR c IN {_EXPECTED_HEADER} IF NOT list_contains(coalesce(lines[1], []), c)] AS missing_columns
@@ -164,7 +189,8 @@ SOURCE_MATCH_COVERAGE = query(
 SILVER_FANOUT_BY_PASSENGER = """
 SELECT coalesce(c.passenger_id, t.passenger_id::VARCHAR) AS passenger_id,
        count(DISTINCT c.row_no) AS checkin_rows, count(DISTINCT t.row_no) AS ticket_rows, count(*) AS merged_rows,
-       sum(coalesce(w.updates, 1))::BIGINT AS silver_rows, count(*) FILTER (c.flight_id <> t.flight_id) AS cross_flight_rows
+       sum(coalesce(w.updates, 1))::BIGINT AS silver_rows,
+       count(*) FILTER (c.flight_id <> t.flight_id) AS cross_flight_rows
 FROM (SELECT *, row_number() OVER () AS row_no FROM checkins) c
 FULL JOIN (SELECT *, row_number() OVER () AS row_no FROM tickets) t ON c.passenger_id = t.passenger_id::VARCHAR
 LEFT JOIN (SELECT flight_id, count(*) AS updates FROM weather GROUP BY ALL) w
@@ -200,6 +226,7 @@ PASSENGERS_SO_FAR = query(
     FROM (SELECT DISTINCT month_start FROM seen) m JOIN seen s ON s.month_start <= m.month_start GROUP BY ALL""",
     """
     seen AS (
-        SELECT date_trunc('month', delivered_at)::DATE AS month_start, passenger_id AS id, true AS is_checkin FROM checkin
+        SELECT date_trunc('month', delivered_at)::DATE AS month_start, passenger_id AS id, true AS is_checkin
+        FROM checkin
         UNION ALL SELECT date_trunc('month', delivered_at)::DATE, passenger_id::VARCHAR, false FROM ticket)""",
 )

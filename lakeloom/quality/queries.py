@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.bronze.loading import load
 from lakeloom.concurrency import run_together
+from lakeloom.functions.times import utc
 from lakeloom.gold.tables import PASSENGER_SUMMARY
 from lakeloom.plans import jobs
-from lakeloom.plans.lake import trial_lake
+from lakeloom.plans.trials import trial_lake
 from lakeloom.quality import deliveries, matching, profiles, raw_inputs
-from lakeloom.quality.reconciliation import reconcile_layers
+from lakeloom.quality.reconciliation import audit_days, reconcile_layers
 from lakeloom.schemas import API, BOOKING, CHECKIN_HEADER, CSV, SQL
 from lakeloom.sources.base import FrameSource
 from lakeloom.sources.extracts import Extracts
@@ -30,6 +31,11 @@ def late_rows_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_rows(_delivered(spark, data_dir))
 
 
+def late_row_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each source's lost rows a look-back of an hour to a month would recover."""
+    return deliveries.lookback_gains(_delivered(spark, data_dir))
+
+
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's daily volume, flagged if missing, low or high."""
     return deliveries.volume_anomalies(_delivered(spark, data_dir))
@@ -46,6 +52,14 @@ def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_layers(extracts.sources(), lake.bronze_rows(), lake.silver.read(), gold)
 
 
+def bronze_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets loaded on 1 March and again at the end, then compared day by day with their source."""
+    extracts, bronze = Extracts(spark, data_dir), trial_lake(spark).bronze(SQL)
+    for end in (utc(2024, 3, 1), None):
+        load(FrameSource(extracts.before(end).tickets), bronze)
+    return audit_days(extracts.tickets(), bronze.read(), bronze.cursor)
+
+
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each dropped check-in file."""
     return raw_inputs.validate_files(Extracts(spark, data_dir).checkin_files())

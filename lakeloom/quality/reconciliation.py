@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import union_all
+from lakeloom.functions.times import utc_day
+from lakeloom.operators.compare import compare_groups
+from lakeloom.operators.conform import instant_of
 from lakeloom.quality.matching import both_sources, rows_per_source
 from lakeloom.schemas import API, CSV, SQL
 from lakeloom.silver.passengers import Sources
@@ -32,5 +35,26 @@ def reconcile_layers(sources: Sources, bronze: Sources, silver: DataFrame, gold:
         )
     )
     # Weather without a time never reaches bronze, so a null time means that none matched.
-    enriched = silver.agg(F.count("*").alias("silver"), F.count_if(F.isnull("updated_at")).alias("silver_without_weather"))
+    without_weather = F.count_if(F.isnull("updated_at"))
+    enriched = silver.agg(F.count("*").alias("silver"), without_weather.alias("silver_without_weather"))
     return union_all(map(_as_stages, [*sizes, merge, enriched]))
+
+
+def audit_days(source: DataFrame, bronze: DataFrame, cursor: str) -> DataFrame:
+    """For each UTC day of the cursor: whether bronze holds just the rows that its source holds now.
+
+    Loads see neither late rows nor deletions, nor edits that leave the cursor alone. A day is
+    ``complete``, ``short`` or ``surplus`` by its count, or ``altered`` if only values differ. The
+    earliest faulty day is the one to rewind to. Rows without a time show under a null day.
+    """
+    source_rows, bronze_rows = F.col("left_rows"), F.col("right_rows")
+    verdict = (
+        F.when(F.col("is_same"), "complete")
+        .when(bronze_rows < source_rows, "short")
+        .when(bronze_rows > source_rows, "surplus")
+        .otherwise("altered")
+    )
+    dated = [rows.withColumn("day", utc_day(instant_of(rows, cursor))) for rows in (source, bronze)]
+    return compare_groups(*dated, "day").select(
+        "day", source_rows.alias("source_rows"), bronze_rows.alias("bronze_rows"), verdict.alias("verdict")
+    )

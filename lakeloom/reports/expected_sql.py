@@ -47,6 +47,15 @@ ROUTE_REVENUE_ROLLUP = query(
         QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY origin DESC, destination DESC) = 1)""",
 )
 
+ROUTE_PUNCTUALITY = f"""
+SELECT route.origin, route.destination, count(*) AS flights, sum(boarded)::BIGINT AS passengers,
+       avg((delay <= 15)::INT) AS on_time_share, avg(delay) AS mean_delay,
+       sum(greatest(delay, 0) * boarded) / 60 AS passenger_delay_hours
+FROM (SELECT flight_id, max(struct_pack(origin, destination)) AS route, count(DISTINCT passenger_id) AS boarded
+      FROM checkins WHERE {_ROUTED} GROUP BY ALL)
+JOIN (SELECT flight_id, avg(delay_minutes) AS delay FROM flight_delays GROUP BY ALL) USING (flight_id)
+WHERE delay IS NOT NULL GROUP BY ALL"""
+
 AIRPORT_CHECKIN_PEAKS = query(
     """
     SELECT origin, created_at::DATE AS checkin_day, count(*) AS checkins, max(load) AS peak_checkins,
@@ -55,7 +64,8 @@ AIRPORT_CHECKIN_PEAKS = query(
     """
     loaded AS (
         SELECT *, count(*) OVER (
-            PARTITION BY origin ORDER BY epoch_us(created_at) RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW) AS load
+            PARTITION BY origin ORDER BY epoch_us(created_at)
+            RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW) AS load
         FROM (SELECT DISTINCT origin, passenger_id, flight_id, created_at FROM checkin
               WHERE origin IS NOT NULL AND created_at IS NOT NULL))""",
 )
@@ -73,17 +83,55 @@ FROM path"""
 
 FLIGHT_NO_SHOWS = query(f"""
 SELECT flight_id, count(t.passenger_id) AS ticketed, count(c.passenger_id) AS checked_in,
-       count(*) - checked_in AS no_shows, count(*) - ticketed AS unticketed, no_shows / nullif(ticketed, 0) AS no_show_rate
+       count(*) - checked_in AS no_shows, count(*) - ticketed AS unticketed,
+       no_shows / nullif(ticketed, 0) AS no_show_rate
 FROM (SELECT DISTINCT passenger_id::VARCHAR AS passenger_id, flight_id FROM live_ticket WHERE {_BOOKED}) t
 FULL JOIN (SELECT DISTINCT passenger_id, flight_id FROM checkin WHERE {_BOOKED}) c USING (passenger_id, flight_id)
 GROUP BY flight_id""")
 
 DELAY_BY_WEATHER = query("""
-SELECT translate(trim(weather_conditions, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS conditions,
-       count(*) AS flights, avg(delay) AS mean_delay, median(delay) AS median_delay, avg((delay > 15)::INT) AS delayed_share
-FROM (SELECT flight_id, avg(delay_minutes) AS delay FROM flight_delays GROUP BY ALL) LEFT JOIN last_weather USING (flight_id)
+SELECT translate(trim(weather_conditions, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           AS conditions,
+       count(*) AS flights, avg(delay) AS mean_delay, median(delay) AS median_delay,
+       avg((delay > 15)::INT) AS delayed_share
+FROM (SELECT flight_id, avg(delay_minutes) AS delay FROM flight_delays GROUP BY ALL)
+LEFT JOIN last_weather USING (flight_id)
 WHERE flight_id IS NOT NULL AND delay IS NOT NULL GROUP BY ALL""")
 
+WEATHER_ALERT_EXPOSURE = query(
+    """
+    SELECT alert, count(DISTINCT flight_id) AS flights, count(passenger_id) AS bookings,
+           count(*) FILTER (created_at < raised_at) AS checked_in_before
+    FROM raised LEFT JOIN booking USING (flight_id) GROUP BY alert""",
+    f"""
+    raised AS (
+        SELECT flight_id, alert, min(updated_at) AS raised_at
+        FROM (SELECT flight_id, updated_at, unnest(alerts) AS alert FROM weather_update)
+        WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL),
+    booking AS (
+        SELECT passenger_id, flight_id, min(created_at) AS created_at
+        FROM checkin WHERE {_BOOKED} AND checkin.created_at IS NOT NULL GROUP BY ALL)""",
+)
+
+# The books are drawn up anew for the end of every day; versions without a time precede all days.
+TICKET_SALES_LEDGER = query(
+    """
+    SELECT nullif(day, '-infinity') AS sales_day, count(*) FILTER (is_live AND NOT was_live) AS sold,
+           count(*) FILTER (was_live AND NOT is_live) AS cancelled,
+           (sum(worth) - lag(sum(worth), 1, 0) OVER (ORDER BY day))::DECIMAL(20, 2) AS revenue_change,
+           count(*) FILTER (is_live) AS live_tickets, sum(worth)::DECIMAL(20, 2) AS live_revenue
+    FROM (SELECT *, lag(is_live, 1, false) OVER (PARTITION BY ticket_id ORDER BY day) AS was_live FROM books)
+    GROUP BY day""",
+    """
+    dated AS (SELECT *, coalesce(fecha_actualizacion::DATE, '-infinity') AS day FROM ticket),
+    books AS (
+        SELECT d.day, ticket_id, status IS DISTINCT FROM 'cancelled' AS is_live,
+               CASE WHEN is_live THEN coalesce(ticket_price, 0) ELSE 0 END AS worth
+        FROM (SELECT DISTINCT day FROM dated) d JOIN dated v ON v.day <= d.day
+        QUALIFY row_number() OVER (
+            PARTITION BY d.day, ticket_id ORDER BY fecha_actualizacion DESC NULLS LAST, version_id DESC) = 1)""",
+)
+
 FARE_BY_BOOKING_LEAD = query("""
 SELECT fare_class, (date_sub('hour', sold_at, checked_in_at) // 168)::INT AS lead_weeks, count(*) AS tickets,
        avg(ticket_price) AS mean_price, median(ticket_price::DOUBLE) AS median_price
@@ -107,7 +155,8 @@ PASSENGER_RETENTION_COHORTS = query(
     FROM (SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_since,
                  count(DISTINCT passenger_id) AS active_passengers
           FROM member GROUP BY ALL)
-    JOIN (SELECT cohort_week, count(DISTINCT passenger_id) AS cohort_size FROM member GROUP BY ALL) USING (cohort_week)""",
+    JOIN (SELECT cohort_week, count(DISTINCT passenger_id) AS cohort_size FROM member GROUP BY ALL)
+    USING (cohort_week)""",
     f"""
     member AS (
         SELECT *, min(week) OVER (PARTITION BY passenger_id) AS cohort_week
@@ -126,7 +175,8 @@ PASSENGER_JOURNEYS = query(
         FROM checkin WHERE {_BOOKED} AND {_ROUTED} AND created_at > {EPOCH}
         QUALIFY row_number() OVER (PARTITION BY passenger_id, flight_id ORDER BY created_at, origin, destination) = 1),
     linked AS (
-        SELECT *, origin = lag(destination) OVER w AND created_at <= lag(created_at) OVER w + INTERVAL 24 HOUR AS connects
+        SELECT *, origin = lag(destination) OVER w AND created_at <= lag(created_at) OVER w + INTERVAL 24 HOUR
+               AS connects
         FROM leg WINDOW w AS (PARTITION BY passenger_id ORDER BY created_at, flight_id)),
     numbered AS (
         SELECT *, count(*) FILTER (connects IS NOT TRUE) OVER (PARTITION BY passenger_id ORDER BY created_at, flight_id)

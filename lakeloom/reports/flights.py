@@ -1,21 +1,17 @@
 """Flights: who did not show, what the weather did to them, and what booking early saves."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.frames import all_present
+from lakeloom.frames import all_present, union_all
 from lakeloom.functions.text import plain_word
-from lakeloom.functions.times import micros, utc_month
 from lakeloom.operators.aggregates import summarise_values
-from lakeloom.operators.as_of import as_of_join
 from lakeloom.operators.conform import timed
+from lakeloom.operators.joins import pair
 from lakeloom.quality.matching import both_sources
 from lakeloom.schemas import BOOKING
 from lakeloom.silver.flights import latest_weather, mean_delays
-from lakeloom.silver.tickets import live_tickets, sale_time, with_text_id
-from lakeloom.storage.scratch import materialize
+from lakeloom.silver.tickets import live_tickets
 
 # A flight counts as delayed beyond this many minutes.
 DELAY_GRACE_MINUTES = 15
@@ -52,31 +48,30 @@ def delays_by_conditions(delays: DataFrame, weather: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed({"count": "flights", "mean": "mean_delay", "median": "median_delay"})
 
 
-def fares_by_lead(tickets: DataFrame, checkins: DataFrame) -> DataFrame:
-    """Mean and median price by fare class and the whole weeks from the sale to the next check-in."""
-    live = with_text_id(live_tickets(tickets, *BOOKING, "fare_class", "ticket_price", sold_at=sale_time()))
-    columns = [*BOOKING, "fare_class", "ticket_price", "sold_at"]
-    sales = materialize(live.where((F.col("ticket_price") > 0) & all_present(BOOKING)).select(*columns), "sales")
-    arrivals = timed(checkins.select(*BOOKING, "created_at"), "created_at")
-    flown = as_of_join(sales, arrivals, BOOKING, row_time="sold_at", update_time="created_at", forward=True)
-
-    lead = F.unix_micros("created_at") - F.unix_micros("sold_at")
-    weeks = F.call_function("div", lead, F.lit(micros(timedelta(weeks=1)))).cast("int")
-    leads = flown.where(F.isnotnull("created_at")).withColumn("lead_weeks", weeks)
-    summary = summarise_values(leads, ["fare_class", "lead_weeks"], "ticket_price")
-    return summary.withColumnsRenamed({"count": "tickets", "mean": "mean_price", "median": "median_price"})
-
+def alert_exposure(weather: DataFrame, checkins: DataFrame) -> DataFrame:
+    """Per warning code: the flights it was raised for, and the bookings checked in on them.
 
-def fare_quantiles(tickets: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of live prices per fare class and month.
-
-    Each is a price that occurs, within 0.1% of the wanted rank.
+    ``checked_in_before`` counts the bookings whose first check-in came before the code was first
+    raised for their flight. Those passengers could not be told at the desk.
     """
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.approx_percentile(F.col("ticket_price").cast("double"), list(quantiles.values()), 1000)
+    raised = (
+        timed(weather.select("flight_id", "updated_at", F.explode("alerts").alias("alert")), "updated_at")
+        .where(all_present(["flight_id", "alert"]))
+        .groupBy("flight_id", "alert")
+        .agg(F.min("updated_at").alias("raised_at"))
+    )
+    bookings = (
+        timed(checkins.where(all_present(BOOKING)), "created_at")
+        .groupBy(*BOOKING)
+        .agg(F.min("created_at").alias("created_at"))
+    )
+    exposed = pair(bookings, raised, ["flight_id"], like=checkins, right_like=weather)
     return (
-        live_tickets(tickets, "fare_class", "ticket_price")
-        .where(F.isnotnull("ticket_price"))
-        .groupBy("fare_class", utc_month("fecha_actualizacion").alias("month_start"))
-        .agg(F.count("*").alias("tickets"), *[estimates[at].alias(name) for at, name in enumerate(quantiles)])
+        union_all([raised, exposed])
+        .groupBy("alert")
+        .agg(
+            F.count_if(F.isnull("passenger_id")).alias("flights"),
+            F.count("passenger_id").alias("bookings"),
+            F.count_if(F.col("created_at") < F.col("raised_at")).alias("checked_in_before"),
+        )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.reports import airports, flights, passengers, routes
+from lakeloom.reports import airports, flights, passengers, routes, sales
 from lakeloom.sources.extracts import Extracts
 from lakeloom.storage.scratch import scratch_path
 from lakeloom.storage.versioned_table import VersionedTable
@@ -24,6 +24,12 @@ def route_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.revenue_rollup(extracts.tickets(), extracts.checkins())
 
 
+def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's on-time share, and the hours that its passengers lost."""
+    extracts = Extracts(spark, data_dir)
+    return routes.punctuality(extracts.checkins(), extracts.flight_delays())
+
+
 def approx_route_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct passengers per route, by month and overall, answered from stored daily sketches."""
     sketches = VersionedTable(spark, scratch_path(spark, "route-day-sketches"), routes.ROUTE_DAY_SKETCHES)
@@ -58,15 +64,26 @@ def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.delays_by_conditions(extracts.flight_delays(), extracts.weather())
 
 
+def weather_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights and checked-in bookings under each weather warning."""
+    extracts = Extracts(spark, data_dir)
+    return flights.alert_exposure(extracts.weather(), extracts.checkins())
+
+
+def ticket_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, cancellations and the revenue on the books, day by day."""
+    return sales.ledger(Extracts(spark, data_dir).tickets())
+
+
 def fare_by_booking_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket prices by the weeks between purchase and check-in."""
     extracts = Extracts(spark, data_dir)
-    return flights.fares_by_lead(extracts.tickets(), extracts.checkins())
+    return sales.fares_by_lead(extracts.tickets(), extracts.checkins())
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of prices per fare class and month."""
-    return flights.fare_quantiles(Extracts(spark, data_dir).tickets())
+    return sales.fare_quantiles(Extracts(spark, data_dir).tickets())
 
 
 def top_passengers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:

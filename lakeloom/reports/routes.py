@@ -7,8 +7,9 @@ from pyspark.sql.types import BinaryType
 from lakeloom.frames import all_present
 from lakeloom.functions.times import utc_day, utc_month
 from lakeloom.operators.conform import timed
+from lakeloom.reports.flights import DELAY_GRACE_MINUTES
 from lakeloom.schemas import BOOKING, DATE, LONG, PRICE_TOTAL, ROUTE, TEXT, layout
-from lakeloom.silver.flights import flight_routes
+from lakeloom.silver.flights import flight_routes, mean_delays
 from lakeloom.silver.tickets import live_tickets
 from lakeloom.storage.scratch import materialize
 
@@ -61,11 +62,11 @@ def revenue_rollup(tickets: DataFrame, checkins: DataFrame) -> DataFrame:
 
     Each ticket counts once, by its current version, unlike the prices in silver.
     """
-    levels = [*ROUTE, "fare_class"]
+    levels, price = [*ROUTE, "fare_class"], F.col("ticket_price")
     sales = (
         live_tickets(tickets, "flight_id", "fare_class", "ticket_price")
         .groupBy("flight_id", "fare_class")
-        .agg(F.count("*").alias("tickets"), F.count("ticket_price").alias("priced"), F.sum("ticket_price").alias("paid"))
+        .agg(F.count("*").alias("tickets"), F.count(price).alias("priced"), F.sum(price).alias("paid"))
     )
     return (
         sales.join(flight_routes(checkins), "flight_id", "left")
@@ -80,6 +81,32 @@ def revenue_rollup(tickets: DataFrame, checkins: DataFrame) -> DataFrame:
     )
 
 
+def punctuality(checkins: DataFrame, delays: DataFrame) -> DataFrame:
+    """Per route, over its flights with a delay report: how punctual they were, and for how many people.
+
+    ``passenger_delay_hours`` adds up the time that checked-in passengers lost; an early flight wins
+    none back. It tells a full flight that is late from an empty one.
+    """
+    delay, passengers = F.col("delay"), F.col("passengers")
+    flights = (
+        checkins.where(all_present(["flight_id", *ROUTE]))
+        .groupBy("flight_id")
+        .agg(F.max(F.struct(*ROUTE)).alias("route"), F.count_distinct("passenger_id").alias("passengers"))
+        .select("flight_id", "route.*", passengers)
+    )
+    return (
+        flights.join(mean_delays(delays), "flight_id")
+        .groupBy(*ROUTE)
+        .agg(
+            F.count("*").alias("flights"),
+            F.sum(passengers).alias("passengers"),
+            (F.count_if(delay <= DELAY_GRACE_MINUTES) / F.count("*")).alias("on_time_share"),
+            F.avg(delay).alias("mean_delay"),
+            (F.sum(F.greatest(delay, F.lit(0.0)) * passengers) / 60).alias("passenger_delay_hours"),
+        )
+    )
+
+
 def sketch_route_days(checkins: DataFrame) -> DataFrame:
     """Per route and day: the check-in rows, and a sketch of the passengers that can be combined."""
     return (

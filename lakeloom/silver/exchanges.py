@@ -26,7 +26,9 @@ def exchange_chains(tickets: DataFrame) -> DataFrame:
         F.col("node").alias("ticket_id"), F.struct("root", "steps", "first_price").alias("walk")
     )
     no_walk = F.struct(
-        F.col("ticket_id").alias("root"), F.lit(0).cast("long").alias("steps"), F.col("ticket_price").alias("first_price")
+        F.col("ticket_id").alias("root"),
+        F.lit(0).cast("long").alias("steps"),
+        F.col("ticket_price").alias("first_price"),
     )
     walk = F.coalesce("walk", no_walk)
     return current.join(traced, "ticket_id", "left").select(

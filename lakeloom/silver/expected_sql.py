@@ -15,7 +15,8 @@ def merged(checkins: str = "checkin", tickets: str = "ticket") -> str:
 def silver(checkins: str = "checkin", tickets: str = "ticket", weather: str = "weather_update") -> str:
     """A subquery for the silver passenger table."""
     return f"""(
-    SELECT m.flight_id, passenger_id, name, origin, destination, ticket_price, created_at, weather_conditions, updated_at
+    SELECT m.flight_id, passenger_id, name, origin, destination, ticket_price, created_at,
+           weather_conditions, updated_at
     FROM {merged(checkins, tickets)} m LEFT JOIN {weather} w ON m.flight_id = w.flight_id)"""
 
 
@@ -79,7 +80,8 @@ TICKET_CHANGES_SINCE_MARK = query(
     f"""
     FROM (SELECT n.ticket_id, CASE WHEN o.ticket_id IS NULL THEN 'insert' ELSE 'update' END AS change_type,
                  [c FOR c IN [{_DIFFERENCES}] IF c IS NOT NULL] AS changed_columns, n.version_id,
-                 o.status AS old_status, n.status AS new_status, o.ticket_price AS old_price, n.ticket_price AS new_price
+                 o.status AS old_status, n.status AS new_status,
+                 o.ticket_price AS old_price, n.ticket_price AS new_price
           FROM current_ticket n LEFT JOIN at_mark o ON n.ticket_id = o.ticket_id)
     WHERE change_type = 'insert' OR len(changed_columns) > 0""",
     f"""
@@ -142,9 +144,11 @@ compared AS (
            array_to_string([chr(n::INT) FOR n IN range(1, 128)], '') AS bytes
     FROM named c JOIN named t ON c.flight_id = t.flight_id AND c.passenger_id IS NULL AND t.passenger_id IS NOT NULL),
 closest AS (
-    FROM (SELECT *, levenshtein(translate(a, letters, bytes), translate(b, letters, bytes))::INT AS distance FROM compared)
+    FROM (SELECT *, levenshtein(translate(a, letters, bytes), translate(b, letters, bytes))::INT AS distance
+          FROM compared)
     WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY flight_id, name))
-SELECT flight_id, name, CASE WHEN count(DISTINCT m.passenger_id) = 1 THEN min(m.passenger_id) END AS matched_passenger_id,
+SELECT flight_id, name,
+       CASE WHEN count(DISTINCT m.passenger_id) = 1 THEN min(m.passenger_id) END AS matched_passenger_id,
        min(distance) AS distance, count(DISTINCT m.passenger_id) AS candidates
 FROM named n LEFT JOIN closest m USING (flight_id, name) WHERE n.passenger_id IS NULL GROUP BY flight_id, name"""
 

@@ -67,11 +67,11 @@ def identity_clusters(checkins: DataFrame) -> DataFrame:
     n links and not n². Ids that share no document, the great majority, never enter the graph.
     """
     passenger, document = F.col("passenger_id"), F.col("document_no")
-    holdings = materialize(checkins.where(~passenger.isin(*PLACEHOLDER_IDS)).select(passenger, document).distinct(), "ids")
+    identified = checkins.where(~passenger.isin(*PLACEHOLDER_IDS))
+    holdings = materialize(identified.select(passenger, document).distinct(), "ids")
     documented = holdings.where(document.isNotNull())
-    documents = materialize(
-        documented.groupBy(document).agg(F.min(passenger).alias("first_holder"), F.count("*").alias("holders")), "documents"
-    )
+    holders = documented.groupBy(document).agg(F.min(passenger).alias("first_holder"), F.count("*").alias("holders"))
+    documents = materialize(holders, "documents")
     shared = lookup(documented, documents.where(F.col("holders") > 1), ["document_no"], "inner")
     links = shared.select(passenger.alias("src"), F.col("first_holder").alias("dst")).where("src != dst")
     components = connected_components(links).withColumnRenamed("node", "passenger_id")

@@ -19,39 +19,35 @@ MASTER = layout(
 )
 
 
-def _summarise(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
-    rows = union_all(
-        [
-            conform_checkins(checkins).withColumn("from_checkin", F.lit(True)),
-            conform_tickets(tickets).withColumn("from_checkin", F.lit(False)),
-        ]
-    )
+def _summarise(sightings: DataFrame) -> DataFrame:
     naming = F.when(F.col("name").isNotNull(), F.struct("from_checkin", "created_at", "name"))
-    return (
-        rows.where(F.col("passenger_id").isNotNull())
-        .groupBy("passenger_id")
-        .agg(
-            F.max(naming).alias("naming"),
-            F.min("created_at").alias("first_seen"),
-            F.max("created_at").alias("last_seen"),
-            F.bool_or("from_checkin").alias("in_checkins"),
-            F.bool_or(~F.col("from_checkin")).alias("in_tickets"),
-        )
+    return sightings.groupBy("passenger_id").agg(
+        F.max(naming).alias("naming"),
+        F.min("created_at").alias("first_seen"),
+        F.max("created_at").alias("last_seen"),
+        F.bool_or("from_checkin").alias("in_checkins"),
+        F.bool_or(~F.col("from_checkin")).alias("in_tickets"),
     )
 
 
+def _merged(name: str) -> Column:
+    pick = F.least if name == "first_seen" else F.greatest
+    return pick(f"arrived.{name}", f"stored.{name}").alias(name)
+
+
 def upsert_master(master: VersionedTable, checkins: DataFrame, tickets: DataFrame) -> None:
     """Merge a delivery into the stored master.
 
     Every column is a least or a greatest value, so deliveries may come in any order, or twice.
     """
-
-    def merged(name: str) -> Column:
-        pick = F.least if name == "first_seen" else F.greatest
-        return pick(f"arrived.{name}", f"stored.{name}").alias(name)
-
-    both = _summarise(checkins, tickets).alias("arrived").join(master.read().alias("stored"), "passenger_id", "left")
-    master.upsert(both.select("passenger_id", *map(merged, MASTER.names[1:])))
+    sightings = union_all(
+        [
+            conform_checkins(checkins).withColumn("from_checkin", F.lit(True)),
+            conform_tickets(tickets).withColumn("from_checkin", F.lit(False)),
+        ]
+    ).where(F.col("passenger_id").isNotNull())
+    arrived, stored = _summarise(sightings).alias("arrived"), master.read(near=sightings).alias("stored")
+    master.upsert(arrived.join(stored, "passenger_id", "left").select("passenger_id", *map(_merged, MASTER.names[1:])))
 
 
 def master_rows(master: DataFrame) -> DataFrame:

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.concurrency import run_together
-from lakeloom.frames import union_all
 from lakeloom.operators.conform import conform
-from lakeloom.operators.hot_keys import find_hot_keys, is_small
-from lakeloom.operators.joins import enrich, lookup, lookup_around, reconcile
+from lakeloom.operators.joins import enrich, reconcile
+from lakeloom.operators.key_filter import KeyFilter
 from lakeloom.schemas import BOOKING, DOUBLE, INSTANT, TEXT, layout
-from lakeloom.storage.scratch import materialize
 from lakeloom.storage.versioned_table import VersionedTable
 
 CHECKIN_COLUMNS = layout(
@@ -58,60 +55,46 @@ def merge_by_passenger(checkins: DataFrame, tickets: DataFrame, how: str = "full
     return reconcile(checkins, tickets, ["passenger_id"], how).select(*MERGED.names)
 
 
-def build_silver(checkins: DataFrame, tickets: DataFrame, weather: DataFrame) -> DataFrame:
-    """Merge check-ins with tickets, then repeat each row for every weather update of its flight.
+def _conformed(checkins: DataFrame, tickets: DataFrame, weather: DataFrame) -> Sources:
+    return conform_checkins(checkins), conform_tickets(tickets), conform_weather(weather)
 
-    Nothing is deduplicated or trimmed, and no check-in or ticket is lost.
-    """
-    checkins, tickets = conform_checkins(checkins), conform_tickets(tickets)
-    flights = checkins.select("flight_id").union(tickets.select("flight_id"))
-    merged = merge_by_passenger(checkins, tickets)
-    return enrich(merged, conform_weather(weather), ["flight_id"], like=flights).select(*SILVER.names)
 
+def _bookings(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
+    return checkins.select(*BOOKING).union(tickets.select(*BOOKING))
 
-def _with_unit(rows: DataFrame) -> DataFrame:
-    """Name the smallest part of silver that can be rebuilt alone.
 
-    That is a passenger or, as rows without an id never pair, the id-less rows of one flight.
-    """
-    passenger = F.concat(F.lit("p"), F.col("passenger_id").cast("string"))
-    return rows.withColumn("_unit", F.coalesce(passenger, F.concat_ws(":", F.lit("f"), "flight_id")))
+def _merged_with_weather(checkins: DataFrame, tickets: DataFrame, weather: DataFrame) -> DataFrame:
+    merged = merge_by_passenger(checkins, tickets)
+    return enrich(merged, weather, ["flight_id"], like=_bookings(checkins, tickets)).select(*SILVER.names)
 
 
-def _bookings(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
-    return union_all([conform_checkins(checkins), conform_tickets(tickets)]).select(*BOOKING)
+def build_silver(checkins: DataFrame, tickets: DataFrame, weather: DataFrame) -> DataFrame:
+    """Merge check-ins with tickets, then repeat each row for every weather update of its flight.
+
+    Nothing is deduplicated or trimmed, and no check-in or ticket is lost.
+    """
+    return _merged_with_weather(*_conformed(checkins, tickets, weather))
 
 
 def refresh_silver(silver: VersionedTable, bronze: Sources, increment: Sources) -> None:
     """Bring stored silver up to date by rebuilding only what an increment touches.
 
     Touched are the passengers with a new check-in or ticket row, and those on a flight with new
-    weather. Their rows are rebuilt from bronze and not added to, so a repeat changes nothing.
+    weather. Their rows are rebuilt from bronze and not added to, so a repeat changes nothing. All
+    other rows are carried over without a join or a shuffle.
 
     Args:
         bronze: all check-ins, tickets and weather, the increment included.
         increment: the rows of each that stored silver may lack.
     """
-    checkins, tickets, weather = bronze
-    new_checkins, new_tickets, new_weather = increment
-    flights = conform_weather(new_weather).select("flight_id").distinct()
-    on_those_flights = lookup(_bookings(checkins, tickets), flights, ["flight_id"], "left_semi")
-    units = _with_unit(union_all([_bookings(new_checkins, new_tickets), on_those_flights])).select("_unit")
-    touched = materialize(units.distinct(), "touched")
-
-    stored = silver.read()
-    all_units = _with_unit(union_all([stored, _bookings(new_checkins, new_tickets)]))
-    hot = None if is_small(touched) else find_hot_keys(["_unit"], all_units)
-
-    def select(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_around(hot, _with_unit(rows), touched, ["_unit"], how).drop("_unit")
-
-    ticket_columns = [*TICKET_COLUMNS.names[:-1], "fecha_actualizacion"]
-    touched_checkins, touched_tickets = run_together(
-        silver.spark,
-        [
-            lambda: materialize(select(checkins.select(*CHECKIN_COLUMNS.names), "left_semi"), "checkins"),
-            lambda: materialize(select(tickets.select(*ticket_columns), "left_semi"), "tickets"),
-        ],
-    )
-    silver.overwrite(select(stored, "left_anti").unionByName(build_silver(touched_checkins, touched_tickets, weather)))
+    checkins, tickets, weather = _conformed(*bronze)
+    new_checkins, new_tickets, new_weather = _conformed(*increment)
+    under_new_weather = KeyFilter.of(new_weather.dropna(subset="flight_id"), ["flight_id"])
+    changed = _bookings(new_checkins, new_tickets).union(under_new_weather.inside(_bookings(checkins, tickets)))
+
+    # The smallest part that can be rebuilt alone is a passenger or, as rows without an id never
+    # pair, the id-less rows of one flight.
+    unit = ["passenger_id", F.when(F.isnull("passenger_id"), F.col("flight_id"))]
+    touched = KeyFilter.of(changed, unit).stored()
+    rebuilt = _merged_with_weather(touched.inside(checkins), touched.inside(tickets), weather)
+    silver.overwrite(touched.outside(silver.read()).unionByName(rebuilt))

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.functions.times import utc
 from lakeloom.plans import jobs
-from lakeloom.plans.lake import trial_lake, write_trial_config
-from lakeloom.schemas import SQL, TICKETS
+from lakeloom.plans.trials import trial_lake, write_trial_config
+from lakeloom.schemas import SQL
 from lakeloom.silver import bookings, identity, master, tickets
 from lakeloom.silver.exchanges import exchange_chains
 from lakeloom.silver.passengers import build_silver, refresh_silver
 from lakeloom.sources.extracts import Extracts
 from lakeloom.storage.control_log import latest_mark
-from lakeloom.storage.scratch import scratch_path
-from lakeloom.storage.versioned_table import VersionedTable
 
 MID_FEBRUARY = utc(2024, 2, 15)
 
@@ -52,7 +50,7 @@ def checkin_fare_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tickets_upsert_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current tickets after three monthly deliveries."""
-    current = VersionedTable(spark, scratch_path(spark, "current-tickets"), TICKETS, ["ticket_id"])
+    current = trial_lake(spark).current_tickets
     for delivery in Extracts(spark, data_dir).deliveries(utc(2024, 2, 1), utc(2024, 3, 1)):
         tickets.upsert_current(current, delivery.tickets())
     return current.read()
@@ -60,7 +58,7 @@ def tickets_upsert_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's validity intervals, built in mid-February and then merged with the rest."""
-    history = VersionedTable(spark, scratch_path(spark, "ticket-history"), tickets.HISTORY, tickets.HISTORY_KEYS)
+    history = trial_lake(spark).ticket_history
     for delivery in Extracts(spark, data_dir).deliveries(MID_FEBRUARY):
         tickets.merge_history(history, delivery.tickets())
     return tickets.validity_intervals(history.read())
@@ -79,7 +77,7 @@ def ticket_exchange_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passenger master, built in mid-February and then upserted with the rest."""
-    table = VersionedTable(spark, scratch_path(spark, "passenger-master"), master.MASTER, ["passenger_id"])
+    table = trial_lake(spark).passenger_master
     for delivery in Extracts(spark, data_dir).deliveries(MID_FEBRUARY):
         master.upsert_master(table, delivery.checkins(), delivery.tickets())
     return master.master_rows(table.read())

@@ -68,7 +68,7 @@ def advances(stored: DataFrame, versions: DataFrame) -> DataFrame:
 
 def upsert_current(current: VersionedTable, versions: DataFrame) -> None:
     """Merge a batch into the table of current tickets. An older version never replaces a newer one."""
-    current.upsert(advances(current.read(), versions))
+    current.upsert(advances(current.read(near=versions), versions))
 
 
 def merge_history(history: VersionedTable, versions: DataFrame) -> None:
@@ -79,7 +79,7 @@ def merge_history(history: VersionedTable, versions: DataFrame) -> None:
     """
     columns = [*HISTORY_KEYS, "version_id", *TRACKED]
     timed = versions.withColumnRenamed("fecha_actualizacion", "valid_from").where(F.col("valid_from").isNotNull())
-    stored, arrived = history.read().select(*columns), timed.select(*columns)
+    stored, arrived = history.read(near=timed.select("ticket_id")).select(*columns), timed.select(*columns)
     earlier = lookup(stored, arrived.select("ticket_id").distinct(), ["ticket_id"], "left_semi")
     states = greatest_per_key(earlier.unionByName(arrived), HISTORY_KEYS, ["version_id"])
 

@@ -4,48 +4,87 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeloom.operators.conform import with_instant
-from lakeloom.schemas import TEXT, layout
+from lakeloom.operators.conform import instant_of, with_instant
+from lakeloom.schemas import CHECKIN_HEADER, CSV, CURSORS, OPTIONAL_CHECKIN_COLUMNS, TEXT, layout
 from lakeloom.sources.base import SourceUnavailable
+from lakeloom.sources.mixed_headers import records_by_header
 from lakeloom.storage import files
 
 # RFC 4180 quoting. Without ``enforceSchema=false``, Spark binds every file to one header by
 # position, and a file with swapped columns would load with its values in the wrong places.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
+_CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
+
+_LANDED_AT = "_metadata.file_modification_time"
+
+
+def _all_text(columns: Sequence[str]) -> StructType:
+    return layout(**dict.fromkeys(columns, TEXT))
+
+
+def _with_delivery_time(rows: DataFrame) -> DataFrame:
+    stated = "delivered_at" in rows.columns
+    return rows.withColumn("delivered_at", instant_of(rows, "delivered_at") if stated else F.col(_LANDED_AT))
 
 
 @dataclass(frozen=True)
 class CsvDrop:
     """Fields are read as text, empty ones as null. A file whose header disagrees fails the read.
 
+    Unless the files have a column ``delivered_at``, it is added as the time each file was written.
+
     Attributes:
         columns: the header that every file must have; by default that of the first file.
-        time_columns: the columns of time text to turn into instants.
+        line_breaks: whether quoted fields may hold line breaks. Only if they may not can Spark
+            divide one very large file among its tasks.
+        mixed_headers: accept any header, and bind each file's values by its own. Fields may then
+            hold no line breaks.
     """
 
     folder: str
     columns: Sequence[str] | None = None
-    time_columns: Sequence[str] = ("created_at",)
+    cursor: str = CURSORS[CSV]
+    line_breaks: bool = True
+    mixed_headers: bool = False
 
     def check(self, spark: SparkSession) -> None:
         if not files.exists(spark, self.folder):
             raise SourceUnavailable(f"The folder {self.folder} does not exist.")
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
-        """Every file in the folder; CSV has no statistics by which to skip old ones."""
-        schema = layout(**dict.fromkeys(self.columns, TEXT)) if self.columns else None
-        return self._with_instants(spark.read.options(**CSV_OPTIONS).csv(self.folder, schema))
+        """Every row, with the cursor as an instant; CSV has no statistics by which to skip old files."""
+        return with_instant(self.read_as_written(spark), self.cursor)
+
+    def read_as_written(self, spark: SparkSession) -> DataFrame:
+        """Every row, with the cursor still as text."""
+        if self.mixed_headers:
+            return records_by_header(self.whole_files(spark), self.columns or CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS)
+        reader = spark.read.options(**_CSV_OPTIONS, multiLine=self.line_breaks)
+        try:
+            rows = reader.csv(self.folder, _all_text(self.columns) if self.columns else None)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            rows = None
+        if rows is None or not rows.columns:
+            # No file has a header yet, which means that there are no rows.
+            rows = reader.csv(self.folder, _all_text(CHECKIN_HEADER))
+        return _with_delivery_time(rows)
+
+    def whole_files(self, spark: SparkSession) -> DataFrame:
+        """``(file_name, content, delivered_at)``: each file undecoded, to inspect before loading."""
+        return spark.read.text(self.folder, wholetext=True).select(
+            "_metadata.file_name", F.col("value").alias("content"), F.col(_LANDED_AT).alias("delivered_at")
+        )
 
     def stream(self, spark: SparkSession, files_per_batch: int = 10_000) -> DataFrame:
-        """The files as a stream, each read once. This needs ``columns``."""
-        if not self.columns:
-            raise ValueError("Declare the columns of the CSV files to read them as a stream.")
-        reader = spark.readStream.options(**CSV_OPTIONS, maxFilesPerTrigger=files_per_batch)
-        return self._with_instants(reader.csv(self.folder, layout(**dict.fromkeys(self.columns, TEXT))))
-
-    def _with_instants(self, rows: DataFrame) -> DataFrame:
-        for column in self.time_columns:
-            rows = with_instant(rows, column)
-        return rows
+        """What ``read`` gives, as a stream that reads each file once."""
+        if self.mixed_headers or not self.columns:
+            raise ValueError("To be read as a stream, the CSV files need one declared header.")
+        reader = spark.readStream.options(**_CSV_OPTIONS, maxFilesPerTrigger=files_per_batch)
+        rows = reader.csv(self.folder, _all_text(self.columns), multiLine=self.line_breaks)
+        return with_instant(_with_delivery_time(rows), self.cursor)

@@ -45,7 +45,7 @@ class DatabaseTable:
         login = {name: value for name, value in (("user", self.user), ("password", self.password)) if value}
         return spark.read.format("jdbc").options(**{"fetchsize": "10000", **self.options, **login, "url": self.url})
 
-    def _ranges(self, spark: SparkSession, after: datetime | None) -> dict[str, str]:
+    def _ranges(self, spark: SparkSession, after: datetime | None) -> dict[str, object]:
         """Options that share out the new rows. The outer ranges are open, so bounds lose no row."""
         if self.connections < 2:
             return {}
@@ -57,4 +57,4 @@ class DatabaseTable:
         low, high = bounds.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
         if low is None:
             return {}
-        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": str(self.connections)}
+        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}

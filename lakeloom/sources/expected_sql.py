@@ -35,7 +35,8 @@ weather_update AS (
     FROM weather),
 current_ticket AS (
     SELECT *, min(fecha_actualizacion) OVER (PARTITION BY ticket_id) AS sold_at FROM ticket
-    QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY fecha_actualizacion DESC NULLS LAST, version_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY ticket_id ORDER BY fecha_actualizacion DESC NULLS LAST, version_id DESC) = 1),
 live_ticket AS (SELECT * FROM current_ticket WHERE status IS DISTINCT FROM 'cancelled'),
 last_weather AS (
     SELECT * FROM weather_update

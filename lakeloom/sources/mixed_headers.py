@@ -7,27 +7,26 @@ from pyspark.sql import functions as F
 
 from lakeloom.frames import with_computed_once
 from lakeloom.functions.csv_text import csv_fields, csv_header, csv_lines, unquote
-from lakeloom.operators.conform import with_instant
-from lakeloom.schemas import CHECKIN_HEADER, OPTIONAL_CHECKIN_COLUMNS
 
 OTHER_FIELDS = "other_fields"
 
 
 def records_by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record of the ``(file_name, content)`` files, bound by each file's own header.
+    """One row per record of each file's ``content``, bound by that file's own header.
 
     Columns that a file lacks, empty fields and the end of a short line are null; surplus fields are
     dropped. Of a repeated name the first counts. Header names outside ``columns`` are kept in the
     map ``other_fields``, so one schema covers every header without a pass to find them all.
     """
     header, lines = F.col("header"), F.col("lines")
+    about_file = [name for name in files.columns if name != "content"]
     other_names = F.array_except(header, F.lit(list(columns)))
     per_file = (
         with_computed_once(files, "lines", csv_lines(F.col("content")))
         .where(F.size(lines) > 1)
         .withColumn("header", csv_header(lines))
         .select(
-            "file_name",
+            *about_file,
             F.slice(lines, 2, F.size(lines)).alias("lines"),
             F.array(*[F.array_position(header, name) - 1 for name in columns]).alias("places"),
             other_names.alias("other_names"),
@@ -41,13 +40,8 @@ def records_by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     other_values = F.transform("other_places", lambda place: unquote(field_at(place)))
     raw = per_line.select(
-        "file_name",
+        *about_file,
         *[field_at(F.col("places")[at]).alias(name) for at, name in enumerate(columns)],
         F.when(F.size("other_names") > 0, F.map_from_arrays("other_names", other_values)).alias(OTHER_FIELDS),
     )
     return raw.withColumns({name: unquote(F.col(name)) for name in columns})
-
-
-def checkins_in_files(files: DataFrame) -> DataFrame:
-    """The check-ins of undecoded files, with ``created_at`` as an instant."""
-    return with_instant(records_by_header(files, CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS), "created_at")

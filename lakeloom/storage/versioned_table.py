@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.frames import empty_frame, same_keys, union_all
+from lakeloom.operators.key_filter import narrow
 from lakeloom.storage import files
 
 _FULL, _CHANGES = "full", "changes"
@@ -43,18 +44,23 @@ class VersionedTable:
     keys: Sequence[str] = ()
     max_changes: int = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from before version ``before``; empty until the first write."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those from before version ``before``; empty until the first write.
+
+        Args:
+            near: a batch, with some or all key columns, that is to be merged in. Rows whose key it
+                lacks may then be left out, which spares the merge a shuffle of the whole table.
+        """
         versions = self._live_versions(before)
         if len(versions) < 2 or not self.keys:
-            return self._scan(versions)
+            return self._narrowed(self._scan(versions), near)
 
-        def numbered(chosen: list[_Version]) -> DataFrame:
-            return union_all(self._scan([v]).withColumn("_version", F.lit(v.number)) for v in chosen)
-
-        changed = numbered(versions[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-        outdated = same_keys("stored", "changed", self.keys) & (F.col("_version") < F.col("_newest"))
-        return numbered(versions).alias("stored").join(changed.alias("changed"), outdated, "left_anti").drop("_version")
+        version = F.col("_version")
+        numbered = (self._scan([v]).withColumn("_version", F.lit(v.number)) for v in versions)
+        stored = self._narrowed(union_all(numbered), near)
+        changed = stored.where(version > versions[0].number).groupBy(*self.keys).agg(F.max(version).alias("_newest"))
+        outdated = same_keys("stored", "changed", self.keys) & (version < F.col("_newest"))
+        return stored.alias("stored").join(changed.alias("changed"), outdated, "left_anti").drop("_version")
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one ``append`` or ``upsert`` wrote."""
@@ -112,6 +118,9 @@ class VersionedTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*[v.path for v in versions])
 
+    def _narrowed(self, rows: DataFrame, near: DataFrame | None) -> DataFrame:
+        return rows if near is None else narrow(rows, near, [key for key in self.keys if key in near.columns])
+
     def _attempts(self) -> list[_Version]:
         """Every write that was begun, oldest first; a full version follows the changes it folds."""
         matches = (_FOLDER_NAME.fullmatch(name) for name in files.child_names(self.spark, self.folder))

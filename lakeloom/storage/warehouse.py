@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,9 +25,25 @@ class TableSpec:
         return [self.day_column] if self.day_column else []
 
 
+class Destination(Protocol):
+    """What publishing needs from a warehouse."""
+
+    def define(self, table: TableSpec) -> None:
+        """Create or replace an empty, typed table."""
+
+    def replace(self, table: TableSpec, rows: DataFrame) -> None:
+        """Make ``rows`` the table, whatever its rows, days and columns were before."""
+
+    def fill(self, table: TableSpec, rows: DataFrame) -> None:
+        """Replace the rows of a table while its layout stays as it is."""
+
+    def add_days(self, table: TableSpec, rows: DataFrame) -> None:
+        """Add whole days; no other day is touched."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """A catalog database of Parquet tables under ``folder``.
+    """The ``Destination`` that is a catalog database of Parquet tables under ``folder``.
 
     The tables are external, so a session whose catalog has forgotten them can attach them again.
     """
@@ -45,23 +62,20 @@ class Warehouse:
         return self.spark.table(self._name(table))
 
     def define(self, table: TableSpec) -> None:
-        """Create or replace an empty, typed table."""
         self.replace(table, empty_frame(self.spark, table.schema))
 
     def replace(self, table: TableSpec, rows: DataFrame) -> None:
-        """Make ``rows`` the table, whatever its rows, days and columns were before."""
         self._create_dataset()
         writer = self._arranged(table, rows).write.partitionBy(*table.partitioning)
         writer.options(path=self._path(table), partitionOverwriteMode="static")
         writer.saveAsTable(self._name(table), format="parquet", mode="overwrite")
 
-    def fill(self, table: TableSpec, rows: DataFrame, overwrite: bool = True) -> None:
-        """Replace, or add to, the rows of a table while its definition stays as it is."""
+    def fill(self, table: TableSpec, rows: DataFrame) -> None:
         self._attach(table)
-        self._arranged(table, rows).write.insertInto(self._name(table), overwrite=overwrite)
+        self._arranged(table, rows).write.insertInto(self._name(table), overwrite=True)
 
-    def write_days(self, table: TableSpec, rows: DataFrame) -> None:
-        """Add or replace the days that occur in ``rows``; no other day's files are touched."""
+    def add_days(self, table: TableSpec, rows: DataFrame) -> None:
+        """A day that the table has already is replaced, so this can be repeated."""
         self._attach(table)
         writer = self._arranged(table, rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path(table), mode="overwrite", partitionBy=table.partitioning)
@@ -107,20 +121,36 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class Connector:
-    """A warehouse reached through a Spark data source on the class path, such as ``bigquery``.
+    """The ``Destination`` behind a Spark data source on the class path, such as ``bigquery``.
+
+    The dataset must exist.
 
     Attributes:
         options: passed to every write.
         partition_option: the option by which the connector takes the day column.
     """
 
+    spark: SparkSession
+    dataset: str
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partition_option: str = "partitionField"
 
-    def publish(self, dataset: str, table: TableSpec, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Replace (``overwrite``) or add to (``append``) a table of the dataset."""
-        options = {**self.options, "table": f"{dataset}.{table.name}"}
+    def define(self, table: TableSpec) -> None:
+        self._write(table, empty_frame(self.spark, table.schema), "overwrite")
+
+    def replace(self, table: TableSpec, rows: DataFrame) -> None:
+        self._write(table, rows, "overwrite")
+
+    def fill(self, table: TableSpec, rows: DataFrame) -> None:
+        self._write(table, rows, "overwrite")
+
+    def add_days(self, table: TableSpec, rows: DataFrame) -> None:
+        """This is a plain append: days that are added twice are there twice."""
+        self._write(table, rows, "append")
+
+    def _write(self, table: TableSpec, rows: DataFrame, mode: str) -> None:
+        options = {**self.options, "table": f"{self.dataset}.{table.name}"}
         if table.day_column:
             options[self.partition_option] = table.day_column
         rows.to(table.schema).write.format(self.format).options(**options).mode(mode).save()

@@ -2,25 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.times import EPOCH, shift, utc_hour
 from lakeloom.operators.conform import newer_than, timed
 from lakeloom.schemas import CHECKIN_HEADER
-from lakeloom.sources.csv_drop import CsvDrop
 from lakeloom.streaming.running import append_to_parquet, upsert_aggregate
 
 # A check-in is late if it is delivered more than this long after it was made.
 LATE_AFTER = timedelta(hours=2)
 
 
-def load_new_files(spark: SparkSession, drop: CsvDrop, folder: str) -> DataFrame:
-    """Append the timed check-ins of the files that have landed since the last run.
+def append_timed(checkins: DataFrame, folder: str) -> DataFrame:
+    """Append every check-in with a real time; from ``CsvDrop.stream``, this is a bronze load.
 
     Progress is kept by file and not by a mark, so old files are not read again and late rows load.
     """
-    return append_to_parquet(newer_than(drop.stream(spark), "created_at", EPOCH), folder)
+    return append_to_parquet(newer_than(checkins, "created_at", EPOCH), folder)
 
 
 def pass_on_once(checkins: DataFrame, folder: str) -> DataFrame:

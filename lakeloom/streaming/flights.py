@@ -57,7 +57,7 @@ def keep_flight_revenue(tickets: DataFrame, folder: str) -> DataFrame:
     totals = VersionedTable(tickets.sparkSession, f"{folder}/rows", _TOTALS, ["flight_id"])
 
     def apply(versions: DataFrame, batch_no: int) -> None:
-        advanced = advances(sales.read(before=batch_no), versions).persist()
+        advanced = advances(sales.read(before=batch_no, near=versions), versions).persist()
         try:
             sales.upsert(advanced, batch_no)
             totals.upsert(_new_totals(totals.read(before=batch_no), advanced), batch_no)

@@ -19,6 +19,7 @@ from lakeloom.frames import union_all
 from lakeloom.functions.times import period_number, shift
 from lakeloom.operators.conform import timed
 from lakeloom.operators.joins import lookup, pair, reconcile
+from lakeloom.operators.key_filter import narrow
 from lakeloom.schemas import BOOKING, FLAG, INSTANT, TEXT, layout
 from lakeloom.silver.passengers import MERGED, WEATHER_COLUMNS, conform_checkins, conform_tickets
 from lakeloom.storage.versioned_table import VersionedTable
@@ -34,12 +35,15 @@ class _RunningJoin:
     """A stored join result in which a pair replaces the unpaired rows that have its ``identity``.
 
     Attributes:
+        keys: the columns in which partners agree. Earlier rows that share no key with a batch are
+            not shuffled for it.
         pairs: the inner join of left and right rows.
         pairs_and_unpaired: the same plus the rows without a partner, told apart by ``is_paired``.
         identity: result columns that decide whether a row has a partner.
     """
 
     schema: StructType
+    keys: Sequence[str]
     pairs: Join
     pairs_and_unpaired: Join
     identity: Sequence[str]
@@ -56,10 +60,11 @@ class _RunningJoin:
 
         def apply(batch: DataFrame, batch_no: int) -> None:
             arrivals.append(batch, batch_no)
-            new_left, new_right = sides(arrivals.written_in(batch_no))
+            arrived = arrivals.written_in(batch_no)
+            new_left, new_right = sides(arrived)
             joins = [partial(self.pairs_and_unpaired, new_left, new_right)]
             if batch_no:
-                old_left, old_right = sides(arrivals.read(before=batch_no))
+                old_left, old_right = sides(narrow(arrivals.read(before=batch_no), arrived, self.keys))
                 joins += [partial(self.pairs, new_left, old_right), partial(self.pairs, old_left, new_right)]
             result.append(union_all(run_together(spark, joins)).fillna({_PAIRED: True}), batch_no)
 
@@ -67,8 +72,8 @@ class _RunningJoin:
         return self._current(result.read())
 
     def _current(self, stored: DataFrame) -> DataFrame:
-        paired = stored.where(_PAIRED)
-        unpaired = lookup(stored.where(~F.col(_PAIRED)), paired.select(*self.identity).distinct(), self.identity, "left_anti")
+        paired, once_unpaired = stored.where(_PAIRED), stored.where(~F.col(_PAIRED))
+        unpaired = lookup(once_unpaired, paired.select(*self.identity).distinct(), self.identity, "left_anti")
         return paired.unionByName(unpaired).drop(_PAIRED)
 
 
@@ -83,7 +88,7 @@ def merge_by_passenger(checkins: DataFrame, tickets: DataFrame, folder: str) ->
         merged = reconcile(left.withColumn("checked_in", F.lit(True)), right.withColumn("ticketed", F.lit(True)), keys)
         return merged.select(*MERGED.names, (F.isnotnull("checked_in") & F.isnotnull("ticketed")).alias(_PAIRED))
 
-    join = _RunningJoin(MERGED, partial(reconcile, keys=keys, how="inner"), pairs_and_unpaired, keys)
+    join = _RunningJoin(MERGED, keys, partial(reconcile, keys=keys, how="inner"), pairs_and_unpaired, keys)
     return join.run(conform_checkins(checkins), conform_tickets(tickets), folder)
 
 
@@ -110,7 +115,7 @@ def weather_after_checkin(
 
     schema = layout(passenger_id=TEXT, flight_id=TEXT, created_at=INSTANT, weather_conditions=TEXT, updated_at=INSTANT)
     has_flight = F.isnotnull("flight_id")
-    return _RunningJoin(schema, pairs, pairs_and_unpaired, ["flight_id", "created_at"]).run(
+    return _RunningJoin(schema, ["flight_id"], pairs, pairs_and_unpaired, ["flight_id", "created_at"]).run(
         timed(checkins.where(has_flight).select(*BOOKING, "created_at"), "created_at"),
         timed(weather.where(has_flight).select(*WEATHER_COLUMNS.names), "updated_at"),
         folder,

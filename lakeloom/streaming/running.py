@@ -23,7 +23,9 @@ def append_to_parquet(stream: DataFrame, folder: str) -> DataFrame:
     """Append the stream to a Parquet dataset in ``folder``, and return all that it holds."""
     spark, path = stream.sparkSession, f"{folder}/rows"
     _catch_up(stream.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(stream.schema).parquet(path) if files.exists(spark, path) else empty_frame(spark, stream.schema)
+    if not files.exists(spark, path):
+        return empty_frame(spark, stream.schema)
+    return spark.read.schema(stream.schema).parquet(path)
 
 
 def upsert_aggregate(aggregate: DataFrame, keys: list[str], folder: str) -> DataFrame:
