@@ -91,4 +91,4 @@ def bronze_load_mixed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     files, bronze = Extracts(spark, data_dir).checkin_files(), trial_lake(spark).bronze(CSV)
     checkins = with_instant(records_by_header(files, CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS), "created_at")
     load(FrameSource(lambda: checkins), bronze)
-    return bronze.read().drop("delivered_at", OTHER_FIELDS, LOAD_NO)
+    return bronze.read().to(checkins.drop("delivered_at", OTHER_FIELDS).schema)

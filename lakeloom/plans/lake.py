@@ -30,7 +30,7 @@ from lakeloom.storage.warehouse import Connector, Destination, Warehouse
 LAYERS = ("bronze", "silver", "gold")
 SOURCE_NAMES = (CSV, SQL, API)
 
-_DECLARED = {CSV: schemas.CHECKINS, SQL: schemas.TICKETS, API: schemas.WEATHER_RECORD}
+_DECLARED = {CSV: schemas.LOADED_CHECKINS, SQL: schemas.TICKETS, API: schemas.WEATHER_RECORD}
 
 
 def _resolve_secret(setting: dict[str, Any]) -> Any:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from lakeloom.frames import all_present
+from lakeloom.frames import all_present, literal_frame, union_all
 from lakeloom.functions.times import utc_day, utc_month
 from lakeloom.operators.conform import timed
 from lakeloom.reports.flights import DELAY_GRACE_MINUTES
@@ -68,8 +68,10 @@ def revenue_rollup(tickets: DataFrame, checkins: DataFrame) -> DataFrame:
         .groupBy("flight_id", "fare_class")
         .agg(F.count("*").alias("tickets"), F.count(price).alias("priced"), F.sum(price).alias("paid"))
     )
+    # Spark's rollup of no rows has no total, so it is always given one row that counts for nothing.
+    nothing = literal_frame(tickets.sparkSession, layout(tickets=LONG), [{"tickets": 0}])
     return (
-        sales.join(flight_routes(checkins), "flight_id", "left")
+        union_all([sales.join(flight_routes(checkins), "flight_id", "left"), nothing])
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -77,6 +79,7 @@ def revenue_rollup(tickets: DataFrame, checkins: DataFrame) -> DataFrame:
             F.sum("paid").cast(PRICE_TOTAL).alias("revenue"),
             F.try_divide(F.sum("paid").cast("double"), F.sum("priced")).alias("average_price"),
         )
+        .where("tickets > 0 OR depth = 0")
         .select("depth", *levels, "tickets", "revenue", "average_price")
     )
 

@@ -41,7 +41,9 @@ CURSORS = {CSV: "created_at", SQL: "fecha_actualizacion", API: "updated_at"}
 CHECKIN_HEADER = ("passenger_id", "name", "flight_id", "origin", "destination", "created_at")
 OPTIONAL_CHECKIN_COLUMNS = ("channel", "document_no", "remarks")
 
-CHECKINS = layout(**dict.fromkeys(CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS, TEXT), delivered_at=INSTANT)
+_CHECKIN_FIELDS = dict.fromkeys(CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS, TEXT)
+CHECKINS = layout(**_CHECKIN_FIELDS, delivered_at=INSTANT)
+LOADED_CHECKINS = layout(**_CHECKIN_FIELDS | {"created_at": INSTANT}, delivered_at=INSTANT)
 
 TICKETS = layout(
     version_id=LONG,

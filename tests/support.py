@@ -2,12 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 TABLES = ("checkins", "tickets", "weather", "checkin_files", "weather_responses", "flight_delays", "control_log")
 
@@ -22,12 +28,47 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def table(spark: SparkSession, schema: StructType | str, *rows: tuple | dict) -> DataFrame:
+    """A frame of the given rows. Values that a row omits are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def files_in(folder: str | Path) -> set[Path]:
+    """The Parquet files anywhere under a local folder."""
+    return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = f"{data_dir}/{table}.parquet"
-            database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
+        for name in TABLES:
+            path = f"{data_dir}/{name}.parquet"
+            database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -72,3 +113,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert frame.columns == expected.column_names
     assert_rows(frame, expected.to_pylist())
+
+
+def exact_page_rank(edges: list[tuple], damping: float = 0.85) -> dict:
+    """The PageRank of ``(src, dst, weight)`` edges, by solving the walk's equations directly."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    weights = np.zeros((len(nodes), len(nodes)))
+    for src, dst, weight in edges:
+        weights[nodes.index(src), nodes.index(dst)] += weight
+    weights[weights.sum(axis=1) == 0] = 1
+    moves = weights / weights.sum(axis=1, keepdims=True)
+    visits = np.linalg.solve(np.eye(len(nodes)) - damping * moves.T, np.ones(len(nodes)))
+    return dict(zip(nodes, visits / visits.sum()))
