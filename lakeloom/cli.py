@@ -37,7 +37,7 @@ _SOURCE = {"--source": {"choices": SOURCE_NAMES, "required": True}}
 
 # Each job with the options that it takes beyond the configuration.
 _JOBS = {
-    jobs.daily_run: {},
+    jobs.daily_run: {"--incremental": {"action": "store_true"}},
     jobs.check_sources: {},
     jobs.report_readiness: {},
     jobs.list_faulty_files: {},
@@ -61,7 +61,7 @@ _JOBS = {
     jobs.declare_gold: {},
     jobs.fill_flight_stats: {"--processed-at": {"type": _instant}},
     reporting.publish_report: {"--name": {"choices": reporting.REPORTS, "required": True}},
-    streams.run_stream: {"--name": {"choices": streams.STREAMS, "required": True}},
+    streams.run_stream: {"--name": {"choices": streams.STREAMS, "required": True}, "--every-seconds": {"type": int}},
     jobs.list_unused: {},
 }
 

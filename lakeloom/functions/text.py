@@ -1,4 +1,4 @@
-"""Canonical forms of passenger names, passenger ids and weather words."""
+"""Canonical forms of passenger names, passenger ids, airport codes and weather words."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -10,7 +10,9 @@ def _composed_upper(text: Column) -> Column:
     """Unicode NFC, then upper case by the root locale rather than the machine's."""
     # Spark has no normalisation function, but it ships ICU for its collations.
     composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    return F.when(text.isNotNull(), F.collate(F.upper(F.collate(composed, "UNICODE")), "UTF8_BINARY"))
+    upper = F.collate(F.upper(F.collate(composed, "UNICODE")), "UTF8_BINARY")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.upper(text)).when(~is_ascii, upper)
 
 
 def _words(text: Column, separator: str) -> Column:
@@ -36,3 +38,8 @@ def repaired_id(passenger_id: Column) -> Column:
 def plain_word(text: Column) -> Column:
     """Text without outer spaces and with A to Z in lower case."""
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
+
+
+def plain_code(text: Column) -> Column:
+    """An airport code without outer spaces and with a to z in upper case."""
+    return F.translate(F.trim(text), ascii_lowercase, ascii_uppercase)

@@ -48,6 +48,11 @@ def period_number(instant: Column | str, length: timedelta) -> Column:
     return F.call_function("div", elapsed - F.pmod(elapsed, step), step)
 
 
+def whole_periods(start: Column | str, end: Column | str, length: timedelta) -> Column:
+    """How many complete periods of ``length`` lie between two instants."""
+    return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(micros(length)))
+
+
 def shift(instant: Column | str, by: timedelta) -> Column:
     """The instant moved by an exact span, regardless of daylight saving."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(by))

@@ -18,6 +18,7 @@ from lakeloom.gold import publishing
 from lakeloom.gold.summaries import flight_stats
 from lakeloom.gold.tables import FLIGHT_STATS
 from lakeloom.plans.lake import SOURCE_NAMES, Lake
+from lakeloom.plans.upkeep import refresh_silver
 from lakeloom.quality.raw_inputs import validate_files
 from lakeloom.quality.reconciliation import audit_days
 from lakeloom.schemas import API, CSV, CURSORS, SQL
@@ -130,16 +131,19 @@ def list_unused(lake: Lake) -> list[str]:
     return [folder for table in tables for folder in table.unused_folders()]
 
 
-def daily_run(lake: Lake) -> None:
+def daily_run(lake: Lake, incremental: bool = False) -> None:
     """Check the sources, load all three side by side, then rebuild silver and export gold.
 
     A step that fails is tried once more. If it fails again, no later step runs.
+
+    Args:
+        incremental: reach the same tables by redoing only the passengers and days that changed.
     """
     _with_one_retry(check_sources, lake)
     loads = [partial(_with_one_retry, job, lake) for job in (load_checkins, load_tickets, load_weather)]
     run_together(lake.spark, loads)
-    _with_one_retry(rebuild_silver, lake)
-    _with_one_retry(export_gold, lake)
+    for job in (refresh_silver, refresh_gold) if incremental else (rebuild_silver, export_gold):
+        _with_one_retry(job, lake)
 
 
 def run(spark: SparkSession, job: Callable[[Lake], object], config_path: str, **overrides: Any) -> Lake:
@@ -156,7 +160,7 @@ def _built_silver(lake: Lake) -> DataFrame:
     return lake.silver.read()
 
 
-def _with_one_retry(job: Callable[[Lake], None], lake: Lake) -> None:
+def _with_one_retry(job: Callable[[Lake], object], lake: Lake) -> None:
     try:
         job(lake)
     except Exception:

@@ -47,6 +47,7 @@ class Lake:
         dataset: the warehouse dataset.
         sources: the arguments of ``CsvDrop``, ``DatabaseTable`` and ``WebService``, under ``csv``,
             ``sql`` and ``api``.
+        http: the arguments of the ``HttpTransport`` by which the web service is asked.
         inherited: Parquet datasets from before this lake, read in place: a ``control_log``, and
             bronze rows under each source's name.
         landing: for the streams, the folders in which ticket versions (``sql``) and weather updates
@@ -54,18 +55,20 @@ class Lake:
         connector: the arguments of a ``Connector`` to publish through, instead of the catalog.
         flight_delays: a Parquet dataset of delay reports, for ``flight_stats``.
         retry_delay_seconds: how long the daily run waits before it retries a step.
+        transport: another way to reach the web service, in place of ``http``.
     """
 
     spark: SparkSession
     folders: Mapping[str, str]
     dataset: str = "airline_analytics"
     sources: Mapping[str, Mapping[str, Any]] = field(default_factory=dict, repr=False)
+    http: Mapping[str, float] = field(default_factory=dict)
     inherited: Mapping[str, str] = field(default_factory=dict)
     landing: Mapping[str, str] = field(default_factory=dict)
     connector: Mapping[str, Any] | None = field(default=None, repr=False)
     flight_delays: str | None = None
     retry_delay_seconds: float = 300
-    transport: Transport = HttpTransport()
+    transport: Transport | None = None
 
     def __post_init__(self) -> None:
         if set(self.folders) != set(LAYERS):
@@ -136,8 +139,8 @@ class Lake:
         if name not in self.sources:
             raise ValueError(f"The configuration has no source {name!r}.")
         if name == API:
-            defaults = {"transport": self.transport, "failures_folder": f"{self.folders['bronze']}/failed_answers"}
-            return WebService(**{**defaults, **self.sources[name]})
+            settings = {"failures_folder": f"{self.folders['bronze']}/failed_answers", **self.sources[name]}
+            return WebService(**settings, transport=self.transport or HttpTransport(**self.http))
         return {CSV: CsvDrop, SQL: DatabaseTable}[name](**self.sources[name])
 
     def stream(self, name: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from lakeloom.gold.summaries import daily_summary
 from lakeloom.models.segments import segment_passengers
 from lakeloom.plans.lake import Lake
-from lakeloom.quality import matching
+from lakeloom.quality import matching, tickets
 from lakeloom.reports import airports, flights, passengers, routes, sales
 from lakeloom.schemas import API, CSV, SQL
 from lakeloom.silver import bookings, identity
 from lakeloom.silver.exchanges import exchange_chains
+from lakeloom.silver.flights import route_repairs
 from lakeloom.storage.warehouse import TableSpec
 
 _DELAYS = "delays"
@@ -36,11 +37,14 @@ REPORTS = {
     "checkin_fare_as_of": (bookings.fare_at_checkin, [CSV, SQL]),
     "ticket_exchange_chains": (exchange_chains, [SQL]),
     "passenger_key_repair": (identity.id_repairs, [CSV, SQL]),
+    "flight_route_repair": (route_repairs, [CSV]),
     "checkin_ticket_fuzzy_match": (identity.match_by_name, [CSV, SQL]),
     "passenger_identity_clusters": (identity.identity_clusters, [CSV]),
     "flight_source_gaps": (matching.flight_gaps, [CSV, SQL, API, _DELAYS]),
     "silver_fanout_by_passenger": (matching.fanout_by_passenger, [CSV, SQL, API]),
     "passenger_name_conflicts": (matching.name_conflicts, [CSV, SQL]),
+    "ticket_price_outliers": (tickets.price_outliers, [SQL]),
+    "ticket_double_sales": (tickets.double_sales, [SQL]),
 }
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from lakeloom.plans.lake import Lake
 from lakeloom.schemas import API, CSV, SQL
 from lakeloom.streaming import checkins, flights, joins
+from lakeloom.streaming.running import StreamSink
 
 # Each stream with the sources that it reads.
 STREAMS = {
@@ -18,8 +19,11 @@ STREAMS = {
 }
 
 
-def run_stream(lake: Lake, name: str) -> DataFrame:
-    """Let a stream take in the files that have landed since its last run, and show its output."""
+def run_stream(lake: Lake, name: str, every_seconds: int | None = None) -> DataFrame:
+    """Let a stream take in the files that have landed since its last run, and show its output.
+
+    With ``every_seconds``, the stream keeps running instead.
+    """
     job, sources = STREAMS[name]
     layer = "bronze" if job is checkins.append_timed else "silver"
-    return job(*map(lake.stream, sources), f"{lake.folders[layer]}/streams/{name}")
+    return job(*map(lake.stream, sources), StreamSink(f"{lake.folders[layer]}/streams/{name}", every_seconds))

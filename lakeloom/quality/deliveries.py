@@ -3,19 +3,23 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakeloom.frames import union_all
-from lakeloom.functions.times import EPOCH, shift, utc_day
+from lakeloom.frames import union_all, with_computed_once
+from lakeloom.functions.times import EPOCH, shift, utc_day, whole_periods
+from lakeloom.operators.aggregates import summarise_values
 from lakeloom.operators.conform import instant_of
 from lakeloom.schemas import API, BOOKING, CSV, CURSORS, SQL
 
 _LOAD = ["source", "load_day"]
-_IN_DAY_ORDER = Window.partitionBy("source").orderBy("load_day")
 _WEEKS_COMPARED = 4
 
 
+def _in_day_order() -> WindowSpec:
+    return Window.partitionBy("source").orderBy("load_day")
+
+
 def delivered_rows(checkins: DataFrame, tickets: DataFrame, weather: DataFrame) -> DataFrame:
     """The rows of all sources in one layout, each with its own time and the day of its load."""
     sources = {CSV: checkins, SQL: tickets, API: weather.withColumn("passenger_id", F.lit(None))}
@@ -41,8 +45,8 @@ def _with_marks(delivered: DataFrame) -> DataFrame:
     marks = (
         delivered.groupBy(*_LOAD)
         .agg(F.greatest(F.max("row_time"), F.lit(EPOCH)).alias("mark_after"))
-        .withColumn("mark_after", F.max("mark_after").over(_IN_DAY_ORDER))
-        .withColumn("mark_before", F.coalesce(F.lag("mark_after").over(_IN_DAY_ORDER), F.lit(EPOCH)))
+        .withColumn("mark_after", F.max("mark_after").over(_in_day_order()))
+        .withColumn("mark_before", F.coalesce(F.lag("mark_after").over(_in_day_order()), F.lit(EPOCH)))
     )
     return delivered.join(F.broadcast(marks), _LOAD, "left")
 
@@ -89,9 +93,25 @@ def lookback_gains(delivered: DataFrame, hours: Sequence[int] = (1, 6, 24, 72, 1
     )
 
 
+def delivery_lag(delivered: DataFrame) -> DataFrame:
+    """How fresh each source is, week by week: the whole minutes from a row's own time to its delivery.
+
+    Rows without a real time, and those dated after their delivery, say nothing about that.
+    """
+    time, lag = F.col("row_time"), F.col("lag")
+    lags = (
+        with_computed_once(delivered, "row_time", time)
+        .where((time > F.lit(EPOCH)) & (time <= F.col("delivered_at")))
+        .withColumn("load_week", F.trunc("load_day", "week"))
+        .withColumn("lag", whole_periods(time, "delivered_at", timedelta(minutes=1)))
+    )
+    summary = summarise_values(lags, ["source", "load_week"], "lag", within_hour=lag < 60, within_day=lag < 24 * 60)
+    return summary.withColumnsRenamed({"count": "timed_rows", "mean": "mean_minutes", "median": "median_minutes"})
+
+
 def volume_anomalies(delivered: DataFrame) -> DataFrame:
     """Each source's rows per day, silent days included, judged by the same weekday of the last weeks."""
-    last_silent_day = F.coalesce(F.date_sub(F.lead("load_day").over(_IN_DAY_ORDER), 1), F.col("load_day"))
+    last_silent_day = F.coalesce(F.date_sub(F.lead("load_day").over(_in_day_order()), 1), F.col("load_day"))
     days = (
         delivered.groupBy(*_LOAD)
         .count()
@@ -104,7 +124,7 @@ def volume_anomalies(delivered: DataFrame) -> DataFrame:
         )
     )
     rows, usual, earlier = F.col("delivered_rows"), F.col("usual_rows"), F.col("earlier")
-    same_weekdays = [F.lag(rows, 7 * (week + 1)).over(_IN_DAY_ORDER) for week in range(_WEEKS_COMPARED)]
+    same_weekdays = [F.lag(rows, 7 * (week + 1)).over(_in_day_order()) for week in range(_WEEKS_COMPARED)]
     median = (earlier[(_WEEKS_COMPARED - 1) // 2] + earlier[_WEEKS_COMPARED // 2]) / 2
     verdict = (
         F.when(rows == 0, "missing")

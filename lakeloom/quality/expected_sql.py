@@ -204,6 +204,36 @@ SELECT DISTINCT c.passenger_id, c.flight_id, c.name AS checkin_name, t.name AS t
 FROM checkins c JOIN tickets t ON c.passenger_id = t.passenger_id::VARCHAR AND c.flight_id = t.flight_id
 WHERE c.name <> t.name"""
 
+SOURCE_DELIVERY_LAG = query(
+    f"""
+    SELECT source, date_trunc('week', load_day)::DATE AS load_week, count(*) AS timed_rows,
+           avg(minutes) AS mean_minutes, median(minutes::DOUBLE) AS median_minutes,
+           avg((minutes < 60)::INT) AS within_hour, avg((minutes < 1440)::INT) AS within_day
+    FROM (SELECT *, date_sub('minute', row_time, delivered_at) AS minutes FROM delivered)
+    WHERE row_time > {EPOCH} AND row_time <= delivered_at GROUP BY ALL""",
+    _LOADS,
+)
+
+TICKET_PRICE_OUTLIERS = query("""
+SELECT ticket_id, fare_class, ticket_price, usual_price,
+       CASE WHEN ticket_price <= 0 THEN 'not_positive' WHEN ticket_price > usual_price * 10 THEN 'too_high'
+            WHEN ticket_price * 10 < usual_price THEN 'too_low' END AS verdict
+FROM live_ticket LEFT JOIN (
+    SELECT fare_class, median(ticket_price::DOUBLE) AS usual_price FROM live_ticket WHERE ticket_price > 0 GROUP BY ALL)
+USING (fare_class)
+WHERE verdict IS NOT NULL""")
+
+TICKET_DOUBLE_SALES = query("""
+SELECT ticket_id, passenger_id, flight_id, ticket_price,
+       CASE WHEN heir IS NOT NULL THEN 'exchanged' ELSE 'same_booking' END AS reason,
+       coalesce(heir, twin) AS superseded_by
+FROM (SELECT *, (SELECT max(o.ticket_id) FROM current_ticket o
+                 WHERE o.replaces_ticket_id = t.ticket_id AND o.ticket_id <> t.ticket_id) AS heir,
+                (SELECT max(o.ticket_id) FROM live_ticket o WHERE o.passenger_id = t.passenger_id
+                 AND o.flight_id = t.flight_id AND o.ticket_id > t.ticket_id) AS twin
+      FROM live_ticket t)
+WHERE superseded_by IS NOT NULL""")
+
 # The true figures that the estimating checks are held against.
 
 KEY_FREQUENCIES = " UNION ALL ".join(

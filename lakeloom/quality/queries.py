@@ -10,7 +10,7 @@ from lakeloom.functions.times import utc
 from lakeloom.gold.tables import PASSENGER_SUMMARY
 from lakeloom.plans import jobs
 from lakeloom.plans.trials import trial_lake
-from lakeloom.quality import deliveries, matching, profiles, raw_inputs
+from lakeloom.quality import deliveries, matching, profiles, raw_inputs, tickets
 from lakeloom.quality.reconciliation import audit_days, reconcile_layers
 from lakeloom.schemas import API, BOOKING, CHECKIN_HEADER, CSV, SQL
 from lakeloom.sources.base import FrameSource
@@ -36,6 +36,11 @@ def late_row_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lookback_gains(_delivered(spark, data_dir))
 
 
+def source_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each source's rows take to arrive, week by week."""
+    return deliveries.delivery_lag(_delivered(spark, data_dir))
+
+
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's daily volume, flagged if missing, low or high."""
     return deliveries.volume_anomalies(_delivered(spark, data_dir))
@@ -126,3 +131,13 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers that check-ins and tickets have in common, month by month."""
     extracts = Extracts(spark, data_dir)
     return matching.source_overlap(extracts.checkins(), extracts.tickets())
+
+
+def ticket_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live tickets whose price cannot be right for their fare class."""
+    return tickets.price_outliers(Extracts(spark, data_dir).tickets())
+
+
+def ticket_double_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickets that are still live although another has taken their place."""
+    return tickets.double_sales(Extracts(spark, data_dir).tickets())

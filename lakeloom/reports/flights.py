@@ -1,4 +1,4 @@
-"""Flights: who did not show, what the weather did to them, and what booking early saves."""
+"""Flights: who did not show, and what the weather did to them and their passengers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.frames import all_present
-from lakeloom.functions.times import micros, utc_day, utc_month
+from lakeloom.functions.times import utc_day, utc_month, whole_periods
 from lakeloom.operators.aggregates import greatest_per_key, summarise_values
 from lakeloom.operators.as_of import as_of_join
 from lakeloom.operators.conform import timed
@@ -55,8 +55,7 @@ def fares_by_lead(tickets: DataFrame, checkins: DataFrame) -> DataFrame:
     arrivals = timed(checkins.select(*BOOKING, "created_at"), "created_at")
     flown = as_of_join(sales, arrivals, BOOKING, row_time="sold_at", update_time="created_at", forward=True)
 
-    lead = F.unix_micros("created_at") - F.unix_micros("sold_at")
-    weeks = F.call_function("div", lead, F.lit(micros(timedelta(weeks=1)))).cast("int")
+    weeks = whole_periods("sold_at", "created_at", timedelta(weeks=1)).cast("int")
     leads = flown.where(F.isnotnull("created_at")).withColumn("lead_weeks", weeks)
     summary = summarise_values(leads, ["fare_class", "lead_weeks"], "ticket_price")
     return summary.withColumnsRenamed({"count": "tickets", "mean": "mean_price", "median": "median_price"})

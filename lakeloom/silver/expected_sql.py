@@ -1,5 +1,7 @@
 """What the silver queries must return, in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from lakeloom.sources.expected_sql import mark, query
 
 
@@ -163,3 +165,21 @@ reach AS (
 SELECT r.passenger_id, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size,
        count(DISTINCT document_no) AS documents
 FROM reach r JOIN held h ON h.passenger_id = r.other GROUP BY r.passenger_id"""
+
+_CODE = f"translate(trim({{}}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+FLIGHT_ROUTE_REPAIR = query(
+    """
+    SELECT flight_id, origin, destination, usual_origin, usual_destination,
+           CASE WHEN starts = usual_origin AND ends = usual_destination THEN 'spelling'
+                WHEN ends = usual_origin AND starts = usual_destination THEN 'swapped' ELSE 'other' END AS fault,
+           count(*) AS checkin_rows
+    FROM routed JOIN usual USING (flight_id)
+    WHERE origin <> usual_origin OR destination <> usual_destination GROUP BY ALL""",
+    f"""
+    routed AS (
+        SELECT *, {_CODE.format("origin")} AS starts, {_CODE.format("destination")} AS ends
+        FROM checkins WHERE origin IS NOT NULL AND destination IS NOT NULL),
+    usual AS (
+        SELECT flight_id, starts AS usual_origin, ends AS usual_destination FROM routed GROUP BY flight_id, starts, ends
+        QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY count(*) DESC, starts DESC, ends DESC) = 1)""",
+)

@@ -1,12 +1,15 @@
-"""One row per flight, from sources that describe a flight many times."""
+"""What holds for a flight, according to sources that describe it many times and not always alike."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import all_present
+from lakeloom.functions.text import plain_code
 from lakeloom.operators.aggregates import greatest_per_key
+from lakeloom.operators.joins import lookup
 from lakeloom.schemas import ROUTE
 from lakeloom.silver.passengers import conform_weather
+from lakeloom.storage.scratch import materialize
 
 # Of two updates with the same time, the one whose text sorts later counts.
 WEATHER_ORDER = ("updated_at", "weather_conditions")
@@ -24,6 +27,26 @@ def flight_routes(checkins: DataFrame) -> DataFrame:
     return greatest_per_key(checkins.select(*columns).where(all_present(columns)).distinct(), ["flight_id"], ROUTE)
 
 
+def route_repairs(checkins: DataFrame) -> DataFrame:
+    """The routes, as written, that differ from their flight's usual route, with that route and the fault.
+
+    The usual route is the one on most check-ins once codes are trimmed and in upper case; a tie goes
+    to the greatest. The ``fault`` is ``spelling``, ``swapped`` or ``other``.
+    """
+    flight_route = ["flight_id", *ROUTE]
+    written = checkins.where(all_present(flight_route)).groupBy(*flight_route).agg(F.count("*").alias("checkin_rows"))
+    written = materialize(written.withColumn("meant", F.array(*[plain_code(F.col(end)) for end in ROUTE])), "routes")
+    meant, usual = F.col("meant"), F.col("usual")
+    votes = written.groupBy("flight_id", meant.alias("usual")).agg(F.sum("checkin_rows").alias("votes"))
+    fault = F.when(meant == usual, "spelling").when(F.reverse(meant) == usual, "swapped").otherwise("other")
+    return (
+        lookup(written, greatest_per_key(votes, ["flight_id"], ["votes", "usual"]), ["flight_id"], "inner")
+        .where(F.array(*ROUTE) != usual)
+        .withColumns({"usual_origin": usual[0], "usual_destination": usual[1], "fault": fault})
+        .select(*flight_route, "usual_origin", "usual_destination", "fault", "checkin_rows")
+    )
+
+
 def mean_delays(delays: DataFrame) -> DataFrame:
     """``(flight_id, delay)``: the mean reported delay in minutes of each flight that has one."""
     reports = delays.where(all_present(["flight_id", "delay_minutes"]))

@@ -1,21 +1,25 @@
 """Work out who is who when passenger ids are mangled, missing or several for one person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.frames import all_present, union_all
 from lakeloom.functions.text import name_without_order, repaired_id
 from lakeloom.operators.aggregates import greatest_per_key
 from lakeloom.operators.graphs import connected_components
-from lakeloom.operators.joins import lookup
+from lakeloom.operators.joins import lookup, pair
+from lakeloom.operators.key_filter import KeyFilter
 from lakeloom.operators.similarity import similar_text_join
-from lakeloom.storage.scratch import materialize
+from lakeloom.storage.scratch import materialize, materialize_with
 
 # Ids that many unrelated people share: the marker for an unknown passenger, and all walk-ups.
 PLACEHOLDER_IDS = ("N/A", "9999999999")
 
 _CLEAN_ID = r"\A(?:0|[1-9][0-9]*+)\z"
 
+# What is looked for among the tickets: a name, in its canonical spelling, on one flight.
+_SEARCH = ("flight_id", "sought")
+
 
 def id_repairs(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
     """The badly written check-in ids, each with its clean form and the ticket rows it would regain."""
@@ -31,6 +35,30 @@ def id_repairs(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
+def _closest_holders(sought: DataFrame, holders: DataFrame, max_edits: int) -> DataFrame:
+    """Per ``_SEARCH`` with a name in reach: the least ``distance``, its ``candidates``, and one of them.
+
+    Spellings are compared and not people, so a name that many passengers bear is compared once. The
+    passengers themselves are only needed where several names tie, as one may bear two of them.
+    """
+    tally = F.count_distinct("passenger_id").alias("candidates"), F.min("passenger_id").alias("passenger_id")
+    names = materialize(holders.groupBy("flight_id", "name").agg(*tally), "names")
+    in_reach = Window.partitionBy(*_SEARCH)
+    closest, ties = materialize_with(
+        similar_text_join(sought, names, ["flight_id"], "sought", "name", max_edits)
+        .withColumn("least", F.min("distance").over(in_reach))
+        .where("distance = least")
+        .withColumn("is_tied", F.count("*").over(in_reach) > 1),
+        "closest",
+        F.count_if("is_tied"),
+    )
+    found = [closest.where(~F.col("is_tied"))]
+    if ties:
+        tied = closest.where("is_tied").select(*_SEARCH, "distance", "name")
+        found.append(pair(holders, tied, ["flight_id", "name"]).groupBy(*_SEARCH, "distance").agg(*tally))
+    return union_all(found).select(*_SEARCH, "distance", "candidates", "passenger_id")
+
+
 def match_by_name(checkins: DataFrame, tickets: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each name checked in without an id, the ticket holder on that flight with the closest name.
 
@@ -43,19 +71,14 @@ def match_by_name(checkins: DataFrame, tickets: DataFrame, max_edits: int = 2) -
     unknown = materialize(unknown.withColumn("sought", spelling), "unknown")
 
     holders = tickets.where(named & F.col("passenger_id").isNotNull()).select("flight_id", "passenger_id", "name")
-    holders = lookup(holders, unknown.select("flight_id").distinct(), ["flight_id"], "left_semi")
-    holders = materialize(holders.withColumn("name", spelling).distinct(), "holders")
+    holders = KeyFilter.of(unknown, ["flight_id"]).inside(holders).withColumn("name", spelling)
 
-    search = ["flight_id", "sought"]
-    near = similar_text_join(unknown.select(*search).distinct(), holders, ["flight_id"], "sought", "name", max_edits)
-    by_distance = near.groupBy(*search, (-F.col("distance")).alias("closeness")).agg(
-        F.count_distinct("passenger_id").alias("candidates"), F.min("passenger_id").alias("passenger_id")
-    )
-    return unknown.join(greatest_per_key(by_distance, search, ["closeness"]), search, "left").select(
+    closest = _closest_holders(unknown.select(*_SEARCH).distinct(), holders, max_edits)
+    return lookup(unknown, closest, _SEARCH).select(
         "flight_id",
         "name",
         F.when(F.col("candidates") == 1, F.col("passenger_id")).alias("matched_passenger_id"),
-        (-F.col("closeness")).alias("distance"),
+        "distance",
         F.zeroifnull("candidates").alias("candidates"),
     )
 

@@ -6,7 +6,7 @@ from lakeloom.functions.times import utc
 from lakeloom.plans import jobs
 from lakeloom.plans.trials import trial_lake, write_trial_config
 from lakeloom.schemas import SQL
-from lakeloom.silver import bookings, identity, master, tickets
+from lakeloom.silver import bookings, flights, identity, master, tickets
 from lakeloom.silver.exchanges import exchange_chains
 from lakeloom.silver.passengers import build_silver, refresh_silver
 from lakeloom.sources.extracts import Extracts
@@ -89,6 +89,11 @@ def passenger_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.id_repairs(extracts.checkins(), extracts.tickets())
 
 
+def flight_route_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt and swapped routes on check-ins, with the route that their flight usually shows."""
+    return flights.route_repairs(Extracts(spark, data_dir).checkins())
+
+
 def checkin_ticket_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely passenger of each check-in without an id."""
     extracts = Extracts(spark, data_dir)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.frames import union_all
 from lakeloom.operators.aggregates import greatest_per_key
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.timeline import Timeline
@@ -72,25 +73,30 @@ def upsert_current(current: VersionedTable, versions: DataFrame) -> None:
 
 
 def merge_history(history: VersionedTable, versions: DataFrame) -> None:
-    """Merge a batch into the stored history, redoing only the tickets that it names.
+    """Merge a batch into the stored history. Only its tickets are redone, and only what differs is written.
 
     Versions that changed nothing are stored too, though they open no interval: once a late version
     slips in before one of them, it is a change after all.
     """
     columns = [*HISTORY_KEYS, "version_id", *TRACKED]
-    timed = versions.withColumnRenamed("fecha_actualizacion", "valid_from").where(F.col("valid_from").isNotNull())
-    stored, arrived = history.read(near=timed.select("ticket_id")).select(*columns), timed.select(*columns)
-    earlier = lookup(stored, arrived.select("ticket_id").distinct(), ["ticket_id"], "left_semi")
-    states = greatest_per_key(earlier.unionByName(arrived), HISTORY_KEYS, ["version_id"])
-
-    state = F.struct(*TRACKED)
-    opens = ~state.eqNullSafe(F.col("previous"))
+    valid_from, state, interval = F.col("valid_from"), F.struct(*TRACKED), F.struct("valid_to", "opens_interval")
+    arrived = versions.withColumnRenamed("fecha_actualizacion", "valid_from").where(valid_from.isNotNull())
+    named = arrived.select("ticket_id")
+    stored = history.read(near=named).select(*columns, interval.alias("as_stored"))
+    rows = union_all([lookup(stored, named.distinct(), ["ticket_id"], "left_semi"), arrived.select(*columns)])
+
+    # Of the rows with one time, the first counts: the greatest version, and of its copies the stored one.
+    rows = rows.withColumn("precedence", F.struct(F.bitwise_not("version_id"), F.isnull("as_stored")))
+    counts = ~valid_from.eqNullSafe(F.col("previous_time"))
+    opens = counts & ~state.eqNullSafe(F.col("previous_state"))
     timeline = (
-        Timeline.of(states, ["ticket_id"], ["valid_from"], like=stored.unionByName(arrived))
-        .with_previous("previous", state)
-        .with_next("valid_to", F.when(opens, F.col("valid_from")))
+        Timeline.of(rows, ["ticket_id"], ["valid_from", "precedence"], like=named.union(stored.select("ticket_id")))
+        .with_previous("previous_time", valid_from)
+        .with_previous("previous_state", F.when(counts, state))
+        .with_next("valid_to", F.when(opens, valid_from))
     )
-    history.upsert(timeline.rows().withColumn("opens_interval", opens))
+    redone = timeline.rows().where(counts).withColumn("opens_interval", opens)
+    history.upsert(redone.where(~interval.eqNullSafe(F.col("as_stored"))))
 
 
 def validity_intervals(history: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,7 +42,9 @@ class CsvDrop:
         line_breaks: whether quoted fields may hold line breaks. Only if they may not can Spark
             divide one very large file among its tasks.
         mixed_headers: accept any header, and bind each file's values by its own. Fields may then
-            hold no line breaks.
+            hold no line breaks, and each file must fit in the memory of a task.
+        max_lead_hours: how much later than the writing of its file a row may be dated. If this is
+            known, a load does not open the files written longer than that before its mark.
     """
 
     folder: str
@@ -50,20 +52,22 @@ class CsvDrop:
     cursor: str = CURSORS[CSV]
     line_breaks: bool = True
     mixed_headers: bool = False
+    max_lead_hours: float | None = None
 
     def check(self, spark: SparkSession) -> None:
         if not files.exists(spark, self.folder):
             raise SourceUnavailable(f"The folder {self.folder} does not exist.")
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
-        """Every row, with the cursor as an instant; CSV has no statistics by which to skip old files."""
-        return with_instant(self.read_as_written(spark), self.cursor)
+        """The rows, with the cursor as an instant."""
+        return with_instant(self.read_as_written(spark, after), self.cursor)
 
-    def read_as_written(self, spark: SparkSession) -> DataFrame:
-        """Every row, with the cursor still as text."""
+    def read_as_written(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
+        """The rows, with the cursor still as text."""
         if self.mixed_headers:
-            return records_by_header(self.whole_files(spark), self.columns or CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS)
-        reader = spark.read.options(**_CSV_OPTIONS, multiLine=self.line_breaks)
+            columns = self.columns or CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS
+            return records_by_header(self.whole_files(spark, after), columns)
+        reader = self._reader(spark, after).options(**_CSV_OPTIONS, multiLine=self.line_breaks)
         try:
             rows = reader.csv(self.folder, _all_text(self.columns) if self.columns else None)
         except AnalysisException as error:
@@ -75,9 +79,10 @@ class CsvDrop:
             rows = reader.csv(self.folder, _all_text(CHECKIN_HEADER))
         return _with_delivery_time(rows)
 
-    def whole_files(self, spark: SparkSession) -> DataFrame:
+    def whole_files(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
         """``(file_name, content, delivered_at)``: each file undecoded, to inspect before loading."""
-        return spark.read.text(self.folder, wholetext=True).select(
+        contents = self._reader(spark, after).text(self.folder, wholetext=True)
+        return contents.select(
             "_metadata.file_name", F.col("value").alias("content"), F.col(_LANDED_AT).alias("delivered_at")
         )
 
@@ -88,3 +93,10 @@ class CsvDrop:
         reader = spark.readStream.options(**_CSV_OPTIONS, maxFilesPerTrigger=files_per_batch)
         rows = reader.csv(self.folder, _all_text(self.columns), multiLine=self.line_breaks)
         return with_instant(_with_delivery_time(rows), self.cursor)
+
+    def _reader(self, spark: SparkSession, after: datetime | None) -> DataFrameReader:
+        """CSV has no statistics, so only the time of writing can rule a file out."""
+        if after is None or self.max_lead_hours is None:
+            return spark.read
+        oldest = after - timedelta(hours=self.max_lead_hours)
+        return spark.read.options(modifiedAfter=f"{oldest:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")

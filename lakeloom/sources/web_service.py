@@ -1,6 +1,7 @@
 """A JSON web service, fetched and decoded on the executors."""
 
 import logging
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -28,30 +29,50 @@ logger = logging.getLogger(__name__)
 ANSWERS = layout(response_id=LONG, http_status=INT, body=TEXT)
 FAILED_OUTCOMES = ("no_answer", "http_error", "bad_body")
 
+# The statuses after which it is worth asking again; None stands for no answer.
+_PASSING_TROUBLE = (None, 408, 429, 500, 502, 503, 504)
+
 # Turns requests into a frame with the columns of ``ANSWERS``.
 Transport = Callable[[SparkSession, Sequence[Request]], DataFrame]
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Sends each request from a task of its own. A request that times out has a null status."""
+    """Sends each request from a task of its own. A request that times out has a null status.
+
+    Attributes:
+        attempts: how often a request is tried while it times out, is throttled or meets a server
+            error. Among thousands of shards some always fail once, and one failure stops a load.
+        pause_seconds: the wait before the second attempt; it doubles from then on.
+    """
 
     timeout_seconds: float = 60.0
+    attempts: int = 3
+    pause_seconds: float = 2.0
     open: Callable = urlopen
 
     def __call__(self, spark: SparkSession, requests: Sequence[Request]) -> DataFrame:
         # The closures hold plain values only, so executors need not have this package.
         open_url, timeout = self.open, self.timeout_seconds
+        pauses = [self.pause_seconds * 2**retry for retry in range(self.attempts - 1)]
         schema = pa.schema({"response_id": pa.int64(), "http_status": pa.int32(), "body": pa.string()})
 
-        def send(request: Request) -> dict[str, object]:
+        def send_once(request: Request) -> dict[str, object]:
             try:
                 with open_url(request, timeout=timeout) as answer:
                     return {"http_status": answer.status, "body": answer.read().decode("utf-8-sig", "replace")}
             except HTTPError as error:
                 return {"http_status": error.code}
             except (OSError, HTTPException):
-                return {}
+                return {"http_status": None}
+
+        def send(request: Request) -> dict[str, object]:
+            for pause in pauses:
+                answer = send_once(request)
+                if answer["http_status"] not in _PASSING_TROUBLE:
+                    return answer
+                time.sleep(pause)
+            return send_once(request)
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeloom.frames import empty_frame
+from lakeloom.storage import files
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table's name, its columns and, if it is partitioned, its date column."""
+    """A warehouse table's name, its columns and, if it is partitioned, its date column, which comes last."""
 
     name: str
     schema: StructType
@@ -65,10 +66,14 @@ class Warehouse:
         self.replace(table, empty_frame(self.spark, table.schema))
 
     def replace(self, table: TableSpec, rows: DataFrame) -> None:
-        self._create_dataset()
-        writer = self._arranged(table, rows).write.partitionBy(*table.partitioning)
-        writer.options(path=self._path(table), partitionOverwriteMode="static")
-        writer.saveAsTable(self._name(table), format="parquet", mode="overwrite")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
+        if table.day_column:
+            self._create(table)
+            self.fill(table, rows)
+        else:
+            # Declared first, the table would take an earlier layout's day folders for its partitions.
+            self._arranged(table, rows).write.parquet(self._path(table), mode="overwrite")
+            self._create(table)
 
     def fill(self, table: TableSpec, rows: DataFrame) -> None:
         self._attach(table)
@@ -92,20 +97,24 @@ class Warehouse:
             self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT * FROM {{no_rows}}", no_rows=no_rows)
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
 
-    def _create_dataset(self) -> None:
+    def _create(self, table: TableSpec) -> None:
+        """Declare the table over its folder. An overwrite replaces all of it, whatever the session's mode."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.dataset} LOCATION {{folder}}", folder=self.folder)
+        partitioning = f"PARTITIONED BY ({table.day_column})" if table.day_column else ""
+        self.spark.sql(
+            f"CREATE TABLE {self._name(table)} ({table.schema.toNullable().toDDL()}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'static') {partitioning} LOCATION {{path}}",
+            path=self._path(table),
+        )
 
     def _attach(self, table: TableSpec) -> None:
         name = self._name(table)
-        if self.spark.catalog.tableExists(name):
-            columns = self.spark.table(name).columns
-            if columns != table.schema.names:
-                raise ValueError(f"{name} has the columns {columns}, not {table.schema.names}.")
-            return
-        self._create_dataset()
-        writer = empty_frame(self.spark, table.schema).write.partitionBy(*table.partitioning)
-        writer.options(path=self._path(table), partitionOverwriteMode="static")
-        writer.saveAsTable(name, format="parquet", mode="append")
+        if not self.spark.catalog.tableExists(name):
+            self._create(table)
+            if table.day_column and files.exists(self.spark, self._path(table)):
+                self.spark.catalog.recoverPartitions(name)
+        elif (columns := self.spark.table(name).columns) != table.schema.names:
+            raise ValueError(f"{name} has the columns {columns}, not {table.schema.names}.")
 
     def _arranged(self, table: TableSpec, rows: DataFrame) -> DataFrame:
         """Rows in the table's layout. Rebalancing joins small days into one task and splits big ones."""
@@ -153,4 +162,4 @@ class Connector:
         options = {**self.options, "table": f"{self.dataset}.{table.name}"}
         if table.day_column:
             options[self.partition_option] = table.day_column
-        rows.to(table.schema).write.format(self.format).options(**options).mode(mode).save()
+        rows.to(table.schema).write.save(format=self.format, mode=mode, **options)

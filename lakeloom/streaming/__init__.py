@@ -1,4 +1,4 @@
-"""Structured Streaming jobs. Each handles what has arrived, stops, and resumes from its checkpoint.
+"""Structured Streaming jobs. Each can stop at any point, and resumes from its checkpoint.
 
 None sets a watermark. Rows arrive days late, and a single time in the far future would move a
 watermark past every real row. State therefore keeps growing, and belongs in RocksDB.

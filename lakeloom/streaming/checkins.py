@@ -1,4 +1,4 @@
-"""Streams of check-ins. Each job keeps its output and checkpoint in ``folder`` and returns the output."""
+"""Streams of check-ins. Each job runs into a ``StreamSink`` and returns all of its output so far."""
 
 from datetime import timedelta
 
@@ -8,26 +8,37 @@ from pyspark.sql import functions as F
 from lakeloom.functions.times import EPOCH, shift, utc_hour
 from lakeloom.operators.conform import newer_than, timed
 from lakeloom.schemas import CHECKIN_HEADER
-from lakeloom.streaming.running import append_to_parquet, upsert_aggregate
+from lakeloom.streaming.running import StreamSink
 
 # A check-in is late if it is delivered more than this long after it was made.
 LATE_AFTER = timedelta(hours=2)
 
 
-def append_timed(checkins: DataFrame, folder: str) -> DataFrame:
+def append_timed(checkins: DataFrame, sink: StreamSink) -> DataFrame:
     """Append every check-in with a real time; from ``CsvDrop.stream``, this is a bronze load.
 
     Progress is kept by file and not by a mark, so old files are not read again and late rows load.
     """
-    return append_to_parquet(newer_than(checkins, "created_at", EPOCH), folder)
+    return sink.append_to_parquet(newer_than(checkins, "created_at", EPOCH))
 
 
-def pass_on_once(checkins: DataFrame, folder: str) -> DataFrame:
-    """Append each distinct check-in once, however far apart its copies arrive or their times are spelt."""
-    return append_to_parquet(timed(checkins.select(*CHECKIN_HEADER), "created_at").dropDuplicates(), folder)
+def pass_on_once(checkins: DataFrame, sink: StreamSink) -> DataFrame:
+    """Append each distinct check-in once, however far apart its copies arrive or their times are spelt.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to one task. An aggregate merges the copies
+    within each task first. A check-in is new while all its copies stem from one batch.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
+    arrived = (
+        timed(checkins.select(*CHECKIN_HEADER), "created_at")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*CHECKIN_HEADER)
+        .agg(is_new.alias("is_new"))
+    )
+    return sink.store_changes(arrived.where("is_new").drop("is_new"))
 
 
-def count_by_airport_and_hour(checkins: DataFrame, folder: str) -> DataFrame:
+def count_by_airport_and_hour(checkins: DataFrame, sink: StreamSink) -> DataFrame:
     """Keep the number of check-ins, and of late ones, per airport and hour of check-in time."""
     is_late = F.col("delivered_at") > shift("created_at", LATE_AFTER)
     counts = (
@@ -35,4 +46,4 @@ def count_by_airport_and_hour(checkins: DataFrame, folder: str) -> DataFrame:
         .groupBy("origin", utc_hour("created_at").alias("hour_start"))
         .agg(F.count("*").alias("checkins"), F.count_if(is_late).alias("late_checkins"))
     )
-    return upsert_aggregate(counts, ["origin", "hour_start"], folder)
+    return sink.store_changes(counts, ["origin", "hour_start"])

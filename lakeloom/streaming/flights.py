@@ -1,4 +1,4 @@
-"""Streams that keep one row per flight. Output and checkpoint are in ``folder``; the output is returned."""
+"""Streams that keep one row per flight. Each runs into a ``StreamSink`` and returns its table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from lakeloom.schemas import INSTANT, LONG, PRICE, PRICE_TOTAL, TEXT, layout
 from lakeloom.silver.flights import WEATHER_ORDER
 from lakeloom.silver.passengers import WEATHER_COLUMNS
 from lakeloom.silver.tickets import advances, is_live
-from lakeloom.storage.versioned_table import VersionedTable
-from lakeloom.streaming.running import for_each_batch, upsert_aggregate
+from lakeloom.streaming.running import OUTPUT, StreamSink
 
 _SALES = layout(
     ticket_id=LONG, fecha_actualizacion=INSTANT, version_id=LONG, flight_id=TEXT, ticket_price=PRICE, status=TEXT
@@ -19,11 +18,11 @@ _SALES = layout(
 _TOTALS = layout(flight_id=TEXT, tickets=LONG, revenue=PRICE_TOTAL)
 
 
-def keep_latest_weather(weather: DataFrame, folder: str) -> DataFrame:
+def keep_latest_weather(weather: DataFrame, sink: StreamSink) -> DataFrame:
     """Keep each flight's latest weather and its number of updates; a late, older update only counts."""
     updates = timed(weather.select(*WEATHER_COLUMNS.names).where(F.isnotnull("flight_id")), "updated_at")
     latest = greatest_per_key(updates, ["flight_id"], WEATHER_ORDER, updates=F.count("*"))
-    return upsert_aggregate(latest, ["flight_id"], folder)
+    return sink.store_changes(latest, ["flight_id"])
 
 
 def _posting(version: Column, sign: int) -> Column:
@@ -47,14 +46,14 @@ def _new_totals(totals: DataFrame, advanced: DataFrame) -> DataFrame:
     return both.select("change.flight_id", *sums)
 
 
-def keep_flight_revenue(tickets: DataFrame, folder: str) -> DataFrame:
+def keep_flight_revenue(tickets: DataFrame, sink: StreamSink) -> DataFrame:
     """Keep each flight's live tickets and revenue, taking back what changes and cancellations undo.
 
     Only the tickets and flights that a batch touches are written. Both tables are read as they were
     before the batch, so a batch that is repeated after a stop works out the same changes.
     """
-    sales = VersionedTable(tickets.sparkSession, f"{folder}/tickets", _SALES, ["ticket_id"])
-    totals = VersionedTable(tickets.sparkSession, f"{folder}/rows", _TOTALS, ["flight_id"])
+    sales = sink.table(tickets.sparkSession, "tickets", _SALES, ["ticket_id"])
+    totals = sink.table(tickets.sparkSession, OUTPUT, _TOTALS, ["flight_id"])
 
     def apply(versions: DataFrame, batch_no: int) -> None:
         advanced = advances(sales.read(before=batch_no, near=versions), versions).persist()
@@ -64,5 +63,5 @@ def keep_flight_revenue(tickets: DataFrame, folder: str) -> DataFrame:
         finally:
             advanced.unpersist()
 
-    for_each_batch(tickets.select(*_SALES.names), folder, apply)
+    sink.for_each_batch(tickets.select(*_SALES.names), apply)
     return totals.read().where(F.col("tickets") > 0)

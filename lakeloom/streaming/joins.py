@@ -22,8 +22,7 @@ from lakeloom.operators.joins import lookup, pair, reconcile
 from lakeloom.operators.key_filter import narrow
 from lakeloom.schemas import BOOKING, FLAG, INSTANT, TEXT, layout
 from lakeloom.silver.passengers import MERGED, WEATHER_COLUMNS, conform_checkins, conform_tickets
-from lakeloom.storage.versioned_table import VersionedTable
-from lakeloom.streaming.running import for_each_batch
+from lakeloom.streaming.running import OUTPUT, StreamSink
 
 _PAIRED = "is_paired"
 
@@ -48,12 +47,12 @@ class _RunningJoin:
     pairs_and_unpaired: Join
     identity: Sequence[str]
 
-    def run(self, left: DataFrame, right: DataFrame, folder: str) -> DataFrame:
+    def run(self, left: DataFrame, right: DataFrame, sink: StreamSink) -> DataFrame:
         """Take in what the two streams hold, and return the whole result."""
         spark = left.sparkSession
         both = union_all([left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))])
-        arrivals = VersionedTable(spark, f"{folder}/arrivals", both.schema.toNullable())
-        result = VersionedTable(spark, f"{folder}/rows", StructType([*self.schema, *layout(is_paired=FLAG)]))
+        arrivals = sink.table(spark, "arrivals", both.schema)
+        result = sink.table(spark, OUTPUT, StructType([*self.schema, *layout(is_paired=FLAG)]))
 
         def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
             return rows.where("is_left").select(*left.columns), rows.where(~F.col("is_left")).select(*right.columns)
@@ -68,7 +67,7 @@ class _RunningJoin:
                 joins += [partial(self.pairs, new_left, old_right), partial(self.pairs, old_left, new_right)]
             result.append(union_all(run_together(spark, joins)).fillna({_PAIRED: True}), batch_no)
 
-        for_each_batch(both, folder, apply)
+        sink.for_each_batch(both, apply)
         return self._current(result.read())
 
     def _current(self, stored: DataFrame) -> DataFrame:
@@ -77,8 +76,8 @@ class _RunningJoin:
         return paired.unionByName(unpaired).drop(_PAIRED)
 
 
-def merge_by_passenger(checkins: DataFrame, tickets: DataFrame, folder: str) -> DataFrame:
-    """Keep the merge of check-ins and tickets up to date in ``folder``, and return it.
+def merge_by_passenger(checkins: DataFrame, tickets: DataFrame, sink: StreamSink) -> DataFrame:
+    """Keep the merge of check-ins and tickets up to date, and return it.
 
     The rule is that of silver. A row stands alone until its passenger shows up in the other stream.
     """
@@ -89,15 +88,15 @@ def merge_by_passenger(checkins: DataFrame, tickets: DataFrame, folder: str) ->
         return merged.select(*MERGED.names, (F.isnotnull("checked_in") & F.isnotnull("ticketed")).alias(_PAIRED))
 
     join = _RunningJoin(MERGED, keys, partial(reconcile, keys=keys, how="inner"), pairs_and_unpaired, keys)
-    return join.run(conform_checkins(checkins), conform_tickets(tickets), folder)
+    return join.run(conform_checkins(checkins), conform_tickets(tickets), sink)
 
 
 def weather_after_checkin(
-    checkins: DataFrame, weather: DataFrame, folder: str, within: timedelta = timedelta(hours=6)
+    checkins: DataFrame, weather: DataFrame, sink: StreamSink, within: timedelta = timedelta(hours=6)
 ) -> DataFrame:
     """Keep each check-in paired with its flight's weather updates up to ``within`` after it.
 
-    A check-in without such an update appears once, with nulls. The result is kept in ``folder``.
+    A check-in without such an update appears once, with nulls.
     """
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -118,5 +117,5 @@ def weather_after_checkin(
     return _RunningJoin(schema, ["flight_id"], pairs, pairs_and_unpaired, ["flight_id", "created_at"]).run(
         timed(checkins.where(has_flight).select(*BOOKING, "created_at"), "created_at"),
         timed(weather.where(has_flight).select(*WEATHER_COLUMNS.names), "updated_at"),
-        folder,
+        sink,
     )

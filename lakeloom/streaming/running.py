@@ -1,41 +1,60 @@
-"""Run a stream until it has caught up, into a sink that takes each batch exactly once."""
+"""Run a stream into a sink that takes each batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lakeloom.frames import empty_frame
 from lakeloom.storage import files
 from lakeloom.storage.versioned_table import VersionedTable
 
+OUTPUT = "rows"
 
-def _catch_up(writer: DataStreamWriter, folder: str) -> None:
-    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
+@dataclass(frozen=True)
+class StreamSink:
+    """Where a stream keeps its checkpoint and its tables, and for how long it runs.
 
-def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Pass each new batch and its number to ``handle``, which must bear getting the last one twice."""
-    _catch_up(stream.writeStream.outputMode("update").foreachBatch(handle), folder)
+    Attributes:
+        every_seconds: keep running until stopped, and look for new input this often. By default a
+            stream takes in what has arrived and ends, which suits a scheduler.
+    """
 
+    folder: str
+    every_seconds: int | None = None
 
-def append_to_parquet(stream: DataFrame, folder: str) -> DataFrame:
-    """Append the stream to a Parquet dataset in ``folder``, and return all that it holds."""
-    spark, path = stream.sparkSession, f"{folder}/rows"
-    _catch_up(stream.writeStream.format("parquet").option("path", path), folder)
-    if not files.exists(spark, path):
-        return empty_frame(spark, stream.schema)
-    return spark.read.schema(stream.schema).parquet(path)
+    def table(self, spark: SparkSession, name: str, schema: StructType, keys: Sequence[str] = ()) -> VersionedTable:
+        """One of the stream's tables. Its versions are the stream's batch numbers."""
+        return VersionedTable(spark, f"{self.folder}/{name}", schema.toNullable(), keys)
 
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Pass each new batch and its number to ``handle``, which must bear getting the last one twice."""
+        self._run(stream.writeStream.outputMode("update").foreachBatch(handle))
 
-def upsert_aggregate(aggregate: DataFrame, keys: list[str], folder: str) -> DataFrame:
-    """Upsert the groups that each batch changes into a table in ``folder``, and return that table."""
-    table = VersionedTable(aggregate.sparkSession, f"{folder}/rows", aggregate.schema.toNullable(), keys)
+    def append_to_parquet(self, stream: DataFrame) -> DataFrame:
+        """Append the stream to a Parquet dataset, and return all that it holds."""
+        spark, path = stream.sparkSession, f"{self.folder}/{OUTPUT}"
+        self._run(stream.writeStream.format("parquet").option("path", path))
+        if not files.exists(spark, path):
+            return empty_frame(spark, stream.schema)
+        return spark.read.schema(stream.schema).parquet(path)
 
-    def store(changed: DataFrame, batch_no: int) -> None:
-        if not table.upsert(changed, batch_no):
-            # The table has this batch already, but Spark only saves the state of a batch that ran.
-            changed.write.format("noop").mode("overwrite").save()
+    def store_changes(self, aggregate: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Upsert by ``keys``, or without any append, the groups that each batch changes; return the table."""
+        table = self.table(aggregate.sparkSession, OUTPUT, aggregate.schema, keys)
+        write = table.upsert if keys else table.append
 
-    for_each_batch(aggregate, folder, store)
-    return table.read()
+        def store(changed: DataFrame, batch_no: int) -> None:
+            if not write(changed, batch_no):
+                # The rows are stored already, but Spark commits a batch's state only once it is read.
+                changed.write.format("noop").mode("overwrite").save()
+
+        self.for_each_batch(aggregate, store)
+        return table.read()
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
+        writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start().awaitTermination()

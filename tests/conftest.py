@@ -1,6 +1,7 @@
 """The session and the tables that the tests share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,9 @@ from lakeloom.session import build_session
 from tests import odd_tables
 from tests.support import sample_dir, settings
 
+# Under these, small tables take the paths of huge ones: nothing is broadcast, and 25 rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "25"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -17,8 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "lakeloom tests",
         {
             # A task may fail once, as on a cluster.
-            "spark.master": "local[4,2]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            # The tables are too small to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and with daylight saving, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -34,8 +40,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of huge ones: nothing is broadcast, and 25 rows make a key hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "25"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -56,11 +61,23 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
+@pytest.fixture(scope="class", params=["sample", "odd", "empty"])
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """Each folder of extracts in turn. The odd tables are treated ``as_if_large``."""
-    if request.param == "sample":
-        return sample_dir("sf0.01")
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+    with settings(spark, AS_IF_LARGE if request.param == "odd" else {}):
+        yield sample_dir("sf0.01") if request.param == "sample" else request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="class")
+def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable[[str], None]], dict[str, Future]]:
+    """Run a check for each selected ``name`` of a test class, several at a time, and give their outcomes.
+
+    On small tables a query mostly waits for its plan, so one at a time would leave the cores idle.
+    """
+    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.parent is request.node)
+
+    def run(check: Callable[[str], None]) -> dict[str, Future]:
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(check, name) for name in names}
+
+    return run

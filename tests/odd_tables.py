@@ -32,7 +32,8 @@ FLIGHTS = [None, "", "fl1", "FL1 ", "7", *[f"FL{number}" for number in range(2,
 AIRPORTS = [None, "", "hub", "AAA", "BBB", "CCC", "DDD"]
 CONDITIONS = [None, "", "clear", "rain", "RAIN", "storm ", "ÉCLAIRS", "fog, then sun"]
 REMARKS = [None, None, None, "", " padded ", 'said "no", twice', "two\nlines", "two\r\nlines", "back\\", "#1", "null"]
-BAD_TIMES = [None, "", "  ", "now", "12:30", "05/01/2024", "2024-02-30", "2024-01-05 24:00:00", "1970-01-01", "1969-12-31"]
+UNREADABLE_TIMES = [None, "", "  ", "now", "12:30", "05/01/2024", "2024-02-30", "2024-01-05 24:00:00"]
+BAD_TIMES = [*UNREADABLE_TIMES, "1970-01-01", "1969-12-31"]
 PRICES = [None, "0.00", "-5.00", "99.99", "100.00", "100.00", "250.50", "731.07", "99999999.99"]
 
 HEADER = ",".join(schemas.CHECKIN_HEADER)

@@ -13,6 +13,8 @@ from lakeloom.sources.web_service import HttpTransport
 
 SERVICE = {"url": "https://weather.invalid/updates", "token": "made-up-token"}
 
+Reply = str | int | None
+
 
 def new_database(spark: SparkSession) -> dict[str, str]:
     """The settings of a table in a new in-memory Derby database."""
@@ -25,18 +27,21 @@ def insert(database: dict[str, str], rows: DataFrame) -> None:
     rows.coalesce(1).write.jdbc(database["url"], database["table"], "append", {"user": database["user"]})
 
 
-def service(pages: dict[str | None, str | int | None]) -> HttpTransport:
+def service(pages: dict[str | None, Reply | list[Reply]]) -> HttpTransport:
     """A transport that answers each ``page`` parameter with a body, an error status, or (None) a timeout.
 
-    In a body, ``$after`` stands for the request's ``updated_after``. A wrong token gets status 401.
+    A list gives one reply for each attempt. In a body, ``$after`` stands for the request's
+    ``updated_after``. A wrong token gets status 401.
     """
-    return HttpTransport(open=_opener(pages, f"Bearer {SERVICE['token']}"))
+    return HttpTransport(pause_seconds=0, open=_opener(pages, f"Bearer {SERVICE['token']}"))
 
 
-def _opener(pages: dict[str | None, str | int | None], authorization: str) -> Callable:
+def _opener(pages: dict[str | None, Reply | list[Reply]], authorization: str) -> Callable:
     def open_url(request, timeout):
         parameters = dict(parse_qsl(urlsplit(request.full_url).query))
         reply = pages[parameters.get("page")] if request.get_header("Authorization") == authorization else 401
+        if isinstance(reply, list):
+            reply = reply.pop(0)
         if reply is None:
             raise TimeoutError(timeout)
         if isinstance(reply, int):

@@ -115,6 +115,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, expected.to_pylist())
 
 
+def paired_by(keys: list[str], frame: DataFrame, expected: list[dict]) -> list[tuple[dict, dict]]:
+    """Each row with the expected row of its key, after asserting that both have the same keys, once each."""
+    rows = records(frame)
+    actual, wanted = ({tuple(row[key] for key in keys): row for row in side} for side in (rows, expected))
+    assert actual.keys() == wanted.keys()
+    assert len(rows) == len(actual)
+    return [(row, wanted[key]) for key, row in actual.items()]
+
+
 def exact_page_rank(edges: list[tuple], damping: float = 0.85) -> dict:
     """The PageRank of ``(src, dst, weight)`` edges, by solving the walk's equations directly."""
     nodes = sorted({node for edge in edges for node in edge[:2]})

@@ -18,9 +18,15 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="class")
+def comparisons(spark, data_dir, side_by_side):
+    return side_by_side(lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), EXPECTED[name], data_dir))
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_its_sql(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), EXPECTED[name], data_dir)
+class TestQuery:
+    def test_matches_its_sql(self, comparisons, name):
+        comparisons[name].result()
 
 
 def test_only_estimates_and_models_lack_sql():

@@ -42,6 +42,20 @@ def test_mixed_headers_are_bound_file_by_file(spark, tmp_path):
     assert_rows(rows.drop("delivered_at"), expected)
 
 
+@pytest.mark.parametrize("mixed_headers", [False, True])
+def test_files_from_long_before_the_mark_are_skipped_only_on_request(spark, tmp_path, mixed_headers):
+    for name, written in {"old": "2024-01-08 23:00", "recent": "2024-01-09 01:00"}.items():
+        (tmp_path / f"{name}.csv").write_text(f"name,created_at\n{name},2024-01-05\n")
+        os.utime(tmp_path / f"{name}.csv", (0, at(written).timestamp()))
+
+    def names(mark, **settings):
+        return CsvDrop(str(tmp_path), mixed_headers=mixed_headers, **settings).read(spark, at(mark)).select("name")
+
+    assert_rows(names("2024-01-10"), [("old",), ("recent",)])
+    assert_rows(names("2024-01-10", max_lead_hours=24), [("recent",)])
+    assert_rows(names("2024-02-01", max_lead_hours=24), [])
+
+
 def test_an_empty_drop_has_no_rows_and_a_missing_one_is_unavailable(spark, tmp_path):
     assert_rows(CsvDrop(str(tmp_path)).read(spark), [])
     (tmp_path / "empty.csv").touch()
@@ -103,6 +117,13 @@ def test_failed_answers_are_listed_and_stop_the_read_unless_tolerated(spark, tmp
     assert_rows(WebService(**settings, tolerate_failures=True).read(spark).select("flight_id"), [("FL1",)])
 
 
+def test_passing_trouble_is_retried_and_a_refusal_is_not(spark):
+    pages = {"0": [429, None, "[]"], "1": [503, 503, 500, "[]"], "2": [403, "[]"]}
+    source = WebService(**SERVICE, shards=[{"page": page} for page in pages], transport=service(pages))
+    answers = source.transport(spark, source.requests(at("2024-01-01")))
+    assert_rows(answers, [(0, 200, "[]"), (1, 500, None), (2, 403, None)])
+
+
 def test_a_refused_token_fails_the_check(spark):
     WebService(**SERVICE, transport=service({None: "[]"})).check(spark)
     with pytest.raises(SourceUnavailable):
