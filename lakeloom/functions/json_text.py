@@ -15,16 +15,20 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 def _objects(body: Column, object_type: DataType) -> Column:
     """The objects of a body, or null unless the whole body is an array of objects.
 
-    The body is parsed as the first element of ``[body, [{}]]``, where trailing text is a syntax
-    error. A stray ``]`` in the body ends that array early, and the second element goes missing.
+    The body is parsed inside ``{"": [body], "<its hash>": []}``, where trailing text is a syntax error
+    or one element too many. Stray brackets can end that wrapper early, but cannot supply the hash.
     """
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(",[{}]]")), ArrayType(ArrayType(object_type)), _STRICT)
+    seal = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit('{"":['), body, F.lit('],"'), seal, F.lit('":[]}'))
+    parsed = F.from_json(wrapped, MapType(StringType(), ArrayType(ArrayType(object_type))), _STRICT)
 
-    def first_if_whole(outer: Column) -> Column:
-        objects = F.get(outer, 0)
-        return F.when((F.size(outer) == 2) & F.forall(objects, F.isnotnull), objects)
+    def unwrap(wrapper: Column) -> Column:
+        objects = F.get(wrapper[""], 0)
+        # Of an entry that does not fit its type, the parser keeps the key and leaves out the value.
+        is_sealed = (F.map_keys(wrapper) == F.array(F.lit(""), seal)) & (F.size(F.map_values(wrapper)) == 2)
+        return F.when(is_sealed & (F.size(wrapper[""]) == 1) & F.forall(objects, F.isnotnull), objects)
 
-    return F.transform(F.array(parsed), first_if_whole)[0]
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
 def _typed(value: Column, kind: DataType) -> Column:

@@ -12,7 +12,7 @@ OCCURRENCES = "occurrences"
 _BANDS_PER_LOG_UNIT = 1000
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column) -> DataFrame:
     """Each key's greatest row by ``order``, nulls lowest, plus any ``totals`` over all its rows.
 
     This is an aggregate and not a window, so each task sends on at most one row per key.
@@ -26,7 +26,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
-def summarise_values(rows: DataFrame, keys: Sequence[str], value: str, **shares: Column) -> DataFrame:
+def summarise_values(rows: DataFrame, keys: Sequence[str], value: str, /, **shares: Column) -> DataFrame:
     """Per group: the ``count``, ``mean`` and exact ``median`` of a non-null number.
 
     Spark's own median holds a group's values in the memory of one task. Here the distinct values

@@ -27,7 +27,8 @@ def price_outliers(tickets: DataFrame, factor: int = 10) -> DataFrame:
         .when(price > usual * factor, "too_high")
         .when(price * factor < usual, "too_low")
     )
-    return lookup(priced, usual_prices, ["fare_class"]).withColumn("verdict", verdict).where(F.isnotnull("verdict"))
+    judged = lookup(priced, usual_prices, ["fare_class"]).select(*columns, usual, verdict.alias("verdict"))
+    return judged.where(F.isnotnull("verdict"))
 
 
 def double_sales(tickets: DataFrame) -> DataFrame:

@@ -99,20 +99,32 @@ def _close(actual: object, expected: object) -> bool:
     return type(actual) is type(expected) and actual == expected
 
 
-def assert_rows(frame: DataFrame, expected: DataFrame | Iterable[tuple | dict]) -> None:
-    """Assert that a frame holds the expected rows, each as often, in any order."""
-    expected = records(expected) if isinstance(expected, DataFrame) else expected
-    actual_rows, expected_rows = (sorted(map(_plain, rows), key=_sort_key) for rows in (records(frame), expected))
+def _assert_same(actual_rows: Iterable[tuple | dict], expected_rows: Iterable[tuple | dict]) -> None:
+    actual_rows, expected_rows = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual_rows, expected_rows))
     for actual, wanted in zip(actual_rows, expected_rows):
         assert _close(actual, wanted), f"{actual} != {wanted} ({len(actual_rows)} rows for {len(expected_rows)})"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows for {len(expected_rows)}"
+
+
+def assert_rows(frame: DataFrame, expected: DataFrame | Iterable[tuple | dict]) -> None:
+    """Assert that a frame holds the expected rows, each as often, in any order."""
+    _assert_same(records(frame), records(expected) if isinstance(expected, DataFrame) else expected)
+
+
+def _layout(rows: duckdb.DuckDBPyRelation) -> list[str]:
+    return [f"{name} {kind}".removesuffix(" WITH TIME ZONE") for name, kind in zip(rows.columns, rows.types)]
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Assert that a frame has the columns and rows that DuckDB finds."""
-    expected = run_sql(sql, data_dir)
-    assert frame.columns == expected.column_names
-    assert_rows(frame, expected.to_pylist())
+    """Assert that a frame has the columns, types and rows that DuckDB finds."""
+    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+    with duckdb.connect() as database:
+        layouts = [_layout(database.from_arrow(rows)) for rows in (actual, expected)]
+        assert layouts[0] == layouts[1], layouts
+        # Identical rows cancel out here. What is left may differ only by the rounding of doubles.
+        database.register("actual", actual.cast(expected.schema)).register("expected", expected)
+        surplus = database.sql("FROM actual EXCEPT ALL FROM expected").fetchall()
+        _assert_same(surplus, database.sql("FROM expected EXCEPT ALL FROM actual").fetchall())
 
 
 def paired_by(keys: list[str], frame: DataFrame, expected: list[dict]) -> list[tuple[dict, dict]]:
