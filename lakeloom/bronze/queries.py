@@ -1,6 +1,7 @@
 """The bronze jobs, tried on a folder of extracts in a new lake. Each returns what it stored."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,7 +32,8 @@ from lakeloom.sources.mixed_headers import OTHER_FIELDS, records_by_header
 from lakeloom.sources.web_service import answer_records
 from lakeloom.storage.scratch import scratch_path
 
-FEBRUARY, MARCH = utc(2024, 2, 1), utc(2024, 3, 1)
+# By default, deliveries are replayed as loads at these times, and one more when all have arrived.
+LOAD_TIMES = (utc(2024, 2, 1), utc(2024, 3, 1))
 
 
 def source_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,31 +47,35 @@ def source_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return readiness(sources, trial_lake(spark, inherited={"control_log": extracts.path("control_log")}).log)
 
 
-def bronze_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three monthly ticket loads, of which the second stops between its data and its mark and is rerun."""
+def bronze_restart_after_stop(spark: SparkSession, data_dir: str, times: Sequence[datetime] = LOAD_TIMES) -> DataFrame:
+    """Successive ticket loads, of which the second stops between its data and its mark and is rerun."""
     extracts, bronze = Extracts(spark, data_dir), trial_lake(spark).bronze(SQL)
-    first, second, third = (FrameSource(extracts.before(end).tickets) for end in (FEBRUARY, MARCH, None))
-    load(first, bronze, load_no=1)
-    stage(second, bronze, load_no=2)
-    load(second, bronze, load_no=2)
-    load(third, bronze, load_no=3)
+    for load_no, end in enumerate((*times, None), start=1):
+        source = FrameSource(extracts.before(end).tickets)
+        if load_no == 2:
+            stage(source, bronze, load_no)
+        load(source, bronze, load_no)
     return with_load_marks(bronze)
 
 
-def bronze_backfill_late_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three monthly ticket loads that look 72 hours behind the mark for late commits."""
+def bronze_backfill_late_tickets(
+    spark: SparkSession, data_dir: str, times: Sequence[datetime] = LOAD_TIMES, lookback_hours: float = 72
+) -> DataFrame:
+    """Successive ticket loads that look behind the mark for late commits."""
     extracts, bronze = Extracts(spark, data_dir), trial_lake(spark).bronze(SQL)
-    for load_no, end in enumerate((FEBRUARY, MARCH, None), start=1):
+    for load_no, end in enumerate((*times, None), start=1):
         source = FrameSource(extracts.before(end).tickets)
-        load_with_lookback(source, bronze, ["version_id"], timedelta(hours=72), load_no)
+        load_with_lookback(source, bronze, ["version_id"], timedelta(hours=lookback_hours), load_no)
     return bronze.read().to(StructType([*TICKETS, *layout(load_no=INT, recovered=FLAG)]))
 
 
-def bronze_rewind_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check-ins loaded up to March, set back to 27 February, and loaded again."""
+def bronze_rewind_and_reload(
+    spark: SparkSession, data_dir: str, first_load: datetime = utc(2024, 3, 1), rewind_to: datetime = utc(2024, 2, 27)
+) -> DataFrame:
+    """Check-ins loaded once on the way, set back a few days, and loaded again at the end."""
     extracts, bronze = Extracts(spark, data_dir), trial_lake(spark).bronze(CSV)
-    load(FrameSource(lambda: with_instant(extracts.before(MARCH).checkins(), "created_at")), bronze, load_no=1)
-    bronze.rewind(utc(2024, 2, 27))
+    load(FrameSource(lambda: with_instant(extracts.before(first_load).checkins(), "created_at")), bronze, load_no=1)
+    bronze.rewind(rewind_to)
     load(FrameSource(lambda: with_instant(extracts.checkins(), "created_at")), bronze, load_no=2)
     return bronze.read().select(*CHECKIN_HEADER, "delivered_at", LOAD_NO)
 

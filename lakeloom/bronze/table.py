@@ -53,10 +53,10 @@ class BronzeTable:
         """
         return self._scan(*self._live(self.log.history(self.source)))
 
-    def loaded_after(self, entry_no: int) -> DataFrame:
-        """The rows that were added after an entry of the log."""
-        batches, _ = self._live(self.log.history(self.source))
-        return self._scan([entry for entry in batches if entry.entry_no > entry_no], with_inherited=False)
+    def loaded_between(self, after: int, up_to: int) -> DataFrame:
+        """The rows added by the log's entries after one number and up to another; inherited rows are entry 0."""
+        batches, has_inherited = self._live([e for e in self.log.history(self.source) if e.entry_no <= up_to])
+        return self._scan([e for e in batches if e.entry_no > after], has_inherited and _INHERITED_ENTRY > after)
 
     def newer_than(self, time: datetime) -> DataFrame:
         """The rows strictly after a time. Batches that end before it are not opened."""

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,12 @@ def _instant(text: str) -> datetime:
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _named(choices: Iterable[str]) -> dict[str, dict]:
+    return {"--name": {"choices": list(choices), "required": True}}
+
+
 _SOURCE = {"--source": {"choices": SOURCE_NAMES, "required": True}}
+_DAY = {"type": date.fromisoformat, "required": True}
 
 # Each job with the options that it takes beyond the configuration.
 _JOBS = {
@@ -55,13 +60,17 @@ _JOBS = {
     upkeep.update_current_tickets: {},
     upkeep.update_ticket_history: {},
     upkeep.update_passenger_master: {},
+    upkeep.update_route_sketches: {},
     jobs.export_gold: {},
-    jobs.append_gold: {"--first-open-day": {"type": date.fromisoformat, "required": True}},
+    jobs.append_gold: {"--first-open-day": _DAY},
     jobs.refresh_gold: {},
     jobs.declare_gold: {},
     jobs.fill_flight_stats: {"--processed-at": {"type": _instant}},
-    reporting.publish_report: {"--name": {"choices": reporting.REPORTS, "required": True}},
-    streams.run_stream: {"--name": {"choices": streams.STREAMS, "required": True}, "--every-seconds": {"type": int}},
+    reporting.publish_report: _named(reporting.REPORTS),
+    reporting.publish_prediction: {**_named(reporting.MODELS), "--first-day": _DAY},
+    reporting.publish_route_passengers: {},
+    streams.run_stream: {**_named(streams.STREAMS), "--every-seconds": {"type": int}},
+    streams.read_stream: _named(streams.STREAMS),
     jobs.list_unused: {},
 }
 

@@ -6,9 +6,12 @@ value, so an error message or two glued pages would pass for data.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StringType, StructType, VariantType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from lakeloom.schemas import TEXT, layout
+
+# The parser reads on after some syntax errors, and only the corrupt-record column tells of them.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -19,16 +22,15 @@ def _objects(body: Column, object_type: DataType) -> Column:
     or one element too many. Stray brackets can end that wrapper early, but cannot supply the hash.
     """
     seal = F.xxhash64(body).cast("string")
-    wrapped = F.concat(F.lit('{"":['), body, F.lit('],"'), seal, F.lit('":[]}'))
-    parsed = F.from_json(wrapped, MapType(StringType(), ArrayType(ArrayType(object_type))), _STRICT)
+    wrapped = F.concat(F.lit('{"wrapper":{"":['), body, F.lit('],"'), seal, F.lit('":[]}}'))
+    schema = layout(wrapper=MapType(TEXT, ArrayType(ArrayType(object_type))), damage=TEXT)
 
-    def unwrap(wrapper: Column) -> Column:
-        objects = F.get(wrapper[""], 0)
-        # Of an entry that does not fit its type, the parser keeps the key and leaves out the value.
-        is_sealed = (F.map_keys(wrapper) == F.array(F.lit(""), seal)) & (F.size(F.map_values(wrapper)) == 2)
-        return F.when(is_sealed & (F.size(wrapper[""]) == 1) & F.forall(objects, F.isnotnull), objects)
+    def unwrap(parsed: Column) -> Column:
+        values = parsed["wrapper"][""]
+        is_whole = (F.map_keys(parsed["wrapper"]) == F.array(F.lit(""), seal)) & (F.size(values) == 1)
+        return F.when(parsed["damage"].isNull() & is_whole & F.forall(values[0], F.isnotnull), values[0])
 
-    return F.transform(F.array(parsed), unwrap)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrap)[0]
 
 
 def _typed(value: Column, kind: DataType) -> Column:
@@ -49,9 +51,7 @@ def json_records(body: Column, schema: StructType) -> Column:
     A mistyped field becomes null without spoiling its record. A whole number in a text field
     becomes its digits: ``7``, never ``7.0``.
     """
-    loose = StructType(
-        [StructField(f.name, VariantType() if isinstance(f.dataType, AtomicType) else StringType()) for f in schema]
-    )
+    loose = layout(**{f.name: VariantType() if isinstance(f.dataType, AtomicType) else TEXT for f in schema})
     return F.transform(
         _objects(body, loose),
         lambda record: F.struct(*[_typed(record[f.name], f.dataType).alias(f.name) for f in schema]),
@@ -90,4 +90,4 @@ def json_field_types(body: Column) -> Column:
             ),
         )
 
-    return F.flatten(F.transform(_objects(marked, MapType(StringType(), StringType())), fields))
+    return F.flatten(F.transform(_objects(marked, MapType(TEXT, TEXT)), fields))

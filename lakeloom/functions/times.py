@@ -1,6 +1,6 @@
 """Time text and the UTC calendar. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def utc(year: int, month: int, day: int) -> datetime:
     return datetime(year, month, day, tzinfo=UTC)
 
 
+def start_of(day: date) -> datetime:
+    """The first instant of a UTC day."""
+    return utc(day.year, day.month, day.day)
+
+
 def micros(span: timedelta) -> int:
     """A span of time in microseconds."""
     return span // _MICROSECOND

@@ -1,5 +1,8 @@
 """The gold jobs on a folder of extracts, publishing into a new warehouse dataset."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.functions.times import utc
@@ -11,6 +14,8 @@ from lakeloom.plans.trials import trial_lake, write_trial_config
 from lakeloom.silver.passengers import build_silver
 from lakeloom.sources.extracts import Extracts
 
+MONTH_ENDS = (utc(2024, 2, 1), utc(2024, 3, 1), utc(2024, 4, 1))
+
 
 def gold_export_passenger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``passenger_summary`` as read back after silver is stored and exported."""
@@ -27,27 +32,27 @@ def gold_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DECLARED_PASSENGER_SUMMARY)
 
 
-def gold_flight_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``flight_stats`` as a run on 15 April 2024 fills it."""
+def gold_flight_stats(spark: SparkSession, data_dir: str, processed_at: datetime = utc(2024, 4, 15)) -> DataFrame:
+    """``flight_stats``, filled with each flight's route, mean delay and number of passengers."""
     extracts = Extracts(spark, data_dir)
     lake = trial_lake(spark, inherited=extracts.source_paths(), flight_delays=extracts.path("flight_delays"))
-    jobs.fill_flight_stats(lake, processed_at=utc(2024, 4, 15))
+    jobs.fill_flight_stats(lake, processed_at)
     return lake.warehouse.read(FLIGHT_STATS)
 
 
-def gold_append_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``passenger_summary`` after closing January, February and March, each with what had arrived by then."""
+def gold_append_new_days(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
+    """``passenger_summary`` after closing the days before each cut-off with what had arrived by then."""
     extracts, lake = Extracts(spark, data_dir), trial_lake(spark)
-    for cutoff in (utc(2024, 2, 1), utc(2024, 3, 1), utc(2024, 4, 1)):
+    for cutoff in cutoffs:
         silver = build_silver(*extracts.before(cutoff).sources())
         publishing.append_closed_days(lake.warehouse, lake.progress_of(lake.folders["gold"]), silver, cutoff.date())
     return lake.warehouse.read(PASSENGER_SUMMARY)
 
 
-def gold_refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What happens to each day when the table of 25 March is refreshed with everything since."""
+def gold_refresh_changed_days(spark: SparkSession, data_dir: str, built_at: datetime = utc(2024, 3, 25)) -> DataFrame:
+    """What happens to each day when a table built earlier is refreshed with everything since."""
     extracts, lake = Extracts(spark, data_dir), trial_lake(spark)
-    publishing.export(lake.warehouse, build_silver(*extracts.before(utc(2024, 3, 25)).sources()))
+    publishing.export(lake.warehouse, build_silver(*extracts.before(built_at).sources()))
     lake.silver.overwrite(build_silver(*extracts.sources()))
     return jobs.refresh_gold(lake)
 

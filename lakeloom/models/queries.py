@@ -1,6 +1,6 @@
 """The models on a folder of extracts, each tried on a later period that it has not seen."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,27 +13,27 @@ from lakeloom.sources.extracts import Extracts
 END_OF_TRAINING = utc(2024, 3, 1)
 
 
-def flight_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delays from March on, predicted from the weather."""
+def flight_delay_model(spark: SparkSession, data_dir: str, cutoff: datetime = END_OF_TRAINING) -> DataFrame:
+    """Delays from the cut-off on, predicted from the weather."""
     extracts = Extracts(spark, data_dir)
-    return predictions.predict_delays(extracts.flight_delays(), extracts.weather(), END_OF_TRAINING)
+    return predictions.predict_delays(extracts.flight_delays(), extracts.weather(), cutoff)
 
 
-def ticket_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual price of the tickets sold from March on."""
+def ticket_fare_model(spark: SparkSession, data_dir: str, cutoff: datetime = END_OF_TRAINING) -> DataFrame:
+    """The usual price of the tickets sold from the cut-off on."""
     extracts = Extracts(spark, data_dir)
-    return predictions.predict_fares(extracts.tickets(), extracts.checkins(), END_OF_TRAINING)
+    return predictions.predict_fares(extracts.tickets(), extracts.checkins(), cutoff)
 
 
-def no_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a no-show for the tickets sold from March on."""
+def no_show_model(spark: SparkSession, data_dir: str, cutoff: datetime = END_OF_TRAINING) -> DataFrame:
+    """The chance of a no-show for the tickets sold from the cut-off on."""
     extracts = Extracts(spark, data_dir)
-    return predictions.predict_no_shows(extracts.tickets(), extracts.checkins(), END_OF_TRAINING)
+    return predictions.predict_no_shows(extracts.tickets(), extracts.checkins(), cutoff)
 
 
-def airport_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two weeks of daily check-ins per airport from 11 March, forecast from the ten weeks before."""
-    return forecast_checkins(Extracts(spark, data_dir).checkins(), date(2024, 3, 11))
+def airport_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 11)) -> DataFrame:
+    """Two weeks of daily check-ins per airport, forecast from the ten weeks before."""
+    return forecast_checkins(Extracts(spark, data_dir).checkins(), first_day)
 
 
 def passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,7 @@ def fill_flight_stats(lake: Lake, processed_at: datetime | None = None) -> None:
 def list_unused(lake: Lake) -> list[str]:
     """List the folders that no reader needs any more, for the retention policy."""
     tables = [*map(lake.bronze, SOURCE_NAMES), lake.quarantine, lake.silver, lake.bookings]
-    tables += [lake.current_tickets, lake.ticket_history, lake.passenger_master]
+    tables += [lake.current_tickets, lake.ticket_history, lake.passenger_master, lake.route_sketches]
     return [folder for table in tables for folder in table.unused_folders()]
 
 
@@ -137,13 +137,14 @@ def daily_run(lake: Lake, incremental: bool = False) -> None:
     A step that fails is tried once more. If it fails again, no later step runs.
 
     Args:
-        incremental: reach the same tables by redoing only the passengers and days that changed.
+        incremental: reach the same tables by redoing only the passengers and days that changed. A
+            table behind a connector is still exported whole.
     """
     _with_one_retry(check_sources, lake)
     loads = [partial(_with_one_retry, job, lake) for job in (load_checkins, load_tickets, load_weather)]
     run_together(lake.spark, loads)
-    for job in (refresh_silver, refresh_gold) if incremental else (rebuild_silver, export_gold):
-        _with_one_retry(job, lake)
+    _with_one_retry(refresh_silver if incremental else rebuild_silver, lake)
+    _with_one_retry(refresh_gold if incremental and not lake.connector else export_gold, lake)
 
 
 def run(spark: SparkSession, job: Callable[[Lake], object], config_path: str, **overrides: Any) -> Lake:

@@ -13,6 +13,7 @@ from lakeloom import schemas
 from lakeloom.bronze.quarantine import QUARANTINE
 from lakeloom.bronze.table import BronzeTable
 from lakeloom.frames import empty_frame
+from lakeloom.reports.routes import ROUTE_DAY_SKETCHES
 from lakeloom.schemas import API, CSV, CURSORS, SQL
 from lakeloom.silver.bookings import BOOKINGS
 from lakeloom.silver.master import MASTER
@@ -109,6 +110,10 @@ class Lake:
     def passenger_master(self) -> VersionedTable:
         return self._table("silver", "passenger_master", MASTER, "passenger_id")
 
+    @property
+    def route_sketches(self) -> VersionedTable:
+        return self._table("silver", "route_day_sketches", ROUTE_DAY_SKETCHES)
+
     @property
     def warehouse(self) -> Warehouse:
         """The gold tables in Spark's catalog, for the jobs that read them or change single days."""

@@ -1,9 +1,17 @@
-"""Publish a report on a lake's bronze rows as a warehouse table."""
+"""Publish a report or a prediction from a lake's bronze rows as a warehouse table."""
 
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from lakeloom.functions.times import start_of
 from lakeloom.gold.summaries import daily_summary
+from lakeloom.models import predictions
+from lakeloom.models.demand import forecast_checkins
 from lakeloom.models.segments import segment_passengers
 from lakeloom.plans.lake import Lake
-from lakeloom.quality import matching, tickets
+from lakeloom.quality import matching, profiles, tickets
 from lakeloom.reports import airports, flights, passengers, routes, sales
 from lakeloom.schemas import API, CSV, SQL
 from lakeloom.silver import bookings, identity
@@ -40,6 +48,10 @@ REPORTS = {
     "flight_route_repair": (route_repairs, [CSV]),
     "checkin_ticket_fuzzy_match": (identity.match_by_name, [CSV, SQL]),
     "passenger_identity_clusters": (identity.identity_clusters, [CSV]),
+    "source_column_profile": (profiles.profile_sources, [CSV, SQL, API]),
+    "approx_hot_keys": (profiles.frequent_keys, [CSV, SQL, API]),
+    "approx_source_overlap": (matching.source_overlap, [CSV, SQL]),
+    "source_match_coverage": (matching.match_coverage, [CSV, SQL]),
     "flight_source_gaps": (matching.flight_gaps, [CSV, SQL, API, _DELAYS]),
     "silver_fanout_by_passenger": (matching.fanout_by_passenger, [CSV, SQL, API]),
     "passenger_name_conflicts": (matching.name_conflicts, [CSV, SQL]),
@@ -47,9 +59,35 @@ REPORTS = {
     "ticket_double_sales": (tickets.double_sales, [SQL]),
 }
 
+# Each model, likewise. After its inputs, it takes the time at which its training ends.
+MODELS = {
+    "flight_delay_model": (predictions.predict_delays, [_DELAYS, API]),
+    "ticket_fare_model": (predictions.predict_fares, [SQL, CSV]),
+    "no_show_model": (predictions.predict_no_shows, [SQL, CSV]),
+    "airport_demand_forecast": (lambda checkins, cutoff: forecast_checkins(checkins, cutoff.date()), [CSV]),
+}
+
 
 def publish_report(lake: Lake, name: str) -> None:
     """Work out a report from all of bronze, and replace the warehouse table of that name."""
     report, inputs = REPORTS[name]
-    rows = report(*[lake.delay_reports() if source == _DELAYS else lake.bronze(source).read() for source in inputs])
+    _publish(lake, name, report(*_read(lake, inputs)))
+
+
+def publish_prediction(lake: Lake, name: str, first_day: date) -> None:
+    """Train a model on the time before a day, and publish what it predicts from that day on."""
+    model, inputs = MODELS[name]
+    _publish(lake, name, model(*_read(lake, inputs), start_of(first_day)))
+
+
+def publish_route_passengers(lake: Lake) -> None:
+    """Publish the distinct passengers per route from the stored daily sketches, without reading bronze."""
+    _publish(lake, "approx_route_passengers", routes.passengers_from_sketches(lake.route_sketches.read()))
+
+
+def _read(lake: Lake, inputs: Sequence[str]) -> list[DataFrame]:
+    return [lake.delay_reports() if source == _DELAYS else lake.bronze(source).read() for source in inputs]
+
+
+def _publish(lake: Lake, name: str, rows: DataFrame) -> None:
     lake.destination.replace(TableSpec(name, rows.schema), rows)

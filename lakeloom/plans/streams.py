@@ -1,29 +1,42 @@
-"""Run a stream on the files that land for a lake."""
+"""Run a stream on the files that land for a lake, or read what it has stored."""
 
 from pyspark.sql import DataFrame
 
 from lakeloom.plans.lake import Lake
 from lakeloom.schemas import API, CSV, SQL
 from lakeloom.streaming import checkins, flights, joins
-from lakeloom.streaming.running import StreamSink
+from lakeloom.streaming.running import IdleSink, StreamSink
 
-# Each stream with the sources that it reads.
+# Each stream with the layer that it writes to and the sources that it reads.
 STREAMS = {
-    "checkins_to_bronze": (checkins.append_timed, [CSV]),
-    "checkin_dedup": (checkins.pass_on_once, [CSV]),
-    "airport_hourly_checkins": (checkins.count_by_airport_and_hour, [CSV]),
-    "latest_weather": (flights.keep_latest_weather, [API]),
-    "flight_revenue": (flights.keep_flight_revenue, [SQL]),
-    "checkin_weather_join": (joins.weather_after_checkin, [CSV, API]),
-    "silver_merge": (joins.merge_by_passenger, [CSV, SQL]),
+    "checkins_to_bronze": (checkins.append_timed, "bronze", [CSV]),
+    "checkin_dedup": (checkins.pass_on_once, "silver", [CSV]),
+    "airport_hourly_checkins": (checkins.count_by_airport_and_hour, "silver", [CSV]),
+    "latest_weather": (flights.keep_latest_weather, "silver", [API]),
+    "flight_revenue": (flights.keep_flight_revenue, "silver", [SQL]),
+    "checkin_weather_join": (joins.weather_after_checkin, "silver", [CSV, API]),
+    "silver_merge": (joins.merge_by_passenger, "silver", [CSV, SQL]),
 }
 
 
-def run_stream(lake: Lake, name: str, every_seconds: int | None = None) -> DataFrame:
-    """Let a stream take in the files that have landed since its last run, and show its output.
+def run_stream(lake: Lake, name: str, every_seconds: int | None = None) -> None:
+    """Let a stream take in the files that have landed since its last run.
 
-    With ``every_seconds``, the stream keeps running instead.
+    With ``every_seconds``, the stream keeps running instead of ending once it has caught up.
     """
-    job, sources = STREAMS[name]
-    layer = "bronze" if job is checkins.append_timed else "silver"
-    return job(*map(lake.stream, sources), StreamSink(f"{lake.folders[layer]}/streams/{name}", every_seconds))
+    _feed(lake, name, StreamSink(_folder(lake, name), every_seconds))
+
+
+def read_stream(lake: Lake, name: str) -> DataFrame:
+    """Show what a stream has stored so far, whether or not it is running."""
+    return _feed(lake, name, IdleSink(_folder(lake, name)))
+
+
+def _folder(lake: Lake, name: str) -> str:
+    _, layer, _ = STREAMS[name]
+    return f"{lake.folders[layer]}/streams/{name}"
+
+
+def _feed(lake: Lake, name: str, sink: StreamSink) -> DataFrame:
+    job, _, sources = STREAMS[name]
+    return job(*map(lake.stream, sources), sink)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
 from lakeloom.frames import literal_frame, union_all
-from lakeloom.schemas import FLAG, INT, TEXT, layout
+from lakeloom.schemas import BOOKING, CHECKIN_HEADER, FLAG, INT, TEXT, layout
 
 _COLUMNS = layout(column_no=INT, table_name=TEXT, column_name=TEXT, is_text=FLAG)
 
@@ -79,3 +79,25 @@ def frequent_values(tables: Mapping[str, DataFrame], min_share: float = 0.002) -
         .select("table_name", "column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * min_share * F.col("total_rows"))
     )
+
+
+def profile_sources(checkins: DataFrame, tickets: DataFrame, weather: DataFrame) -> DataFrame:
+    """The profile of the source columns that silver uses."""
+    return profile_columns(
+        {
+            "checkins": checkins.select(*CHECKIN_HEADER),
+            "tickets": tickets.select("passenger_id", "name", "flight_id", "ticket_price", "fecha_actualizacion"),
+            "weather": weather.select("flight_id", "weather_conditions", "updated_at"),
+        }
+    )
+
+
+def frequent_keys(checkins: DataFrame, tickets: DataFrame, weather: DataFrame) -> DataFrame:
+    """The frequent values of the columns by which the sources are joined and grouped."""
+    return frequent_values(
+        {
+            "checkins": checkins.select(*BOOKING, "origin"),
+            "tickets": tickets.select(*BOOKING),
+            "weather": weather.select("flight_id"),
+        }
+    )

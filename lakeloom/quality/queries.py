@@ -1,5 +1,6 @@
 """The quality checks on a folder of extracts."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from lakeloom.plans import jobs
 from lakeloom.plans.trials import trial_lake
 from lakeloom.quality import deliveries, matching, profiles, raw_inputs, tickets
 from lakeloom.quality.reconciliation import audit_days, reconcile_layers
-from lakeloom.schemas import API, BOOKING, CHECKIN_HEADER, CSV, SQL
+from lakeloom.schemas import API, CSV, SQL
 from lakeloom.sources.base import FrameSource
 from lakeloom.sources.extracts import Extracts
 
@@ -57,10 +58,10 @@ def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_layers(extracts.sources(), lake.bronze_rows(), lake.silver.read(), gold)
 
 
-def bronze_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets loaded on 1 March and again at the end, then compared day by day with their source."""
+def bronze_source_audit(spark: SparkSession, data_dir: str, first_load: datetime = utc(2024, 3, 1)) -> DataFrame:
+    """Tickets loaded once on the way and again at the end, then compared day by day with their source."""
     extracts, bronze = Extracts(spark, data_dir), trial_lake(spark).bronze(SQL)
-    for end in (utc(2024, 3, 1), None):
+    for end in (first_load, None):
         load(FrameSource(extracts.before(end).tickets), bronze)
     return audit_days(extracts.tickets(), bronze.read(), bronze.cursor)
 
@@ -82,26 +83,12 @@ def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the source columns that silver uses."""
-    checkins, tickets, weather = Extracts(spark, data_dir).sources()
-    return profiles.profile_columns(
-        {
-            "checkins": checkins.select(*CHECKIN_HEADER),
-            "tickets": tickets.select("passenger_id", "name", "flight_id", "ticket_price", "fecha_actualizacion"),
-            "weather": weather.select("flight_id", "weather_conditions", "updated_at"),
-        }
-    )
+    return profiles.profile_sources(*Extracts(spark, data_dir).sources())
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that dominate the sources' join and grouping keys."""
-    checkins, tickets, weather = Extracts(spark, data_dir).sources()
-    return profiles.frequent_values(
-        {
-            "checkins": checkins.select(*BOOKING, "origin"),
-            "tickets": tickets.select(*BOOKING),
-            "weather": weather.select("flight_id"),
-        }
-    )
+    return profiles.frequent_keys(*Extracts(spark, data_dir).sources())
 
 
 def flight_source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeloom.plans import upkeep
+from lakeloom.plans.trials import trial_lake
 from lakeloom.reports import airports, flights, passengers, routes, sales
 from lakeloom.sources.extracts import Extracts
-from lakeloom.storage.scratch import scratch_path
-from lakeloom.storage.versioned_table import VersionedTable
 
 
 def route_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,9 @@ def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_route_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct passengers per route, by month and overall, answered from stored daily sketches."""
-    sketches = VersionedTable(spark, scratch_path(spark, "route-day-sketches"), routes.ROUTE_DAY_SKETCHES)
-    sketches.overwrite(routes.sketch_route_days(Extracts(spark, data_dir).checkins()))
-    return routes.passengers_from_sketches(sketches.read())
+    lake = trial_lake(spark, inherited=Extracts(spark, data_dir).source_paths())
+    upkeep.update_route_sketches(lake)
+    return routes.passengers_from_sketches(lake.route_sketches.read())
 
 
 def airport_checkin_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The silver jobs on a folder of extracts, whose rows stand for bronze."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.functions.times import utc
@@ -21,10 +24,10 @@ def silver_build_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run(spark, jobs.rebuild_silver, config_path).silver.read()
 
 
-def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as built on 25 March, then refreshed with everything delivered since."""
+def silver_incremental_refresh(spark: SparkSession, data_dir: str, built_at: datetime = utc(2024, 3, 25)) -> DataFrame:
+    """Silver as built at an earlier time, then refreshed with everything delivered since."""
     extracts, silver = Extracts(spark, data_dir), trial_lake(spark).silver
-    history, increment = extracts.deliveries(utc(2024, 3, 25))
+    history, increment = extracts.deliveries(built_at)
     silver.overwrite(build_silver(*history.sources()))
     refresh_silver(silver, extracts.sources(), increment.sources())
     return silver.read()
@@ -48,18 +51,20 @@ def checkin_fare_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.fare_at_checkin(extracts.checkins(), extracts.tickets())
 
 
-def tickets_upsert_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of current tickets after three monthly deliveries."""
+def tickets_upsert_current(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = (utc(2024, 2, 1), utc(2024, 3, 1))
+) -> DataFrame:
+    """The table of current tickets after one upsert for each delivery."""
     current = trial_lake(spark).current_tickets
-    for delivery in Extracts(spark, data_dir).deliveries(utc(2024, 2, 1), utc(2024, 3, 1)):
+    for delivery in Extracts(spark, data_dir).deliveries(*cutoffs):
         tickets.upsert_current(current, delivery.tickets())
     return current.read()
 
 
-def ticket_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticket's validity intervals, built in mid-February and then merged with the rest."""
+def ticket_history_intervals(spark: SparkSession, data_dir: str, built_at: datetime = MID_FEBRUARY) -> DataFrame:
+    """Each ticket's validity intervals, built at an earlier time and then merged with the rest."""
     history = trial_lake(spark).ticket_history
-    for delivery in Extracts(spark, data_dir).deliveries(MID_FEBRUARY):
+    for delivery in Extracts(spark, data_dir).deliveries(built_at):
         tickets.merge_history(history, delivery.tickets())
     return tickets.validity_intervals(history.read())
 
@@ -75,10 +80,10 @@ def ticket_exchange_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange_chains(Extracts(spark, data_dir).tickets())
 
 
-def passenger_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passenger master, built in mid-February and then upserted with the rest."""
+def passenger_master_merge(spark: SparkSession, data_dir: str, built_at: datetime = MID_FEBRUARY) -> DataFrame:
+    """The passenger master, built at an earlier time and then upserted with the rest."""
     table = trial_lake(spark).passenger_master
-    for delivery in Extracts(spark, data_dir).deliveries(MID_FEBRUARY):
+    for delivery in Extracts(spark, data_dir).deliveries(built_at):
         master.upsert_master(table, delivery.checkins(), delivery.tickets())
     return master.master_rows(table.read())
 

@@ -1,7 +1,7 @@
 """A folder into which CSV files with headers are dropped."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
@@ -17,7 +17,8 @@ from lakeloom.storage import files
 
 # RFC 4180 quoting. Without ``enforceSchema=false``, Spark binds every file to one header by
 # position, and a file with swapped columns would load with its values in the wrong places.
-_CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
+# Left unset, the escape of the escape is the NUL character, which would vanish from quoted text.
+_CSV_OPTIONS = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": "false"}
 
 _LANDED_AT = "_metadata.file_modification_time"
 
@@ -45,6 +46,8 @@ class CsvDrop:
             hold no line breaks, and each file must fit in the memory of a task.
         max_lead_hours: how much later than the writing of its file a row may be dated. If this is
             known, a load does not open the files written longer than that before its mark.
+        options: further options of Spark's CSV reader, such as ``sep`` or ``encoding``. In files whose
+            lines end in CRLF, a quoted CRLF is read as LF unless ``lineSep`` says so.
     """
 
     folder: str
@@ -53,6 +56,11 @@ class CsvDrop:
     line_breaks: bool = True
     mixed_headers: bool = False
     max_lead_hours: float | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.mixed_headers and self.options:
+            raise ValueError("Files with mixed headers cannot be read with further options.")
 
     def check(self, spark: SparkSession) -> None:
         if not files.exists(spark, self.folder):
@@ -67,7 +75,7 @@ class CsvDrop:
         if self.mixed_headers:
             columns = self.columns or CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS
             return records_by_header(self.whole_files(spark, after), columns)
-        reader = self._reader(spark, after).options(**_CSV_OPTIONS, multiLine=self.line_breaks)
+        reader = self._reader(spark, after).options(**self._dialect())
         try:
             rows = reader.csv(self.folder, _all_text(self.columns) if self.columns else None)
         except AnalysisException as error:
@@ -90,9 +98,11 @@ class CsvDrop:
         """What ``read`` gives, as a stream that reads each file once."""
         if self.mixed_headers or not self.columns:
             raise ValueError("To be read as a stream, the CSV files need one declared header.")
-        reader = spark.readStream.options(**_CSV_OPTIONS, maxFilesPerTrigger=files_per_batch)
-        rows = reader.csv(self.folder, _all_text(self.columns), multiLine=self.line_breaks)
-        return with_instant(_with_delivery_time(rows), self.cursor)
+        reader = spark.readStream.options(**self._dialect(), maxFilesPerTrigger=files_per_batch)
+        return with_instant(_with_delivery_time(reader.csv(self.folder, _all_text(self.columns))), self.cursor)
+
+    def _dialect(self) -> dict[str, object]:
+        return {**_CSV_OPTIONS, "multiLine": self.line_breaks, **self.options}
 
     def _reader(self, spark: SparkSession, after: datetime | None) -> DataFrameReader:
         """CSV has no statistics, so only the time of writing can rule a file out."""

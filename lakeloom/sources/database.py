@@ -38,23 +38,31 @@ class DatabaseTable:
         self._reader(spark).load(dbtable=self.table)
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
-        rows = self._reader(spark).load(dbtable=self.table, **self._ranges(spark, after))
-        return rows if after is None else newer_than(rows, self.cursor, after)
+        """The ranges are read at different moments, so a load ends at the newest time that it began with.
+
+        Otherwise a change seen by a late range could move the mark past one that an early range missed.
+        """
+        ranges, newest = self._plan(spark, after) if self.connections > 1 else ({}, None)
+        rows = self._reader(spark).load(dbtable=self.table, **ranges)
+        if after is None:
+            return rows
+        rows = newer_than(rows, self.cursor, after)
+        return rows if newest is None else rows.where(instant_of(rows, self.cursor) <= F.lit(newest))
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         login = {name: value for name, value in (("user", self.user), ("password", self.password)) if value}
         return spark.read.format("jdbc").options(**{"fetchsize": "10000", **self.options, **login, "url": self.url})
 
-    def _ranges(self, spark: SparkSession, after: datetime | None) -> dict[str, object]:
-        """Options that share out the new rows. The outer ranges are open, so bounds lose no row."""
-        if self.connections < 2:
-            return {}
+    def _plan(self, spark: SparkSession, after: datetime | None) -> tuple[dict[str, object], datetime | None]:
+        """Options that share out the new rows, and their newest time. The outer ranges are open."""
         column = self.split_column or self.cursor
-        query = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {self.table}'
-        if after is not None:
-            query += f" WHERE \"{self.cursor}\" >= {{ts '{after:%Y-%m-%d %H:%M:%S}'}}"
-        bounds = self._reader(spark).load(query=query)
-        low, high = bounds.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
+        extremes = f'MIN("{column}") AS low, MAX("{column}") AS high, MAX("{self.cursor}") AS newest'
+        recent = "" if after is None else f" WHERE \"{self.cursor}\" >= {{ts '{after:%Y-%m-%d %H:%M:%S}'}}"
+        bounds = self._reader(spark).load(query=f"SELECT {extremes} FROM {self.table}{recent}")
+        low, high, newest = bounds.select(
+            F.col("low").cast("string"), F.col("high").cast("string"), F.unix_micros(instant_of(bounds, "newest"))
+        ).first()
         if low is None:
-            return {}
-        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+            return {}, None
+        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return ranges, from_micros(newest)

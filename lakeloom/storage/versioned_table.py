@@ -71,17 +71,13 @@ class VersionedTable:
         """The number of the last finished write, counting from 0; -1 before the first."""
         return next((v.number for v in reversed(self._attempts()) if self._is_complete(v)), -1)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole content."""
-        self._write(rows, self.latest_version() + 1, _FULL)
+    def overwrite(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Replace the whole content. ``version`` and the result are as for ``append``."""
+        return self._write_once(rows, version, _FULL)
 
     def append(self, rows: DataFrame, version: int | None = None) -> bool:
         """Add rows. Nothing happens, and False is returned, if ``version`` is written already."""
-        latest = self.latest_version()
-        if version is not None and version <= latest:
-            return False
-        self._write(rows, latest + 1 if version is None else version, _CHANGES)
-        return True
+        return self._write_once(rows, version, _CHANGES)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Add ``rows``, one per key, in place of the stored rows with those keys.
@@ -109,6 +105,13 @@ class VersionedTable:
         live = self._live_versions()
         return [v.path for v in self._attempts() if live and v.number < live[-1].number and v not in live]
 
+    def _write_once(self, rows: DataFrame, version: int | None, kind: str) -> bool:
+        latest = self.latest_version()
+        if version is not None and version <= latest:
+            return False
+        self._write(rows, latest + 1 if version is None else version, kind)
+        return True
+
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/v{number:010d}-{kind}-{uuid4().hex}")

@@ -25,6 +25,7 @@ from lakeloom.silver.passengers import MERGED, WEATHER_COLUMNS, conform_checkins
 from lakeloom.streaming.running import OUTPUT, StreamSink
 
 _PAIRED = "is_paired"
+_NOTICES = layout(passenger_id=TEXT, flight_id=TEXT, created_at=INSTANT, weather_conditions=TEXT, updated_at=INSTANT)
 
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -39,6 +40,8 @@ class _RunningJoin:
         pairs: the inner join of left and right rows.
         pairs_and_unpaired: the same plus the rows without a partner, told apart by ``is_paired``.
         identity: result columns that decide whether a row has a partner.
+        period: the key, if any, that numbers stretches of time. A batch names few of them, so the
+            stored files of other times need not be read at all.
     """
 
     schema: StructType
@@ -46,6 +49,7 @@ class _RunningJoin:
     pairs: Join
     pairs_and_unpaired: Join
     identity: Sequence[str]
+    period: str | None = None
 
     def run(self, left: DataFrame, right: DataFrame, sink: StreamSink) -> DataFrame:
         """Take in what the two streams hold, and return the whole result."""
@@ -63,13 +67,20 @@ class _RunningJoin:
             new_left, new_right = sides(arrived)
             joins = [partial(self.pairs_and_unpaired, new_left, new_right)]
             if batch_no:
-                old_left, old_right = sides(narrow(arrivals.read(before=batch_no), arrived, self.keys))
+                old_left, old_right = sides(self._near(arrivals.read(before=batch_no), arrived))
                 joins += [partial(self.pairs, new_left, old_right), partial(self.pairs, old_left, new_right)]
             result.append(union_all(run_together(spark, joins)).fillna({_PAIRED: True}), batch_no)
 
         sink.for_each_batch(both, apply)
         return self._current(result.read())
 
+    def _near(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
+        if self.period:
+            # The calendar bounds this list.
+            (periods,) = batch.agg(F.collect_set(self.period)).first()
+            earlier = earlier.where(F.col(self.period).isin(periods))
+        return narrow(earlier, batch, self.keys)
+
     def _current(self, stored: DataFrame) -> DataFrame:
         paired, once_unpaired = stored.where(_PAIRED), stored.where(~F.col(_PAIRED))
         unpaired = lookup(once_unpaired, paired.select(*self.identity).distinct(), self.identity, "left_anti")
@@ -98,24 +109,21 @@ def weather_after_checkin(
 
     A check-in without such an update appears once, with nulls.
     """
+    keys, has_flight = ["flight_id", "period"], F.isnotnull("flight_id")
+    checkins = timed(checkins.where(has_flight).select(*BOOKING, "created_at"), "created_at")
+    weather = timed(weather.where(has_flight).select(*WEATHER_COLUMNS.names), "updated_at")
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        # An update can only follow the check-ins of its own period and of the one before.
-        period = period_number("updated_at", within)
-        near = pair(
-            left.withColumn("period", period_number("created_at", within)),
-            right.withColumn("period", F.explode(F.array(period - 1, period))),
-            ["flight_id", "period"],
-        )
-        return near.where(F.col("updated_at").between(F.col("created_at"), shift("created_at", within))).drop("period")
+        follows = F.col("updated_at").between(F.col("created_at"), shift("created_at", within))
+        return pair(left, right, keys).where(follows)
 
     def pairs_and_unpaired(left: DataFrame, right: DataFrame) -> DataFrame:
         return union_all([pairs(left, right), left.withColumn(_PAIRED, F.lit(False))])
 
-    schema = layout(passenger_id=TEXT, flight_id=TEXT, created_at=INSTANT, weather_conditions=TEXT, updated_at=INSTANT)
-    has_flight = F.isnotnull("flight_id")
-    return _RunningJoin(schema, ["flight_id"], pairs, pairs_and_unpaired, ["flight_id", "created_at"]).run(
-        timed(checkins.where(has_flight).select(*BOOKING, "created_at"), "created_at"),
-        timed(weather.where(has_flight).select(*WEATHER_COLUMNS.names), "updated_at"),
+    # An update can only follow the check-ins of its own period and of the one before.
+    period = period_number("updated_at", within)
+    return _RunningJoin(_NOTICES, keys, pairs, pairs_and_unpaired, ["flight_id", "created_at"], "period").run(
+        checkins.withColumn("period", period_number("created_at", within)),
+        weather.withColumn("period", F.explode(F.array(period - 1, period))),
         sink,
     )

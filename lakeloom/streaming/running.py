@@ -58,3 +58,10 @@ class StreamSink:
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start().awaitTermination()
+
+
+class IdleSink(StreamSink):
+    """Starts no stream, so a job only returns the output that is stored in the folder."""
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        pass

@@ -31,7 +31,7 @@ NAMES = [None, "", " ", "Ana Ruiz", "ANA  RUIZ", "Ruiz, Ana", "Ana Riuz", "José
 FLIGHTS = [None, "", "fl1", "FL1 ", "7", *[f"FL{number}" for number in range(2, 12)]]
 AIRPORTS = [None, "", "hub", "AAA", "BBB", "CCC", "DDD"]
 CONDITIONS = [None, "", "clear", "rain", "RAIN", "storm ", "ÉCLAIRS", "fog, then sun"]
-REMARKS = [None, None, None, "", " padded ", 'said "no", twice', "two\nlines", "two\r\nlines", "back\\", "#1", "null"]
+REMARKS = [None, None, "a\0b", "", " padded ", 'said "no", twice', "two\nlines", "two\r\nlines", "back\\", "#1", "null"]
 UNREADABLE_TIMES = [None, "", "  ", "now", "12:30", "05/01/2024", "2024-02-30", "2024-01-05 24:00:00"]
 BAD_TIMES = [*UNREADABLE_TIMES, "1970-01-01", "1969-12-31"]
 PRICES = [None, "0.00", "-5.00", "99.99", "100.00", "100.00", "250.50", "731.07", "99999999.99"]
@@ -65,6 +65,7 @@ BODIES = [
     '[{"flight_id": "FL1", "updated_at": "2024-02-01"}, ""]',
     '[[{"flight_id": "FL1", "updated_at": "2024-02-01"}]]',
     "[{'flight_id': 'FL1'}]",
+    '[{"flight_id": "FL\\u0", "updated_at": "2024-02-01"}]',
     '[{}, {"flight_id": null, "updated_at": null, "Flight_Id": "7", "": 1.5, "nested": {"flight_id": "x"}}]',
     '[{"updated_\\u0061t": "2024-03-02", "flight_id": 7, "weather_conditions": "\\"wet\\" \\\\", "forecast": true}]',
 ]

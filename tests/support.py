@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeloom.concurrency import run_together
+
 TABLES = ("checkins", "tickets", "weather", "checkin_files", "weather_responses", "flight_delays", "control_log")
 
 
@@ -77,6 +79,12 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def results_of(spark: SparkSession, data_dir: str, *queries: Callable) -> dict[str, list[dict]]:
+    """The rows of each query, by its name. The queries run side by side."""
+    results = run_together(spark, [lambda query=query: records(query(spark, data_dir)) for query in queries])
+    return {query.__name__: rows for query, rows in zip(queries, results)}
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
@@ -127,9 +135,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         _assert_same(surplus, database.sql("FROM expected EXCEPT ALL FROM actual").fetchall())
 
 
-def paired_by(keys: list[str], frame: DataFrame, expected: list[dict]) -> list[tuple[dict, dict]]:
+def paired_by(keys: list[str], rows: list[dict], expected: list[dict]) -> list[tuple[dict, dict]]:
     """Each row with the expected row of its key, after asserting that both have the same keys, once each."""
-    rows = records(frame)
     actual, wanted = ({tuple(row[key] for key in keys): row for row in side} for side in (rows, expected))
     assert actual.keys() == wanted.keys()
     assert len(rows) == len(actual)

@@ -107,7 +107,11 @@ def test_a_body_counts_only_if_it_is_wholly_an_array_of_objects(evaluate):
             return None
         return len(value) if isinstance(value, list) and all(isinstance(item, dict) for item in value) else None
 
-    bodies = [*BODIES, "[{}],[{}]", "[{}],[{}]]", "[{},]", '""', '[{"other": [1, }]']
+    # A made-up answer, damaged by each single deletion and by each insertion of a character of JSON's syntax.
+    whole = '[{"flight_id": "F\\"\\u00e9", "readings": {"wind_knots": -1.5e1}, "alerts": ["A"], "x": [{}]}, {}]'
+    damaged = [whole[:at] + whole[at + 1 :] for at in range(len(whole))]
+    damaged += [whole[:at] + mark + whole[at:] for at in range(len(whole) + 1) for mark in '[]{}",:\\0\n']
+    bodies = [*BODIES, *damaged, "[{}],[{}]", "[{}],[{}]]", "[{},]", '""', '[{"other": [1, }]']
     sizes = evaluate(lambda body: F.array_size(json_records(body, WEATHER_RECORD)), bodies)
     assert sizes == {body: size(body) for body in bodies}
 

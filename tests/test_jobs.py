@@ -4,6 +4,7 @@ import json
 import subprocess
 import sys
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -120,8 +121,28 @@ def test_upkeep_merges_only_unseen_loads_and_starts_anew_after_a_rewind(spark):
     assert_rows(lake.current_tickets.read().select("version_id"), [(1,)])
 
 
-def test_a_stream_runs_on_the_configured_drop(lake):
-    assert_rows(streams.run_stream(lake, "checkins_to_bronze").select("name"), [("Ana",), ("Bo",)])
+def test_route_sketches_count_every_load_once(lake, tmp_path):
+    def published():
+        upkeep.update_route_sketches(lake)
+        reporting.publish_route_passengers(lake)
+        totals = lake.spark.table(f"{lake.dataset}.approx_route_passengers").where("month_start IS NULL")
+        return totals.select("origin", "checkin_rows", "passengers")
+
+    jobs.load_checkins(lake)
+    upkeep.update_route_sketches(lake)
+    drop_file(tmp_path, "tuesday.csv", "7,Ana,FL3,AAA,BBB,2024-02-04")
+    jobs.load_checkins(lake)
+    upkeep.update_route_sketches(lake)
+    assert_rows(published(), [("AAA", 2, 1), ("BBB", 1, 1)])
+
+    jobs.rewind(lake, CSV, at("2024-01-02"))
+    assert_rows(published(), [("AAA", 1, 1)])
+
+
+def test_a_stream_runs_on_the_configured_drop_and_reading_it_starts_nothing(lake):
+    assert_rows(streams.read_stream(lake, "checkins_to_bronze"), [])
+    streams.run_stream(lake, "checkins_to_bronze")
+    assert_rows(streams.read_stream(lake, "checkins_to_bronze").select("name"), [("Ana",), ("Bo",)])
 
 
 @pytest.fixture(scope="class")
@@ -130,13 +151,16 @@ def publications(spark, side_by_side):
 
     def check(name):
         lake = trial_lake(spark, inherited=extracts.source_paths(), flight_delays=extracts.path("flight_delays"))
-        reporting.publish_report(lake, name)
+        if name in reporting.MODELS:
+            reporting.publish_prediction(lake, name, date(2024, 3, 1))
+        else:
+            reporting.publish_report(lake, name)
         assert spark.catalog.tableExists(f"{lake.dataset}.{name}")
 
     return side_by_side(check)
 
 
-@pytest.mark.parametrize("name", reporting.REPORTS)
+@pytest.mark.parametrize("name", [*reporting.REPORTS, *reporting.MODELS])
 class TestReport:
     def test_is_published_under_the_name_of_its_query(self, publications, name):
         assert name in cli.QUERIES

@@ -12,14 +12,15 @@ from lakeloom.models import expected_sql, predictions, queries
 from lakeloom.models.demand import forecast_checkins
 from lakeloom.operators.conform import timed
 from lakeloom.sources.extracts import Extracts
-from tests.support import assert_rows, at, paired_by, records, run_sql, sample_dir
+from tests.support import assert_rows, at, paired_by, results_of, run_sql
 
 FIRST_FORECAST_DAY = date(2024, 3, 11)
 
 
-@pytest.fixture(scope="module")
-def sample():
-    return sample_dir("sf0.01")
+@pytest.fixture(scope="class")
+def results(spark, data_dir):
+    predicting = queries.flight_delay_model, queries.ticket_fare_model, queries.no_show_model
+    return results_of(spark, data_dir, *predicting, queries.airport_demand_forecast, queries.passenger_segments)
 
 
 def held_out(sql, data_dir):
@@ -35,86 +36,81 @@ def daily_counts(data_dir):
     return {(row["origin"], row["day"]): row["checkins"] for row in rows}
 
 
-def test_every_later_flight_gets_a_finite_delay(spark, data_dir):
-    predicted = queries.flight_delay_model(spark, data_dir)
-    for row, true in paired_by(["flight_id"], predicted, held_out(expected_sql.FLIGHT_DELAYS, data_dir)):
-        assert row["actual_delay"] == pytest.approx(true["actual_delay"])
-        assert math.isfinite(row["predicted_delay"])
-
-
-def test_every_later_ticket_gets_a_positive_price(spark, data_dir):
-    predicted = queries.ticket_fare_model(spark, data_dir)
-    for row, true in paired_by(["ticket_id"], predicted, held_out(expected_sql.TICKET_PRICES, data_dir)):
-        assert row["ticket_price"] == true["ticket_price"]
-        assert 0 < row["expected_price"] < math.inf
-
-
-def test_every_later_ticket_gets_a_probability(spark, data_dir):
-    predicted = queries.no_show_model(spark, data_dir)
-    for row, true in paired_by(["ticket_id"], predicted, held_out(expected_sql.TICKET_NO_SHOWS, data_dir)):
-        assert row["no_show"] == true["no_show"]
-        assert 0 <= row["probability"] <= 1
-
-
-def test_every_airport_with_a_history_gets_two_weeks(spark, data_dir):
-    counts = daily_counts(data_dir)
-    airports = {origin for origin, day in counts if date(2024, 1, 1) <= day < FIRST_FORECAST_DAY}
-    days = [FIRST_FORECAST_DAY + timedelta(days=ahead) for ahead in range(14)]
-    expected = [{"origin": origin, "forecast_day": day} for origin in airports for day in days]
-    for row, _ in paired_by(["origin", "forecast_day"], queries.airport_demand_forecast(spark, data_dir), expected):
-        assert row["actual_checkins"] == counts.get((row["origin"], row["forecast_day"]), 0)
-        assert 0 <= row["forecast"] < math.inf
-
-
-def test_every_buyer_gets_a_segment(spark, data_dir):
-    buyers = run_sql(expected_sql.BUYERS, data_dir).to_pylist()
-    for row, true in paired_by(["passenger_id"], queries.passenger_segments(spark, data_dir), buyers):
-        assert row.pop("segment") in range(5)
-        assert row == pytest.approx(true)
-
-
-def test_weather_predicts_delays_better_than_their_mean(spark, sample):
-    rows = pd.DataFrame(records(queries.flight_delay_model(spark, sample)))
-    actual, predicted = rows["actual_delay"], rows["predicted_delay"]
-    mean = training(expected_sql.FLIGHT_DELAYS, sample)["actual_delay"].mean()
-    assert actual.rank().corr(predicted.rank()) >= 0.25
-    assert (actual - predicted).abs().mean() < (actual - mean).abs().mean()
-
-
-def test_expected_prices_beat_the_median_price(spark, sample):
-    rows = pd.DataFrame(records(queries.ticket_fare_model(spark, sample))).astype(float).query("ticket_price > 0")
-    prices = training(expected_sql.TICKET_PRICES, sample)["ticket_price"].astype(float)
-    naive_error = (rows["ticket_price"] - prices[prices > 0].median()).abs().median()
-    assert (rows["ticket_price"] - rows["expected_price"]).abs().median() <= 0.6 * naive_error
-
-
-def test_no_show_probabilities_rank_and_are_calibrated(spark, sample):
-    rows = pd.DataFrame(records(queries.no_show_model(spark, sample)))
-    absent = rows["no_show"]
-    area_under_curve = (rows["probability"].rank()[absent].mean() - (absent.sum() + 1) / 2) / (~absent).sum()
-    assert area_under_curve >= 0.65
-    assert rows["probability"].mean() == pytest.approx(absent.mean(), abs=0.04)
-
-
-def test_the_forecast_beats_repeating_the_last_week(spark, sample):
-    counts, rows = daily_counts(sample), pd.DataFrame(records(queries.airport_demand_forecast(spark, sample)))
-    last_week = [FIRST_FORECAST_DAY + timedelta(days=day.weekday() - 7) for day in rows["forecast_day"]]
-    repeated = np.array([counts.get(key, 0) for key in zip(rows["origin"], last_week)])
-    actual = rows["actual_checkins"]
-    assert ((actual - rows["forecast"]) ** 2).sum() <= 0.9 * ((actual - repeated) ** 2).sum()
-
-
-def test_segments_are_tight_and_settled(spark, sample):
-    rows = pd.DataFrame(records(queries.passenger_segments(spark, sample)))
-    points = np.column_stack([np.log(rows["tickets"]), np.log(rows["mean_price"]), rows["premium_share"]])
-    points = (points - points.mean(axis=0)) / points.std(axis=0)
-    labels = rows["segment"].to_numpy()
-    assert set(labels) == set(range(5))
-
-    centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
-    nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-    assert (nearest == labels).mean() >= 0.95
-    assert ((points - centres[labels]) ** 2).sum() <= 0.4 * (points**2).sum()
+class TestAnyTables:
+    def test_every_later_flight_gets_a_finite_delay(self, results, data_dir):
+        predicted = results["flight_delay_model"]
+        for row, true in paired_by(["flight_id"], predicted, held_out(expected_sql.FLIGHT_DELAYS, data_dir)):
+            assert row["actual_delay"] == pytest.approx(true["actual_delay"])
+            assert math.isfinite(row["predicted_delay"])
+
+    def test_every_later_ticket_gets_a_positive_price(self, results, data_dir):
+        predicted = results["ticket_fare_model"]
+        for row, true in paired_by(["ticket_id"], predicted, held_out(expected_sql.TICKET_PRICES, data_dir)):
+            assert row["ticket_price"] == true["ticket_price"]
+            assert 0 < row["expected_price"] < math.inf
+
+    def test_every_later_ticket_gets_a_probability(self, results, data_dir):
+        predicted = results["no_show_model"]
+        for row, true in paired_by(["ticket_id"], predicted, held_out(expected_sql.TICKET_NO_SHOWS, data_dir)):
+            assert row["no_show"] == true["no_show"]
+            assert 0 <= row["probability"] <= 1
+
+    def test_every_airport_with_a_history_gets_two_weeks(self, results, data_dir):
+        counts = daily_counts(data_dir)
+        airports = {origin for origin, day in counts if date(2024, 1, 1) <= day < FIRST_FORECAST_DAY}
+        days = [FIRST_FORECAST_DAY + timedelta(days=ahead) for ahead in range(14)]
+        expected = [{"origin": origin, "forecast_day": day} for origin in airports for day in days]
+        for row, _ in paired_by(["origin", "forecast_day"], results["airport_demand_forecast"], expected):
+            assert row["actual_checkins"] == counts.get((row["origin"], row["forecast_day"]), 0)
+            assert 0 <= row["forecast"] < math.inf
+
+    def test_every_buyer_gets_a_segment(self, results, data_dir):
+        buyers = run_sql(expected_sql.BUYERS, data_dir).to_pylist()
+        for row, true in paired_by(["passenger_id"], results["passenger_segments"], buyers):
+            assert row.pop("segment") in range(5)
+            assert row == pytest.approx(true)
+
+
+@pytest.mark.parametrize("data_dir", ["sample"], indirect=True)
+class TestAccuracy:
+    def test_weather_predicts_delays_better_than_their_mean(self, results, data_dir):
+        rows = pd.DataFrame(results["flight_delay_model"])
+        actual, predicted = rows["actual_delay"], rows["predicted_delay"]
+        mean = training(expected_sql.FLIGHT_DELAYS, data_dir)["actual_delay"].mean()
+        assert actual.rank().corr(predicted.rank()) >= 0.25
+        assert (actual - predicted).abs().mean() < (actual - mean).abs().mean()
+
+    def test_expected_prices_beat_the_median_price(self, results, data_dir):
+        rows = pd.DataFrame(results["ticket_fare_model"]).astype(float).query("ticket_price > 0")
+        prices = training(expected_sql.TICKET_PRICES, data_dir)["ticket_price"].astype(float)
+        naive_error = (rows["ticket_price"] - prices[prices > 0].median()).abs().median()
+        assert (rows["ticket_price"] - rows["expected_price"]).abs().median() <= 0.6 * naive_error
+
+    def test_no_show_probabilities_rank_and_are_calibrated(self, results, data_dir):
+        rows = pd.DataFrame(results["no_show_model"])
+        absent = rows["no_show"]
+        area_under_curve = (rows["probability"].rank()[absent].mean() - (absent.sum() + 1) / 2) / (~absent).sum()
+        assert area_under_curve >= 0.65
+        assert rows["probability"].mean() == pytest.approx(absent.mean(), abs=0.04)
+
+    def test_the_forecast_beats_repeating_the_last_week(self, results, data_dir):
+        counts, rows = daily_counts(data_dir), pd.DataFrame(results["airport_demand_forecast"])
+        last_week = [FIRST_FORECAST_DAY + timedelta(days=day.weekday() - 7) for day in rows["forecast_day"]]
+        repeated = np.array([counts.get(key, 0) for key in zip(rows["origin"], last_week)])
+        actual = rows["actual_checkins"]
+        assert ((actual - rows["forecast"]) ** 2).sum() <= 0.9 * ((actual - repeated) ** 2).sum()
+
+    def test_segments_are_tight_and_settled(self, results):
+        rows = pd.DataFrame(results["passenger_segments"])
+        points = np.column_stack([np.log(rows["tickets"]), np.log(rows["mean_price"]), rows["premium_share"]])
+        points = (points - points.mean(axis=0)) / points.std(axis=0)
+        labels = rows["segment"].to_numpy()
+        assert set(labels) == set(range(5))
+
+        centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
+        nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        assert (nearest == labels).mean() >= 0.95
+        assert ((points - centres[labels]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
 def test_the_delays_to_be_predicted_do_not_reach_the_model(spark, odd_dir):

@@ -39,7 +39,8 @@ def test_newer_than_is_strict_and_compares_instants(spark):
 
 
 def test_the_greatest_row_is_taken_whole(spark):
-    rows = table(spark, "note string, key int, rank int", ("old", 1, 1), (None, 1, 2), ("z", 1, None), ("x", None, None))
+    notes = [("old", 1, 1), (None, 1, 2), ("z", 1, None), ("x", None, None)]
+    rows = table(spark, "note string, key int, rank int", *notes)
     assert_rows(greatest_per_key(rows, ["key"], ["rank"], rows=F.count("*")), [(None, 1, 2, 3), ("x", None, None, 1)])
 
 
@@ -51,7 +52,8 @@ def test_medians_are_exact(spark):
         "pair": [Decimal(-1), Decimal(1000)],
         None: [Decimal(0)],
     }
-    rows = table(spark, "key string, price decimal(10,2)", *[(key, v) for key, values in groups.items() for v in values])
+    priced = [(key, value) for key, values in groups.items() for value in values]
+    rows = table(spark, "key string, price decimal(10,2)", *priced)
     expected = [(key, len(v), fmean(v), float(median(v)), fmean(p > 0 for p in v)) for key, v in groups.items()]
     assert_rows(summarise_values(rows, ["key"], "price", paid=F.col("price") > 0), expected)
 

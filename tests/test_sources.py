@@ -25,6 +25,13 @@ def test_csv_values_arrive_as_they_were_written(spark, tmp_path):
     assert_rows(CsvDrop(str(tmp_path)).read(spark), [(*row, at("2024-01-06")) for row in expected])
 
 
+def test_another_dialect_can_be_declared(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('note;created_at\r\n"é\r\n\0";2024-01-05\r\n'.encode("latin-1"))
+    dialect = {"sep": ";", "encoding": "ISO-8859-1", "lineSep": "\r\n"}
+    rows = CsvDrop(str(tmp_path), ["note", "created_at"], options=dialect).read(spark)
+    assert_rows(rows.drop("delivered_at"), [("é\r\n\0", at("2024-01-05"))])
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 @pytest.mark.parametrize("header", ["name,id,created_at", "id,name,created_at,gate", "id,created_at"])
 def test_a_file_with_another_header_is_refused(spark, tmp_path, header, line_breaks):
@@ -95,6 +102,14 @@ def test_the_database_filters_and_is_read_in_parallel(spark, database):
     assert rows.select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_rows_that_change_during_an_extraction_wait_for_the_next(spark, versions):
+    changing = new_database(spark)
+    insert(changing, versions.where("version_id IN (2, 3)"))
+    rows = DatabaseTable(**changing, split_column="version_id").read(spark, at("2023-01-01"))
+    insert(changing, versions.where("version_id = 4"))
+    assert_rows(rows.select("version_id"), [(2,), (3,)])
+
+
 def test_a_missing_database_fails_the_check(spark):
     with pytest.raises(Py4JJavaError, match="not found"):
         DatabaseTable("jdbc:derby:memory:nowhere", "passenger_data").check(spark)
