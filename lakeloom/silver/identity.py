@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lakeloom.frames import all_present, union_all
 from lakeloom.functions.text import name_without_order, repaired_id
-from lakeloom.operators.aggregates import greatest_per_key
 from lakeloom.operators.graphs import connected_components
 from lakeloom.operators.joins import lookup, pair
 from lakeloom.operators.key_filter import KeyFilter
