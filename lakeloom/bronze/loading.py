@@ -70,6 +70,15 @@ def load_with_lookback(
     return _finish(bronze, _write(rows, bronze, previous, load_no))
 
 
+def load_stream_batch(rows: DataFrame, batch_no: int, bronze: BronzeTable) -> LogEntry | None:
+    """Append all rows of a stream's batch, whatever the mark, unless the log has that batch already."""
+    history = bronze.log.history(bronze.source)
+    if any(entry.stream_batch == batch_no for entry in history):
+        return None
+    entry = _write(rows, bronze, history[-1], load_no=None)
+    return _finish(bronze, entry and replace(entry, stream_batch=batch_no))
+
+
 def with_load_marks(bronze: BronzeTable) -> DataFrame:
     """Bronze with ``load_mark``, the mark that each row's load logged. The log has a row per load."""
     entries = bronze.log.read().where((F.col("fuente") == bronze.source) & F.col(LOAD_NO).isNotNull())

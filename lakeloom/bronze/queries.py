@@ -28,7 +28,7 @@ from lakeloom.schemas import (
 )
 from lakeloom.sources.base import FrameSource
 from lakeloom.sources.extracts import Extracts
-from lakeloom.sources.mixed_headers import OTHER_FIELDS, records_by_header
+from lakeloom.sources.mixed_headers import OTHER_FIELDS, records_of_files
 from lakeloom.sources.web_service import answer_records
 from lakeloom.storage.scratch import scratch_path
 
@@ -95,6 +95,6 @@ def checkin_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load_mixed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first load of undecoded check-in files, each read by its own header."""
     files, bronze = Extracts(spark, data_dir).checkin_files(), trial_lake(spark).bronze(CSV)
-    checkins = with_instant(records_by_header(files, CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS), "created_at")
+    checkins = with_instant(records_of_files(files, CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS), "created_at")
     load(FrameSource(lambda: checkins), bronze)
     return bronze.read().to(checkins.drop("delivered_at", OTHER_FIELDS).schema)

@@ -38,6 +38,7 @@ def _named(choices: Iterable[str]) -> dict[str, dict]:
 
 
 _SOURCE = {"--source": {"choices": SOURCE_NAMES, "required": True}}
+_INTERVAL = {"--every-seconds": {"type": int, "help": "keep running, and look for new files this often"}}
 _DAY = {"type": date.fromisoformat, "required": True}
 
 # Each job with the options that it takes beyond the configuration.
@@ -48,6 +49,7 @@ _JOBS = {
     jobs.list_faulty_files: {},
     jobs.load_checkins: {},
     jobs.load_screened_checkins: {},
+    streams.stream_checkins: _INTERVAL,
     jobs.load_tickets: {},
     jobs.backfill_tickets: {"--lookback-hours": {"type": float, "default": 72}},
     jobs.load_weather: {},
@@ -69,7 +71,7 @@ _JOBS = {
     reporting.publish_report: _named(reporting.REPORTS),
     reporting.publish_prediction: {**_named(reporting.MODELS), "--first-day": _DAY},
     reporting.publish_route_passengers: {},
-    streams.run_stream: {**_named(streams.STREAMS), "--every-seconds": {"type": int}},
+    streams.run_stream: {**_named(streams.STREAMS), **_INTERVAL},
     streams.read_stream: _named(streams.STREAMS),
     jobs.list_unused: {},
 }
@@ -79,12 +81,12 @@ def _run_job(job: Callable, config: str, **options: object) -> object:
     return job(Lake.from_config(build_session(f"lakeloom {job.__name__}"), config), **options)
 
 
-def _run_query(name: str, extracts: str, output: str | None) -> DataFrame | None:
-    rows = QUERIES[name](build_session(f"lakeloom {name}"), extracts)
-    if output is None:
-        return rows
-    rows.write.parquet(output)
-    return None
+def _run_query(name: str, extracts: str) -> DataFrame:
+    return QUERIES[name](build_session(f"lakeloom {name}"), extracts)
+
+
+def _offer_output(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for the whole result as Parquet; by default its start is shown")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -96,6 +98,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=_run_job, job=job)
         for flag, settings in options.items():
             command.add_argument(flag, **settings)
+        if inspect.signature(job).return_annotation is DataFrame:
+            _offer_output(command)
 
     command = commands.add_parser(
         "query",
@@ -105,19 +109,22 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     command.add_argument("extracts", help="folder that holds checkins.parquet, tickets.parquet and so on")
-    command.add_argument("--output", help="new folder for the whole result as Parquet; by default its start is shown")
+    _offer_output(command)
     command.set_defaults(run=_run_query)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run what the arguments name, and print its report if it has one."""
+    """Run what the arguments name, and show or store its report if it has one."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakeloom").setLevel(logging.INFO)
 
-    report = options.pop("run")(**options)
-    if isinstance(report, DataFrame):
+    run, output = options.pop("run"), options.pop("output", None)
+    report = run(**options)
+    if output:
+        report.write.parquet(output)
+    elif isinstance(report, DataFrame):
         report.show(_SHOWN_ROWS, truncate=False)
     elif report:
         print(*report, sep="\n")

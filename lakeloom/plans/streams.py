@@ -1,4 +1,7 @@
-"""Run a stream on the files that land for a lake, or read what it has stored."""
+"""Run a stream on the files that land for a lake, or read what it has stored.
+
+With ``every_seconds`` a stream keeps running; otherwise it ends once it has caught up.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -7,23 +10,28 @@ from lakeloom.schemas import API, CSV, SQL
 from lakeloom.streaming import checkins, flights, joins
 from lakeloom.streaming.running import IdleSink, StreamSink
 
-# Each stream with the layer that it writes to and the sources that it reads.
+# Each stream that keeps a silver table of its own, with the sources that it reads.
 STREAMS = {
-    "checkins_to_bronze": (checkins.append_timed, "bronze", [CSV]),
-    "checkin_dedup": (checkins.pass_on_once, "silver", [CSV]),
-    "airport_hourly_checkins": (checkins.count_by_airport_and_hour, "silver", [CSV]),
-    "latest_weather": (flights.keep_latest_weather, "silver", [API]),
-    "flight_revenue": (flights.keep_flight_revenue, "silver", [SQL]),
-    "checkin_weather_join": (joins.weather_after_checkin, "silver", [CSV, API]),
-    "silver_merge": (joins.merge_by_passenger, "silver", [CSV, SQL]),
+    "checkin_dedup": (checkins.pass_on_once, [CSV]),
+    "airport_hourly_checkins": (checkins.count_by_airport_and_hour, [CSV]),
+    "latest_weather": (flights.keep_latest_weather, [API]),
+    "flight_revenue": (flights.keep_flight_revenue, [SQL]),
+    "checkin_weather_join": (joins.weather_after_checkin, [CSV, API]),
+    "silver_merge": (joins.merge_by_passenger, [CSV, SQL]),
 }
 
 
-def run_stream(lake: Lake, name: str, every_seconds: int | None = None) -> None:
-    """Let a stream take in the files that have landed since its last run.
+def stream_checkins(lake: Lake, every_seconds: int | None = None) -> None:
+    """Load every unread file of the CSV drop into bronze, late rows included.
 
-    With ``every_seconds``, the stream keeps running instead of ending once it has caught up.
+    This takes the place of ``load_checkins``. It does not know which files that job has read.
     """
+    sink = StreamSink(f"{lake.folders['bronze']}/checkin_stream", every_seconds)
+    checkins.load_as_they_land(lake.stream(CSV), lake.bronze(CSV), sink)
+
+
+def run_stream(lake: Lake, name: str, every_seconds: int | None = None) -> None:
+    """Let a stream take in the files that have landed since its last run."""
     _feed(lake, name, StreamSink(_folder(lake, name), every_seconds))
 
 
@@ -33,10 +41,9 @@ def read_stream(lake: Lake, name: str) -> DataFrame:
 
 
 def _folder(lake: Lake, name: str) -> str:
-    _, layer, _ = STREAMS[name]
-    return f"{lake.folders[layer]}/streams/{name}"
+    return f"{lake.folders['silver']}/streams/{name}"
 
 
 def _feed(lake: Lake, name: str, sink: StreamSink) -> DataFrame:
-    job, _, sources = STREAMS[name]
+    job, sources = STREAMS[name]
     return job(*map(lake.stream, sources), sink)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakeloom.operators.conform import instant_of, with_instant
 from lakeloom.schemas import CHECKIN_HEADER, CSV, CURSORS, OPTIONAL_CHECKIN_COLUMNS, TEXT, layout
 from lakeloom.sources.base import SourceUnavailable
-from lakeloom.sources.mixed_headers import records_by_header
+from lakeloom.sources.mixed_headers import records_of_lines
 from lakeloom.storage import files
 
 # RFC 4180 quoting. Without ``enforceSchema=false``, Spark binds every file to one header by
@@ -43,7 +43,7 @@ class CsvDrop:
         line_breaks: whether quoted fields may hold line breaks. Only if they may not can Spark
             divide one very large file among its tasks.
         mixed_headers: accept any header, and bind each file's values by its own. Fields may then
-            hold no line breaks, and each file must fit in the memory of a task.
+            hold no line breaks.
         max_lead_hours: how much later than the writing of its file a row may be dated. If this is
             known, a load does not open the files written longer than that before its mark.
         options: further options of Spark's CSV reader, such as ``sep`` or ``encoding``. In files whose
@@ -74,7 +74,7 @@ class CsvDrop:
         """The rows, with the cursor still as text."""
         if self.mixed_headers:
             columns = self.columns or CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS
-            return records_by_header(self.whole_files(spark, after), columns)
+            return records_of_lines(self._lines(spark, after), columns)
         reader = self._reader(spark, after).options(**self._dialect())
         try:
             rows = reader.csv(self.folder, _all_text(self.columns) if self.columns else None)
@@ -87,10 +87,9 @@ class CsvDrop:
             rows = reader.csv(self.folder, _all_text(CHECKIN_HEADER))
         return _with_delivery_time(rows)
 
-    def whole_files(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
+    def whole_files(self, spark: SparkSession) -> DataFrame:
         """``(file_name, content, delivered_at)``: each file undecoded, to inspect before loading."""
-        contents = self._reader(spark, after).text(self.folder, wholetext=True)
-        return contents.select(
+        return spark.read.text(self.folder, wholetext=True).select(
             "_metadata.file_name", F.col("value").alias("content"), F.col(_LANDED_AT).alias("delivered_at")
         )
 
@@ -101,6 +100,16 @@ class CsvDrop:
         reader = spark.readStream.options(**self._dialect(), maxFilesPerTrigger=files_per_batch)
         return with_instant(_with_delivery_time(reader.csv(self.folder, _all_text(self.columns))), self.cursor)
 
+    def _lines(self, spark: SparkSession, after: datetime | None) -> DataFrame:
+        lines = self._reader(spark, after).text(self.folder)
+        return lines.select(
+            "_metadata.file_name",
+            F.col("_metadata.file_path").alias("path"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+            F.col("value").alias("line"),
+            F.col(_LANDED_AT).alias("delivered_at"),
+        )
+
     def _dialect(self) -> dict[str, object]:
         return {**_CSV_OPTIONS, "multiLine": self.line_breaks, **self.options}
 

@@ -1,4 +1,9 @@
-"""Decode CSV files whose columns were added, dropped or reordered over time."""
+"""Decode CSV files whose columns were added, dropped or reordered over time.
+
+Each record is bound by its own file's header. Columns that a file lacks, empty fields and the end of
+a short line are null; surplus fields are dropped. Of a repeated name the first counts. Names outside
+the wanted columns are kept in the map ``other_fields``, so one schema covers every header.
+"""
 
 from collections.abc import Sequence
 
@@ -7,41 +12,63 @@ from pyspark.sql import functions as F
 
 from lakeloom.frames import with_computed_once
 from lakeloom.functions.csv_text import csv_fields, csv_header, csv_lines, unquote
+from lakeloom.operators.joins import lookup
+from lakeloom.storage.scratch import materialize
 
 OTHER_FIELDS = "other_fields"
 
 
-def records_by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record of each file's ``content``, bound by that file's own header.
-
-    Columns that a file lacks, empty fields and the end of a short line are null; surplus fields are
-    dropped. Of a repeated name the first counts. Header names outside ``columns`` are kept in the
-    map ``other_fields``, so one schema covers every header without a pass to find them all.
-    """
-    header, lines = F.col("header"), F.col("lines")
-    about_file = [name for name in files.columns if name != "content"]
+def _binding(header: Column, columns: Sequence[str]) -> dict[str, Column]:
+    """Where a header has each wanted column, and its other names; worked out once per file."""
     other_names = F.array_except(header, F.lit(list(columns)))
-    per_file = (
-        with_computed_once(files, "lines", csv_lines(F.col("content")))
-        .where(F.size(lines) > 1)
-        .withColumn("header", csv_header(lines))
-        .select(
-            *about_file,
-            F.slice(lines, 2, F.size(lines)).alias("lines"),
-            F.array(*[F.array_position(header, name) - 1 for name in columns]).alias("places"),
-            other_names.alias("other_names"),
-            F.transform(other_names, lambda name: F.array_position(header, name) - 1).alias("other_places"),
-        )
-    )
-    per_line = per_file.withColumn("line", F.explode_outer(lines)).withColumn("fields", csv_fields(F.col("line")))
+    return {
+        "places": F.array(*[F.array_position(header, name) - 1 for name in columns]),
+        "other_names": other_names,
+        "other_places": F.transform(other_names, lambda name: F.array_position(header, name) - 1),
+    }
+
+
+def _records(lines: DataFrame, about_file: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Decode each ``line`` by the ``_binding`` beside it."""
 
     def field_at(place: Column) -> Column:
         return F.get("fields", place.cast("int"))
 
     other_values = F.transform("other_places", lambda place: unquote(field_at(place)))
-    raw = per_line.select(
+    raw = lines.withColumn("fields", csv_fields(F.col("line"))).select(
         *about_file,
         *[field_at(F.col("places")[at]).alias(name) for at, name in enumerate(columns)],
         F.when(F.size("other_names") > 0, F.map_from_arrays("other_names", other_values)).alias(OTHER_FIELDS),
     )
     return raw.withColumns({name: unquote(F.col(name)) for name in columns})
+
+
+def records_of_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of files that are held whole in the column ``content``, with the files' other columns."""
+    lines = F.col("lines")
+    bound = (
+        with_computed_once(files, "lines", csv_lines(F.col("content")))
+        .where(F.size(lines) > 1)
+        .withColumn("header", csv_header(lines))
+        .withColumns({"lines": F.slice(lines, 2, F.size(lines)), **_binding(F.col("header"), columns)})
+        .withColumn("line", F.explode_outer(lines))
+    )
+    return _records(bound, files.drop("content").columns, columns)
+
+
+def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of files given as ``(path, position, line)`` rows, with any other columns.
+
+    Only the headers are gathered, so a file may be of any size. A line that repeats its file's header
+    is no record.
+    """
+    lines = lines.where(F.col("line") != "")
+    headers = (
+        lines.groupBy("path")
+        .agg(F.min_by("line", "position").alias("first_line"))
+        .withColumn("header", csv_header(F.array("first_line")))
+        .withColumns(_binding(F.col("header"), columns))
+    )
+    lines = lines.drop("position")
+    bound = lookup(lines, materialize(headers.drop("header"), "headers"), ["path"], "inner")
+    return _records(bound.where("line != first_line"), lines.drop("path", "line").columns, columns)

@@ -22,6 +22,7 @@ LOG_SCHEMA = layout(
     batch=TEXT,
     batch_schema=TEXT,
     replaces=ArrayType(INT),
+    stream_batch=LONG,
 )
 
 
@@ -35,6 +36,7 @@ class LogEntry:
         load_no: the load's number; None for steps that load nothing, such as a rewind.
         row_count, batch, batch_schema: the size, folder name and JSON schema of the rows written.
         replaces: the earlier entries whose batches no longer count.
+        stream_batch: for a load by a stream, the number of the stream's batch.
     """
 
     mark: datetime
@@ -44,6 +46,7 @@ class LogEntry:
     batch: str | None = None
     batch_schema: str | None = None
     replaces: tuple[int, ...] = ()
+    stream_batch: int | None = None
 
 
 def latest_mark(marks: DataFrame, source: str) -> datetime:
@@ -89,6 +92,7 @@ class ControlLog:
                     batch=row.batch,
                     batch_schema=row.batch_schema,
                     replaces=tuple(row.replaces),
+                    stream_batch=row.stream_batch,
                 )
         return list(entries.values()) or [LogEntry(self._inherited_mark(source), entry_no=0)]
 

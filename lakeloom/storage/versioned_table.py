@@ -57,10 +57,11 @@ class VersionedTable:
 
         version = F.col("_version")
         numbered = (self._scan([v]).withColumn("_version", F.lit(v.number)) for v in versions)
-        stored = self._narrowed(union_all(numbered), near)
+        stored, is_last = self._narrowed(union_all(numbered), near), version == versions[-1].number
         changed = stored.where(version > versions[0].number).groupBy(*self.keys).agg(F.max(version).alias("_newest"))
-        outdated = same_keys("stored", "changed", self.keys) & (version < F.col("_newest"))
-        return stored.alias("stored").join(changed.alias("changed"), outdated, "left_anti").drop("_version")
+        outdated = same_keys("older", "changed", self.keys) & (version < F.col("_newest"))
+        older = stored.where(~is_last).alias("older").join(changed.alias("changed"), outdated, "left_anti")
+        return older.unionByName(stored.where(is_last)).drop("_version")
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one ``append`` or ``upsert`` wrote."""

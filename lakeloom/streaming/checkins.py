@@ -1,10 +1,13 @@
 """Streams of check-ins. Each job runs into a ``StreamSink`` and returns all of its output so far."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.bronze.loading import load_stream_batch
+from lakeloom.bronze.table import BronzeTable
 from lakeloom.functions.times import EPOCH, shift, utc_hour
 from lakeloom.operators.conform import newer_than, timed
 from lakeloom.schemas import CHECKIN_HEADER
@@ -14,12 +17,13 @@ from lakeloom.streaming.running import StreamSink
 LATE_AFTER = timedelta(hours=2)
 
 
-def append_timed(checkins: DataFrame, sink: StreamSink) -> DataFrame:
-    """Append every check-in with a real time; from ``CsvDrop.stream``, this is a bronze load.
+def load_as_they_land(checkins: DataFrame, bronze: BronzeTable, sink: StreamSink) -> DataFrame:
+    """Append every check-in with a real time to bronze, one logged load per batch.
 
-    Progress is kept by file and not by a mark, so old files are not read again and late rows load.
+    Progress is kept by file and not by the mark, so old files are not read again and late rows load.
     """
-    return sink.append_to_parquet(newer_than(checkins, "created_at", EPOCH))
+    sink.for_each_batch(newer_than(checkins, "created_at", EPOCH), partial(load_stream_batch, bronze=bronze))
+    return bronze.read()
 
 
 def pass_on_once(checkins: DataFrame, sink: StreamSink) -> DataFrame:

@@ -4,11 +4,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from lakeloom.frames import empty_frame
-from lakeloom.storage import files
 from lakeloom.storage.versioned_table import VersionedTable
 
 OUTPUT = "rows"
@@ -32,15 +29,9 @@ class StreamSink:
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each new batch and its number to ``handle``, which must bear getting the last one twice."""
-        self._run(stream.writeStream.outputMode("update").foreachBatch(handle))
-
-    def append_to_parquet(self, stream: DataFrame) -> DataFrame:
-        """Append the stream to a Parquet dataset, and return all that it holds."""
-        spark, path = stream.sparkSession, f"{self.folder}/{OUTPUT}"
-        self._run(stream.writeStream.format("parquet").option("path", path))
-        if not files.exists(spark, path):
-            return empty_frame(spark, stream.schema)
-        return spark.read.schema(stream.schema).parquet(path)
+        trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        writer.start(checkpointLocation=f"{self.folder}/checkpoint").awaitTermination()
 
     def store_changes(self, aggregate: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Upsert by ``keys``, or without any append, the groups that each batch changes; return the table."""
@@ -55,13 +46,9 @@ class StreamSink:
         self.for_each_batch(aggregate, store)
         return table.read()
 
-    def _run(self, writer: DataStreamWriter) -> None:
-        trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
-        writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start().awaitTermination()
-
 
 class IdleSink(StreamSink):
     """Starts no stream, so a job only returns the output that is stored in the folder."""
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         pass

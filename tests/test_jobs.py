@@ -22,7 +22,7 @@ from lakeloom.sources.base import FrameSource, SourceUnavailable
 from lakeloom.sources.extracts import Extracts
 from lakeloom.storage.control_log import ControlLog
 from tests.stand_ins import SERVICE, insert, new_database, service
-from tests.support import assert_rows, at, files_in, sample_dir, settings, table
+from tests.support import assert_rows, at, files_in, sample_dir, table
 
 PROJECT = Path(__file__).parent.parent
 FOG = '[{"flight_id": "FL1", "weather_conditions": "fog", "updated_at": "2024-01-02T01:00:00+02:00"}]'
@@ -139,10 +139,19 @@ def test_route_sketches_count_every_load_once(lake, tmp_path):
     assert_rows(published(), [("AAA", 1, 1)])
 
 
-def test_a_stream_runs_on_the_configured_drop_and_reading_it_starts_nothing(lake):
-    assert_rows(streams.read_stream(lake, "checkins_to_bronze"), [])
-    streams.run_stream(lake, "checkins_to_bronze")
-    assert_rows(streams.read_stream(lake, "checkins_to_bronze").select("name"), [("Ana",), ("Bo",)])
+def test_streamed_checkins_reach_silver_however_late(lake, tmp_path):
+    streams.stream_checkins(lake)
+    upkeep.refresh_silver(lake)
+    drop_file(tmp_path, "tuesday.csv", "6,Late,FL1,AAA,BBB,2024-01-01")
+    streams.stream_checkins(lake)
+    upkeep.refresh_silver(lake)
+    assert_rows(lake.silver.read().select("name"), [("Ana",), ("Bo",), ("Late",)])
+
+
+def test_reading_a_stream_does_not_run_it(lake):
+    assert_rows(streams.read_stream(lake, "checkin_dedup"), [])
+    streams.run_stream(lake, "checkin_dedup")
+    assert_rows(streams.read_stream(lake, "checkin_dedup").select("name"), [("Ana",), ("Bo",)])
 
 
 @pytest.fixture(scope="class")
@@ -183,12 +192,8 @@ def test_a_misspelt_source_is_refused(spark, tmp_path):
         Lake.from_config(spark, f"{tmp_path}/lake.json")
 
 
-@pytest.fixture
-def command(spark):
-    """Runs the command line in the tests' session, whose time zone it would otherwise leave changed."""
-    zone = "spark.sql.session.timeZone"
-    with settings(spark, {zone: spark.conf.get(zone)}):
-        yield lambda *arguments: cli.main(arguments)
+def command(*arguments):
+    cli.main(arguments)
 
 
 def test_the_command_line_starts_without_a_session():
@@ -196,7 +201,7 @@ def test_the_command_line_starts_without_a_session():
     assert "daily-run" in usage
 
 
-def test_the_command_line_runs_jobs_from_a_configuration_file(spark, lake, command):
+def test_the_command_line_runs_jobs_from_a_configuration_file(spark, lake):
     config = write_trial_config(spark, sources=lake.sources)
     command("load-checkins", config)
     command("rewind", config, "--source", "csv", "--to", "2024-01-02T12:00:00+02:00")
@@ -205,6 +210,6 @@ def test_the_command_line_runs_jobs_from_a_configuration_file(spark, lake, comma
     assert_rows(gold(Lake.from_config(spark, config)), [("Ana", None, None)])
 
 
-def test_the_command_line_writes_a_query_result(spark, command, tmp_path):
+def test_the_command_line_writes_a_query_result(spark, tmp_path):
     command("query", "flight_source_gaps", sample_dir("sf0.001"), "--output", f"{tmp_path}/gaps")
     assert_rows(spark.read.parquet(f"{tmp_path}/gaps"), cli.QUERIES["flight_source_gaps"](spark, sample_dir("sf0.001")))

@@ -8,13 +8,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from lakeloom.schemas import TICKETS
+from lakeloom.schemas import CHECKIN_HEADER, TICKETS
 from lakeloom.sources.base import SourceUnavailable
 from lakeloom.sources.csv_drop import CsvDrop
 from lakeloom.sources.database import DatabaseTable
+from lakeloom.sources.mixed_headers import records_of_files
 from lakeloom.sources.web_service import WebService
+from tests.odd_tables import FILES
 from tests.stand_ins import SERVICE, insert, new_database, service
-from tests.support import assert_rows, at, plan_of, table
+from tests.support import assert_rows, at, plan_of, settings, table
 
 
 def test_csv_values_arrive_as_they_were_written(spark, tmp_path):
@@ -49,14 +51,22 @@ def test_mixed_headers_are_bound_file_by_file(spark, tmp_path):
     assert_rows(rows.drop("delivered_at"), expected)
 
 
+def test_files_cut_among_tasks_give_the_records_of_whole_files(spark, tmp_path, either_size):
+    for number, content in enumerate(FILES):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    drop = CsvDrop(str(tmp_path), CHECKIN_HEADER, mixed_headers=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        assert_rows(drop.read_as_written(spark), records_of_files(drop.whole_files(spark), CHECKIN_HEADER))
+
+
 @pytest.mark.parametrize("mixed_headers", [False, True])
 def test_files_from_long_before_the_mark_are_skipped_only_on_request(spark, tmp_path, mixed_headers):
     for name, written in {"old": "2024-01-08 23:00", "recent": "2024-01-09 01:00"}.items():
         (tmp_path / f"{name}.csv").write_text(f"name,created_at\n{name},2024-01-05\n")
         os.utime(tmp_path / f"{name}.csv", (0, at(written).timestamp()))
 
-    def names(mark, **settings):
-        return CsvDrop(str(tmp_path), mixed_headers=mixed_headers, **settings).read(spark, at(mark)).select("name")
+    def names(mark, **lead):
+        return CsvDrop(str(tmp_path), mixed_headers=mixed_headers, **lead).read(spark, at(mark)).select("name")
 
     assert_rows(names("2024-01-10"), [("old",), ("recent",)])
     assert_rows(names("2024-01-10", max_lead_hours=24), [("recent",)])
@@ -83,9 +93,9 @@ def versions(spark):
 
 @pytest.fixture(scope="module")
 def database(spark, versions):
-    settings = new_database(spark)
-    insert(settings, versions)
-    return settings
+    filled = new_database(spark)
+    insert(filled, versions)
+    return filled
 
 
 @pytest.mark.parametrize("division", [{"connections": 1}, {"connections": 5}, {"split_column": "version_id"}])
@@ -124,12 +134,12 @@ def test_each_shard_is_asked_with_the_token_and_the_mark(spark):
 
 def test_failed_answers_are_listed_and_stop_the_read_unless_tolerated(spark, tmp_path):
     pages = {"0": '[{"flight_id": "FL1"}]', "1": 503, "2": None, "3": '[{"flight_id": "FL2"}, {"fli'}
-    settings = {**SERVICE, "shards": [{"page": page} for page in pages], "transport": service(pages)}
+    sharded = {**SERVICE, "shards": [{"page": page} for page in pages], "transport": service(pages)}
     with pytest.raises(SourceUnavailable, match="3 answers"):
-        WebService(**settings, failures_folder=str(tmp_path)).read(spark)
+        WebService(**sharded, failures_folder=str(tmp_path)).read(spark)
     failures = spark.read.parquet(f"{tmp_path}/*").drop("asked_at")
     assert_rows(failures, [(1, 503, "http_error"), (2, None, "no_answer"), (3, 200, "bad_body")])
-    assert_rows(WebService(**settings, tolerate_failures=True).read(spark).select("flight_id"), [("FL1",)])
+    assert_rows(WebService(**sharded, tolerate_failures=True).read(spark).select("flight_id"), [("FL1",)])
 
 
 def test_passing_trouble_is_retried_and_a_refusal_is_not(spark):

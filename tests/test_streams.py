@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeloom.operators.conform import with_instant
+from lakeloom.plans.trials import trial_lake
+from lakeloom.schemas import CSV
 from lakeloom.sources.csv_drop import CsvDrop
 from lakeloom.sources.extracts import Extracts
 from lakeloom.streaming import checkins, flights, joins
@@ -111,19 +113,23 @@ class TestStream:
 
 
 def test_files_are_loaded_once_and_late_rows_are_kept(spark, tmp_path):
-    folder = tmp_path / "drop"
+    folder, bronze = tmp_path / "drop", trial_lake(spark).bronze(CSV)
     folder.mkdir()
 
-    def load():
+    def load(sink=StreamSink):
         stream = CsvDrop(str(folder), ["name", "created_at"]).stream(spark)
-        return checkins.append_timed(stream, StreamSink(f"{tmp_path}/bronze")).select("name", "created_at")
+        return checkins.load_as_they_land(stream, bronze, sink(f"{tmp_path}/sink")).select("name", "load_no")
 
     assert_rows(load(), [])
     (folder / "a.csv").write_text("name,created_at\nAna,2042-01-01\nBo,soon\n")
-    assert_rows(load(), [("Ana", at("2042-01-01"))])
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        load(StoppingSink)
+    assert_rows(load(), [("Ana", 1)])
+
     (folder / "a.csv").write_text("name,created_at\nRead again,2043-01-01\n")
     (folder / "b.csv").write_text("name,created_at\nCy,2024-01-01\n")
-    assert_rows(load(), [("Ana", at("2042-01-01")), ("Cy", at("2024-01-01"))])
+    assert_rows(load(), [("Ana", 1), ("Cy", 2)])
+    assert bronze.last_entry().mark == at("2042-01-01")
 
 
 def test_a_running_stream_takes_in_files_that_land_later(spark, tmp_path):
