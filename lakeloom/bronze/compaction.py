@@ -8,11 +8,11 @@ from lakeloom.storage.versioned_table import VersionedTable
 
 
 def collapse_deliveries(rows: DataFrame) -> DataFrame:
-    """One row for each set of rows that differ only in when they were delivered and loaded.
+    """One row for each set of rows that differ only in how and when they were delivered and loaded.
 
     Copies are counted within each task first, so even a huge set of them shuffles as a few rows.
     """
-    content = [name for name in rows.columns if name not in ("delivered_at", LOAD_NO)]
+    content = [name for name in rows.columns if name not in ("delivered_at", "file_name", LOAD_NO)]
     return rows.groupBy(*content).agg(
         F.min("delivered_at").alias("first_delivered_at"),
         F.max("delivered_at").alias("last_delivered_at"),

@@ -6,7 +6,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeloom.concurrency import run_together
@@ -24,11 +24,17 @@ READINESS = layout(source=TEXT, readable=FLAG, mark=INSTANT, pending_rows=LONG,
 
 def _inspect(name: str, source: Source, log: ControlLog) -> dict[str, object]:
     mark = log.mark(name)
+
+    def measure(rows: DataFrame) -> Row:
+        times = rows.select(instant_of(rows, CURSORS[name]).alias("time"))
+        return times.agg(F.count_if(F.col("time") > F.lit(mark)), F.unix_micros(F.max("time"))).first()
+
     try:
         source.check(log.spark)
-        rows = source.read(log.spark)
-        times = rows.select(instant_of(rows, CURSORS[name]).alias("time"))
-        pending, newest = times.agg(F.count_if(F.col("time") > F.lit(mark)), F.unix_micros(F.max("time"))).first()
+        pending, newest = measure(source.read(log.spark, mark))
+        if not pending:
+            # Only without a backlog must the whole source be read to find its newest row.
+            pending, newest = measure(source.read(log.spark))
     except (SourceUnavailable, PySparkException, Py4JJavaError) as error:
         logger.warning("Source %s cannot be read: %s", name, error)
         return {"source": name, "readable": False, "mark": mark}

@@ -1,7 +1,6 @@
 """Graph algorithms as repeated joins. Each pass is written to the shared folder."""
 
 from collections.abc import Callable
-from itertools import count
 from math import ceil
 
 import numpy as np
@@ -16,6 +15,9 @@ from lakeloom.storage.scratch import materialize, materialize_with
 
 _ENDS = ("src", "dst")
 
+# Per hop that it gains, a pass that doubles the reach may join this many times the rows of a plain step.
+_DOUBLING_COST = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of the undirected ``(src, dst)`` edges.
@@ -82,24 +84,36 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``(src, dst, hops, first_hop)`` for every pair of different nodes joined by directed edges.
 
-    This is a breadth-first search from all nodes at once. Of several shortest paths, the one with
-    the least ``first_hop`` counts. The edges must be distinct and have no loops.
+    This is a breadth-first search from all nodes at once. Where paths are few for their length, as
+    along a chain, a pass adds whole known paths instead of single edges and so doubles the reach. Of
+    several shortest paths, the one with the least ``first_hop`` counts. The edges must be distinct
+    and have no loops.
     """
-    edges = materialize(edges.select("src", "dst"), "edges")
-    onward = edges.select(F.col("src").alias("via"), "dst")
-    levels = [edges.select("src", "dst", F.lit(1).alias("hops"), F.col("dst").alias("first_hop"))]
-    for hops in count(2):
-        extended = pair(levels[-1].select("src", F.col("dst").alias("via"), "first_hop"), onward, ["via"])
+    hops = F.col("hops")
+    direct = edges.select("src", "dst", F.lit(1).alias("hops"), F.col("dst").alias("first_hop"))
+    direct, edge_count = materialize_with(direct, "paths", F.count("*"))
+    levels, path_count, reach = [direct], edge_count, 1
+    while True:
+        known = union_all(levels)
+        onward, stride = (known, reach) if path_count <= _DOUBLING_COST * reach * edge_count else (direct, 1)
+        extended = pair(
+            levels[-1].where(hops == reach).select("src", F.col("dst").alias("via"), "first_hop"),
+            onward.select(F.col("src").alias("via"), "dst", (hops + reach).alias("hops")),
+            ["via"],
+        )
         reached = (
             extended.where(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst")
-            .agg(F.lit(hops).alias("hops"), F.min("first_hop").alias("first_hop"))
-            .join(union_all(levels), ["src", "dst"], "left_anti")
+            .groupBy(*_ENDS)
+            .agg(F.min(F.struct(hops, "first_hop")).alias("best"))
+            .select(*_ENDS, "best.*")
+            .join(known, list(_ENDS), "left_anti")
         )
-        level, found = materialize_with(reached, "paths", F.count("*"))
-        if not found:
-            return union_all(levels)
+        reach += stride
+        level, found, at_full_reach = materialize_with(reached, "paths", F.count("*"), F.count_if(hops == reach))
         levels.append(level)
+        path_count += found
+        if not at_full_reach:
+            return union_all(levels)
 
 
 def _block_solver(tolerance: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import Any
@@ -24,6 +25,7 @@ from lakeloom.quality.reconciliation import audit_days
 from lakeloom.schemas import API, CSV, CURSORS, SQL
 from lakeloom.silver.bookings import build_bookings
 from lakeloom.silver.passengers import build_silver
+from lakeloom.storage import files, versioned_table
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +37,9 @@ def check_sources(lake: Lake) -> None:
 
 def report_readiness(lake: Lake) -> DataFrame:
     """Show whether each source is readable, with its mark and its backlog."""
-    return readiness({name: lake.source(name) for name in SOURCE_NAMES}, lake.log)
+    sources = {name: lake.source(name) for name in SOURCE_NAMES}
+    sources[API] = replace(sources[API], tolerate_failures=True, failures_folder=None)
+    return readiness(sources, lake.log)
 
 
 def list_faulty_files(lake: Lake) -> DataFrame:
@@ -82,7 +86,7 @@ def rewind(lake: Lake, source: str, to: datetime) -> None:
 
 def compact_checkins(lake: Lake) -> None:
     """Write the bronze check-ins as one dataset without repeated deliveries."""
-    compact(lake.bronze(CSV).read(), f"{lake.folders['bronze']}/checkins_compacted")
+    compact(lake.bronze(CSV).read(), lake.compacted_folder)
 
 
 def rebuild_silver(lake: Lake) -> None:
@@ -126,9 +130,11 @@ def fill_flight_stats(lake: Lake, processed_at: datetime | None = None) -> None:
 
 def list_unused(lake: Lake) -> list[str]:
     """List the folders that no reader needs any more, for the retention policy."""
-    tables = [*map(lake.bronze, SOURCE_NAMES), lake.quarantine, lake.silver, lake.bookings]
-    tables += [lake.current_tickets, lake.ticket_history, lake.passenger_master, lake.route_sketches]
-    return [folder for table in tables for folder in table.unused_folders()]
+    children = partial(files.children, lake.spark)
+    tables = [lake.quarantine.folder, lake.compacted_folder, *children(lake.folders["silver"])]
+    tables += [table for stream in children(lake.streams_folder) for table in children(stream)]
+    unused = [folder for table in tables for folder in versioned_table.unused_folders(lake.spark, table)]
+    return unused + [folder for name in SOURCE_NAMES for folder in lake.bronze(name).unused_folders()]
 
 
 def daily_run(lake: Lake, incremental: bool = False) -> None:

@@ -86,6 +86,14 @@ class Lake:
     def log(self) -> ControlLog:
         return ControlLog(self.spark, f"{self.folders['bronze']}/control_log", self.inherited.get("control_log"))
 
+    @property
+    def compacted_folder(self) -> str:
+        return f"{self.folders['bronze']}/checkins_compacted"
+
+    @property
+    def streams_folder(self) -> str:
+        return f"{self.folders['silver']}/streams"
+
     @property
     def quarantine(self) -> VersionedTable:
         return self._table("bronze", "quarantine", QUARANTINE)

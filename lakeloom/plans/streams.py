@@ -32,16 +32,12 @@ def stream_checkins(lake: Lake, every_seconds: int | None = None) -> None:
 
 def run_stream(lake: Lake, name: str, every_seconds: int | None = None) -> None:
     """Let a stream take in the files that have landed since its last run."""
-    _feed(lake, name, StreamSink(_folder(lake, name), every_seconds))
+    _feed(lake, name, StreamSink(f"{lake.streams_folder}/{name}", every_seconds))
 
 
 def read_stream(lake: Lake, name: str) -> DataFrame:
     """Show what a stream has stored so far, whether or not it is running."""
-    return _feed(lake, name, IdleSink(_folder(lake, name)))
-
-
-def _folder(lake: Lake, name: str) -> str:
-    return f"{lake.folders['silver']}/streams/{name}"
+    return _feed(lake, name, IdleSink(f"{lake.streams_folder}/{name}"))
 
 
 def _feed(lake: Lake, name: str, sink: StreamSink) -> DataFrame:

@@ -25,6 +25,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the ``child_names``."""
+    return [f"{folder}/{name}" for name in child_names(spark, folder)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

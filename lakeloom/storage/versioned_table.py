@@ -99,12 +99,14 @@ class VersionedTable:
             self._write(self.read().hint("rebalance"), self.latest_version(), _FULL)
 
     def unused_folders(self) -> list[str]:
-        """Folders that no reader needs: replaced versions and stopped writes.
+        """Folders that no reader needs: stopped writes, and versions replaced before the last write.
 
-        Nothing here removes them; that is left to the storage's retention policy.
+        The state before the last write is spared, for running readers and for a stream that repeats
+        its last batch. Nothing here removes a folder; that is left to the storage's retention policy.
         """
-        live = self._live_versions()
-        return [v.path for v in self._attempts() if live and v.number < live[-1].number and v not in live]
+        latest = self.latest_version()
+        needed = {*self._live_versions(), *self._live_versions(before=latest)}
+        return [v.path for v in self._attempts() if v.number < latest and v not in needed]
 
     def _write_once(self, rows: DataFrame, version: int | None, kind: str) -> bool:
         latest = self.latest_version()
@@ -142,3 +144,8 @@ class VersionedTable:
                 if version.kind == _FULL:
                     break
         return live
+
+
+def unused_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The unused folders of whichever table is kept in ``folder``; none if it holds no table."""
+    return VersionedTable(spark, folder, StructType()).unused_folders()

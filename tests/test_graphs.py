@@ -28,6 +28,20 @@ def test_walks_reach_their_root_or_are_known_to_loop(spark):
     assert_rows(trace_to_roots(table(spark, "node int, parent int", *chain, *fan, *loops)), expected)
 
 
+def test_shortest_paths_equal_a_plain_search_over_a_hub_with_a_long_tail(spark):
+    spokes = [edge for node in range(1, 40) for edge in [(0, node), (node, 0)]]
+    edges = [*spokes, *[(node, node + 1) for node in range(39, 70)], (41, 45), (42, 46)]
+    expected = []
+    for src in range(71):
+        seen, hops, frontier = {src}, 1, {dst: dst for start, dst in edges if start == src}
+        while frontier:
+            expected += [(src, dst, hops, first_hop) for dst, first_hop in frontier.items()]
+            seen |= frontier.keys()
+            steps = [(dst, frontier[start]) for start, dst in edges if start in frontier and dst not in seen]
+            hops, frontier = hops + 1, dict(sorted(steps, reverse=True))
+    assert_rows(shortest_paths(table(spark, "src int, dst int", *edges)), expected)
+
+
 def test_shortest_paths_are_directed_and_take_the_least_first_hop(spark):
     edges = table(spark, "src string, dst string", *map(tuple, ["ac", "ab", "bd", "cd", "de", "ba"]))
     expected = ["ab1b", "ac1c", "ad2b", "ae3b", "ba1a", "bc2a", "bd1d", "be2d", "cd1d", "ce2d", "de1e"]

@@ -58,8 +58,9 @@ def test_daily_runs_carry_their_marks_forward(spark, lake, tmp_path, incremental
 
     drop_file(tmp_path, "tuesday.csv", "9,Cy,FL1,AAA,BBB,2024-01-04", "6,Too Late,FL1,AAA,BBB,2024-01-03")
     insert(lake.sources[SQL], sale(spark, 200, 8, "2024-01-02"))
-    jobs.daily_run(lake, incremental)
-    assert_rows(gold(lake), [("Ana", 100.0, "fog"), ("Bo", 200.0, None), ("Cy", None, "fog")])
+    for _ in range(2):
+        jobs.daily_run(lake, incremental)
+        assert_rows(gold(lake), [("Ana", 100.0, "fog"), ("Bo", 200.0, None), ("Cy", None, "fog")])
     assert_rows(lake.log.read().select("fuente", "row_count"), [(CSV, 2), (SQL, 1), (API, 1), (CSV, 1), (SQL, 1)])
 
 
@@ -92,6 +93,26 @@ def test_silver_waits_for_all_three_loads(lake):
         jobs.export_gold(lake)
 
 
+def test_failed_answers_leave_the_service_readable_and_bronze_untouched(lake):
+    sharded = {**lake.sources, API: {**SERVICE, "shards": [{"page": "1"}, {"page": "2"}]}}
+    report = jobs.report_readiness(replace(lake, sources=sharded, transport=service({"1": FOG, "2": 500})))
+    assert_rows(report.select("source", "readable", "pending_rows"), [(CSV, True, 2), (SQL, True, 1), (API, True, 1)])
+    assert not files_in(lake.folders["bronze"])
+
+
+def test_files_with_mixed_headers_are_loaded_audited_and_compacted(lake, tmp_path):
+    lake = replace(lake, sources={CSV: {"folder": str(tmp_path), "mixed_headers": True}})
+    for name in ("sent.csv", "resent.csv"):
+        (tmp_path / name).write_text("gate,created_at,name\nA1,2024-01-04,Cy\n")
+    jobs.load_checkins(lake)
+    assert_rows(jobs.audit_bronze(lake, CSV), [])
+
+    for _ in range(3):
+        jobs.compact_checkins(lake)
+    (oldest,) = jobs.list_unused(lake)
+    assert_rows(lake.spark.read.parquet(oldest).select("name", "copies"), [("Ana", 1), ("Bo", 1), ("Cy", 2)])
+
+
 def test_a_source_that_never_delivered_counts_as_empty(lake):
     jobs.load_tickets(lake)
     jobs.rebuild_silver(lake)

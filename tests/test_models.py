@@ -67,8 +67,8 @@ class TestAnyTables:
     def test_every_buyer_gets_a_segment(self, results, data_dir):
         buyers = run_sql(expected_sql.BUYERS, data_dir).to_pylist()
         for row, true in paired_by(["passenger_id"], results["passenger_segments"], buyers):
-            assert row.pop("segment") in range(5)
-            assert row == pytest.approx(true)
+            assert row["segment"] in range(5)
+            assert {name: row[name] for name in true} == pytest.approx(true)
 
 
 @pytest.mark.parametrize("data_dir", ["sample"], indirect=True)

@@ -1,5 +1,7 @@
 """Every query that can be stated exactly, against its DuckDB SQL on sample, odd and empty tables."""
 
+import re
+
 import pytest
 
 from lakeloom.bronze import expected_sql as bronze_sql
@@ -20,12 +22,17 @@ EXPECTED = {
 
 @pytest.fixture(scope="class")
 def comparisons(spark, data_dir, side_by_side):
-    return side_by_side(lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), EXPECTED[name], data_dir))
+    def check(name):
+        rows = QUERIES[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", rows._jdf.queryExecution().simpleString())
+        assert_matches_sql(rows, EXPECTED[name], data_dir)
+
+    return side_by_side(check)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
 class TestQuery:
-    def test_matches_its_sql(self, comparisons, name):
+    def test_matches_its_sql_without_cross_joins_or_python(self, comparisons, name):
         comparisons[name].result()
 
 
