@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeloom.frames import empty_frame, union_all
+from lakeloom.frames import empty_frame
 from lakeloom.functions.times import from_micros
-from lakeloom.operators.conform import instant_of, newer_than
+from lakeloom.operators.conform import instant_of, newer_than, union_evolved
 from lakeloom.storage import files
 from lakeloom.storage.control_log import ControlLog, LogEntry
 
@@ -49,7 +49,7 @@ class BronzeTable:
     def read(self) -> DataFrame:
         """Every row of every finished load, with the ``load_no`` that added it.
 
-        Batches may differ in their columns; a column that a batch lacks is null.
+        Batches may differ in their columns and types; see ``union_evolved``.
         """
         return self._scan(*self._live(self.log.history(self.source)))
 
@@ -133,4 +133,4 @@ class BronzeTable:
             scans.append(self.spark.read.parquet(self.inherited).withColumn(LOAD_NO, F.lit(0)))
         if not scans:
             return empty_frame(self.spark, self.empty_schema).withColumn(LOAD_NO, F.lit(0))
-        return union_all(scans)
+        return union_evolved(scans)

@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.frames import same_keys
-
-OCCURRENCES = "occurrences"
-
 _BANDS_PER_LOG_UNIT = 1000
 
 
@@ -30,36 +26,36 @@ def summarise_values(rows: DataFrame, keys: Sequence[str], value: str, /, **shar
     """Per group: the ``count``, ``mean`` and exact ``median`` of a non-null number.
 
     Spark's own median holds a group's values in the memory of one task. Here the distinct values
-    are counted, put in bands about 0.1% wide, and ranked within their band; only the sizes of the
-    bands meet in one task per group. Null keys form groups.
+    are counted and put in bands about 0.1% wide. Only the totals of the bands meet in one task per
+    group, and only the one or two bands in its middle are ranked. Null keys form groups.
 
     Args:
         shares: conditions on ``value``; each gives a column with the share of rows that meet it.
     """
-    number, weight = F.col(value), F.col(OCCURRENCES)
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias(OCCURRENCES)).withColumn("_band", band)
-
-    group = Window.partitionBy(*keys)
-    bands = (
-        counts.groupBy(*keys, "_band")
-        .agg(F.sum(weight).alias("_size"))
-        .withColumn("_below_band", F.sum("_size").over(group.orderBy("_band")) - F.col("_size"))
-        .withColumn("_total", F.sum("_size").over(group))
+    number, weight, size, total = F.col(value), F.col("_weight"), F.col("_size"), F.col("count")
+    counts = (
+        rows.groupBy(*keys, value)
+        .agg(F.count("*").alias("_weight"))
+        .withColumn("_group", F.struct(*keys))
+        .withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT))
     )
-    within_band = Window.partitionBy(*keys, "_band").orderBy(value)
-    ranked = (
-        counts.alias("counts")
-        .join(bands.alias("bands"), same_keys("counts", "bands", [*keys, "_band"]))
-        .select("counts.*", "_below_band", "_total")
-        .withColumn("_at_or_below", F.col("_below_band") + F.sum(weight).over(within_band))
+
+    averaged = {"mean": number, **{name: F.when(met, 1).otherwise(0) for name, met in shares.items()}}
+    group, below = Window.partitionBy("_group"), F.col("_below")
+    middle_bands = (
+        counts.groupBy("_group", "_band")
+        .agg(F.sum(weight).alias("_size"), *[F.sum(term * weight).alias(name) for name, term in averaged.items()])
+        .withColumns({"count": F.sum(size).over(group), "_below": F.sum(size).over(group.orderBy("_band")) - size})
+        .withColumns({name: F.sum(name).over(group).cast("double") / total for name in averaged})
+        .where(total.between(below * 2, (below + size) * 2))
     )
 
-    twice_rank, total = F.col("_at_or_below") * 2, F.col("_total")
-    lower_middle, upper_middle = F.min(F.when(twice_rank >= total, number)), F.min(F.when(twice_rank > total, number))
-    return ranked.groupBy(*keys).agg(
-        F.sum(weight).alias("count"),
-        (F.sum(number * weight).cast("double") / F.sum(weight)).alias("mean"),
-        ((lower_middle + upper_middle).cast("double") / 2).alias("median"),
-        *[(F.sum(F.when(met, weight).otherwise(0)) / F.sum(weight)).alias(name) for name, met in shares.items()],
+    rank = F.col("_rank")
+    lower_middle, upper_middle = F.min(F.when(rank * 2 >= total, number)), F.min(F.when(rank * 2 > total, number))
+    return (
+        counts.join(middle_bands, ["_group", "_band"])
+        .withColumn("_rank", below + F.sum(weight).over(Window.partitionBy("_group", "_band").orderBy(value)))
+        .groupBy("_group", total, *averaged)
+        .agg(((lower_middle + upper_middle).cast("double") / 2).alias("median"))
+        .select("_group.*", total, "mean", "median", *shares)
     )

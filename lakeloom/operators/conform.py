@@ -1,13 +1,14 @@
 """Type a source's columns, and pick its rows by time."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
-from lakeloom.frames import with_computed_once
+from lakeloom.frames import union_all, with_computed_once
 from lakeloom.functions.times import parse_time
 
 
@@ -36,6 +37,26 @@ def conform(rows: DataFrame, schema: StructType, sources: Mapping[str, str] | No
     return rows.select(*columns)
 
 
+def union_evolved(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of frames whose layout changed over time. A column that a frame lacks is null.
+
+    A plain union would fail on text that does not fit the column's other type. Here such a column
+    becomes text or, if its other type is a timestamp, is read as time text.
+    """
+    types = defaultdict(set)
+    for column in (column for rows in frames for column in rows.schema):
+        types[column.name].add(column.dataType)
+    mixed = {name for name, kinds in types.items() if len(kinds) > 1 and StringType() in kinds}
+
+    def unified(rows: DataFrame) -> DataFrame:
+        for name in mixed.intersection(rows.columns):
+            is_time = TimestampType() in types[name]
+            rows = rows.withColumn(name, instant_of(rows, name) if is_time else F.col(name).cast("string"))
+        return rows
+
+    return union_all(map(unified, frames))
+
+
 def with_instant(rows: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Put a time column's instant in its place, or beside it as ``name``, ready to filter on."""
     if _is_instant(rows, column):

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lakeloom.frames import union_all
 from lakeloom.operators.hot_keys import find_hot_keys, scatter
 from lakeloom.storage.scratch import materialize
 
@@ -53,11 +54,13 @@ class Timeline:
         # Range bounds are drawn anew by every job, so the segments are fixed by writing them.
         return cls(keys, order, rows.where(~hot.is_hot()), materialize(segmented, "segments"))
 
+    def parts(self) -> list[DataFrame]:
+        """The rows of the ordinary keys, which can be grouped by key without a shuffle, and of any hot ones."""
+        return [self.ordinary] if self.segmented is None else [self.ordinary, self.segmented.drop(_SEGMENT)]
+
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        if self.segmented is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.segmented.drop(_SEGMENT))
+        return union_all(self.parts())
 
     def with_previous(self, name: str, value: Column) -> Self:
         """Add the last non-null ``value`` before each row."""

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.frames import all_present
+from lakeloom.frames import all_present, union_all
 from lakeloom.functions.times import EPOCH, shift, utc_week
 from lakeloom.operators.conform import timed
 from lakeloom.operators.timeline import Timeline
@@ -74,10 +74,14 @@ def journeys(checkins: DataFrame, max_layover: timedelta = timedelta(hours=24))
         .with_previous("before", F.struct("created_at", "destination"))
         .with_running_count("journey_no", ~connects)
     )
+    return union_all(map(_one_row_per_journey, numbered.parts()))
+
+
+def _one_row_per_journey(legs: DataFrame) -> DataFrame:
+    """The only list that is gathered is the one that the result shows: the legs of one journey."""
     first, last = F.element_at("legs", 1), F.element_at("legs", -1)
     return (
-        numbered.rows()
-        .groupBy("passenger_id", "journey_no")
+        legs.groupBy("passenger_id", "journey_no")
         .agg(F.sort_array(F.collect_list(F.struct("created_at", "flight_id", *ROUTE))).alias("legs"))
         .select(
             "passenger_id",

@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeloom.frames import union_all
 from lakeloom.operators.aggregates import greatest_per_key
+from lakeloom.operators.conform import conform
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.timeline import Timeline
 from lakeloom.schemas import FLAG, INSTANT, LONG, PRICE, TEXT, layout
@@ -19,11 +21,9 @@ VERSION_ORDER = ("fecha_actualizacion", "version_id")
 TRACKED = ("passenger_id", "name", "flight_id", "ticket_price", "status")
 
 HISTORY_KEYS = ("ticket_id", "valid_from")
-HISTORY = layout(
+_TIMED_VERSION = layout(
     ticket_id=LONG,
     valid_from=INSTANT,
-    valid_to=INSTANT,
-    opens_interval=FLAG,
     version_id=LONG,
     passenger_id=LONG,
     name=TEXT,
@@ -31,6 +31,7 @@ HISTORY = layout(
     ticket_price=PRICE,
     status=TEXT,
 )
+HISTORY = StructType([*_TIMED_VERSION, *layout(valid_to=INSTANT, opens_interval=FLAG)])
 
 
 def is_live(status: Column) -> Column:
@@ -69,6 +70,7 @@ def advances(stored: DataFrame, versions: DataFrame) -> DataFrame:
 
 def upsert_current(current: VersionedTable, versions: DataFrame) -> None:
     """Merge a batch into the table of current tickets. An older version never replaces a newer one."""
+    versions = conform(versions, current.schema)
     current.upsert(advances(current.read(near=versions), versions))
 
 
@@ -78,12 +80,11 @@ def merge_history(history: VersionedTable, versions: DataFrame) -> None:
     Versions that changed nothing are stored too, though they open no interval: once a late version
     slips in before one of them, it is a change after all.
     """
-    columns = [*HISTORY_KEYS, "version_id", *TRACKED]
     valid_from, state, interval = F.col("valid_from"), F.struct(*TRACKED), F.struct("valid_to", "opens_interval")
-    arrived = versions.withColumnRenamed("fecha_actualizacion", "valid_from").where(valid_from.isNotNull())
+    arrived = conform(versions, _TIMED_VERSION, {"valid_from": "fecha_actualizacion"}).where(valid_from.isNotNull())
     named = arrived.select("ticket_id")
-    stored = history.read(near=named).select(*columns, interval.alias("as_stored"))
-    rows = union_all([lookup(stored, named.distinct(), ["ticket_id"], "left_semi"), arrived.select(*columns)])
+    stored = history.read(near=named).select(*arrived.columns, interval.alias("as_stored"))
+    rows = union_all([lookup(stored, named.distinct(), ["ticket_id"], "left_semi"), arrived])
 
     # Of the rows with one time, the first counts: the greatest version, and of its copies the stored one.
     rows = rows.withColumn("precedence", F.struct(F.bitwise_not("version_id"), F.isnull("as_stored")))

@@ -99,6 +99,7 @@ class Warehouse:
 
     def _create(self, table: TableSpec) -> None:
         """Declare the table over its folder. An overwrite replaces all of it, whatever the session's mode."""
+        files.make_folder(self.spark, self._path(table))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.dataset} LOCATION {{folder}}", folder=self.folder)
         partitioning = f"PARTITIONED BY ({table.day_column})" if table.day_column else ""
         self.spark.sql(
@@ -111,7 +112,7 @@ class Warehouse:
         name = self._name(table)
         if not self.spark.catalog.tableExists(name):
             self._create(table)
-            if table.day_column and files.exists(self.spark, self._path(table)):
+            if table.day_column:
                 self.spark.catalog.recoverPartitions(name)
         elif (columns := self.spark.table(name).columns) != table.schema.names:
             raise ValueError(f"{name} has the columns {columns}, not {table.schema.names}.")

@@ -91,6 +91,13 @@ def test_later_batches_may_bring_columns_of_any_type(spark, bronze, source):
     assert_rows(bronze.read().drop("load_no"), [(1, day(1), None, None, None, None), (2, day(2), *extra)])
 
 
+def test_a_column_may_turn_into_text_between_batches(spark, bronze, source):
+    load(source(1), bronze)
+    as_text = table(spark, "version_id string, fecha_actualizacion string", ("V-2", "2024-01-03"))
+    load(FrameSource(lambda: as_text), bronze)
+    assert_rows(bronze.read().drop("load_no"), [("1", day(1)), ("V-2", day(2))])
+
+
 def test_a_look_back_recovers_late_rows_once_and_keeps_the_mark(lake, bronze, source):
     def look_back(*numbers):
         return load_with_lookback(source(*numbers), bronze, ["version_id"], timedelta(days=3))
