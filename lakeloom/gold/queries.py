@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeloom.concurrency import run_together
 from lakeloom.functions.times import utc
 from lakeloom.gold import publishing
 from lakeloom.gold.summaries import daily_summary
@@ -52,8 +53,11 @@ def gold_append_new_days(spark: SparkSession, data_dir: str, cutoffs: Sequence[d
 def gold_refresh_changed_days(spark: SparkSession, data_dir: str, built_at: datetime = utc(2024, 3, 25)) -> DataFrame:
     """What happens to each day when a table built earlier is refreshed with everything since."""
     extracts, lake = Extracts(spark, data_dir), trial_lake(spark)
-    publishing.export(lake.warehouse, build_silver(*extracts.before(built_at).sources()))
-    lake.silver.overwrite(build_silver(*extracts.sources()))
+    old_gold_and_new_silver = [
+        lambda: publishing.export(lake.warehouse, build_silver(*extracts.before(built_at).sources())),
+        lambda: lake.silver.overwrite(build_silver(*extracts.sources())),
+    ]
+    run_together(spark, old_gold_and_new_silver)
     return jobs.refresh_gold(lake)
 
 

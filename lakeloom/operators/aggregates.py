@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BANDS_PER_LOG_UNIT = 1000
+_MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """An extra key for a first merge of sketches, so that no one task receives those of all tasks."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column) -> DataFrame:
@@ -33,12 +39,10 @@ def summarise_values(rows: DataFrame, keys: Sequence[str], value: str, /, **shar
         shares: conditions on ``value``; each gives a column with the share of rows that meet it.
     """
     number, weight, size, total = F.col(value), F.col("_weight"), F.col("_size"), F.col("count")
-    counts = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("_weight"))
-        .withColumn("_group", F.struct(*keys))
-        .withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT))
-    )
+    # Neither join key can be null, so no filter is inferred, and both uses of the counts share one shuffle.
+    band = F.zeroifnull(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT))
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_weight"))
+    counts = counts.withColumns({"_group": F.struct(*keys), "_band": band})
 
     averaged = {"mean": number, **{name: F.when(met, 1).otherwise(0) for name, met in shares.items()}}
     group, below = Window.partitionBy("_group"), F.col("_below")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lakeloom.frames import all_present, union_all
 from lakeloom.functions.text import name_without_formatting
-from lakeloom.functions.times import utc_day
+from lakeloom.functions.times import utc_day, utc_month
+from lakeloom.operators.aggregates import merge_group
 from lakeloom.operators.joins import lookup, pair
 from lakeloom.schemas import BOOKING, CSV, ROUTE, SQL
 from lakeloom.silver.tickets import with_text_id
@@ -126,12 +127,12 @@ def source_overlap(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
     so_far = Window.orderBy("month_start")
     sketches = (
         both_sources(checkins, tickets, "passenger_id", "delivered_at")
-        .groupBy(utc_day("delivered_at").alias("day"))
+        .groupBy(utc_month("delivered_at").alias("month_start"), merge_group())
         .agg(
             F.theta_sketch_agg(F.when(F.col("is_checkin"), passenger), _SKETCH_BITS).alias("checked_in"),
             F.theta_sketch_agg(F.when(~F.col("is_checkin"), passenger), _SKETCH_BITS).alias("ticketed"),
         )
-        .groupBy(F.trunc("day", "month").alias("month_start"))
+        .groupBy("month_start")
         .agg(*[F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in ("checked_in", "ticketed")])
         .withColumns({name: F.theta_union_agg(name, _SKETCH_BITS).over(so_far) for name in ("checked_in", "ticketed")})
     )

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
 from lakeloom.frames import literal_frame, union_all
+from lakeloom.operators.aggregates import merge_group
 from lakeloom.schemas import BOOKING, CHECKIN_HEADER, FLAG, INT, TEXT, layout
 
 _COLUMNS = layout(column_no=INT, table_name=TEXT, column_name=TEXT, is_text=FLAG)
 
-# Sketches are merged in this many tasks first, so that no one task receives them all.
-_MERGE_GROUPS = 256
-
 
 def _as_text(column: StructField) -> Column:
     """Text that tells the values apart; a local time would not, in the hour when clocks go back."""
@@ -68,7 +66,7 @@ def frequent_values(tables: Mapping[str, DataFrame], min_share: float = 0.002) -
     tracked, listed = ceil(20 / min_share), ceil(2 / min_share)
     sketches = (
         cells.where(F.col("value").isNotNull())
-        .groupBy("column_no", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .groupBy("column_no", merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
