@@ -64,7 +64,7 @@ _JOBS = {
     upkeep.update_passenger_master: {},
     upkeep.update_route_sketches: {},
     jobs.export_gold: {},
-    jobs.append_gold: {"--first-open-day": _DAY},
+    jobs.append_gold: {"--first-open-day": _DAY, "--from-bronze": {"action": "store_true"}},
     jobs.refresh_gold: {},
     jobs.declare_gold: {},
     jobs.fill_flight_stats: {"--processed-at": {"type": _instant}},
@@ -93,7 +93,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeloom", description="Run one job of an airline data lake.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job, options in _JOBS.items():
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__.splitlines()[0])
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"),
+            help=job.__doc__.splitlines()[0],
+            description=inspect.getdoc(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("config", help="path of the JSON configuration file")
         command.set_defaults(run=_run_job, job=job)
         for flag, settings in options.items():

@@ -104,10 +104,15 @@ def export_gold(lake: Lake) -> None:
     publishing.export(lake.destination, _built_silver(lake))
 
 
-def append_gold(lake: Lake, first_open_day: date) -> None:
-    """Add to passenger_summary the days that have closed since the last time."""
+def append_gold(lake: Lake, first_open_day: date, from_bronze: bool = False) -> None:
+    """Add to passenger_summary the days that have closed since the last time.
+
+    Args:
+        from_bronze: merge bronze on the way, so that only those days are written and silver need not be.
+    """
+    silver = build_silver(*lake.bronze_rows()) if from_bronze else _built_silver(lake)
     progress = lake.progress_of(lake.folders["gold"])
-    publishing.append_closed_days(lake.destination, progress, _built_silver(lake), first_open_day)
+    publishing.append_closed_days(lake.destination, progress, silver, first_open_day)
 
 
 def refresh_gold(lake: Lake) -> DataFrame:

@@ -222,7 +222,7 @@ def test_the_command_line_starts_without_a_session():
     assert "daily-run" in usage
 
 
-def test_the_command_line_runs_jobs_from_a_configuration_file(spark, lake):
+def test_the_command_line_runs_jobs_from_a_configuration_file(spark, lake, tmp_path):
     config = write_trial_config(spark, sources=lake.sources)
     command("load-checkins", config)
     command("rewind", config, "--source", "csv", "--to", "2024-01-02T12:00:00+02:00")
@@ -230,6 +230,11 @@ def test_the_command_line_runs_jobs_from_a_configuration_file(spark, lake):
     command("append-gold", config, "--first-open-day", "2024-02-01")
     assert_rows(gold(Lake.from_config(spark, config)), [("Ana", None, None)])
 
+    drop_file(tmp_path, "february.csv", "9,Cy,FL1,AAA,BBB,2024-02-01")
+    command("load-checkins", config)
+    command("append-gold", config, "--first-open-day", "2024-02-02", "--from-bronze")
+    assert_rows(gold(Lake.from_config(spark, config)), [("Ana", None, None), ("Cy", None, None)])
+
 
 def test_the_command_line_writes_a_query_result(spark, tmp_path):
     command("query", "flight_source_gaps", sample_dir("sf0.001"), "--output", f"{tmp_path}/gaps")
