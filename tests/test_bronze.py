@@ -5,6 +5,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakeloom.bronze.compaction import compact
@@ -83,6 +84,18 @@ def test_a_source_that_fails_halfway_leaves_the_mark(spark, lake, bronze, source
     assert_rows(bronze.read(), [])
 
 
+def test_tasks_that_run_again_count_their_rows_once(spark, bronze):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor is lost.")
+
+    rows = spark.range(1, 101, numPartitions=2).select("id", F.timestamp_seconds("id").alias("fecha_actualizacion"))
+    entry = load(FrameSource(lambda: rows.mapInArrow(fail_on_first_attempt, rows.schema)), bronze)
+    assert (entry.row_count, entry.mark) == (100, EPOCH + timedelta(seconds=100))
+    assert_rows(bronze.read().drop("load_no"), rows)
+
+
 def test_later_batches_may_bring_columns_of_any_type(spark, bronze, source):
     load(source(1), bronze)
     wider = f"{VERSIONS}, price decimal(10,2), seats array<string>, bags map<string,int>, gate struct<number:int>"

@@ -18,6 +18,7 @@ from lakeloom.plans import jobs, reporting, streams, upkeep
 from lakeloom.plans.lake import SOURCE_NAMES, Lake
 from lakeloom.plans.trials import trial_lake, write_trial_config
 from lakeloom.schemas import API, CHECKIN_HEADER, CSV, SQL, TICKETS
+from lakeloom.session import tune
 from lakeloom.sources.base import FrameSource, SourceUnavailable
 from lakeloom.sources.extracts import Extracts
 from lakeloom.storage.control_log import ControlLog
@@ -206,6 +207,14 @@ def test_the_example_configuration_takes_its_secrets_from_the_environment(spark,
     assert "made-up" not in repr([lake, drop, database, weather, lake.destination])
 
 
+def test_tuning_leaves_chosen_settings_alone(spark):
+    session = spark.newSession()
+    chosen, unset = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.parquet.outputTimestampType"
+    session.conf.set(chosen, "false")
+    tune(session)
+    assert (session.conf.get(chosen), session.conf.get(unset)) == ("false", "TIMESTAMP_MICROS")
+
+
 def test_a_misspelt_source_is_refused(spark, tmp_path):
     config = {"folders": dict.fromkeys(["bronze", "silver", "gold"], str(tmp_path)), "sources": {"CSV": {}}}
     (tmp_path / "lake.json").write_text(json.dumps(config))
