@@ -17,11 +17,11 @@ from pyspark.sql.types import StructType
 
 from lakeloom.concurrency import run_together
 
-TABLES = ("checkins", "tickets", "weather", "checkin_files", "weather_responses", "flight_delays", "control_log")
-
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -68,9 +68,8 @@ def files_in(folder: str | Path) -> set[Path]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = f"{data_dir}/{name}.parquet"
-            database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
