@@ -2,15 +2,25 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.llm.extraction import extract_main_text
 from lakeloom.llm.mixing import Mix, plan_mix
+from lakeloom.llm.near_duplicates import near_duplicate_classes
+from lakeloom.llm.neighbours import embedding_classes
 from lakeloom.llm.packing import pack_by_retrieval
+from lakeloom.llm.personal_data import KINDS
+from lakeloom.llm.quality import train_quality
+from lakeloom.llm.sanitising import sanitise
 from lakeloom.llm.tables import read_table
+from lakeloom.llm.toxicity import ToxicityModel, train_toxicity
 from lakeloom.llm.warc import read_archives, resolve_revisits, write_archives
 from lakeloom.storage.scratch import scratch_path
 
+# A score of this or more predicts label 1.
+DECISION_SCORE = 0.5
+
 
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and describe each page's record and full payload."""
@@ -42,3 +52,74 @@ def production_packing(documents: DataFrame, tokenizer_dir: str | None = None, s
 def retrieval_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return production_packing(read_table(spark, sf_dir, "documents")).drop("ids")
+
+
+def text_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, and a similarity of 0.75 or more."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of links and group of near copies, at a cosine of 0.95 or more."""
+    return embedding_classes(read_table(spark, sf_dir, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_main_text(read_table(spark, sf_dir, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its identifiers by kind, a digest of their places, and all places that sanitising changes."""
+    spans = F.col("spans")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+    def listed(chosen: Column) -> Column:
+        return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return sanitise(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in one of several stable folds. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, sf_dir: str, name: str, held_out: Column) -> DataFrame:
+    return read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(documents: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, from a model that never saw a third of the labels. Its metadata is the size class."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), _in_fold(3, 1)
+    metadata = [F.floor(F.log2(F.zeroifnull(F.octet_length("text")) + 1))]
+    model = train_quality(documents, _training_labels(spark, sf_dir, "quality", held_out), metadata)
+    return _predictions(documents, held_out, model.score(F.col("text"), metadata))
+
+
+def _toxicity_held_out() -> Column:
+    return _in_fold(5, 0)
+
+
+def production_toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """A model of a folder's ``toxic`` labels, of which a fifth are held out."""
+    labels = _training_labels(spark, sf_dir, "toxic", _toxicity_held_out())
+    return train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, from the production model."""
+    score = production_toxicity_model(spark, sf_dir).score(F.col("text"))
+    return _predictions(read_table(spark, sf_dir, "documents"), _toxicity_held_out(), score)

@@ -9,6 +9,7 @@ from lakeloom.frames import union_all
 from lakeloom.operators.hot_keys import is_small
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.key_filter import KeyFilter
+from lakeloom.storage.scratch import materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +51,9 @@ def with_total_before(rows: DataFrame, name: str, value: Column, group: str, chu
         .withColumn(name, F.col("_start") + F.sum(value).over(within) - value)
         .drop("_start")
     )
+
+
+def with_least_of_component(members: DataFrame, column: str) -> DataFrame:
+    """Add ``least``: the least value of a column in each row's ``component``. ``members`` is read twice."""
+    least = members.groupBy("component").agg(F.min(column).alias("least"))
+    return lookup(members, materialize(least, "least"), ["component"])
