@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.batches import by_portion
+from lakeloom.llm.batches import by_portion, text_portions
 from lakeloom.llm.recurrent import Arrays, new_network, run_network
 from lakeloom.llm.training import Adam, Sample, labelled_sample, sigmoid
 from lakeloom.llm.words import Words, bounds_of, count_pairs, hash_strings, ranges, utf8_bytes
@@ -33,7 +33,7 @@ def _gram_keys(terms: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, bounds = utf8_bytes(pc.binary_join_element_wise(" ", terms, " ", ""))
     packed = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1).copy()
     owners = np.repeat(np.arange(len(terms), dtype=np.int32), np.diff(bounds))
-    room = bounds[1:][owners] - np.arange(len(data))
+    room = bounds[1:].astype(np.int32)[owners] - np.arange(len(data), dtype=np.int32)
     for size in _GRAM_BYTES:
         fits = room >= size
         yield owners[fits], packed[fits] & np.uint64(256**size - 1)
@@ -129,7 +129,8 @@ def _select_features(owners: np.ndarray, keys: np.ndarray, counts: np.ndarray, c
     Args:
         counts: per class and term, the number of documents.
     """
-    keys, places = np.unique(keys, return_inverse=True)
+    encoded = pa.array(keys).dictionary_encode()
+    keys, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     clean, toxic = (np.bincount(places, per_term[owners], len(keys)) for per_term in counts)
     expected = (clean + np.sqrt(clean) + 1) * (counts[1].sum() + 1) / (counts[0].sum() + 1)
     evidence = np.log(np.maximum((toxic - 1.5 * np.sqrt(toxic)) / (4 * expected), 1))
@@ -138,12 +139,22 @@ def _select_features(owners: np.ndarray, keys: np.ndarray, counts: np.ndarray, c
     return keys[chosen], evidence[chosen]
 
 
+def _document_counts(sample: Sample) -> tuple[pa.Array, np.ndarray]:
+    """The sample's terms and, per class, the number of documents with each."""
+    parts = []
+    for batch in text_portions([sample.rows]):
+        words = Words.of(batch["text"]).terms()
+        documents, codes, _ = count_pairs(words.owners(), words.codes)
+        labels = batch["label"].to_numpy()[documents]
+        counts = [np.bincount(codes[labels == label], minlength=len(words.vocabulary)) for label in (0, 1)]
+        parts.append(pa.table([words.vocabulary, *counts], ["term", "clean", "toxic"]))
+    summed = pa.concat_tables(parts).group_by("term", use_threads=False).aggregate([("clean", "sum"), ("toxic", "sum")])
+    return summed["term"].combine_chunks(), np.stack([summed["clean_sum"], summed["toxic_sum"]]).astype(np.float32)
+
+
 def _untrained(sample: Sample, random: np.random.Generator) -> ToxicityModel:
     """A model whose embeddings start out with each feature's evidence, so that few examples suffice."""
-    words = Words.of(sample.rows["text"]).terms()
-    terms = words.vocabulary
-    documents, codes, _ = count_pairs(words.owners(), words.codes)
-    counts = np.stack([np.bincount(codes[sample.labels[documents] == label], minlength=len(terms)) for label in (0, 1)])
+    terms, counts = _document_counts(sample)
     word_keys, word_evidence = _select_features(*_word_keys(terms), counts, _COMMON_WORDS)
     gram_keys, gram_evidence = map(np.concatenate, zip(*(_select_features(*grams, counts, 0) for grams in _gram_keys(terms))))
 
