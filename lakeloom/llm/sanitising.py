@@ -32,6 +32,7 @@ from lakeloom.storage.scratch import materialize, materialize_with
 REMOVED = "[REDACTED]"
 
 _STEM_LENGTH, _STEM_MARK = 3, "*"
+_ANY_ENTITY = b""
 _MAX_BITMAP_WORDS = 1 << 20
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _OUTCOME = pa.struct({"spans": pa.list_(_SPAN), "text": pa.string()})
@@ -74,7 +75,10 @@ def _stems(terms: pa.Array) -> pa.Array:
 
 
 def _meetings(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Once per document, each entity with each term and stem near it, and with the empty term."""
+    """Once per document, each entity with each term and stem near it, and with the empty term.
+
+    Those terms also meet ``_ANY_ENTITY``, without a text key so that these rows add up within the task.
+    """
     for batch in text_portions(batches):
         rows = []
         for document in batch.filter(may_hold_identifiers(batch["text"])).to_pylist():
@@ -88,6 +92,7 @@ def _meetings(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.Reco
                     entity = hashlib.blake2b(f"{span.kind} {value.lower()}".encode(), digest_size=12).digest()
                     near.setdefault(entity, {""}).update(terms[around], stems[around])
                 rows += [(document["text_key"], entity, term) for entity, found in near.items() for term in found]
+                rows += [(None, _ANY_ENTITY, term) for term in set().union(*near.values())]
         if rows:
             keys, entities, terms = map(pa.array, zip(*rows))
             yield pa.record_batch({"text_key": keys, "entity": entities, "term": terms, "bit": _bits(terms)})
@@ -147,27 +152,30 @@ def revealing_terms(documents: DataFrame, limits: DisclosureLimits = DisclosureL
     ``disclosure`` is the greatest share of an entity's information that the term gives away. The table
     is as sensitive as the identifiers themselves.
     """
-    texts, term = _keyed_texts(documents), F.col("term")
-    meetings = (
+    texts, term, is_any = _keyed_texts(documents), F.col("term"), F.col("entity") == F.lit(_ANY_ENTITY)
+    meetings = materialize(
         texts.mapInArrow(partial(_meetings, reach=limits.reach), "text_key long, entity binary, term string, bit long")
         .groupBy("entity", "term", "bit")
         .agg(F.count("*").alias("together"), F.count_distinct("text_key").alias("texts"))
-        .where(F.col("texts") >= limits.texts)
+        .where(F.when(is_any, F.col("together")).otherwise(F.col("texts")) >= limits.texts),
+        "meetings",
     )
-    meetings, count = materialize_with(meetings, "meetings", F.count("*"))
-    holders = texts.select("text").mapInArrow(_TermFilter.of(meetings, count).count, "term string, holders long")
-    term_counts = holders.groupBy("term").agg(F.sum("holders").alias("with_term"))
-    entity_counts = meetings.where(term == "").select("entity", F.col("together").alias("with_entity"))
-    counted = lookup(lookup(meetings, entity_counts, ["entity"], "inner"), term_counts, ["term"], "inner", like=meetings)
-
     information = F.log2(F.lit(documents.count()) / F.col("with_entity"))
     given_away = information + F.log2(F.try_divide("together", "with_term"))
-    revealing = materialize(
-        counted.where((term != "") & (given_away >= F.greatest(limits.share * information, F.lit(limits.bits))))
-        .groupBy("term", "bit")
-        .agg(F.max(F.try_divide(given_away, information)).alias("disclosure")),
-        "revealing",
-    )
+
+    def beyond_limits(pairs: DataFrame, term_counts: DataFrame) -> DataFrame:
+        counted = lookup(pairs, term_counts.toDF("term", "with_term"), ["term"], "inner", like=meetings)
+        return counted.where(given_away >= F.greatest(limits.share * information, F.lit(limits.bits)))
+
+    # A term is in at least the documents in which it is near any entity. That alone clears all common terms.
+    entity_counts = meetings.where(term == "").select("entity", F.col("together").alias("with_entity"))
+    pairs = lookup(meetings.where(~is_any & (term != "")), entity_counts, ["entity"], "inner")
+    suspects = beyond_limits(pairs, meetings.where(is_any).select(term, "together")).drop("with_term")
+    suspects, count = materialize_with(suspects, "suspects", F.count("*"))
+
+    holders = texts.select("text").mapInArrow(_TermFilter.of(suspects, count).count, "term string, holders long")
+    confirmed = beyond_limits(suspects, holders.groupBy("term").sum("holders")).groupBy("term", "bit")
+    revealing = materialize(confirmed.agg(F.max(F.try_divide(given_away, information)).alias("disclosure")), "revealing")
     is_stem = term.endswith(_STEM_MARK)
     stemmed = revealing.where(~is_stem).withColumn("stem", F.concat(term.substr(1, _STEM_LENGTH), F.lit(_STEM_MARK)))
     revealing_stems = revealing.where(is_stem).select(term.alias("stem"), F.lit(True).alias("reveals"))
