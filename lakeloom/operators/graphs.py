@@ -1,15 +1,9 @@
 """Graph algorithms as repeated joins. Each pass is written to the shared folder."""
 
-from collections.abc import Callable
-from math import ceil
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import union_all
-from lakeloom.operators.hot_keys import rows_per_task
 from lakeloom.operators.joins import lookup, pair
 from lakeloom.storage.scratch import materialize, materialize_with
 
@@ -116,61 +110,35 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             return union_all(levels)
 
 
-def _block_solver(tolerance: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """A function that settles one block's scores; a closure, so executors need not have this package."""
-
-    def settle(nodes: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        places = pd.Index(nodes["node"])
-        starts, ends = places.get_indexer(moves["node"]), places.get_indexer(moves["dst"])
-        chances, inflow = moves["chance"].to_numpy(float), nodes["inflow"].to_numpy()
-        before, scores = np.zeros(len(nodes)), nodes["score"].to_numpy()
-        while np.abs(scores - before).sum() > tolerance * scores.sum():
-            before, scores = scores, inflow + np.bincount(ends, chances * scores[starts], len(nodes))
-        return nodes.assign(settled=scores)
-
-    return settle
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """``(node, score)``: the weighted PageRank of the ``(src, dst, weight)`` edges.
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """``(node, score)``: the weighted PageRank of the ``(src, dst, weight)`` edges, by power iteration.
 
-    The nodes are hashed into as many blocks as the counted edges need. In each pass, a join carries
-    the flow between blocks, and every block then settles the flow within itself in one task (the
-    block Jacobi method). So a pass does the work of many plain steps.
+    A pass joins the scores to the edges and sums the flows per node, within each task first.
 
     Args:
         edges: read twice, so best a stored table.
         tolerance: stop once the scores, which add up to 1, move by less than this in total.
     """
-    score, settled, weight = F.col("score"), F.col("settled"), F.col("weight")
+    score, weight = F.col("score"), F.col("weight")
     nodes = (
         edges.select(F.posexplode(F.array(*_ENDS)).alias("end", "node"), weight)
         .groupBy("node")
-        .agg(F.sum(F.when(F.col("end") == 0, weight)).cast("double").alias("outflow"), F.count("*").alias("ends"))
-        .withColumn("settled", F.lit(1.0))
+        .agg(F.sum(F.when(F.col("end") == 0, weight)).alias("outflow"))
     )
-    sums = F.sum(settled), F.sum(settled * F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping))
-    nodes, size, ends, total, jumping = materialize_with(nodes, "scores", F.count("*"), F.sum("ends"), *sums)
-    if not size:
-        return nodes.select("node", settled.alias("score"))
-    blocks = ceil(ends / 2 / rows_per_task(edges.sparkSession))
-
-    def block(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(blocks))
-
+    nodes, size, dead_ends = materialize_with(nodes, "nodes", F.count("*"), F.count_if(F.isnull("outflow")))
     follows = lookup(edges.withColumnRenamed("src", "node"), nodes, ["node"])
     moves = materialize(follows.select("node", "dst", (damping * weight / F.col("outflow")).alias("chance")), "moves")
-    within, between = moves.where(block("node") == block("dst")), moves.where(block("node") != block("dst"))
-    while True:
-        scores = nodes.select("node", "outflow", (settled / total).alias("score"))
-        flows = lookup(between, scores, ["node"], "inner")
-        carried = flows.groupBy(F.col("dst").alias("node")).agg(F.sum(score * F.col("chance")).alias("inflow"))
-        fed = scores.join(carried, "node", "left").withColumn("inflow", F.zeroifnull("inflow") + jumping / total / size)
-        solved = (
-            fed.groupBy(block("node"))
-            .cogroup(within.groupBy(block("node")))
-            .applyInPandas(_block_solver(tolerance / 100), fed.withColumn("settled", score).schema)
+
+    scores, moved, stranded = nodes.withColumn("score", F.lit(1 / max(size, 1))), 1.0, dead_ends / max(size, 1)
+    measures = F.sum(F.abs(score - F.col("before"))), F.zeroifnull(F.sum(F.when(F.isnull("outflow"), score)))
+    while size and moved >= tolerance:
+        jumps = (1 - damping + damping * stranded) / size
+        flows = lookup(moves, scores, ["node"], "inner").selectExpr("dst", "NULL", "NULL", "score * chance")
+        summed = (
+            scores.selectExpr("node", "outflow", "score AS before", f"{jumps!r}D AS score")
+            .union(flows)
+            .groupBy("node")
+            .sum("outflow", "before", "score")
         )
-        nodes, moved, total, jumping = materialize_with(solved, "scores", F.sum(F.abs(settled - score)), *sums)
-        if blocks == 1 or moved < tolerance:
-            return nodes.select("node", (settled / total).alias("score"))
+        scores, moved, stranded = materialize_with(summed.toDF("node", "outflow", "before", "score"), "scores", *measures)
+    return scores.select("node", score)

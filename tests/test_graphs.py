@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.operators.graphs import connected_components, page_rank, shortest_paths, trace_to_roots
-from lakeloom.operators.hot_keys import ROWS_PER_TASK
-from tests.support import assert_rows, exact_page_rank, settings, table
+from tests.support import assert_rows, exact_page_rank, table
 
 
 def test_components_follow_chains_of_any_length(spark):
@@ -48,11 +47,9 @@ def test_shortest_paths_are_directed_and_take_the_least_first_hop(spark):
     assert_rows(shortest_paths(edges), [(src, dst, int(hops), first) for src, dst, hops, first in expected])
 
 
-@pytest.mark.parametrize(("edges_per_block", "tolerance"), [(1000, 1e-10), (20, 1e-4)])
-def test_page_rank_solves_the_walk_in_one_block_or_several(spark, edges_per_block, tolerance):
+def test_page_rank_solves_the_walk(spark):
     dice = Random(0)
     # Nodes 12 to 14 are dead ends, and nothing leads to node 0.
     edges = [(dice.randrange(12), dice.randrange(1, 15), dice.randrange(1, 50)) for _ in range(60)]
-    with settings(spark, {ROWS_PER_TASK: str(edges_per_block)}):
-        scores = dict(page_rank(table(spark, "src int, dst int, weight int", *edges), tolerance=tolerance).collect())
-    assert scores == pytest.approx(exact_page_rank(edges), abs=tolerance)
+    scores = dict(page_rank(table(spark, "src int, dst int, weight int", *edges), tolerance=1e-10).collect())
+    assert scores == pytest.approx(exact_page_rank(edges), abs=1e-10)
