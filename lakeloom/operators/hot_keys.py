@@ -6,23 +6,25 @@ found, so an estimate is enough, and a key that is not listed simply takes the o
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from lakeloom.frames import all_present, union_all
+from lakeloom.storage.scratch import materialize_with
 
 # Session setting: how many rows, or pairs, of one key a single task may take on.
 ROWS_PER_TASK = "spark.lakeloom.hotKeys.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-# A key outside the heaviest 1,000 has under 0.1% of the work.
-MAX_HOT_KEYS = 1_000
+# Up to so many hot keys are broadcast. More are stored, and joined by a shuffle.
+BROADCAST_KEYS = 1_000
 MAX_SLICES = 32_768
 
 _PROBES_PER_TASK = 1_000
+_FINGERPRINT = ["_fingerprint_1", "_fingerprint_2"]
+_SALTS = 64
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -30,71 +32,73 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def _fingerprints(keys: Sequence[str]) -> tuple[Column, Column]:
-    """Two independent 64-bit hashes of a key. Together they tell any two keys apart."""
-    return F.xxhash64(F.lit(1), *keys), F.xxhash64(F.lit(2), *keys)
-
-
-@dataclass(frozen=True)
-class HotKey:
-    """A key, known by its fingerprints, and the slices into which each side's rows are divided."""
-
-    fingerprints: tuple[int, int]
-    left_slices: int
-    right_slices: int
+def _with_fingerprint(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add two independent 64-bit hashes of the key. Together they tell any two keys without nulls apart."""
+    return rows.withColumns({name: F.xxhash64(F.lit(name), all_present(keys), *keys) for name in _FINGERPRINT})
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` keys of the given columns, heaviest first, as column expressions."""
+    """All keys of the given columns that were found too heavy, however many they are.
 
-    columns: Sequence[str]
-    found: Sequence[HotKey]
-
-    def is_hot(self) -> Column:
-        """Whether a row's key is among them; the test is one hash look-up."""
-        return _fingerprints(self.columns)[0].isin([key.fingerprints[0] for key in self.found])
+    Attributes:
+        table: each key's fingerprint and ``_slices``: into how many its left and its right rows are divided.
+        total_slices: the number of tasks that the left rows of all of them deserve.
+    """
 
-    def slices(self) -> Column:
-        """A row's ``[left slices, right slices]``; ``[1, 1]`` for ordinary and for null keys."""
-        entries = (f"{key.fingerprints[1]}L, array({key.left_slices}, {key.right_slices})" for key in self.found)
-        listed = F.expr(f"map({', '.join(entries)})")[_fingerprints(self.columns)[1]]
-        return F.coalesce(F.when(self.is_hot() & all_present(self.columns), listed), F.array(F.lit(1), F.lit(1)))
+    columns: Sequence[str]
+    table: DataFrame
+    count: int
+    total_slices: int
 
-    def total_slices(self) -> int:
-        """The number of tasks that the left rows of all of them deserve."""
-        return min(sum(key.left_slices for key in self.found), MAX_SLICES)
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slices``, which is null for an ordinary key."""
+        marked, table, keys = _with_fingerprint(rows, self.columns), F.broadcast(self.table), _FINGERPRINT
+        if self.count > BROADCAST_KEYS:
+            marked = marked.withColumn("_salt", F.pmod(scatter(rows), F.lit(_SALTS)).cast("int"))
+            table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+            keys = [*_FINGERPRINT, "_salt"]
+        return marked.join(table, keys, "left").drop(*keys)
 
 
-def _grid(left_rows: float, right_rows: float, cells: int) -> tuple[int, int]:
+def _grid(left_rows: Column, right_rows: Column, cells: Column) -> Column:
     """Slices per side. Square cells copy the fewest rows; a side with one row is not divided."""
-    right_slices = max(1, min(cells, isqrt(int(cells * right_rows / left_rows))))
-    return ceil(cells / right_slices), right_slices
+    right_slices = F.greatest(F.lit(1), F.least(cells, F.floor(F.sqrt(cells * right_rows / left_rows))))
+    return F.array(F.ceil(cells / right_slices), right_slices).cast("array<int>")
 
 
 def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys | None:
     """The keys that are too heavy in ``left``, or in its join with ``right``; None if none is.
 
     This runs one small job that reads only the key columns. A side is only divided for a key that
-    was seen on that side.
+    was seen on that side, and never for a key with a null.
     """
-    budget = rows_per_task(left.sparkSession)
+    spark = left.sparkSession
+    budget = rows_per_task(spark)
     fraction = min(1.0, _PROBES_PER_TASK / budget)
     sides = {"left": left} if right is None else {"left": left, "right": right}
     probes = union_all(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items())
 
     m, n = (F.greatest(F.count_if(F.col("_side") == side) / fraction, F.lit(1.0)) for side in ("left", "right"))
-    work = F.when(F.bool_or(all_present(keys)), m * n).otherwise(F.greatest(m, n))
-    heaviest = (
-        probes.sample(fraction=fraction, seed=0)
-        .groupBy(*_fingerprints(keys))
-        .agg(m.alias("m"), n.alias("n"), work.alias("work"))
+    can_pair = F.bool_or(all_present(keys))
+    cells = F.when(F.col("can_pair"), F.least(F.ceil(F.col("work") / budget), F.lit(MAX_SLICES))).otherwise(1)
+    heavy = (
+        _with_fingerprint(probes.sample(fraction=fraction, seed=0), keys)
+        .groupBy(*_FINGERPRINT)
+        .agg(m.alias("m"), n.alias("n"), can_pair.alias("can_pair"))
+        .withColumn("work", F.expr("if(can_pair, m * n, greatest(m, n))"))
         .where(F.col("work") > budget)
-        .orderBy(F.desc("work"))
-        .take(MAX_HOT_KEYS)
+        .select(*_FINGERPRINT, _grid(F.col("m"), F.col("n"), cells).alias("_slices"))
     )
-    found = [HotKey(key[:2], *_grid(key.m, key.n, min(ceil(key.work / budget), MAX_SLICES))) for key in heaviest]
-    return HotKeys(keys, found) if found else None
+    found = heavy.orderBy(*_FINGERPRINT).take(BROADCAST_KEYS + 1)
+    if not found:
+        return None
+    if len(found) > BROADCAST_KEYS:
+        table, count, slices = materialize_with(heavy, "hot-keys", F.count("*"), F.sum(F.col("_slices")[0]))
+    else:
+        values = ", ".join(f"({first}L, {second}L, array{tuple(grid)})" for first, second, grid in found)
+        table, count, slices = spark.sql(f"VALUES {values}").toDF(*heavy.columns), len(found), sum(k[2][0] for k in found)
+    return HotKeys(keys, table, count, min(slices, MAX_SLICES))
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -23,13 +23,13 @@ def _on_grid(rows: DataFrame, hot: HotKeys, is_left: bool) -> DataFrame:
     every right row in exactly one cell. An ordinary key has a single cell. Rows with a null key
     meet nothing and are scattered.
     """
-    left_slices, right_slices = F.col("_slices")[0], F.col("_slices")[1]
+    left_slices, right_slices = (F.coalesce(F.col("_slices")[side], F.lit(1)) for side in (0, 1))
     own, other = (left_slices, right_slices) if is_left else (right_slices, left_slices)
     own_step, other_step = (right_slices, 1) if is_left else (1, right_slices)
     salt = scatter(rows)
     first_cell = F.when(~all_present(hot.columns), salt).when(own > 1, F.pmod(salt, own) * own_step).otherwise(0)
     return (
-        rows.withColumn("_slices", hot.slices())
+        hot.with_slices(rows)
         .withColumn(_CELL, first_cell)
         .withColumn("_copy", F.explode_outer(F.sequence(F.lit(0), other - 1)))
         .select(

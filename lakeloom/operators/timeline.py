@@ -29,7 +29,7 @@ class Timeline:
 
     Ordinary keys go through plain windows. The rows of a hot key are cut by range into segments.
     Each segment has its own window and learns what lies beyond it from one summary row per
-    segment; there are at most ``MAX_SLICES + MAX_HOT_KEYS`` of those, so they are broadcast.
+    segment.
 
     As with any window, rows that tie in ``order`` may come either way round.
     """
@@ -45,14 +45,16 @@ class Timeline:
         hot = find_hot_keys(keys, rows if like is None else like)
         if hot is None:
             return cls(keys, order, rows)
+        marked, is_hot = hot.with_slices(rows), F.isnotnull("_slices")
         segmented = (
-            rows.where(hot.is_hot())
+            marked.where(is_hot)
+            .drop("_slices")
             .withColumn(_SEGMENT, scatter(rows))
-            .repartitionByRange(hot.total_slices(), *keys, *order, _SEGMENT)
+            .repartitionByRange(hot.total_slices, *keys, *order, _SEGMENT)
             .withColumn(_SEGMENT, F.spark_partition_id())
         )
         # Range bounds are drawn anew by every job, so the segments are fixed by writing them.
-        return cls(keys, order, rows.where(~hot.is_hot()), materialize(segmented, "segments"))
+        return cls(keys, order, marked.where(~is_hot).drop("_slices"), materialize(segmented, "segments"))
 
     def parts(self) -> list[DataFrame]:
         """The rows of the ordinary keys, which can be grouped by key without a shuffle, and of any hot ones."""
@@ -113,7 +115,7 @@ class Timeline:
         )
         segmented = (
             self.segmented.withColumn(name, folded(segment))
-            .join(F.broadcast(materialize(carries, "carries")), segment, "left")
+            .join(materialize(carries, "carries"), segment, "left")
             .withColumn(name, combine(F.col(name), F.col(_CARRY)))
             .drop(_CARRY)
         )

@@ -52,9 +52,12 @@ def test_a_wrong_guess_of_the_hot_keys_changes_nothing(spark, left, right, as_if
     assert_rows(enrich(left, right, ["key"], like=misleading), left.join(right, "key", "left"))
 
 
-def test_hot_keys_beyond_the_list_take_the_ordinary_path(left, right, as_if_large, monkeypatch):
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 1)
-    assert len(find_hot_keys(["key"], left, right).found) == 1
+def test_hot_keys_too_many_to_broadcast_are_all_split(left, right, as_if_large, monkeypatch):
+    monkeypatch.setattr(hot_keys, "BROADCAST_KEYS", 1)
+    marked = find_hot_keys(["key"], left, right).with_slices(left.select("key").union(right.select("key")).distinct())
+    assert "Broadcast" not in plan_of(marked)
+    split = marked.where("_slices[0] * _slices[1] > 1").select("key")
+    assert_rows(split, [("both",), ("left",), ("right",), ("left only",), ("right only",)])
     assert_rows(pair(left, right, ["key"], "full"), left.join(right, "key", "full"))
 
 
