@@ -1,5 +1,6 @@
 """What the reports must return, in DuckDB SQL."""
 
+from lakeloom.silver.expected_sql import USUAL_ROUTES
 from lakeloom.sources.expected_sql import EPOCH, query
 
 _ROUTED = "origin IS NOT NULL AND destination IS NOT NULL"
@@ -47,14 +48,21 @@ ROUTE_REVENUE_ROLLUP = query(
         QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY origin DESC, destination DESC) = 1)""",
 )
 
-ROUTE_PUNCTUALITY = f"""
-SELECT route.origin, route.destination, count(*) AS flights, sum(boarded)::BIGINT AS passengers,
-       avg((delay <= 15)::INT) AS on_time_share, avg(delay) AS mean_delay,
-       sum(greatest(delay, 0) * boarded) / 60 AS passenger_delay_hours
-FROM (SELECT flight_id, max(struct_pack(origin, destination)) AS route, count(DISTINCT passenger_id) AS boarded
-      FROM checkins WHERE {_ROUTED} GROUP BY ALL)
-JOIN (SELECT flight_id, avg(delay_minutes) AS delay FROM flight_delays GROUP BY ALL) USING (flight_id)
-WHERE delay IS NOT NULL GROUP BY ALL"""
+ROUTE_PUNCTUALITY = query(
+    """
+    SELECT usual_origin AS origin, usual_destination AS destination, count(*) AS flights,
+           sum(boarded)::BIGINT AS passengers, avg((delay <= 15)::INT) AS on_time_share, avg(delay) AS mean_delay,
+           sum(greatest(delay, 0) * boarded) / 60 AS passenger_delay_hours
+    FROM usual JOIN (SELECT flight_id, count(DISTINCT person) AS boarded FROM people GROUP BY ALL) USING (flight_id)
+    JOIN (SELECT flight_id, avg(delay_minutes) AS delay FROM flight_delays GROUP BY ALL) USING (flight_id)
+    WHERE delay IS NOT NULL GROUP BY ALL""",
+    USUAL_ROUTES,
+    r"""
+    people AS (
+        SELECT flight_id, regexp_replace(passenger_id, '^ *0*([0-9]+)(\.0)? *$', '\1') AS id,
+               CASE WHEN id NOT IN ('', 'N/A', '9999999999') THEN ['id', id] ELSE ['name', name] END AS person
+        FROM checkins)""",
+)
 
 AIRPORT_CHECKIN_PEAKS = query(
     """

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from lakeloom.frames import all_present, literal_frame, union_all
+from lakeloom.functions.text import repaired_id
 from lakeloom.functions.times import utc_day, utc_month
 from lakeloom.operators.conform import timed
 from lakeloom.reports.flights import DELAY_GRACE_MINUTES
 from lakeloom.schemas import BOOKING, DATE, LONG, PRICE_TOTAL, ROUTE, TEXT, layout
-from lakeloom.silver.flights import flight_routes, mean_delays
+from lakeloom.silver.flights import flight_routes, mean_delays, usual_routes
+from lakeloom.silver.identity import PLACEHOLDER_IDS
 from lakeloom.silver.tickets import live_tickets
 from lakeloom.storage.scratch import materialize
 
@@ -87,18 +89,23 @@ def revenue_rollup(tickets: DataFrame, checkins: DataFrame) -> DataFrame:
 def punctuality(checkins: DataFrame, delays: DataFrame) -> DataFrame:
     """Per route, over its flights with a delay report: how punctual they were, and for how many people.
 
-    ``passenger_delay_hours`` adds up the time that checked-in passengers lost; an early flight wins
-    none back. It tells a full flight that is late from an empty one.
+    A flight lies on its usual route. Its passengers are told apart by their repaired ids or, like
+    walk-ups who have no id of their own, by name. ``passenger_delay_hours`` adds up the time that they
+    lost; an early flight wins none back. It tells a full flight that is late from an empty one.
     """
-    delay, passengers = F.col("delay"), F.col("passengers")
-    flights = (
-        checkins.where(all_present(["flight_id", *ROUTE]))
+    delay, passengers, person = F.col("delay"), F.col("passengers"), F.col("person")
+    has_own_id = person.isNotNull() & ~person.isin("", *PLACEHOLDER_IDS)
+    boarded = (
+        checkins.withColumn("person", F.coalesce(repaired_id(F.col("passenger_id")), "passenger_id"))
+        .select("flight_id", has_own_id, F.when(has_own_id, person).otherwise(F.col("name")))
+        .distinct()
         .groupBy("flight_id")
-        .agg(F.max(F.struct(*ROUTE)).alias("route"), F.count_distinct("passenger_id").alias("passengers"))
-        .select("flight_id", "route.*", passengers)
+        .agg(F.count("*").alias("passengers"))
     )
     return (
-        flights.join(mean_delays(delays), "flight_id")
+        usual_routes(checkins)
+        .join(boarded, "flight_id")
+        .join(mean_delays(delays), "flight_id")
         .groupBy(*ROUTE)
         .agg(
             F.count("*").alias("flights"),

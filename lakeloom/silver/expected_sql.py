@@ -26,6 +26,22 @@ SILVER_BUILD_PASSENGERS = query(f"FROM {silver()}")
 
 SILVER_INCREMENTAL_REFRESH = SILVER_BUILD_PASSENGERS
 
+_EARLIER = [f"(FROM {table} WHERE delivered_at < '2024-03-25')" for table in ("checkin", "ticket", "weather_update")]
+_PUBLISHED = {
+    ("passengers_csv", "created_at"): (_EARLIER[0], "checkin", "checkin"),
+    ("passengers_sql", "fecha_actualizacion"): (_EARLIER[1], "ticket", "ticket"),
+    ("passengers_api", "updated_at"): (_EARLIER[2], "weather_update", "weather_update"),
+    ("passengers_cleaned", "created_at"): (silver(*_EARLIER), silver(*_EARLIER), silver()),
+}
+LAKE_CATALOG_TABLES = query(
+    " UNION ALL ".join(
+        f"""SELECT {stage} AS stage, '{name}' AS table_name, {time}::DATE AS row_day, count(*) AS row_count,
+                   count(DISTINCT flight_id) AS flights FROM {rows} GROUP BY row_day"""
+        for (name, time), stages in _PUBLISHED.items()
+        for stage, rows in enumerate(stages, start=1)
+    )
+)
+
 SILVER_ONE_ROW_PER_BOOKING = query(
     """
     SELECT passenger_id, flight_id, coalesce(c.name, t.name) AS name, origin, destination, ticket_id,
@@ -167,6 +183,14 @@ SELECT r.passenger_id, min(other) AS cluster_id, count(DISTINCT other) AS cluste
 FROM reach r JOIN held h ON h.passenger_id = r.other GROUP BY r.passenger_id"""
 
 _CODE = f"translate(trim({{}}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+USUAL_ROUTES = f"""
+    routed AS (
+        SELECT *, {_CODE.format("origin")} AS starts, {_CODE.format("destination")} AS ends
+        FROM checkins WHERE origin IS NOT NULL AND destination IS NOT NULL),
+    usual AS (
+        SELECT flight_id, starts AS usual_origin, ends AS usual_destination FROM routed GROUP BY flight_id, starts, ends
+        QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY count(*) DESC, starts DESC, ends DESC) = 1)"""
+
 FLIGHT_ROUTE_REPAIR = query(
     """
     SELECT flight_id, origin, destination, usual_origin, usual_destination,
@@ -175,11 +199,5 @@ FLIGHT_ROUTE_REPAIR = query(
            count(*) AS checkin_rows
     FROM routed JOIN usual USING (flight_id)
     WHERE origin <> usual_origin OR destination <> usual_destination GROUP BY ALL""",
-    f"""
-    routed AS (
-        SELECT *, {_CODE.format("origin")} AS starts, {_CODE.format("destination")} AS ends
-        FROM checkins WHERE origin IS NOT NULL AND destination IS NOT NULL),
-    usual AS (
-        SELECT flight_id, starts AS usual_origin, ends AS usual_destination FROM routed GROUP BY flight_id, starts, ends
-        QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY count(*) DESC, starts DESC, ends DESC) = 1)""",
+    USUAL_ROUTES,
 )

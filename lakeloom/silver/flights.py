@@ -27,23 +27,37 @@ def flight_routes(checkins: DataFrame) -> DataFrame:
     return greatest_per_key(checkins.select(*columns).where(all_present(columns)).distinct(), ["flight_id"], ROUTE)
 
 
+def _written_routes(checkins: DataFrame) -> DataFrame:
+    """Each flight's routes as written, with their ``checkin_rows`` and the trimmed, upper-case codes ``meant``."""
+    flight_route = ["flight_id", *ROUTE]
+    written = checkins.where(all_present(flight_route)).groupBy(*flight_route).agg(F.count("*").alias("checkin_rows"))
+    return written.withColumn("meant", F.array(*[plain_code(F.col(end)) for end in ROUTE]))
+
+
+def _most_meant(written: DataFrame) -> DataFrame:
+    votes = written.groupBy("flight_id", F.col("meant").alias("usual")).agg(F.sum("checkin_rows").alias("votes"))
+    return greatest_per_key(votes, ["flight_id"], ["votes", "usual"])
+
+
+def usual_routes(checkins: DataFrame) -> DataFrame:
+    """Each flight's route on most check-ins once codes are trimmed and in upper case; a tie goes to the greatest."""
+    ends = [F.col("usual")[place].alias(end) for place, end in enumerate(ROUTE)]
+    return _most_meant(_written_routes(checkins)).select("flight_id", *ends)
+
+
 def route_repairs(checkins: DataFrame) -> DataFrame:
-    """The routes, as written, that differ from their flight's usual route, with that route and the fault.
+    """The routes, as written, that differ from their flight's ``usual_routes``, with that route and the fault.
 
-    The usual route is the one on most check-ins once codes are trimmed and in upper case; a tie goes
-    to the greatest. The ``fault`` is ``spelling``, ``swapped`` or ``other``.
+    The ``fault`` is ``spelling``, ``swapped`` or ``other``.
     """
-    flight_route = ["flight_id", *ROUTE]
-    written = checkins.where(all_present(flight_route)).groupBy(*flight_route).agg(F.count("*").alias("checkin_rows"))
-    written = materialize(written.withColumn("meant", F.array(*[plain_code(F.col(end)) for end in ROUTE])), "routes")
+    written = materialize(_written_routes(checkins), "routes")
     meant, usual = F.col("meant"), F.col("usual")
-    votes = written.groupBy("flight_id", meant.alias("usual")).agg(F.sum("checkin_rows").alias("votes"))
     fault = F.when(meant == usual, "spelling").when(F.reverse(meant) == usual, "swapped").otherwise("other")
     return (
-        lookup(written, greatest_per_key(votes, ["flight_id"], ["votes", "usual"]), ["flight_id"], "inner")
+        lookup(written, _most_meant(written), ["flight_id"], "inner")
         .where(F.array(*ROUTE) != usual)
         .withColumns({"usual_origin": usual[0], "usual_destination": usual[1], "fault": fault})
-        .select(*flight_route, "usual_origin", "usual_destination", "fault", "checkin_rows")
+        .select("flight_id", *ROUTE, "usual_origin", "usual_destination", "fault", "checkin_rows")
     )
 
 

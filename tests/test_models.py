@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from lakeloom.models import expected_sql, predictions, queries
 from lakeloom.models.demand import forecast_checkins
 from lakeloom.operators.conform import timed
+from lakeloom.schemas import CHECKINS, TICKETS
 from lakeloom.sources.extracts import Extracts
-from tests.support import assert_rows, at, paired_by, results_of, run_sql
+from tests.support import assert_rows, at, paired_by, results_of, run_sql, table
 
 FIRST_FORECAST_DAY = date(2024, 3, 11)
 
@@ -134,6 +135,16 @@ def test_the_prices_to_be_predicted_do_not_reach_the_model(spark, odd_dir):
     assert_rows(*[rows.drop("ticket_price") for rows in results])
 
 
+def test_the_no_shows_to_be_predicted_do_not_reach_the_model(spark):
+    sold = [(n, n, n, None, "FL1", None, at("2024-01-01" if n < 40 else "2024-04-01"), None, str(n % 3)) for n in range(80)]
+    tickets, results = table(spark, TICKETS, *sold), []
+    for came in (range(0, 40, 3), [*range(0, 40, 3), *range(40, 80)]):
+        checkins = table(spark, CHECKINS, *[(str(number), None, "FL1") for number in came])
+        results.append(predictions.predict_no_shows(tickets, checkins, queries.END_OF_TRAINING))
+    assert [rows.where("no_show").count() for rows in results] == [40, 0]
+    assert_rows(*[rows.drop("no_show") for rows in results])
+
+
 def test_the_forecast_depends_on_the_history_alone(spark, odd_dir):
     checkins = timed(Extracts(spark, odd_dir).checkins(), "created_at")
     history = checkins.where(F.col("created_at") < at(str(FIRST_FORECAST_DAY)))
