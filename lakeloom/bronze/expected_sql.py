@@ -73,3 +73,13 @@ BRONZE_LOAD_MIXED_HEADERS = query(
         SELECT file_name, {_BY_HEADER}
         FROM (SELECT file_name, lines[1] AS header, unnest(lines[2:]) AS line FROM file_fields))""",
 )
+
+BRONZE_TICKET_DELETIONS = query("""
+SELECT *, ticket_id NOT IN (SELECT ticket_id FROM tickets_snapshot) AS ticket_gone,
+       version_id IN (SELECT version_id FROM current_ticket) AS was_current
+FROM (SELECT *, count(*) AS bronze_rows FROM ticket ANTI JOIN tickets_snapshot USING (version_id) GROUP BY ALL)""")
+
+CSV_DROP_EXPECTED_FILES = """
+SELECT file_name, content IS NOT NULL AS present, strlen(content) AS size_bytes
+FROM (SELECT file_name FROM checkin_files UNION SELECT 'passengers.csv')
+LEFT JOIN (FROM checkin_files WHERE timezone('UTC', delivered_at) <= '2024-02-15 00:05:00') USING (file_name)"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeloom.bronze.table import LOAD_NO, BronzeTable
 from lakeloom.operators.conform import instant_of, newer_than
 from lakeloom.sources.base import Source
+from lakeloom.sources.csv_drop import CsvDrop
 from lakeloom.storage.control_log import LogEntry
 
 logger = logging.getLogger(__name__)
@@ -18,26 +19,28 @@ logger = logging.getLogger(__name__)
 RECOVERED = "recovered"
 
 
-def _write(rows: DataFrame, bronze: BronzeTable, previous: LogEntry, load_no: int | None) -> LogEntry | None:
+def write_load(rows: DataFrame, bronze: BronzeTable, previous: LogEntry, load_no: int | None) -> LogEntry | None:
+    """Write the rows with their load's number, and return the entry that will commit them; None without rows."""
     load_no = previous.entry_no + 1 if load_no is None else load_no
     entry = bronze.write_batch(rows.withColumn(LOAD_NO, F.lit(load_no)), previous)
     return entry and replace(entry, load_no=load_no)
 
 
-def _finish(bronze: BronzeTable, entry: LogEntry | None) -> LogEntry | None:
+def commit_load(bronze: BronzeTable, entry: LogEntry | None, **notes: object) -> LogEntry | None:
+    """Commit what ``write_load`` wrote, if anything, with further attributes of its entry."""
     if entry is None:
         logger.info("Source %s has no new rows.", bronze.source)
     else:
-        bronze.commit(entry)
+        bronze.commit(entry := replace(entry, **notes))
         logger.info("Loaded %d rows of source %s, up to %s.", entry.row_count, bronze.source, entry.mark)
     return entry
 
 
 def stage(source: Source, bronze: BronzeTable, load_no: int | None = None) -> LogEntry | None:
     """The first half of ``load``: write the new rows, which nobody sees until ``bronze.commit``."""
-    previous = bronze.last_entry()
+    previous = bronze.resume()
     rows = newer_than(source.read(bronze.spark, previous.mark), bronze.cursor, previous.mark)
-    return _write(rows, bronze, previous, load_no)
+    return write_load(rows, bronze, previous, load_no)
 
 
 def load(source: Source, bronze: BronzeTable, load_no: int | None = None) -> LogEntry | None:
@@ -50,7 +53,33 @@ def load(source: Source, bronze: BronzeTable, load_no: int | None = None) -> Log
         load_no: the number to put on the rows, such as the scheduler's run number; by default the
             number of the log entry.
     """
-    return _finish(bronze, stage(source, bronze, load_no))
+    return commit_load(bronze, stage(source, bronze, load_no))
+
+
+def load_all(rows: DataFrame, bronze: BronzeTable) -> LogEntry | None:
+    """Append these rows whatever their times, as when a delivery is known to be new."""
+    return commit_load(bronze, write_load(rows, bronze, bronze.resume(), load_no=None))
+
+
+def load_new_files(drop: CsvDrop, bronze: BronzeTable) -> LogEntry | None:
+    """A ``load`` that leaves unopened the files in which it cannot find a row after the mark.
+
+    Each load keeps a list of the files that lay in the drop. All their rows are at or before that
+    load's mark, so they are skipped while they are unchanged and the mark is not set back.
+    """
+    spark, previous = bronze.spark, bronze.resume()
+    history = [previous] if previous.receipt else bronze.log.history(bronze.source)
+    earlier = [entry.receipt for entry in history if entry.receipt and not entry.step and entry.mark <= previous.mark]
+    # Spark lists a folder once, when the frame is made, so the receipt names no file that came later.
+    listing = unread = drop.listing(spark)
+    if earlier:
+        unread = listing.join(spark.read.schema(listing.schema).parquet(earlier[-1]), listing.columns, "left_anti")
+    paths = [file.path for file in unread.select("path").collect()]
+    if not paths:
+        return commit_load(bronze, None)
+    rows = newer_than(drop.read(spark, only=paths), bronze.cursor, previous.mark)
+    entry = write_load(rows, bronze, previous, load_no=None)
+    return commit_load(bronze, entry, receipt=entry and bronze.keep_receipt(listing.coalesce(1))[0])
 
 
 def load_with_lookback(
@@ -61,22 +90,31 @@ def load_with_lookback(
     Each ``identity`` is stored once; rows that share one must be copies. Rows that a plain load
     would have missed are flagged ``recovered``. The mark never goes back.
     """
-    previous = bronze.last_entry()
+    previous = bronze.resume()
     horizon = previous.mark - lookback
     recent = newer_than(source.read(bronze.spark, horizon), bronze.cursor, horizon)
     known = bronze.newer_than(horizon).select(*identity)
     unseen = recent.dropDuplicates(list(identity)).join(known, list(identity), "left_anti").select(*recent.columns)
     rows = unseen.withColumn(RECOVERED, instant_of(unseen, bronze.cursor) <= F.lit(previous.mark))
-    return _finish(bronze, _write(rows, bronze, previous, load_no))
+    return commit_load(bronze, write_load(rows, bronze, previous, load_no))
 
 
-def load_stream_batch(rows: DataFrame, batch_no: int, bronze: BronzeTable) -> LogEntry | None:
-    """Append all rows of a stream's batch, whatever the mark, unless the log has that batch already."""
-    history = bronze.log.history(bronze.source)
-    if any(entry.stream_batch == batch_no for entry in history):
+def load_stream_batch(rows: DataFrame, batch_no: int, bronze: BronzeTable, stream_id: str) -> LogEntry | None:
+    """Append all rows of a stream's batch, whatever the mark, unless the log has that batch already.
+
+    A stream with a new checkpoint has a new id and reads all files again. It is refused while bronze
+    holds rows from another stream, because it would double them.
+    """
+    previous = bronze.resume()
+    history = [previous] if previous.stream_id == stream_id else bronze.log.history(bronze.source)
+    streamed = [entry for entry in history if entry.stream_batch is not None]
+    if any((entry.stream_id, entry.stream_batch) == (stream_id, batch_no) for entry in streamed):
         return None
-    entry = _write(rows, bronze, history[-1], load_no=None)
-    return _finish(bronze, entry and replace(entry, stream_batch=batch_no))
+    if streamed and streamed[-1].stream_id != stream_id and bronze.live_entries():
+        raise RuntimeError(
+            f"Source {bronze.source} was streamed with another checkpoint. Restore it, or rewind to 1970-01-01."
+        )
+    return commit_load(bronze, write_load(rows, bronze, previous, None), stream_batch=batch_no, stream_id=stream_id)
 
 
 def with_load_marks(bronze: BronzeTable) -> DataFrame:

@@ -4,13 +4,16 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.bronze.compaction import compact
+from lakeloom.bronze.corrections import deleted_versions
 from lakeloom.bronze.loading import load, load_with_lookback, stage, with_load_marks
 from lakeloom.bronze.quarantine import load_screened
 from lakeloom.bronze.readiness import readiness
 from lakeloom.bronze.table import LOAD_NO
+from lakeloom.frames import literal_frame
 from lakeloom.functions.times import utc
 from lakeloom.operators.conform import with_instant
 from lakeloom.plans.trials import trial_lake
@@ -22,11 +25,13 @@ from lakeloom.schemas import (
     INT,
     OPTIONAL_CHECKIN_COLUMNS,
     SQL,
+    TEXT,
     TICKETS,
     WEATHER_RECORD,
     layout,
 )
 from lakeloom.sources.base import FrameSource
+from lakeloom.sources.csv_drop import file_presence
 from lakeloom.sources.extracts import Extracts
 from lakeloom.sources.mixed_headers import OTHER_FIELDS, records_of_files
 from lakeloom.sources.web_service import answer_records
@@ -98,3 +103,24 @@ def bronze_load_mixed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     checkins = with_instant(records_of_files(files, CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS), "created_at")
     load(FrameSource(lambda: checkins), bronze)
     return bronze.read().to(checkins.drop("delivered_at", OTHER_FIELDS).schema)
+
+
+def bronze_ticket_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket versions that were loaded but are missing from a later snapshot of the database."""
+    extracts = Extracts(spark, data_dir)
+    return deleted_versions(extracts.tickets(), extracts.tickets_snapshot())
+
+
+def csv_drop_expected_files(
+    spark: SparkSession,
+    data_dir: str,
+    run_start: datetime = utc(2024, 2, 15),
+    grace_seconds: float = 300,
+    also_expected: str = "passengers.csv",
+) -> DataFrame:
+    """Which of all files that are ever delivered lie in the drop when a run's grace period ends."""
+    files = Extracts(spark, data_dir).checkin_files()
+    held = files.where(F.col("delivered_at") <= F.lit(run_start + timedelta(seconds=grace_seconds)))
+    further = literal_frame(spark, layout(file_name=TEXT), [{"file_name": also_expected}])
+    size = F.octet_length("content").cast("long")
+    return file_presence(files.select("file_name").union(further), held.withColumn("size_bytes", size))

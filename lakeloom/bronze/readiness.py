@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -15,12 +16,16 @@ from lakeloom.functions.times import from_micros
 from lakeloom.operators.conform import instant_of
 from lakeloom.schemas import CURSORS, FLAG, INSTANT, LONG, TEXT, layout
 from lakeloom.sources.base import Source, SourceUnavailable
+from lakeloom.sources.database import DatabaseTable
 from lakeloom.storage.control_log import ControlLog
 
 logger = logging.getLogger(__name__)
 
 READINESS = layout(source=TEXT, readable=FLAG, mark=INSTANT, pending_rows=LONG, newest=INSTANT)
 
+# Asking from just before the mark also brings the row that set it, which is the newest if nothing is waiting.
+_OVERLAP = timedelta(seconds=1)
+
 
 def _inspect(name: str, source: Source, log: ControlLog) -> dict[str, object]:
     mark = log.mark(name)
@@ -31,14 +36,16 @@ def _inspect(name: str, source: Source, log: ControlLog) -> dict[str, object]:
 
     try:
         source.check(log.spark)
-        pending, newest = measure(source.read(log.spark, mark))
-        if not pending:
-            # Only without a backlog must the whole source be read to find its newest row.
-            pending, newest = measure(source.read(log.spark))
+        pending, newest = measure(source.read(log.spark, mark - _OVERLAP))
+        newest = from_micros(newest)
+        if newest is None and isinstance(source, DatabaseTable):
+            newest = source.newest(log.spark)
+        elif newest is None:
+            newest = from_micros(measure(source.read(log.spark))[1])
     except (SourceUnavailable, PySparkException, Py4JJavaError) as error:
         logger.warning("Source %s cannot be read: %s", name, error)
         return {"source": name, "readable": False, "mark": mark}
-    return {"source": name, "readable": True, "mark": mark, "pending_rows": pending, "newest": from_micros(newest)}
+    return {"source": name, "readable": True, "mark": mark, "pending_rows": pending, "newest": newest}
 
 
 def readiness(sources: Mapping[str, Source], log: ControlLog) -> DataFrame:

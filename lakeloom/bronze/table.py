@@ -2,18 +2,20 @@
 
 import json
 from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from lakeloom.frames import empty_frame
-from lakeloom.functions.times import from_micros
+from lakeloom.functions.times import from_micros, parse_time_sql
 from lakeloom.operators.conform import instant_of, newer_than, union_evolved
 from lakeloom.storage import files
-from lakeloom.storage.control_log import ControlLog, LogEntry
+from lakeloom.storage.control_log import CORRECTION, REWIND, ControlLog, LogEntry
+from lakeloom.storage.views import parquet_relation, publish_view, quoted
 
 LOAD_NO = "load_no"
 
@@ -32,6 +34,7 @@ class BronzeTable:
         cursor: the source's change-time column, a timestamp or time text.
         empty_schema: the columns to show until the source has delivered.
         inherited: a plain Parquet dataset loaded before this lake. It is only read.
+        view: a catalog name under which any SQL reader sees the rows of the finished loads.
     """
 
     spark: SparkSession
@@ -41,23 +44,50 @@ class BronzeTable:
     cursor: str
     empty_schema: StructType
     inherited: str | None = None
+    view: str | None = None
+
+    @property
+    def receipts_folder(self) -> str:
+        return f"{self.folder}_receipts"
 
     def last_entry(self) -> LogEntry:
         """The entry that holds the current mark."""
-        return self.log.history(self.source)[-1]
+        return self.log.last_entry(self.source)
+
+    def resume(self) -> LogEntry:
+        """``last_entry`` for a writer. What a stopped ``commit`` left undone is finished first."""
+        self.log.share(self.source)
+        self.publish()
+        return self.last_entry()
 
-    def read(self) -> DataFrame:
+    def read(self, entry_column: str | None = None) -> DataFrame:
         """Every row of every finished load, with the ``load_no`` that added it.
 
         Batches may differ in their columns and types; see ``union_evolved``.
+
+        Args:
+            entry_column: a further column, for the number of the entry whose batch holds the row.
         """
-        return self._scan(*self._live(self.log.history(self.source)))
+        return self._scan(*self._live(self.log.history(self.source)), entry_column)
+
+    def live_entries(self) -> list[LogEntry]:
+        """The entries whose batches count."""
+        return self._live(self.log.history(self.source))[0]
 
     def loaded_between(self, after: int, up_to: int) -> DataFrame:
         """The rows added by the log's entries after one number and up to another; inherited rows are entry 0."""
         batches, has_inherited = self._live([e for e in self.log.history(self.source) if e.entry_no <= up_to])
         return self._scan([e for e in batches if e.entry_no > after], has_inherited and _INHERITED_ENTRY > after)
 
+    def touched_between(self, after: int, up_to: int) -> DataFrame | None:
+        """What ``loaded_between`` gives, plus the rows that corrections took out; None if that is not known."""
+        steps = [entry for entry in self.log.history(self.source) if after < entry.entry_no <= up_to]
+        corrections = [entry for entry in steps if entry.step or entry.replaces]
+        if any(entry.step != CORRECTION or max(entry.replaces, default=0) > after for entry in corrections):
+            return None
+        loaded = self._scan([entry for entry in steps if entry not in corrections], with_inherited=False)
+        return union_evolved([loaded, *[self.spark.read.parquet(entry.receipt) for entry in corrections]])
+
     def newer_than(self, time: datetime) -> DataFrame:
         """The rows strictly after a time. Batches that end before it are not opened."""
         batches, has_inherited = self._live(self.log.history(self.source))
@@ -87,31 +117,71 @@ class BronzeTable:
         mark = max(previous.mark, from_micros(written["newest"]) or previous.mark)
         return LogEntry(mark, entry_no, row_count=written["rows"], batch=folder.name, batch_schema=rows.schema.json())
 
+    def keep_receipt(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Store what a step was given beside bronze. Return its folder, for the log, and the rows as read back."""
+        folder = files.NewFolder(self.spark, self.receipts_folder, "receipt").path
+        rows.write.mode("append").parquet(folder)
+        return folder, self.spark.read.schema(rows.schema).parquet(folder)
+
     def commit(self, entry: LogEntry) -> None:
         """Make a written batch visible and move the mark."""
         self.log.record(self.source, entry)
+        self.publish()
+
+    def publish(self) -> None:
+        """Point the ``view``, if there is one, at the batches that count."""
+        if not self.view:
+            return
+        batches, has_inherited = self._live(self.log.history(self.source))
+        schema, layouts = self._scan(batches, has_inherited).schema, self._by_layout(batches)
+        if has_inherited:
+            layouts.append((self.spark.read.parquet(self.inherited).drop(LOAD_NO).schema, [self.inherited.rstrip("/")]))
+        queries = [
+            f"SELECT {', '.join(_column_sql(column, held) for column in schema)} FROM {parquet_relation(folders)}"
+            for held, folders in layouts
+        ]
+        publish_view(self.spark, self.view, self.folder, schema, queries)
+
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        step: str,
+        entries: Collection[int] | None = None,
+        mark: datetime | None = None,
+        receipt: str | None = None,
+    ) -> None:
+        """In one step, replace some batches by a ``change`` of their rows.
+
+        Args:
+            entries: the numbers of those batches' entries, 0 for the inherited rows; by default all.
+            mark: the new mark; by default it stays.
+        """
+        previous = self.resume()
+        batches, has_inherited = self._live(self.log.history(self.source))
+        entries = [_INHERITED_ENTRY, *(e.entry_no for e in batches)] if entries is None else entries
+        rows = self._scan([e for e in batches if e.entry_no in entries], has_inherited and _INHERITED_ENTRY in entries)
+        entry = self.write_batch(change(rows), previous) or LogEntry(previous.mark, previous.entry_no + 1)
+        self.commit(replace(entry, mark=mark or previous.mark, replaces=tuple(entries), step=step, receipt=receipt))
 
     def rewind(self, to: datetime) -> None:
         """Take out the rows after ``to`` and make that time the mark, in one step.
 
         Only batches that reach past ``to`` are rewritten.
         """
-        history = self.log.history(self.source)
-        batches, has_inherited = self._live(history)
-        affected = [entry for entry in batches if entry.mark > to]
-        rows = self._scan(affected, has_inherited)
-        kept = rows.where(F.coalesce(instant_of(rows, self.cursor) <= F.lit(to), F.lit(True)))
-        entry = self.write_batch(kept, history[-1]) or LogEntry(to, history[-1].entry_no + 1)
-        self.commit(replace(entry, mark=to, replaces=(_INHERITED_ENTRY, *(e.entry_no for e in affected))))
+
+        def until_then(rows: DataFrame) -> DataFrame:
+            return rows.where(F.coalesce(instant_of(rows, self.cursor) <= F.lit(to), F.lit(True)))
+
+        affected = [entry.entry_no for entry in self.live_entries() if entry.mark > to]
+        self.rewrite(until_then, REWIND, [_INHERITED_ENTRY, *affected], mark=to)
 
     def unused_folders(self) -> list[str]:
         """Folders that no reader needs: batches of stopped loads, and those replaced by a rewind.
 
         Nothing here removes them; that is left to the storage's retention policy.
         """
-        history = self.log.history(self.source)
-        live = {entry.batch for entry in self._live(history)[0]}
-        running = f"batch-{history[-1].entry_no + 1:08d}"
+        live = {entry.batch for entry in self.live_entries()}
+        running = f"batch-{self.last_entry().entry_no + 1:08d}"
         names = files.child_names(self.spark, self.folder)
         return [f"{self.folder}/{n}" for n in names if n.startswith("batch-") and n < running and n not in live]
 
@@ -121,16 +191,33 @@ class BronzeTable:
         batches = [entry for entry in history if entry.batch and entry.entry_no not in replaced]
         return batches, self.inherited is not None and _INHERITED_ENTRY not in replaced
 
-    def _scan(self, batches: list[LogEntry], with_inherited: bool) -> DataFrame:
-        paths_by_schema = defaultdict(list)
+    def _by_layout(self, batches: list[LogEntry]) -> list[tuple[StructType, list[str]]]:
+        folders = defaultdict(list)
         for entry in batches:
-            paths_by_schema[entry.batch_schema].append(f"{self.folder}/{entry.batch}")
+            folders[entry.batch_schema].append(f"{self.folder}/{entry.batch}")
+        return [(StructType.fromJson(json.loads(schema)), paths) for schema, paths in folders.items()]
+
+    def _scan(self, batches: list[LogEntry], with_inherited: bool, entry_column: str | None = None) -> DataFrame:
+        def numbered(rows: DataFrame, entry_no: str) -> DataFrame:
+            return rows.withColumn(entry_column, F.expr(entry_no).cast("int")) if entry_column else rows
+
+        from_folder_name = "regexp_extract(_metadata.file_path, '/batch-([0-9]+)-[^/]+/[^/]+$')"
         scans = [
-            self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
-            for schema, paths in paths_by_schema.items()
+            numbered(self.spark.read.schema(schema).parquet(*folders), from_folder_name)
+            for schema, folders in self._by_layout(batches)
         ]
-        if with_inherited:
-            scans.append(self.spark.read.parquet(self.inherited).withColumn(LOAD_NO, F.lit(0)))
-        if not scans:
-            return empty_frame(self.spark, self.empty_schema).withColumn(LOAD_NO, F.lit(0))
+        if with_inherited or not scans:
+            rows = self.spark.read.parquet(self.inherited) if with_inherited else empty_frame(self.spark, self.empty_schema)
+            scans.append(numbered(rows.withColumn(LOAD_NO, F.lit(0)), str(_INHERITED_ENTRY)))
         return union_evolved(scans)
+
+
+def _column_sql(column: StructField, held: StructType) -> str:
+    """SQL that gives batches of one layout a column as ``union_evolved`` does."""
+    name, kind = quoted(column.name), column.dataType.simpleString()
+    if column.name not in held.names:
+        return f"CAST({0 if column.name == LOAD_NO else 'NULL'} AS {kind}) AS {name}"
+    if held[column.name].dataType.simpleString() == kind:
+        return name
+    is_time = isinstance(column.dataType, TimestampType)
+    return f"{parse_time_sql(name) if is_time else f'CAST({name} AS {kind})'} AS {name}"

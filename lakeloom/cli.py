@@ -46,6 +46,7 @@ _JOBS = {
     jobs.daily_run: {"--incremental": {"action": "store_true"}},
     jobs.check_sources: {},
     jobs.report_readiness: {},
+    jobs.list_expected_files: {},
     jobs.list_faulty_files: {},
     jobs.load_checkins: {},
     jobs.load_screened_checkins: {},
@@ -53,17 +54,21 @@ _JOBS = {
     jobs.load_tickets: {},
     jobs.backfill_tickets: {"--lookback-hours": {"type": float, "default": 72}},
     jobs.load_weather: {},
+    jobs.replay_weather: {},
+    jobs.list_deleted_tickets: {},
+    jobs.correct_tickets: {},
     jobs.audit_bronze: _SOURCE,
     jobs.rewind: {**_SOURCE, "--to": {"type": _instant, "required": True}},
     jobs.compact_checkins: {},
-    jobs.rebuild_silver: {},
+    jobs.publish_layers: {},
+    upkeep.rebuild_silver: {},
     upkeep.refresh_silver: {},
     jobs.rebuild_bookings: {},
     upkeep.update_current_tickets: {},
     upkeep.update_ticket_history: {},
     upkeep.update_passenger_master: {},
     upkeep.update_route_sketches: {},
-    jobs.export_gold: {},
+    jobs.export_gold: {"--first-open-day": {"type": date.fromisoformat}},
     jobs.append_gold: {"--first-open-day": _DAY, "--from-bronze": {"action": "store_true"}},
     jobs.refresh_gold: {},
     jobs.declare_gold: {},

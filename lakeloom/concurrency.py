@@ -12,6 +12,6 @@ T = TypeVar("T")
 
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """The results of the steps. All are left to finish before the first failure is raised."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -47,6 +47,14 @@ def parse_time(text: Column | str) -> Column:
     return F.when(text.rlike(_TIME_TEXT), F.concat(text, ending).try_cast("timestamp"))
 
 
+def parse_time_sql(column: str) -> str:
+    """``parse_time`` as SQL, for catalog views."""
+    text = f"trim({column})"
+    has_zone = f"endswith({text}, 'Z') OR substring({text}, -6, 1) IN ('+', '-')"
+    ending = f"CASE WHEN octet_length({text}) = 10 THEN 'T00:00:00Z' WHEN {has_zone} THEN '' ELSE 'Z' END"
+    return f"CASE WHEN {text} RLIKE r'{_TIME_TEXT}' THEN try_cast({text} || {ending} AS TIMESTAMP) END"
+
+
 def period_number(instant: Column | str, length: timedelta) -> Column:
     """Which period of ``length`` holds the instant, counting from 0 at the epoch."""
     elapsed, step = F.unix_micros(instant), F.lit(micros(length))

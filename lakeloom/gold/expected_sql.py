@@ -56,3 +56,11 @@ FROM (SELECT *,
              CASE WHEN passenger_id IS NOT NULL AND flight_id IS NOT NULL THEN [passenger_id, flight_id] END AS booking
       FROM {gold(silver())})
 GROUP BY fecha""")
+
+LAKE_APPLY_TICKET_CORRECTIONS = query(
+    f"""
+    SELECT * EXCLUDE (is_new), count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (is_new) AS rows_after
+    FROM (SELECT *, false AS is_new FROM {gold(silver())} UNION ALL SELECT *, true FROM {gold(silver(tickets="later"))})
+    GROUP BY ALL HAVING rows_before <> rows_after""",
+    "later AS (SELECT * REPLACE (timezone('UTC', fecha_actualizacion) AS fecha_actualizacion) FROM tickets_snapshot)",
+)

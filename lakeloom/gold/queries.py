@@ -11,8 +11,11 @@ from lakeloom.gold import publishing
 from lakeloom.gold.summaries import daily_summary
 from lakeloom.gold.tables import DECLARED_PASSENGER_SUMMARY, FLIGHT_STATS, PASSENGER_SUMMARY
 from lakeloom.plans import jobs
+from lakeloom.plans.lake import Lake
 from lakeloom.plans.trials import trial_lake, write_trial_config
-from lakeloom.silver.passengers import build_silver
+from lakeloom.schemas import SQL
+from lakeloom.silver.passengers import UnbuiltSilver, build_silver
+from lakeloom.sources.base import FrameSource
 from lakeloom.sources.extracts import Extracts
 
 MONTH_ENDS = (utc(2024, 2, 1), utc(2024, 3, 1), utc(2024, 4, 1))
@@ -45,8 +48,8 @@ def gold_append_new_days(spark: SparkSession, data_dir: str, cutoffs: Sequence[d
     """``passenger_summary`` after closing the days before each cut-off with what had arrived by then."""
     extracts, lake = Extracts(spark, data_dir), trial_lake(spark)
     for cutoff in cutoffs:
-        silver = build_silver(*extracts.before(cutoff).sources())
-        publishing.append_closed_days(lake.warehouse, lake.progress_of(lake.folders["gold"]), silver, cutoff.date())
+        silver = UnbuiltSilver(*extracts.before(cutoff).sources())
+        publishing.append_closed_days(lake.warehouse, lake.gold_progress, silver, cutoff.date())
     return lake.warehouse.read(PASSENGER_SUMMARY)
 
 
@@ -64,3 +67,13 @@ def gold_refresh_changed_days(spark: SparkSession, data_dir: str, built_at: date
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, passengers, flights and bookings behind each day of ``passenger_summary``."""
     return daily_summary(*Extracts(spark, data_dir).sources())
+
+
+def lake_apply_ticket_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How gold changes when a later snapshot of the tickets is carried through stored bronze, silver and gold."""
+    extracts = Extracts(spark, data_dir)
+    config_path = write_trial_config(spark, inherited=extracts.source_paths())
+    lake = Lake.from_config(spark, config_path, given_sources={SQL: FrameSource(extracts.tickets_snapshot)})
+    jobs.rebuild_silver(lake)
+    jobs.export_gold(lake)
+    return jobs.correct_tickets(lake)

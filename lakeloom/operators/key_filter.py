@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.frames import same_keys
 from lakeloom.operators.hot_keys import is_small
 from lakeloom.storage.scratch import materialize
 
@@ -67,3 +68,29 @@ class KeyFilter:
 def narrow(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows of ``table`` whose key occurs in ``batch``; a key's rows stay or go together."""
     return table if is_small(table) else KeyFilter.of(batch, keys).inside(table)
+
+
+def set_apart(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` that need an exact join with ``batch``, and those that surely have none of its keys.
+
+    A batch that is small enough to broadcast needs no bitmap, and is joined with all rows.
+    """
+    if is_small(batch):
+        return table, table.where(F.lit(False))
+    bitmap = KeyFilter.of(batch, keys)
+    return bitmap.inside(table), bitmap.outside(table)
+
+
+def _match_exactly(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return table.alias("table").join(batch.alias("batch"), same_keys("table", "batch", keys), how)
+
+
+def with_keys_of(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows of ``table`` whose key, null included, occurs in ``batch``, at any size."""
+    return _match_exactly(set_apart(table, batch, keys)[0], batch, keys, "left_semi")
+
+
+def without_keys_of(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the other rows."""
+    doubtful, safe = set_apart(table, batch, keys)
+    return _match_exactly(doubtful, batch, keys, "left_anti").unionByName(safe)

@@ -9,39 +9,56 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeloom.bronze.compaction import compact
-from lakeloom.bronze.loading import load, load_with_lookback
+from lakeloom.bronze.corrections import correct, deleted_versions
+from lakeloom.bronze.loading import load, load_new_files, load_with_lookback
 from lakeloom.bronze.quarantine import load_screened
+from lakeloom.bronze.raw_answers import load_answers, replay
 from lakeloom.bronze.readiness import readiness
 from lakeloom.concurrency import run_together
+from lakeloom.frames import union_all
+from lakeloom.functions.times import utc_day
 from lakeloom.gold import publishing
 from lakeloom.gold.summaries import flight_stats
-from lakeloom.gold.tables import FLIGHT_STATS
+from lakeloom.gold.tables import DECLARED_PASSENGER_SUMMARY, FLIGHT_STATS
+from lakeloom.operators.conform import instant_of
 from lakeloom.plans.lake import SOURCE_NAMES, Lake
-from lakeloom.plans.upkeep import refresh_silver
+from lakeloom.plans.upkeep import rebuild_silver, refresh_silver
 from lakeloom.quality.raw_inputs import validate_files
 from lakeloom.quality.reconciliation import audit_days
 from lakeloom.schemas import API, CSV, CURSORS, SQL
 from lakeloom.silver.bookings import build_bookings
-from lakeloom.silver.passengers import build_silver
+from lakeloom.silver.passengers import UnbuiltSilver
+from lakeloom.sources.csv_drop import CsvDrop
+from lakeloom.sources.web_service import WebService
 from lakeloom.storage import files, versioned_table
 
 logger = logging.getLogger(__name__)
 
+# The sources whose loads keep a receipt of what they were given.
+_LOADERS = {CsvDrop: load_new_files, WebService: load_answers}
+
 
 def check_sources(lake: Lake) -> None:
-    """Fail unless all three sources can be reached."""
+    """Fail unless all three sources can be reached and the drop holds its expected files."""
     run_together(lake.spark, [partial(lake.source(name).check, lake.spark) for name in SOURCE_NAMES])
 
 
 def report_readiness(lake: Lake) -> DataFrame:
     """Show whether each source is readable, with its mark and its backlog."""
     sources = {name: lake.source(name) for name in SOURCE_NAMES}
-    sources[API] = replace(sources[API], tolerate_failures=True, failures_folder=None)
+    if isinstance(sources[API], WebService):
+        sources[API] = replace(sources[API], tolerate_failures=True, failures_folder=None)
     return readiness(sources, lake.log)
 
 
+def list_expected_files(lake: Lake) -> DataFrame:
+    """Show which of its expected files the CSV drop holds."""
+    return lake.source(CSV).presence(lake.spark)
+
+
 def list_faulty_files(lake: Lake) -> DataFrame:
     """Show the files of the CSV drop that have an unusual header, ragged lines or a twin."""
     verdicts = validate_files(lake.source(CSV).whole_files(lake.spark))
@@ -50,7 +67,7 @@ def list_faulty_files(lake: Lake) -> DataFrame:
 
 def load_checkins(lake: Lake) -> None:
     """Load the new check-ins from the CSV drop into bronze."""
-    load(lake.source(CSV), lake.bronze(CSV))
+    _load(lake, CSV)
 
 
 def load_screened_checkins(lake: Lake) -> None:
@@ -60,7 +77,7 @@ def load_screened_checkins(lake: Lake) -> None:
 
 def load_tickets(lake: Lake) -> None:
     """Load the changed ticket versions from the database into bronze."""
-    load(lake.source(SQL), lake.bronze(SQL))
+    _load(lake, SQL)
 
 
 def backfill_tickets(lake: Lake, lookback_hours: float) -> None:
@@ -69,8 +86,33 @@ def backfill_tickets(lake: Lake, lookback_hours: float) -> None:
 
 
 def load_weather(lake: Lake) -> None:
-    """Load the new weather updates from the web service into bronze."""
-    load(lake.source(API), lake.bronze(API))
+    """Load the new weather updates from the web service into bronze, and keep its raw answers."""
+    _load(lake, API)
+
+
+def replay_weather(lake: Lake) -> None:
+    """Rebuild bronze weather from the raw answers, with the fields that are declared now."""
+    replay(lake.bronze(API), lake.source(API).schema)
+
+
+def list_deleted_tickets(lake: Lake) -> DataFrame:
+    """Show the ticket versions that bronze holds but the database no longer does."""
+    return deleted_versions(lake.bronze(SQL).read(), lake.source(SQL).read(lake.spark))
+
+
+def correct_tickets(lake: Lake) -> DataFrame:
+    """Carry the database's deletions and edits in place through bronze, silver and gold.
+
+    Shows the gold rows whose number changed. Each layer catches up with the one before it, so a
+    stopped correction finishes when it is started again.
+    """
+    warehouse = lake.warehouse
+    refresh_silver(lake)
+    correct(lake.bronze(SQL), lake.source(SQL).read(lake.spark), "version_id")
+    refresh_silver(lake)
+    changes = publishing.pending_changes(warehouse, _built_silver(lake))
+    refresh_gold(lake)
+    return changes
 
 
 def audit_bronze(lake: Lake, source: str) -> DataFrame:
@@ -89,9 +131,26 @@ def compact_checkins(lake: Lake) -> None:
     compact(lake.bronze(CSV).read(), lake.compacted_folder)
 
 
-def rebuild_silver(lake: Lake) -> None:
-    """Overwrite the silver passenger table from all of bronze."""
-    lake.silver.overwrite(build_silver(*lake.bronze_rows()))
+def publish_layers(lake: Lake) -> None:
+    """Publish bronze and silver as views now. From then on every load and rebuild does so itself."""
+    if lake.catalog is None:
+        raise ValueError("The configuration names no catalog database for the views.")
+    for table in (*map(lake.bronze, SOURCE_NAMES), lake.silver):
+        table.publish()
+
+
+def count_published(lake: Lake) -> DataFrame:
+    """Show the rows and flights per day that other tools see under the names of bronze and silver."""
+    if lake.catalog is None:
+        raise ValueError("The configuration names no catalog database for the views.")
+    times = {lake.bronze(name).view: CURSORS[name] for name in SOURCE_NAMES} | {lake.silver.view: "created_at"}
+
+    def dated(view: str) -> DataFrame:
+        rows, name = lake.spark.table(view), F.lit(view.rpartition(".")[2]).alias("table_name")
+        return rows.select(name, utc_day(instant_of(rows, times[view])).alias("row_day"), "flight_id")
+
+    days = union_all(map(dated, times)).groupBy("table_name", "row_day")
+    return days.agg(F.count("*").alias("row_count"), F.count_distinct("flight_id").alias("flights"))
 
 
 def rebuild_bookings(lake: Lake) -> None:
@@ -99,31 +158,37 @@ def rebuild_bookings(lake: Lake) -> None:
     lake.bookings.overwrite(build_bookings(*lake.bronze_rows()))
 
 
-def export_gold(lake: Lake) -> None:
-    """Replace passenger_summary by stored silver, partitioned by day."""
-    publishing.export(lake.destination, _built_silver(lake))
+def export_gold(lake: Lake, first_open_day: date | None = None) -> None:
+    """Replace passenger_summary by stored silver, partitioned by day.
+
+    Args:
+        first_open_day: export only the days before this one, so that appends can take over from there.
+    """
+    publishing.export(lake.destination, _built_silver(lake), lake.gold_progress, first_open_day)
 
 
 def append_gold(lake: Lake, first_open_day: date, from_bronze: bool = False) -> None:
     """Add to passenger_summary the days that have closed since the last time.
 
     Args:
-        from_bronze: merge bronze on the way, so that only those days are written and silver need not be.
+        from_bronze: merge bronze on the way, so that only those days are joined and silver need not be stored.
     """
-    silver = build_silver(*lake.bronze_rows()) if from_bronze else _built_silver(lake)
-    progress = lake.progress_of(lake.folders["gold"])
-    publishing.append_closed_days(lake.destination, progress, silver, first_open_day)
+    silver = UnbuiltSilver(*lake.bronze_rows()) if from_bronze else _built_silver(lake)
+    publishing.append_closed_days(lake.destination, lake.gold_progress, silver, first_open_day)
 
 
 def refresh_gold(lake: Lake) -> DataFrame:
     """Rewrite only the days of passenger_summary that differ from stored silver."""
-    return publishing.refresh_changed_days(lake.warehouse, _built_silver(lake))
+    return publishing.refresh_changed_days(lake.warehouse, _built_silver(lake), lake.gold_progress)
 
 
 def declare_gold(lake: Lake) -> None:
-    """Create or replace the two declared tables, and fill passenger_summary from stored silver."""
-    publishing.define_tables(lake.destination)
-    publishing.fill_declared(lake.destination, lake.silver.read())
+    """Create or replace the two declared tables, and fill passenger_summary from stored silver.
+
+    The old passenger_summary stays until the new one is complete.
+    """
+    lake.destination.replace(DECLARED_PASSENGER_SUMMARY, publishing.with_day(_built_silver(lake), "flight_date"))
+    lake.destination.define(FLIGHT_STATS)
 
 
 def fill_flight_stats(lake: Lake, processed_at: datetime | None = None) -> None:
@@ -139,6 +204,7 @@ def list_unused(lake: Lake) -> list[str]:
     tables = [lake.quarantine.folder, lake.compacted_folder, *children(lake.folders["silver"])]
     tables += [table for stream in children(lake.streams_folder) for table in children(stream)]
     unused = [folder for table in tables for folder in versioned_table.unused_folders(lake.spark, table)]
+    unused += [] if lake.connector else lake.warehouse.unused_folders()
     return unused + [folder for name in SOURCE_NAMES for folder in lake.bronze(name).unused_folders()]
 
 
@@ -165,6 +231,11 @@ def run(spark: SparkSession, job: Callable[[Lake], object], config_path: str, **
     return lake
 
 
+def _load(lake: Lake, name: str) -> None:
+    source = lake.source(name)
+    _LOADERS.get(type(source), load)(source, lake.bronze(name))
+
+
 def _built_silver(lake: Lake) -> DataFrame:
     """Stored silver. A missing one must not pass for an empty one, or it would wipe gold."""
     if lake.silver.latest_version() < 0:

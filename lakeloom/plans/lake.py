@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from lakeloom.reports.routes import ROUTE_DAY_SKETCHES
 from lakeloom.schemas import API, CSV, CURSORS, SQL
 from lakeloom.silver.bookings import BOOKINGS
 from lakeloom.silver.master import MASTER
-from lakeloom.silver.passengers import SILVER, Sources
+from lakeloom.silver.passengers import SILVER, SILVER_GROUPS, Sources
 from lakeloom.silver.tickets import HISTORY, HISTORY_KEYS
 from lakeloom.sources.base import Source
 from lakeloom.sources.csv_drop import CsvDrop
@@ -25,13 +25,14 @@ from lakeloom.sources.database import DatabaseTable
 from lakeloom.sources.web_service import HttpTransport, Transport, WebService
 from lakeloom.storage import files
 from lakeloom.storage.control_log import ControlLog
+from lakeloom.storage.control_table import ControlTable
 from lakeloom.storage.versioned_table import VersionedTable
 from lakeloom.storage.warehouse import Connector, Destination, Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
 SOURCE_NAMES = (CSV, SQL, API)
 
-_DECLARED = {CSV: schemas.LOADED_CHECKINS, SQL: schemas.TICKETS, API: schemas.WEATHER_RECORD}
+_DECLARED = {CSV: schemas.LOADED_CHECKINS, SQL: schemas.TICKETS, API: schemas.LOADED_WEATHER}
 
 
 def _resolve_secret(setting: dict[str, Any]) -> Any:
@@ -41,22 +42,25 @@ def _resolve_secret(setting: dict[str, Any]) -> Any:
 
 @dataclass(frozen=True)
 class Lake:
-    """All attributes but ``spark`` and ``transport`` are keys of the configuration file.
+    """All attributes but ``spark``, ``transport`` and ``given_sources`` are keys of the configuration file.
 
     Attributes:
         folders: where the ``bronze``, ``silver`` and ``gold`` layers are kept.
         dataset: the warehouse dataset.
         sources: the arguments of ``CsvDrop``, ``DatabaseTable`` and ``WebService``, under ``csv``,
-            ``sql`` and ``api``.
+            ``sql`` and ``api``. The service's ``schema`` is written as in SQL.
         http: the arguments of the ``HttpTransport`` by which the web service is asked.
         inherited: Parquet datasets from before this lake, read in place: a ``control_log``, and
             bronze rows under each source's name.
         landing: for the streams, the folders in which ticket versions (``sql``) and weather updates
             (``api``) arrive as Parquet files.
         connector: the arguments of a ``Connector`` to publish through, instead of the catalog.
+        control_table: keep the marks in the dataset's table ``control_ingesta``, for other tools too.
+        catalog: a database in which bronze and silver are kept published as views.
         flight_delays: a Parquet dataset of delay reports, for ``flight_stats``.
         retry_delay_seconds: how long the daily run waits before it retries a step.
         transport: another way to reach the web service, in place of ``http``.
+        given_sources: ready-made sources, in place of configured ones.
     """
 
     spark: SparkSession
@@ -67,15 +71,20 @@ class Lake:
     inherited: Mapping[str, str] = field(default_factory=dict)
     landing: Mapping[str, str] = field(default_factory=dict)
     connector: Mapping[str, Any] | None = field(default=None, repr=False)
+    control_table: bool = False
+    catalog: str | None = None
     flight_delays: str | None = None
     retry_delay_seconds: float = 300
     transport: Transport | None = None
+    given_sources: Mapping[str, Source] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if set(self.folders) != set(LAYERS):
             raise ValueError(f"folders must name exactly {', '.join(LAYERS)}.")
         if unknown := {*self.sources, *self.landing, *self.inherited} - {*SOURCE_NAMES, "control_log"}:
             raise ValueError(f"Unknown sources: {', '.join(sorted(unknown))}.")
+        if self.control_table and "control_log" in self.inherited:
+            raise ValueError("With control_table, earlier marks belong in that table and cannot be inherited.")
 
     @classmethod
     def from_config(cls, spark: SparkSession, path: str, **overrides: Any) -> Self:
@@ -84,7 +93,12 @@ class Lake:
 
     @property
     def log(self) -> ControlLog:
-        return ControlLog(self.spark, f"{self.folders['bronze']}/control_log", self.inherited.get("control_log"))
+        folder, shared = f"{self.folders['bronze']}/control_log", self.control_table and ControlTable(self.destination)
+        return ControlLog(self.spark, folder, self.inherited.get("control_log"), shared or None)
+
+    @property
+    def gold_progress(self) -> ControlLog:
+        return self.progress_of(self.folders["gold"])
 
     @property
     def compacted_folder(self) -> str:
@@ -100,7 +114,8 @@ class Lake:
 
     @property
     def silver(self) -> VersionedTable:
-        return self._table("silver", "passengers_cleaned", SILVER)
+        name = "passengers_cleaned"
+        return replace(self._table("silver", name, SILVER), groups=SILVER_GROUPS, view=self._view(name))
 
     @property
     def bookings(self) -> VersionedTable:
@@ -140,8 +155,9 @@ class Lake:
 
     def bronze(self, name: str) -> BronzeTable:
         """The bronze table of one source."""
-        folder = f"{self.folders['bronze']}/passengers_{name}"
-        return BronzeTable(self.spark, folder, self.log, name, CURSORS[name], _DECLARED[name], self.inherited.get(name))
+        table, inherited = f"passengers_{name}", self.inherited.get(name)
+        folder, view = f"{self.folders['bronze']}/{table}", self._view(table)
+        return BronzeTable(self.spark, folder, self.log, name, CURSORS[name], _DECLARED[name], inherited, view)
 
     def bronze_rows(self) -> Sources:
         """All loaded check-ins, tickets and weather. A source that never delivered is empty."""
@@ -149,10 +165,14 @@ class Lake:
 
     def source(self, name: str) -> Source:
         """One of the configured sources."""
+        if name in self.given_sources:
+            return self.given_sources[name]
         if name not in self.sources:
             raise ValueError(f"The configuration has no source {name!r}.")
         if name == API:
             settings = {"failures_folder": f"{self.folders['bronze']}/failed_answers", **self.sources[name]}
+            if "schema" in settings:
+                settings["schema"] = StructType.fromDDL(settings["schema"])
             return WebService(**settings, transport=self.transport or HttpTransport(**self.http))
         return {CSV: CsvDrop, SQL: DatabaseTable}[name](**self.sources[name])
 
@@ -170,5 +190,8 @@ class Lake:
             return empty_frame(self.spark, schemas.FLIGHT_DELAYS)
         return self.spark.read.parquet(self.flight_delays)
 
+    def _view(self, table: str) -> str | None:
+        return self.catalog and f"{self.catalog}.{table}"
+
     def _table(self, layer: str, name: str, schema: StructType, *keys: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folders[layer]}/{name}", schema, keys)

@@ -27,7 +27,7 @@ def stream_checkins(lake: Lake, every_seconds: int | None = None) -> None:
     This takes the place of ``load_checkins``. It does not know which files that job has read.
     """
     sink = StreamSink(f"{lake.folders['bronze']}/checkin_stream", every_seconds)
-    checkins.load_as_they_land(lake.stream(CSV), lake.bronze(CSV), sink)
+    checkins.load_as_they_land(lake.source(CSV), lake.bronze(CSV), sink)
 
 
 def run_stream(lake: Lake, name: str, every_seconds: int | None = None) -> None:

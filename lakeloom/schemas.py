@@ -68,6 +68,7 @@ _WEATHER_FIELDS = {
 }
 WEATHER = layout(**_WEATHER_FIELDS, delivered_at=INSTANT)
 WEATHER_RECORD = layout(**_WEATHER_FIELDS, forecast=FLAG)
+LOADED_WEATHER = layout(**_WEATHER_FIELDS, forecast=FLAG, response_id=LONG, record_no=INT)
 
 CHECKIN_FILES = layout(file_name=TEXT, content=TEXT, delivered_at=INSTANT)
 WEATHER_RESPONSES = layout(response_id=LONG, http_status=INT, body=TEXT, delivered_at=INSTANT)

@@ -11,6 +11,14 @@ _AT_START = {
     "spark.ui.enabled": "false",
 }
 
+# The streams accept rows however late, so their state must not live on the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
@@ -19,17 +27,13 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting once the measured partitions of a join side are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The streams accept rows however late, so their state must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE,
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``TUNING`` to a session, except where the cluster or the user has chosen a value."""
-    for key, value in TUNING.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+    """Apply settings to a session, except where the cluster or the user has chosen a value."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,12 +1,16 @@
 """The silver passenger table: check-ins merged with tickets, with each flight's weather."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators.conform import conform
-from lakeloom.operators.joins import enrich, reconcile
-from lakeloom.operators.key_filter import KeyFilter
+from lakeloom.frames import union_all
+from lakeloom.operators.conform import conform, with_instant
+from lakeloom.operators.joins import enrich, lookup, reconcile
+from lakeloom.operators.key_filter import narrow, with_keys_of
 from lakeloom.schemas import BOOKING, DOUBLE, INSTANT, TEXT, layout
+from lakeloom.storage.scratch import materialize
 from lakeloom.storage.versioned_table import VersionedTable
 
 CHECKIN_COLUMNS = layout(
@@ -30,6 +34,10 @@ SILVER = layout(
     updated_at=INSTANT,
 )
 
+# The smallest part of silver that can be rebuilt alone is a passenger or, as rows without an id never
+# pair, the id-less rows of one flight.
+SILVER_GROUPS = ("passenger_id", "if(passenger_id IS NULL, flight_id, NULL)")
+
 Sources = tuple[DataFrame, DataFrame, DataFrame]
 
 
@@ -76,12 +84,37 @@ def build_silver(checkins: DataFrame, tickets: DataFrame, weather: DataFrame) ->
     return _merged_with_weather(*_conformed(checkins, tickets, weather))
 
 
+@dataclass(frozen=True)
+class UnbuiltSilver:
+    """Bronze, from which only the silver rows of some stretch of time are wanted."""
+
+    checkins: DataFrame
+    tickets: DataFrame
+    weather: DataFrame
+
+    def where(self, is_wanted: Column) -> DataFrame:
+        """``build_silver(...).where(is_wanted)`` for a condition on ``created_at``, which is applied before the joins.
+
+        A pair has its check-in's time or, if that has none, its ticket's. A ticket stands alone only if
+        its passenger has no check-in at any time, which the ids alone decide.
+        """
+        timed = with_instant(self.checkins, "created_at").where(is_wanted | F.isnull("created_at"))
+        checkins, tickets, weather = _conformed(timed, self.tickets, self.weather)
+        partners = narrow(tickets, checkins, ["passenger_id"])
+        paired = merge_by_passenger(checkins, partners, "left").where(is_wanted)
+
+        sold = tickets.where(is_wanted)
+        checked_in = narrow(conform_checkins(self.checkins).select("passenger_id"), sold, ["passenger_id"]).distinct()
+        merged = union_all([paired, lookup(sold, checked_in, ["passenger_id"], "left_anti")])
+        return enrich(merged, weather, ["flight_id"], like=_bookings(checkins, sold)).select(*SILVER.names)
+
+
 def refresh_silver(silver: VersionedTable, bronze: Sources, increment: Sources) -> None:
     """Bring stored silver up to date by rebuilding only what an increment touches.
 
     Touched are the passengers with a new check-in or ticket row, and those on a flight with new
-    weather. Their rows are rebuilt from bronze and not added to, so a repeat changes nothing. All
-    other rows are carried over without a join or a shuffle.
+    weather. Their rows are rebuilt from bronze and not added to, so a repeat changes nothing. Only
+    they are written; stored silver is not even read.
 
     Args:
         bronze: all check-ins, tickets and weather, the increment included.
@@ -89,12 +122,14 @@ def refresh_silver(silver: VersionedTable, bronze: Sources, increment: Sources)
     """
     checkins, tickets, weather = _conformed(*bronze)
     new_checkins, new_tickets, new_weather = _conformed(*increment)
-    under_new_weather = KeyFilter.of(new_weather.dropna(subset="flight_id"), ["flight_id"])
-    changed = _bookings(new_checkins, new_tickets).union(under_new_weather.inside(_bookings(checkins, tickets)))
-
-    # The smallest part that can be rebuilt alone is a passenger or, as rows without an id never
-    # pair, the id-less rows of one flight.
-    unit = ["passenger_id", F.when(F.isnull("passenger_id"), F.col("flight_id"))]
-    touched = KeyFilter.of(changed, unit).stored()
-    rebuilt = _merged_with_weather(touched.inside(checkins), touched.inside(tickets), weather)
-    silver.overwrite(touched.outside(silver.read()).unionByName(rebuilt))
+    flights = new_weather.select("flight_id").dropna().distinct()
+    changed = _bookings(new_checkins, new_tickets).union(with_keys_of(_bookings(checkins, tickets), flights, ["flight_id"]))
+
+    group = ["passenger_id", "_flight"]
+
+    def with_group(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_flight", F.expr(SILVER_GROUPS[1]))
+
+    touched = materialize(with_group(changed).select(*group).distinct(), "touched")
+    own_rows = [with_keys_of(with_group(rows), touched, group).drop("_flight") for rows in (checkins, tickets)]
+    silver.replace_groups(touched.toDF(*BOOKING), _merged_with_weather(*own_rows, weather))

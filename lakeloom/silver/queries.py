@@ -2,18 +2,26 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeloom.bronze.loading import load_all
+from lakeloom.concurrency import run_together
+from lakeloom.frames import union_all
 from lakeloom.functions.times import utc
 from lakeloom.plans import jobs
+from lakeloom.plans.lake import SOURCE_NAMES
 from lakeloom.plans.trials import trial_lake, write_trial_config
 from lakeloom.schemas import SQL
 from lakeloom.silver import bookings, flights, identity, master, tickets
 from lakeloom.silver.exchanges import exchange_chains
 from lakeloom.silver.passengers import build_silver, refresh_silver
 from lakeloom.sources.extracts import Extracts
-from lakeloom.storage.control_log import latest_mark
+from lakeloom.storage.control_table import latest_mark
+from lakeloom.storage.scratch import materialize
 
 MID_FEBRUARY = utc(2024, 2, 15)
 
@@ -33,6 +41,29 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str, built_at: dat
     return silver.read()
 
 
+def lake_catalog_tables(spark: SparkSession, data_dir: str, built_at: datetime = utc(2024, 3, 25)) -> DataFrame:
+    """What the published names show after a first build, after more loads and a stopped rebuild, and after a rebuild."""
+    lake, stages = trial_lake(spark, catalog=f"layers_{uuid4().hex}"), []
+
+    def load_delivery(delivery: Extracts) -> None:
+        loads = [partial(load_all, rows, lake.bronze(name)) for name, rows in zip(SOURCE_NAMES, delivery.sources())]
+        run_together(spark, loads)
+
+    def look() -> None:
+        stages.append(materialize(jobs.count_published(lake).select(F.lit(len(stages) + 1).alias("stage"), "*"), "stage"))
+
+    earlier, later = Extracts(spark, data_dir).deliveries(built_at)
+    load_delivery(earlier)
+    jobs.rebuild_silver(lake)
+    look()
+    load_delivery(later)
+    lake.silver.stage(build_silver(*lake.bronze_rows()))
+    look()
+    jobs.rebuild_silver(lake)
+    look()
+    return union_all(stages)
+
+
 def silver_one_row_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table with one row per passenger and flight."""
     config_path = write_trial_config(spark, inherited=Extracts(spark, data_dir).source_paths())

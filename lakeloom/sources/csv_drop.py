@@ -1,16 +1,21 @@
 """A folder into which CSV files with headers are dropped."""
 
-from collections.abc import Mapping, Sequence
+import re
+import time
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
+from lakeloom.frames import empty_frame, literal_frame, union_all
 from lakeloom.operators.conform import instant_of, with_instant
-from lakeloom.schemas import CHECKIN_HEADER, CSV, CURSORS, OPTIONAL_CHECKIN_COLUMNS, TEXT, layout
+from lakeloom.schemas import CHECKIN_HEADER, CSV, CURSORS, INSTANT, LONG, OPTIONAL_CHECKIN_COLUMNS, TEXT, layout
 from lakeloom.sources.base import SourceUnavailable
 from lakeloom.sources.mixed_headers import records_of_lines
 from lakeloom.storage import files
@@ -20,6 +25,11 @@ from lakeloom.storage import files
 # Left unset, the escape of the escape is the NUL character, which would vanish from quoted text.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": "false"}
 
+_HEADER_BYTES = 16 << 10
+_FILES_OPENED_AT_ONCE = 32
+
+_BINARY_FILES = layout(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
+_SIZES = layout(file_name=TEXT, size_bytes=LONG)
 _LANDED_AT = "_metadata.file_modification_time"
 
 
@@ -32,6 +42,28 @@ def _with_delivery_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("delivered_at", instant_of(rows, "delivered_at") if stated else F.col(_LANDED_AT))
 
 
+def _by_line_end(spark: SparkSession, paths: Collection[str]) -> dict[str, list[str]]:
+    """The files that are not blank, by how their first line ends."""
+
+    def line_end(path: str) -> str | None:
+        start = files.read_start(spark, path, _HEADER_BYTES).replace(b"\0", b"")
+        is_blank = len(start) < _HEADER_BYTES and not start.strip(b"\xef\xbb\xbf\r\n")
+        return None if is_blank else re.search(b"\r\n?|\n", start + b"\n")[0].decode()
+
+    kinds = defaultdict(list)
+    with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
+        for path, end in zip(paths, pool.map(line_end, paths)):
+            if end:
+                kinds[end].append(files.literally(path))
+    return kinds
+
+
+def file_presence(expected: DataFrame, held: DataFrame) -> DataFrame:
+    """``(file_name, present, size_bytes)`` for each distinct expected name, given the names and sizes that are held."""
+    found = expected.select("file_name").distinct().join(held.select(*_SIZES.names), "file_name", "left")
+    return found.select("file_name", F.isnotnull("size_bytes").alias("present"), "size_bytes")
+
+
 @dataclass(frozen=True)
 class CsvDrop:
     """Fields are read as text, empty ones as null. A file whose header disagrees fails the read.
@@ -44,10 +76,9 @@ class CsvDrop:
             divide one very large file among its tasks.
         mixed_headers: accept any header, and bind each file's values by its own. Fields may then
             hold no line breaks.
-        max_lead_hours: how much later than the writing of its file a row may be dated. If this is
-            known, a load does not open the files written longer than that before its mark.
-        options: further options of Spark's CSV reader, such as ``sep`` or ``encoding``. In files whose
-            lines end in CRLF, a quoted CRLF is read as LF unless ``lineSep`` says so.
+        expected_files: literal names of files without which the drop is not ready. An empty file counts.
+        grace_seconds: if one is missing, how long ``check`` waits before it judges the folder, once.
+        options: further options of Spark's CSV reader, such as ``sep`` or ``encoding``.
     """
 
     folder: str
@@ -55,7 +86,8 @@ class CsvDrop:
     cursor: str = CURSORS[CSV]
     line_breaks: bool = True
     mixed_headers: bool = False
-    max_lead_hours: float | None = None
+    expected_files: Sequence[str] = ()
+    grace_seconds: float = 300
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -65,27 +97,50 @@ class CsvDrop:
     def check(self, spark: SparkSession) -> None:
         if not files.exists(spark, self.folder):
             raise SourceUnavailable(f"The folder {self.folder} does not exist.")
-
-    def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
-        """The rows, with the cursor as an instant."""
-        return with_instant(self.read_as_written(spark, after), self.cursor)
-
-    def read_as_written(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
+        if None in self._expected_sizes(spark).values():
+            time.sleep(self.grace_seconds)
+            if missing := [name for name, size in self._expected_sizes(spark).items() if size is None]:
+                raise SourceUnavailable(f"The folder {self.folder} lacks {', '.join(missing)}.")
+
+    def presence(self, spark: SparkSession) -> DataFrame:
+        """The ``file_presence`` of the expected files just now."""
+        sizes = [dict(zip(_SIZES.names, entry)) for entry in self._expected_sizes(spark).items()]
+        looked_up = literal_frame(spark, _SIZES, sizes) if sizes else empty_frame(spark, _SIZES)
+        return file_presence(looked_up, looked_up.dropna())
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """``(path, modificationTime, length)`` of the files with any content. None is opened."""
+        return spark.read.format("binaryFile").load(self.folder).select("path", "modificationTime", "length")
+
+    def arrivals(self, spark: SparkSession, files_per_batch: int = 10_000) -> DataFrame:
+        """A stream that names the ``path`` of each file once."""
+        reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+        return reader.schema(_BINARY_FILES).load(self.folder).select("path")
+
+    def read(self, spark: SparkSession, after: datetime | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The rows, with the cursor as an instant. CSV has no statistics, so ``after`` rules no file out.
+
+        Args:
+            only: paths from the ``listing`` or the ``arrivals``; by default all files are read.
+        """
+        return with_instant(self.read_as_written(spark, only), self.cursor)
+
+    def read_as_written(self, spark: SparkSession, only: Collection[str] | None = None) -> DataFrame:
         """The rows, with the cursor still as text."""
         if self.mixed_headers:
             columns = self.columns or CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS
-            return records_of_lines(self._lines(spark, after), columns)
-        reader = self._reader(spark, after).options(**self._dialect())
-        try:
-            rows = reader.csv(self.folder, _all_text(self.columns) if self.columns else None)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            rows = None
-        if rows is None or not rows.columns:
-            # No file has a header yet, which means that there are no rows.
-            rows = reader.csv(self.folder, _all_text(CHECKIN_HEADER))
-        return _with_delivery_time(rows)
+            return records_of_lines(self._lines(spark, only), columns)
+
+        # Left to detect the line ends, the parser would turn a quoted CRLF into LF. So each kind of file is told its own.
+        paths = sorted(map(unquote, self.listing(spark).inputFiles()) if only is None else only)
+        schema, scans = self.columns and _all_text(self.columns), []
+        for line_end, alike in _by_line_end(spark, paths).items():
+            separator = {"lineSep": line_end} if self.line_breaks else {}
+            scans.append(spark.read.options(**separator | self._dialect()).csv(alike, schema))
+            schema = scans[0].schema
+        if not scans:
+            return _with_delivery_time(empty_frame(spark, _all_text([*(self.columns or CHECKIN_HEADER), "delivered_at"])))
+        return union_all(map(_with_delivery_time, scans))
 
     def whole_files(self, spark: SparkSession) -> DataFrame:
         """``(file_name, content, delivered_at)``: each file undecoded, to inspect before loading."""
@@ -94,15 +149,18 @@ class CsvDrop:
         )
 
     def stream(self, spark: SparkSession, files_per_batch: int = 10_000) -> DataFrame:
-        """What ``read`` gives, as a stream that reads each file once."""
+        """The rows as a stream that reads each file once, for jobs that keep state.
+
+        One reader serves all files here, so in a file with CRLF line ends a quoted CRLF becomes LF unless
+        ``options`` sets ``lineSep``. To keep every value, ``read`` the ``arrivals`` batch by batch.
+        """
         if self.mixed_headers or not self.columns:
             raise ValueError("To be read as a stream, the CSV files need one declared header.")
         reader = spark.readStream.options(**self._dialect(), maxFilesPerTrigger=files_per_batch)
         return with_instant(_with_delivery_time(reader.csv(self.folder, _all_text(self.columns))), self.cursor)
 
-    def _lines(self, spark: SparkSession, after: datetime | None) -> DataFrame:
-        lines = self._reader(spark, after).text(self.folder)
-        return lines.select(
+    def _lines(self, spark: SparkSession, only: Collection[str] | None) -> DataFrame:
+        return spark.read.text(self.folder if only is None else list(map(files.literally, only))).select(
             "_metadata.file_name",
             F.col("_metadata.file_path").alias("path"),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
@@ -113,9 +171,5 @@ class CsvDrop:
     def _dialect(self) -> dict[str, object]:
         return {**_CSV_OPTIONS, "multiLine": self.line_breaks, **self.options}
 
-    def _reader(self, spark: SparkSession, after: datetime | None) -> DataFrameReader:
-        """CSV has no statistics, so only the time of writing can rule a file out."""
-        if after is None or self.max_lead_hours is None:
-            return spark.read
-        oldest = after - timedelta(hours=self.max_lead_hours)
-        return spark.read.options(modifiedAfter=f"{oldest:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
+    def _expected_sizes(self, spark: SparkSession) -> dict[str, int | None]:
+        return {name: files.file_size(spark, f"{self.folder}/{name}") for name in self.expected_files}

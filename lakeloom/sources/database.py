@@ -2,14 +2,32 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.times import from_micros
 from lakeloom.operators.conform import instant_of, newer_than
 
+# To share rows out evenly, the database counts them in bands, and crowded bands are divided again.
+_BANDS_PER_CONNECTION = 4
+_MAX_REFINEMENTS = 4
+
+
+def _literal(value: object) -> str:
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ')}'}}"
+    return f"{{d '{value.isoformat()}'}}" if isinstance(value, date) else str(value)
+
+
+def _cuts_within(band: Row, parts: int) -> set:
+    """Values that divide a band into parts of equal width."""
+    width = band.high - band.low
+    step = max(width // parts, 1) if isinstance(width, int) else width / parts
+    return {min(band.low + step * part, band.high) for part in range(1, parts)}
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -22,7 +40,7 @@ class DatabaseTable:
         options: further options of Spark's JDBC source, such as ``fetchsize``.
         connections: how many ranges are read at once.
         split_column: the numeric or time column that is cut into ranges; by default the cursor.
-            An evenly spread, indexed column works best.
+            The ranges hold about equally many rows, however its values lie. It should be indexed.
     """
 
     url: str = field(repr=False)
@@ -43,27 +61,55 @@ class DatabaseTable:
 
         Otherwise a change seen by a late range could move the mark past one that an early range missed.
         """
-        ranges, newest = self._plan(spark, after) if self.connections > 1 else ({}, None)
-        rows = self._reader(spark).load(dbtable=self.table, **ranges)
+        ranges, newest = self._plan(spark, after) if self.connections > 1 else (None, None)
+        rows = self._reader(spark).jdbc(self.url, self.table, predicates=ranges)
         if after is None:
             return rows
         rows = newer_than(rows, self.cursor, after)
         return rows if newest is None else rows.where(instant_of(rows, self.cursor) <= F.lit(newest))
 
+    def newest(self, spark: SparkSession) -> datetime | None:
+        """The greatest cursor, as the database finds it."""
+        found = self._reader(spark).load(query=f'SELECT MAX("{self.cursor}") AS newest FROM {self.table}')
+        return from_micros(found.select(F.unix_micros(instant_of(found, "newest"))).first()[0])
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         login = {name: value for name, value in (("user", self.user), ("password", self.password)) if value}
         return spark.read.format("jdbc").options(**{"fetchsize": "10000", **self.options, **login, "url": self.url})
 
-    def _plan(self, spark: SparkSession, after: datetime | None) -> tuple[dict[str, object], datetime | None]:
-        """Options that share out the new rows, and their newest time. The outer ranges are open."""
-        column = self.split_column or self.cursor
-        extremes = f'MIN("{column}") AS low, MAX("{column}") AS high, MAX("{self.cursor}") AS newest'
+    @property
+    def _split(self) -> str:
+        return f'"{self.split_column or self.cursor}"'
+
+    def _bands(self, spark: SparkSession, after: datetime | None, cuts: list) -> list[Row]:
+        """``(low, high, size, newest)`` of the new rows between each two cuts, in order; empty bands are left out."""
+        cases = " ".join(f"WHEN {self._split} < {_literal(cut)} THEN {number}" for number, cut in enumerate(cuts))
+        band = f"CASE {cases} ELSE {len(cuts)} END" if cuts else "0"
         recent = "" if after is None else f" WHERE \"{self.cursor}\" >= {{ts '{after:%Y-%m-%d %H:%M:%S}'}}"
-        bounds = self._reader(spark).load(query=f"SELECT {extremes} FROM {self.table}{recent}")
-        low, high, newest = bounds.select(
-            F.col("low").cast("string"), F.col("high").cast("string"), F.unix_micros(instant_of(bounds, "newest"))
-        ).first()
-        if low is None:
-            return {}, None
-        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return ranges, from_micros(newest)
+        rows = f'SELECT {band} AS band, {self._split} AS place, "{self.cursor}" AS changed FROM {self.table}{recent}'
+        measures = "MIN(place) AS low, MAX(place) AS high, SUM(1e0) AS held, MAX(changed) AS newest"
+        bands = self._reader(spark).load(query=f"SELECT {measures} FROM ({rows}) banded GROUP BY band")
+        bands = bands.withColumn("newest", F.unix_micros(instant_of(bands, "newest"))).toDF("low", "high", "size", "newest")
+        return sorted(bands.collect(), key=lambda band: (band.low is None, band.low))
+
+    def _plan(self, spark: SparkSession, after: datetime | None) -> tuple[list[str] | None, datetime | None]:
+        """Conditions that share out the new rows evenly, and their newest time. Every row meets exactly one."""
+        bands = self._bands(spark, after, [])
+        if not bands or bands[0].low is None:
+            return None, None
+        newest, share = from_micros(bands[0].newest), bands[0].size / self.connections
+        for _ in range(_MAX_REFINEMENTS):
+            crowded = [band for band in bands if band.size > share / 2 and band.low < band.high]
+            if not crowded:
+                break
+            finer = [_cuts_within(band, round(_BANDS_PER_CONNECTION * band.size / share)) for band in crowded]
+            cuts = sorted({band.low for band in bands[1:]}.union(*finer))
+            bands = [band for band in self._bands(spark, after, cuts) if band.low is not None]
+
+        # Each band goes to the connection whose share holds its middle row.
+        owners = [(end - band.size / 2) // share for band, end in zip(bands, accumulate(band.size for band in bands))]
+        cuts = [_literal(band.low) for band, (before, own) in zip(bands[1:], pairwise(owners)) if own != before]
+        if not cuts:
+            return None, newest
+        inner = [f"{self._split} >= {low} AND {self._split} < {high}" for low, high in pairwise(cuts)]
+        return [f"{self._split} < {cuts[0]} OR {self._split} IS NULL", *inner, f"{self._split} >= {cuts[-1]}"], newest

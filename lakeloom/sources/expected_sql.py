@@ -51,9 +51,11 @@ answer_array AS (
     FROM weather_responses WHERE http_status = 200),
 good_answer AS (
     SELECT * FROM answer_array WHERE len([i FOR i IN items IF json_type(i) IS DISTINCT FROM 'OBJECT']) = 0),
-answer_object AS (SELECT response_id, delivered_at, unnest(items) AS item FROM good_answer),
+answer_object AS (
+    SELECT response_id, delivered_at, unnest(items) AS item, generate_subscripts(items, 1)::INT AS record_no
+    FROM good_answer),
 answer_text AS (
-    SELECT response_id, delivered_at, item ->> 'flight_id' AS flight_id,
+    SELECT response_id, record_no, delivered_at, item ->> 'flight_id' AS flight_id,
            item ->> 'weather_conditions' AS weather_conditions, item ->> 'updated_at' AS updated_text,
            from_json(item -> 'readings', '{{"wind_knots": "DOUBLE", "visibility_m": "BIGINT"}}') AS readings,
            from_json(item -> 'alerts', '["VARCHAR"]') AS alerts, try_cast(item ->> 'forecast' AS BOOLEAN) AS forecast

@@ -52,6 +52,10 @@ class Extracts:
     def tickets(self) -> DataFrame:
         return self._read("tickets", schemas.TICKETS)
 
+    def tickets_snapshot(self) -> DataFrame:
+        """The whole database table at a later time."""
+        return self._read("tickets_snapshot", schemas.TICKETS)
+
     def weather(self) -> DataFrame:
         return self._read("weather", schemas.WEATHER)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException
+from itertools import count, product
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -16,19 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeloom.frames import with_computed_once
+from lakeloom.frames import union_all, with_computed_once
 from lakeloom.functions.json_text import json_records
 from lakeloom.functions.times import EPOCH
 from lakeloom.schemas import INT, LONG, TEXT, WEATHER_RECORD, layout
 from lakeloom.sources.base import SourceUnavailable
 from lakeloom.storage.files import NewFolder
-from lakeloom.storage.scratch import materialize_with
+from lakeloom.storage.scratch import materialize, materialize_with
 
 logger = logging.getLogger(__name__)
 
 ANSWERS = layout(response_id=LONG, http_status=INT, body=TEXT)
 FAILED_OUTCOMES = ("no_answer", "http_error", "bad_body")
 
+# Where a record came from: its answer, and its place among that answer's objects, from 1.
+ORIGIN = ("response_id", "record_no")
+
 # The statuses after which it is worth asking again; None stands for no answer.
 _PASSING_TROUBLE = (None, 408, 429, 500, 502, 503, 504)
 
@@ -106,13 +110,22 @@ def answer_records(answers: DataFrame, schema: StructType) -> DataFrame:
     return decode_answers(answers, schema).select(F.inline("records"))
 
 
+def numbered_records(decoded: DataFrame, *carried: str) -> DataFrame:
+    """The records of decoded answers, each with its ``ORIGIN`` and these further columns of its answer."""
+    records = decoded.select("response_id", F.posexplode("records").alias("place", "record"), *carried)
+    return records.select("record.*", "response_id", (F.col("place") + 1).alias("record_no"), *carried)
+
+
 @dataclass(frozen=True)
 class WebService:
     """Each request carries the bearer token and the mark as ``updated_after``.
 
     Attributes:
         schema: the declared layout of a record. Nothing is inferred from the answers.
-        shards: extra query parameters, one request and one task for each set: pages or regions.
+        shards: extra query parameters, such as regions. Each set is asked for separately.
+        page_parameter: the query parameter that numbers the pages from ``first_page`` on. Pages are then
+            fetched in waves of ``pages_at_once`` per shard, each by a task of its own, up to the first
+            empty page, however many there are. Without it, a shard's whole backlog is one answer.
         health_url: what ``check`` asks; by default the service itself, for changes since now.
         tolerate_failures: load the good answers even if others failed. The mark may then pass
             rows of a failed shard, so by default a failure stops the load.
@@ -123,6 +136,9 @@ class WebService:
     token: str = field(repr=False)
     schema: StructType = field(default_factory=lambda: WEATHER_RECORD)
     shards: Sequence[Mapping[str, str]] = ()
+    page_parameter: str | None = None
+    first_page: int = 1
+    pages_at_once: int = 32
     health_url: str | None = None
     tolerate_failures: bool = False
     failures_folder: str | None = None
@@ -135,17 +151,54 @@ class WebService:
             raise SourceUnavailable(f"{request.full_url} does not answer with status 200.")
 
     def requests(self, after: datetime) -> list[Request]:
-        """The requests that together ask for everything that changed after a time."""
-        return [self._request(self.url, {**shard, "updated_after": after.isoformat()}) for shard in self.shards or [{}]]
+        """For each shard, the request for what changed after a time, or for the first page of it."""
+        return [self._ask(shard, self.first_page, after) for shard in self.shards or [{}]]
 
-    def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
-        """Fetch now. The answers are kept in the shared folder, so nothing later asks again."""
-        answers = decode_answers(self.transport(spark, self.requests(after or EPOCH)), self.schema)
+    def fetch(self, spark: SparkSession, after: datetime) -> DataFrame:
+        """The ``ANSWERS`` that together hold everything that changed after a time. Evaluate them only once."""
+        if self.page_parameter is None:
+            return self.transport(spark, self.requests(after))
+        return union_all(self._waves(spark, after))
+
+    def records(self, answers: DataFrame) -> DataFrame:
+        """Decode now, and report failed answers. The records are kept in the shared folder, with their ``ORIGIN``."""
         has_failed = F.col("outcome").isin(*FAILED_OUTCOMES)
-        answers, failures = materialize_with(answers, "answers", F.count_if(has_failed))
+        decoded, failures = materialize_with(decode_answers(answers, self.schema), "answers", F.count_if(has_failed))
         if failures:
-            self._report(answers.where(has_failed), failures)
-        return answers.select(F.inline("records"))
+            self._report(decoded.where(has_failed), failures)
+        return numbered_records(decoded)
+
+    def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
+        """Fetch and decode now, so that nothing later asks again."""
+        return self.records(self.fetch(spark, after or EPOCH)).drop(*ORIGIN)
+
+    def _waves(self, spark: SparkSession, after: datetime) -> Iterator[DataFrame]:
+        """Stored answers, wave by wave. Whatever a shard answers beyond its first empty page is ignored."""
+        shards, size, asked = list(self.shards or [{}]), self.pages_at_once, 0
+        number, outcome = F.col("response_id"), F.col("outcome")
+        for first in count(self.first_page, size):
+            requests = [self._ask(shard, page, after) for shard, page in product(shards, range(first, first + size))]
+            answers = materialize(self.transport(spark, requests), "pages").withColumn("shard", F.floor(number / size))
+            verdicts = (
+                decode_answers(answers, self.schema)
+                .groupBy("shard")
+                .agg(F.min(F.when(outcome == "empty", number)).alias("end"), F.bool_or(outcome == "ok").alias("is_alive"))
+            )
+            # One row per shard.
+            verdicts = materialize(verdicts, "verdicts")
+            wanted = answers.join(verdicts, "shard").where(number <= F.coalesce("end", number))
+            yield wanted.withColumn("response_id", number + asked).select(*ANSWERS.names)
+
+            unfinished = verdicts.where(F.isnull("end")).orderBy("shard").collect()
+            if not all(verdict.is_alive for verdict in unfinished):
+                raise SourceUnavailable(f"{size} pages in a row of {self.url} failed, so its last page is unknown.")
+            shards, asked = [shards[verdict.shard] for verdict in unfinished], asked + len(requests)
+            if not shards:
+                return
+
+    def _ask(self, shard: Mapping[str, str], page: int, after: datetime) -> Request:
+        paging = {self.page_parameter: str(page)} if self.page_parameter else {}
+        return self._request(self.url, {**shard, **paging, "updated_after": after.isoformat()})
 
     def _request(self, url: str, parameters: Mapping[str, str]) -> Request:
         if parameters:
@@ -154,8 +207,8 @@ class WebService:
         request.add_unredirected_header("Authorization", f"Bearer {self.token}")
         return request
 
-    def _report(self, failed: DataFrame, count: int) -> None:
-        message = f"{count} answers of {self.url} failed."
+    def _report(self, failed: DataFrame, failures: int) -> None:
+        message = f"{failures} answers of {self.url} failed."
         if self.failures_folder:
             folder = NewFolder(failed.sparkSession, self.failures_folder, "failures")
             report = failed.select("response_id", "http_status", "outcome", F.current_timestamp().alias("asked_at"))

@@ -1,7 +1,8 @@
 """The control log: one row per finished load, saying how far it got and where its rows are."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from datetime import datetime
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from lakeloom.frames import empty_frame, literal_frame
 from lakeloom.functions.times import EPOCH, from_micros
 from lakeloom.schemas import INSTANT, INT, LONG, MARKS, TEXT, layout
 from lakeloom.storage import files
+from lakeloom.storage.control_table import ControlTable, latest_mark
 
 LOG_SCHEMA = layout(
     fuente=TEXT,
@@ -23,8 +25,17 @@ LOG_SCHEMA = layout(
     batch_schema=TEXT,
     replaces=ArrayType(INT),
     stream_batch=LONG,
+    stream_id=TEXT,
+    step=TEXT,
+    receipt=TEXT,
+    days=ArrayType(INT),
 )
 
+# The steps that change what bronze holds already.
+REWIND, CORRECTION, REPLAY = "rewind", "correction", "replay"
+
+_ENTRIES_PER_SNAPSHOT = 16
+
 
 @dataclass(frozen=True)
 class LogEntry:
@@ -36,7 +47,11 @@ class LogEntry:
         load_no: the load's number; None for steps that load nothing, such as a rewind.
         row_count, batch, batch_schema: the size, folder name and JSON schema of the rows written.
         replaces: the earlier entries whose batches no longer count.
-        stream_batch: for a load by a stream, the number of the stream's batch.
+        stream_batch, stream_id: for a load by a stream, the batch's number and the id in its checkpoint.
+        step: ``REWIND``, ``CORRECTION`` or ``REPLAY``; None for a load.
+        receipt: a Parquet folder with what the step was given: the files in the drop, the service's
+            raw answers, or the rows that needed correcting.
+        days: for a published table, its days beyond the mark, counted from the epoch.
     """
 
     mark: datetime
@@ -47,12 +62,24 @@ class LogEntry:
     batch_schema: str | None = None
     replaces: tuple[int, ...] = ()
     stream_batch: int | None = None
-
-
-def latest_mark(marks: DataFrame, source: str) -> datetime:
-    """The greatest mark logged under exactly the name ``source``, or the epoch without one."""
-    greatest = marks.where(F.col("fuente") == source).agg(F.unix_micros(F.max("ultima_fecha"))).first()[0]
-    return from_micros(greatest) or EPOCH
+    stream_id: str | None = None
+    step: str | None = None
+    receipt: str | None = None
+    days: tuple[int, ...] = ()
+
+
+@lru_cache(maxsize=256)
+def _entries_in(spark: SparkSession, folders: tuple[str, ...]) -> tuple[LogEntry, ...]:
+    """The entries of finished folders, which never change."""
+    entries = {}
+    rows = spark.read.schema(LOG_SCHEMA).parquet(*folders).withColumn("mark", F.unix_micros("ultima_fecha"))
+    # Two loads that raced carry the same number; the same one wins for every reader.
+    for row in sorted(rows.drop("ultima_fecha").collect(), key=lambda row: (row.entry_no, row.batch or "")):
+        entry = LogEntry(*[row[field.name] for field in fields(LogEntry)])
+        entries[row.entry_no] = replace(
+            entry, mark=from_micros(row.mark), replaces=tuple(row.replaces), days=tuple(row.days or ())
+        )
+    return tuple(entries.values())
 
 
 @dataclass(frozen=True)
@@ -60,56 +87,95 @@ class ControlLog:
     """An append-only Parquet log. Its size follows the number of runs, not the data.
 
     Every entry has its own folder, so sources can log at the same time, and what a stopped write
-    leaves behind is never committed by the next.
+    leaves behind is never committed by the next. Now and then a source's entries are copied into a
+    snapshot, so a reader opens a bounded number of folders.
 
     Attributes:
         inherited: a ``(fuente, ultima_fecha)`` table from before this lake. It is only read.
+        shared: a warehouse table that decides the marks, and that other tools may read and add to.
     """
 
     spark: SparkSession
     folder: str
     inherited: str | None = None
+    shared: ControlTable | None = None
 
     def read(self) -> DataFrame:
         """The lake's own entries, for all sources."""
-        return self._scan(self.folder) if files.exists(self.spark, self.folder) else empty_frame(self.spark, LOG_SCHEMA)
+        if not files.exists(self.spark, self.folder):
+            return empty_frame(self.spark, LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.folder, recursiveFileLookup=True)
 
     def history(self, source: str) -> list[LogEntry]:
-        """The entries of a source, oldest first. The last one holds its current mark.
+        """The entries of a source, oldest first."""
+        folders = self._folders_since_snapshot(source)
+        return list(_entries_in(self.spark, folders)) if folders else []
+
+    def last_entry(self, source: str) -> LogEntry:
+        """The newest entry, with the source's current mark. No older entry is read.
 
         A source without entries gets one, numbered 0, with its inherited mark or the epoch.
         """
-        entries = {}
-        if files.exists(self.spark, f"{self.folder}/{source}"):
-            rows = self._scan(f"{self.folder}/{source}").withColumn("ultima_fecha", F.unix_micros("ultima_fecha"))
-            # Two loads that raced carry the same number; the same one wins for every reader.
-            for row in sorted(rows.collect(), key=lambda row: (row.entry_no, row.batch or "")):
-                entries[row.entry_no] = LogEntry(
-                    mark=from_micros(row.ultima_fecha),
-                    entry_no=row.entry_no,
-                    load_no=row.load_no,
-                    row_count=row.row_count,
-                    batch=row.batch,
-                    batch_schema=row.batch_schema,
-                    replaces=tuple(row.replaces),
-                    stream_batch=row.stream_batch,
-                )
-        return list(entries.values()) or [LogEntry(self._inherited_mark(source), entry_no=0)]
+        entry = self._newest(source)
+        if self.shared:
+            marks = [self.shared.mark(source), *([entry.mark] if entry else [])]
+            return replace(entry or LogEntry(EPOCH, 0), mark=max(marks))
+        return entry or LogEntry(self._inherited_mark(source), 0)
 
     def mark(self, source: str) -> datetime:
         """The time up to which a source is loaded."""
-        return self.history(source)[-1].mark
+        return self.last_entry(source).mark
 
     def record(self, source: str, entry: LogEntry) -> None:
         """Append an entry. For a load, this is the moment at which its rows become visible."""
-        row = {**vars(entry), "fuente": source, "ultima_fecha": entry.mark, "replaces": list(entry.replaces)}
-        path = f"{self.folder}/{source}/{entry.entry_no:08d}-{uuid4().hex}"
-        literal_frame(self.spark, LOG_SCHEMA, [row]).write.parquet(path)
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(folder, recursiveFileLookup=True)
+        if self.shared and entry.step == REWIND:
+            self.shared.withdraw_after(source, entry.mark)
+        row = {**vars(entry), "fuente": source, "ultima_fecha": entry.mark}
+        row |= {name: F.expr(f"array({', '.join(map(str, row[name]))})") for name in ("replaces", "days")}
+        name = f"{entry.entry_no:08d}-{uuid4().hex}"
+        literal_frame(self.spark, LOG_SCHEMA, [row]).write.parquet(f"{self.folder}/{source}/{name}")
+        if len(folders := self._folders_since_snapshot(source)) > _ENTRIES_PER_SNAPSHOT:
+            everything = self.spark.read.schema(LOG_SCHEMA).parquet(*folders)
+            everything.coalesce(1).write.parquet(f"{self._snapshots(source)}/{name}")
+        self.share(source)
+
+    def share(self, source: str) -> None:
+        """Give the shared table the newest entry's mark, unless it has it. A stopped load may have left that undone."""
+        if self.shared and (entry := self._newest(source)):
+            self.shared.add_once(source, entry.mark, entry.row_count if entry.step is None else None)
+
+    def _snapshots(self, source: str) -> str:
+        return f"{self.folder}/_snapshots/{source}"
+
+    def _is_finished(self, folder: str) -> bool:
+        """An entry or a snapshot is a single file, which appears when its write commits."""
+        return any(name.startswith("part-") for name in files.child_names(self.spark, folder))
+
+    def _last_finished(self, parent: str) -> tuple[str, ...]:
+        """The finished folders with the greatest number."""
+        found = []
+        for folder in reversed(files.children(self.spark, parent)):
+            if found and _number(folder) < _number(found[0]):
+                break
+            if self._is_finished(folder):
+                found.insert(0, folder)
+        return tuple(found)
+
+    def _newest(self, source: str) -> LogEntry | None:
+        folders = self._last_finished(f"{self.folder}/{source}")
+        return _entries_in(self.spark, folders)[-1] if folders else None
+
+    def _folders_since_snapshot(self, source: str) -> tuple[str, ...]:
+        snapshot = self._last_finished(self._snapshots(source))[-1:]
+        since = _number(snapshot[0]) if snapshot else 0
+        later = [folder for folder in files.children(self.spark, f"{self.folder}/{source}") if _number(folder) >= since]
+        return *snapshot, *filter(self._is_finished, later)
 
     def _inherited_mark(self, source: str) -> datetime:
         if self.inherited is None:
             return EPOCH
         return latest_mark(self.spark.read.schema(MARKS).parquet(self.inherited), source)
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])

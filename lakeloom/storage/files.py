@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on whichever Hadoop file system a path names."""
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -11,16 +12,33 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literally(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder unless it is there."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it is there."""
     system, location = _locate(spark, path)
-    system.mkdirs(location)
+    system.createNewFile(location)
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of the file at exactly this path, which is no pattern; None if there is no such file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -36,6 +54,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in child_names(spark, folder)]
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file, decompressed if its name says so."""
+    system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    with closing(system.open(location)) as stream:
+        codec = codecs.getCodec(location)
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -56,9 +83,19 @@ class NewFolder:
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._spark = spark
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 
+    def hand_over(self, folder: str) -> None:
+        """Move the data files that Spark wrote here into another folder, and remove what is left."""
+        for name in child_names(self._spark, self.path):
+            if name.startswith("part-"):
+                here, there = (_locate(self._spark, f"{parent}/{name}")[1] for parent in (self.path, folder))
+                if not self._system.rename(here, there):
+                    raise OSError(f"{name} cannot be moved into {folder}.")
+        self.remove()
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
 

@@ -3,30 +3,37 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeloom.concurrency import run_together
 from lakeloom.frames import empty_frame, same_keys, union_all
-from lakeloom.operators.key_filter import narrow
+from lakeloom.operators.key_filter import narrow, set_apart
 from lakeloom.storage import files
+from lakeloom.storage.views import parquet_relation, publish_view
 
 _FULL, _CHANGES = "full", "changes"
-_FOLDER_NAME = re.compile(rf"v(\d+)-({_FULL}|{_CHANGES})-[0-9a-f]+")
+# In the order of their names, a fold follows the changes that it replaces.
+_FOLDER_NAME = re.compile(rf"v(\d+)-({_CHANGES}|folded(\d+)|{_FULL})-[0-9a-f]+")
+_FINISHED = "_SUCCESS"
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """One write. It stands for all versions from ``first`` to ``number``; a full one has no ``first``."""
+
     number: int
-    kind: str
+    first: int | None
     path: str
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Each write goes to a new folder, which counts once Spark has left ``_SUCCESS`` in it.
+    """Each write goes to a new folder, which counts once it is marked with ``_SUCCESS``.
 
     So a job that stops halfway leaves the previous state readable, and a write may read the
     table that it replaces. The table is its last full version plus the changes since. There must
@@ -35,7 +42,10 @@ class VersionedTable:
     Attributes:
         keys: the columns that identify a row, null being a value like any other. Needed only
             for ``upsert``.
-        max_changes: how many upserts may pile up before they are folded into a full version.
+        max_changes: how many versions may pile up before the newer ones are folded into one.
+        groups: instead of ``keys``, SQL expressions by which ``replace_groups`` divides the rows.
+        cluster_by: columns by which rows are stored in order, so that filters on them skip files.
+        view: a catalog name under which any SQL reader sees the current rows.
     """
 
     spark: SparkSession
@@ -43,6 +53,9 @@ class VersionedTable:
     schema: StructType
     keys: Sequence[str] = ()
     max_changes: int = 16
+    groups: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
+    view: str | None = None
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from before version ``before``; empty until the first write.
@@ -51,21 +64,11 @@ class VersionedTable:
             near: a batch, with some or all key columns, that is to be merged in. Rows whose key it
                 lacks may then be left out, which spares the merge a shuffle of the whole table.
         """
-        versions = self._live_versions(before)
-        if len(versions) < 2 or not self.keys:
-            return self._narrowed(self._scan(versions), near)
-
-        version = F.col("_version")
-        numbered = (self._scan([v]).withColumn("_version", F.lit(v.number)) for v in versions)
-        stored, is_last = self._narrowed(union_all(numbered), near), version == versions[-1].number
-        changed = stored.where(version > versions[0].number).groupBy(*self.keys).agg(F.max(version).alias("_newest"))
-        outdated = same_keys("older", "changed", self.keys) & (version < F.col("_newest"))
-        older = stored.where(~is_last).alias("older").join(changed.alias("changed"), outdated, "left_anti")
-        return older.unionByName(stored.where(is_last)).drop("_version")
+        return self._combine(self._live_versions(before), near)
 
     def written_in(self, version: int) -> DataFrame:
-        """The rows that one ``append`` or ``upsert`` wrote."""
-        attempts = [v for v in self._attempts() if (v.number, v.kind) == (version, _CHANGES)]
+        """The rows that one ``append``, ``upsert`` or ``replace_groups`` wrote."""
+        attempts = [v for v in self._attempts() if v.number == v.first == version]
         return self._scan([v for v in attempts if self._is_complete(v)][-1:])
 
     def latest_version(self) -> int:
@@ -74,11 +77,22 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> bool:
         """Replace the whole content. ``version`` and the result are as for ``append``."""
-        return self._write_once(rows, version, _FULL)
+        if (number := self._unwritten(version)) is not None:
+            self.commit(self._write(rows, number, first=None))
+        return number is not None
+
+    def stage(self, rows: DataFrame) -> Version:
+        """The first half of ``overwrite``: write rows that nobody sees until their ``commit``."""
+        return self._write(rows, self.latest_version() + 1, first=None)
+
+    def commit(self, version: Version) -> None:
+        """Let a written version take effect."""
+        files.touch(self.spark, f"{version.path}/{_FINISHED}")
+        self.publish()
 
     def append(self, rows: DataFrame, version: int | None = None) -> bool:
         """Add rows. Nothing happens, and False is returned, if ``version`` is written already."""
-        return self._write_once(rows, version, _CHANGES)
+        return self.replace_groups(rows.limit(0), rows, version) if self.groups else self._change(rows, None, version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Add ``rows``, one per key, in place of the stored rows with those keys.
@@ -88,15 +102,26 @@ class VersionedTable:
         """
         if not self.keys:
             raise ValueError(f"The table in {self.folder} has no keys to upsert by.")
-        written = self.append(rows, version)
-        if len(self._live_versions()) > self.max_changes:
-            self.compact()
-        return written
+        return self._change(rows, None, version)
+
+    def replace_groups(self, retired: DataFrame, rows: DataFrame, version: int | None = None) -> bool:
+        """In one step, take out all stored rows of the groups that occur in ``retired``, and add ``rows``.
+
+        Only ``rows`` and the list of groups are written. ``version`` and the result are as for ``append``.
+        """
+        if not self.groups:
+            raise ValueError(f"The table in {self.folder} has no groups to replace.")
+        return self._change(rows, self._with_groups(retired).select(*self._group_names).distinct(), version)
 
     def compact(self) -> None:
-        """Fold the changes into one full version, which makes reading cheaper."""
-        if len(self._live_versions()) > 1:
-            self._write(self.read().hint("rebalance"), self.latest_version(), _FULL)
+        """Fold all changes into one full version, which makes reading cheaper."""
+        if len(live := self._live_versions()) > 1:
+            self._fold(live, first=None)
+
+    def publish(self) -> None:
+        """Point the ``view``, if there is one, at the current rows."""
+        if self.view:
+            publish_view(self.spark, self.view, self.folder, self.schema, self._as_sql(self._live_versions()))
 
     def unused_folders(self) -> list[str]:
         """Folders that no reader needs: stopped writes, and versions replaced before the last write.
@@ -108,40 +133,108 @@ class VersionedTable:
         needed = {*self._live_versions(), *self._live_versions(before=latest)}
         return [v.path for v in self._attempts() if v.number < latest and v not in needed]
 
-    def _write_once(self, rows: DataFrame, version: int | None, kind: str) -> bool:
-        latest = self.latest_version()
-        if version is not None and version <= latest:
-            return False
-        self._write(rows, latest + 1 if version is None else version, kind)
-        return True
+    @property
+    def _group_names(self) -> list[str]:
+        return [f"_group_{place}" for place in range(len(self.groups))]
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/v{number:010d}-{kind}-{uuid4().hex}")
+    def _with_groups(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict(zip(self._group_names, map(F.expr, self.groups))))
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
+    def _unwritten(self, version: int | None) -> int | None:
+        """The number for a new write; None if the wanted one has been reached."""
+        latest = self.latest_version()
+        return latest + 1 if version is None else version if version > latest else None
+
+    def _change(self, rows: DataFrame, retired: DataFrame | None, version: int | None) -> bool:
+        if (number := self._unwritten(version)) is not None:
+            retired = retired and retired.withColumn("_retired_in", F.lit(number).cast("long"))
+            self.commit(self._write(rows, number, number, retired))
+        if len(live := self._live_versions()) > self.max_changes:
+            # A version is rewritten only with at least as much newer data, so each row is rewritten rarely.
+            sizes = [files.total_size(self.spark, v.path) for v in live]
+            start = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(live) - 2)
+            self._fold(live[start:], live[start].first if start else None)
+        return number is not None
+
+    def _fold(self, versions: list[Version], first: int | None) -> None:
+        rows = self._combine(versions).hint("rebalance", *self.cluster_by)
+        retired = self._retired(versions) if self.groups and first is not None else None
+        self.commit(self._write(rows, versions[-1].number, first, retired))
+
+    def _write(self, rows: DataFrame, number: int, first: int | None, retired: DataFrame | None = None) -> Version:
+        kind = _FULL if first is None else _CHANGES if first == number else f"folded{first}"
+        version = Version(number, first, f"{self.folder}/v{number:010d}-{kind}-{uuid4().hex}")
+        rows = rows.to(self.schema)
+        parts = {self._rows_path(version): rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows}
+        if retired is not None:
+            parts[f"{version.path}/retired"] = retired
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        run_together(self.spark, [partial(part.write.options(**unmarked).parquet, at) for at, part in parts.items()])
+        return version
+
+    def _combine(self, versions: list[Version], near: DataFrame | None = None) -> DataFrame:
+        """The rows of consecutive versions that none of the later ones replaces."""
+        if len(versions) < 2 or not (self.keys or self.groups):
+            return self._narrowed(self._scan(versions), near)
+
+        version = F.col("_version")
+        numbered = (self._scan([v]).withColumn("_version", F.lit(v.number)) for v in versions)
+        stored, is_last = self._narrowed(union_all(numbered), near), version == versions[-1].number
+        if self.groups:
+            names, older, retired = self._group_names, self._with_groups(stored), self._retired(versions[1:])
+        else:
+            names, older = self.keys, stored
+            retired = stored.where(version > versions[0].number).groupBy(*names).agg(F.max(version).alias("_retired_in"))
+        doubtful, safe = set_apart(older.where(~is_last), retired, names)
+        outdated = same_keys("older", "retired", names) & (version < F.col("_retired_in"))
+        kept = doubtful.alias("older").join(retired.alias("retired"), outdated, "left_anti")
+        return union_all(rows.select(*self.schema.names) for rows in (kept, safe, stored.where(is_last)))
+
+    def _as_sql(self, versions: list[Version]) -> list[str]:
+        """For each version, a query for its current rows."""
+        if self.keys:
+            raise ValueError(f"The table in {self.folder} is upserted into, and cannot be published as a view.")
+        same_group = " AND ".join(f"({group}) <=> {name}" for group, name in zip(self.groups, self._group_names))
+        queries = []
+        for place, version in enumerate(versions, start=1):
+            queries.append(f"SELECT * FROM {parquet_relation([self._rows_path(version)])}")
+            if self.groups and (later := [f"{v.path}/retired" for v in versions[place:]]):
+                queries[-1] += f" LEFT ANTI JOIN {parquet_relation(later)} ON {same_group}"
+        return queries
+
+    def _rows_path(self, version: Version) -> str:
+        return f"{version.path}/rows" if self.groups and version.first is not None else version.path
+
+    def _retired(self, versions: list[Version]) -> DataFrame:
+        schema = self._with_groups(self._scan([])).select(*self._group_names).schema
+        reader = self.spark.read.schema(StructType(list(schema)).add("_retired_in", "long"))
+        return reader.parquet(*[f"{v.path}/retired" for v in versions])
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
         if not versions:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[v.path for v in versions])
+        return self.spark.read.schema(self.schema).parquet(*map(self._rows_path, versions))
 
     def _narrowed(self, rows: DataFrame, near: DataFrame | None) -> DataFrame:
         return rows if near is None else narrow(rows, near, [key for key in self.keys if key in near.columns])
 
-    def _attempts(self) -> list[_Version]:
-        """Every write that was begun, oldest first; a full version follows the changes it folds."""
-        matches = (_FOLDER_NAME.fullmatch(name) for name in files.child_names(self.spark, self.folder))
-        return [_Version(int(m[1]), m[2], f"{self.folder}/{m[0]}") for m in matches if m]
+    def _attempts(self) -> list[Version]:
+        """Every write that was begun, oldest first."""
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.folder)))
+        return [
+            Version(int(m[1]), None if m[2] == _FULL else int(m[3] or m[1]), f"{self.folder}/{m[0]}") for m in matches
+        ]
 
-    def _is_complete(self, version: _Version) -> bool:
-        return files.exists(self.spark, f"{version.path}/_SUCCESS")
+    def _is_complete(self, version: Version) -> bool:
+        return files.exists(self.spark, f"{version.path}/{_FINISHED}")
 
-    def _live_versions(self, before: int | None = None) -> list[_Version]:
-        live: list[_Version] = []
+    def _live_versions(self, before: int | None = None) -> list[Version]:
+        live: list[Version] = []
         for version in reversed(self._attempts()):
-            limit = live[0].number if live else before
+            limit = live[0].first if live else before
             if (limit is None or version.number < limit) and self._is_complete(version):
                 live.insert(0, version)
-                if version.kind == _FULL:
+                if version.first is None:
                     break
         return live
 

@@ -4,13 +4,25 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from threading import RLock
 from typing import Protocol
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.frames import empty_frame
 from lakeloom.storage import files
+from lakeloom.storage.scratch import materialize, materialize_with
+
+_PUBLISHED = "_PUBLISHED"
+_EDITION = "lakeloom.edition"
+
+# Loads that run side by side must not both create a table.
+_catalog_lock = RLock()
 
 
 @dataclass(frozen=True)
@@ -29,6 +41,9 @@ class TableSpec:
 class Destination(Protocol):
     """What publishing needs from a warehouse."""
 
+    def read(self, table: TableSpec) -> DataFrame:
+        """The table's rows as they are now. A table that was never written is created empty."""
+
     def define(self, table: TableSpec) -> None:
         """Create or replace an empty, typed table."""
 
@@ -38,15 +53,20 @@ class Destination(Protocol):
     def fill(self, table: TableSpec, rows: DataFrame) -> None:
         """Replace the rows of a table while its layout stays as it is."""
 
+    def append(self, table: TableSpec, rows: DataFrame) -> None:
+        """Add a few rows to a table without days. Other writers may do so at the same time."""
+
     def add_days(self, table: TableSpec, rows: DataFrame) -> None:
-        """Add whole days; no other day is touched."""
+        """Add whole days. No other day is touched, and a repeat doubles none."""
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The ``Destination`` that is a catalog database of Parquet tables under ``folder``.
 
-    The tables are external, so a session whose catalog has forgotten them can attach them again.
+    A table is replaced by writing a new edition, a folder of its own, and pointing the table at it
+    afterwards; so a failed write leaves the old rows. The tables are external, so a session whose
+    catalog has forgotten them can attach them again.
     """
 
     spark: SparkSession
@@ -58,32 +78,46 @@ class Warehouse:
             raise ValueError(f"{self.dataset!r} is not a valid dataset name.")
 
     def read(self, table: TableSpec) -> DataFrame:
-        """The table's rows. A table that was never written is created empty."""
-        self._attach(table)
+        self.location(table)
+        self.spark.catalog.refreshTable(self._name(table))
         return self.spark.table(self._name(table))
 
+    def location(self, table: TableSpec) -> str:
+        """The folder of the current edition. The catalog is brought in line with it."""
+        with _catalog_lock:
+            if not (published := self._published(table.name)):
+                self.define(table)
+                return self.location(table)
+            self._check_layout(table, published[-1])
+            if self._attached_edition(table) != published[-1]:
+                self._attach(table, published[-1])
+            return published[-1]
+
     def define(self, table: TableSpec) -> None:
-        self.replace(table, empty_frame(self.spark, table.schema))
+        self._publish(table, self._new_edition(table))
 
     def replace(self, table: TableSpec, rows: DataFrame) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
-        if table.day_column:
-            self._create(table)
-            self.fill(table, rows)
-        else:
-            # Declared first, the table would take an earlier layout's day folders for its partitions.
-            self._arranged(table, rows).write.parquet(self._path(table), mode="overwrite")
-            self._create(table)
+        edition = self._new_edition(table)
+        self._writer(table, rows).parquet(edition, mode="append")
+        self._publish(table, edition)
 
     def fill(self, table: TableSpec, rows: DataFrame) -> None:
-        self._attach(table)
-        self._arranged(table, rows).write.insertInto(self._name(table), overwrite=True)
+        if published := self._published(table.name):
+            self._check_layout(table, published[-1])
+        self.replace(table, rows)
+
+    def append(self, table: TableSpec, rows: DataFrame) -> None:
+        # Spark's own appends share a working folder, and remove each other's files.
+        edition = self.location(table)
+        staging = files.NewFolder(self.spark, edition, "_staging")
+        self._writer(table, rows.coalesce(1)).parquet(staging.path, mode="append")
+        staging.hand_over(edition)
+        self.spark.catalog.refreshTable(self._name(table))
 
     def add_days(self, table: TableSpec, rows: DataFrame) -> None:
-        """A day that the table has already is replaced, so this can be repeated."""
-        self._attach(table)
-        writer = self._arranged(table, rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path(table), mode="overwrite", partitionBy=table.partitioning)
+        """A day that the table has already is replaced."""
+        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location(table), mode="overwrite")
         self.spark.catalog.recoverPartitions(self._name(table))
 
     def drop_days(self, table: TableSpec, days: Iterable[date | None]) -> None:
@@ -97,46 +131,78 @@ class Warehouse:
             self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT * FROM {{no_rows}}", no_rows=no_rows)
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
 
-    def _create(self, table: TableSpec) -> None:
-        """Declare the table over its folder. An overwrite replaces all of it, whatever the session's mode."""
-        files.make_folder(self.spark, self._path(table))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.dataset} LOCATION {{folder}}", folder=self.folder)
+    def unused_folders(self) -> list[str]:
+        """The editions of all tables that are older than their last two, for the retention policy."""
+        unused = []
+        for name in files.child_names(self.spark, self.folder):
+            if published := self._published(name):
+                unused += [edition for edition in self._editions(name) if edition < published[0]]
+        return unused
+
+    def _editions(self, name: str) -> list[str]:
+        return files.children(self.spark, f"{self.folder}/{name}")
+
+    def _published(self, name: str) -> list[str]:
+        """The last two finished editions, the current one last."""
+        found = []
+        for edition in reversed(self._editions(name)):
+            if len(found) < 2 and files.exists(self.spark, f"{edition}/{_PUBLISHED}"):
+                found.insert(0, edition)
+        return found
+
+    def _new_edition(self, table: TableSpec) -> str:
+        numbers = re.findall(r"/edition-(\d+)-\w+$", "\n".join(self._editions(table.name)), re.MULTILINE)
+        number = max(map(int, numbers), default=0) + 1
+        return files.NewFolder(self.spark, f"{self.folder}/{table.name}", f"edition-{number:08d}").path
+
+    def _publish(self, table: TableSpec, edition: str) -> None:
+        files.write_text(self.spark, f"{edition}/_columns", "\n".join(table.schema.names))
+        with _catalog_lock:
+            files.touch(self.spark, f"{edition}/{_PUBLISHED}")
+            self._attach(table, edition)
+
+    def _check_layout(self, table: TableSpec, edition: str) -> None:
+        if (columns := files.read_text(self.spark, f"{edition}/_columns").split("\n")) != table.schema.names:
+            raise ValueError(f"{self._name(table)} has the columns {columns}, not {table.schema.names}.")
+
+    def _attached_edition(self, table: TableSpec) -> str | None:
+        if not self.spark.catalog.tableExists(self._name(table)):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._name(table)}").collect()).get(_EDITION)
+
+    def _attach(self, table: TableSpec, edition: str) -> None:
+        """Declare the table under a spare name first, so that no reader finds it without its days."""
+        name = self._name(table)
+        spare = f"{name}_{uuid4().hex}"
         partitioning = f"PARTITIONED BY ({table.day_column})" if table.day_column else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.dataset} LOCATION {{folder}}", folder=self.folder)
         self.spark.sql(
-            f"CREATE TABLE {self._name(table)} ({table.schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'static') {partitioning} LOCATION {{path}}",
-            path=self._path(table),
+            f"CREATE TABLE {spare} ({table.schema.toNullable().toDDL()}) USING parquet {partitioning} "
+            f"OPTIONS (partitionOverwriteMode 'static') LOCATION {{path}} TBLPROPERTIES ('{_EDITION}' = {{path}})",
+            path=edition,
         )
+        if table.day_column:
+            self.spark.catalog.recoverPartitions(spare)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"ALTER TABLE {spare} RENAME TO {name}")
 
-    def _attach(self, table: TableSpec) -> None:
-        name = self._name(table)
-        if not self.spark.catalog.tableExists(name):
-            self._create(table)
-            if table.day_column:
-                self.spark.catalog.recoverPartitions(name)
-        elif (columns := self.spark.table(name).columns) != table.schema.names:
-            raise ValueError(f"{name} has the columns {columns}, not {table.schema.names}.")
-
-    def _arranged(self, table: TableSpec, rows: DataFrame) -> DataFrame:
-        """Rows in the table's layout. Rebalancing joins small days into one task and splits big ones."""
+    def _writer(self, table: TableSpec, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing joins small days into one task and splits big ones."""
         rows = rows.to(table.schema)
-        return rows.hint("rebalance", table.day_column) if table.day_column else rows
+        return (rows.hint("rebalance", table.day_column) if table.day_column else rows).write.partitionBy(table.partitioning)
 
     def _name(self, table: TableSpec) -> str:
         return f"{self.dataset}.{table.name}"
 
-    def _path(self, table: TableSpec) -> str:
-        return f"{self.folder}/{table.name}"
-
 
 @dataclass(frozen=True)
 class Connector:
     """The ``Destination`` behind a Spark data source on the class path, such as ``bigquery``.
 
-    The dataset must exist.
+    The dataset must exist, and each write of the connector must take effect whole or not at all.
 
     Attributes:
-        options: passed to every write.
+        options: passed to every read and write. In a value, ``{table}`` stands for the table's name.
         partition_option: the option by which the connector takes the day column.
     """
 
@@ -146,6 +212,14 @@ class Connector:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partition_option: str = "partitionField"
 
+    def read(self, table: TableSpec) -> DataFrame:
+        try:
+            return self.spark.read.load(format=self.format, **self._options(table))
+        except (AnalysisException, Py4JJavaError):
+            # Every connector reports a missing table in its own way. Adding no rows can do no harm.
+            self.append(table, empty_frame(self.spark, table.schema))
+            return self.spark.read.load(format=self.format, **self._options(table))
+
     def define(self, table: TableSpec) -> None:
         self._write(table, empty_frame(self.spark, table.schema), "overwrite")
 
@@ -155,12 +229,23 @@ class Connector:
     def fill(self, table: TableSpec, rows: DataFrame) -> None:
         self._write(table, rows, "overwrite")
 
-    def add_days(self, table: TableSpec, rows: DataFrame) -> None:
-        """This is a plain append: days that are added twice are there twice."""
+    def append(self, table: TableSpec, rows: DataFrame) -> None:
         self._write(table, rows, "append")
 
+    def add_days(self, table: TableSpec, rows: DataFrame) -> None:
+        """A day that the table has already is left as it is.
+
+        Overwriting it would be no safer, and a connector that cannot overwrite single days would lose all others.
+        """
+        day = F.col(table.day_column)
+        rows, first, last = materialize_with(rows, "days", F.min(day).cast("string"), F.max(day).cast("string"))
+        held = self.read(table).where(day.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+        self.append(table, rows.join(materialize(held.select(day).distinct(), "held"), table.day_column, "left_anti"))
+
+    def _options(self, table: TableSpec) -> dict[str, str]:
+        options = {name: str(value).replace("{table}", table.name) for name, value in self.options.items()}
+        return options | {"table": f"{self.dataset}.{table.name}"}
+
     def _write(self, table: TableSpec, rows: DataFrame, mode: str) -> None:
-        options = {**self.options, "table": f"{self.dataset}.{table.name}"}
-        if table.day_column:
-            options[self.partition_option] = table.day_column
-        rows.to(table.schema).write.save(format=self.format, mode=mode, **options)
+        partitioning = {self.partition_option: table.day_column} if table.day_column else {}
+        rows.to(table.schema).write.save(format=self.format, mode=mode, **self._options(table), **partitioning)

@@ -1,7 +1,6 @@
 """Streams of check-ins. Each job runs into a ``StreamSink`` and returns all of its output so far."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +10,24 @@ from lakeloom.bronze.table import BronzeTable
 from lakeloom.functions.times import EPOCH, shift, utc_hour
 from lakeloom.operators.conform import newer_than, timed
 from lakeloom.schemas import CHECKIN_HEADER
+from lakeloom.sources.csv_drop import CsvDrop
 from lakeloom.streaming.running import StreamSink
 
 # A check-in is late if it is delivered more than this long after it was made.
 LATE_AFTER = timedelta(hours=2)
 
 
-def load_as_they_land(checkins: DataFrame, bronze: BronzeTable, sink: StreamSink) -> DataFrame:
+def load_as_they_land(drop: CsvDrop, bronze: BronzeTable, sink: StreamSink, files_per_batch: int = 10_000) -> DataFrame:
     """Append every check-in with a real time to bronze, one logged load per batch.
 
     Progress is kept by file and not by the mark, so old files are not read again and late rows load.
     """
-    sink.for_each_batch(newer_than(checkins, "created_at", EPOCH), partial(load_stream_batch, bronze=bronze))
+
+    def load(arrived: DataFrame, batch_no: int) -> None:
+        rows = drop.read(bronze.spark, only=[file.path for file in arrived.collect()])
+        load_stream_batch(newer_than(rows, drop.cursor, EPOCH), batch_no, bronze, sink.stream_id(bronze.spark))
+
+    sink.for_each_batch(drop.arrivals(bronze.spark, files_per_batch), load)
     return bronze.read()
 
 

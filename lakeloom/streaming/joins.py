@@ -2,17 +2,16 @@
 
 Spark's own stream-stream outer join needs a watermark to give up on a partner, and keeps a key's
 state in one task. Here each batch is joined with the stored earlier rows by the skew-proof batch
-joins, and only what is new is written.
+joins. Only what is new is written, with a list of the unpaired rows that it retires.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakeloom.concurrency import run_together
 from lakeloom.frames import union_all
@@ -20,71 +19,60 @@ from lakeloom.functions.times import period_number, shift
 from lakeloom.operators.conform import timed
 from lakeloom.operators.joins import lookup, pair, reconcile
 from lakeloom.operators.key_filter import narrow
-from lakeloom.schemas import BOOKING, FLAG, INSTANT, TEXT, layout
+from lakeloom.schemas import BOOKING, INSTANT, TEXT, layout
 from lakeloom.silver.passengers import MERGED, WEATHER_COLUMNS, conform_checkins, conform_tickets
+from lakeloom.storage.versioned_table import VersionedTable
 from lakeloom.streaming.running import OUTPUT, StreamSink
 
-_PAIRED = "is_paired"
 _NOTICES = layout(passenger_id=TEXT, flight_id=TEXT, created_at=INSTANT, weather_conditions=TEXT, updated_at=INSTANT)
 
-Join = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
-class _RunningJoin:
-    """A stored join result in which a pair replaces the unpaired rows that have its ``identity``.
-
-    Attributes:
-        keys: the columns in which partners agree. Earlier rows that share no key with a batch are
-            not shuffled for it.
-        pairs: the inner join of left and right rows.
-        pairs_and_unpaired: the same plus the rows without a partner, told apart by ``is_paired``.
-        identity: result columns that decide whether a row has a partner.
-        period: the key, if any, that numbers stretches of time. A batch names few of them, so the
-            stored files of other times need not be read at all.
+class _Side:
+    """One stream's rows in a batch, and at least those earlier rows that share a key with the batch."""
+
+    new: DataFrame
+    old: DataFrame
+
+    @property
+    def all(self) -> DataFrame:
+        return self.new.union(self.old)
+
+
+# From the left and the right side, the groups of stored rows to retire and the rows to add.
+_Step = Callable[[_Side, _Side], tuple[DataFrame, DataFrame]]
+
+
+def _keep_joined(
+    left: DataFrame, right: DataFrame, keys: list[str], step: _Step, result: VersionedTable, sink: StreamSink
+) -> DataFrame:
+    """Take in what the two streams hold, and return the whole result.
+
+    The arrivals are stored in order of side and ``keys``. A key named ``period`` numbers stretches of
+    time. A batch names few of them, so the stored rows of other times are not read at all.
     """
+    both = union_all([left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))])
+    arrivals = replace(sink.table(left.sparkSession, "arrivals", both.schema), cluster_by=["is_left", keys[0]])
 
-    schema: StructType
-    keys: Sequence[str]
-    pairs: Join
-    pairs_and_unpaired: Join
-    identity: Sequence[str]
-    period: str | None = None
-
-    def run(self, left: DataFrame, right: DataFrame, sink: StreamSink) -> DataFrame:
-        """Take in what the two streams hold, and return the whole result."""
-        spark = left.sparkSession
-        both = union_all([left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))])
-        arrivals = sink.table(spark, "arrivals", both.schema)
-        result = sink.table(spark, OUTPUT, StructType([*self.schema, *layout(is_paired=FLAG)]))
-
-        def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-            return rows.where("is_left").select(*left.columns), rows.where(~F.col("is_left")).select(*right.columns)
-
-        def apply(batch: DataFrame, batch_no: int) -> None:
-            arrivals.append(batch, batch_no)
-            arrived = arrivals.written_in(batch_no)
-            new_left, new_right = sides(arrived)
-            joins = [partial(self.pairs_and_unpaired, new_left, new_right)]
-            if batch_no:
-                old_left, old_right = sides(self._near(arrivals.read(before=batch_no), arrived))
-                joins += [partial(self.pairs, new_left, old_right), partial(self.pairs, old_left, new_right)]
-            result.append(union_all(run_together(spark, joins)).fillna({_PAIRED: True}), batch_no)
-
-        sink.for_each_batch(both, apply)
-        return self._current(result.read())
-
-    def _near(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
-        if self.period:
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.where("is_left").select(*left.columns), rows.where(~F.col("is_left")).select(*right.columns)
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        arrivals.append(batch, batch_no)
+        arrived, earlier = arrivals.written_in(batch_no), arrivals.read(before=batch_no)
+        if batch_no and "period" in keys:
             # The calendar bounds this list.
-            (periods,) = batch.agg(F.collect_set(self.period)).first()
-            earlier = earlier.where(F.col(self.period).isin(periods))
-        return narrow(earlier, batch, self.keys)
+            (periods,) = arrived.agg(F.collect_set("period")).first()
+            earlier = earlier.where(f"period IN ({', '.join(map(str, periods)) or 'NULL'})")
+        result.replace_groups(*step(*map(_Side, sides(arrived), sides(narrow(earlier, arrived, keys)))), batch_no)
+
+    sink.for_each_batch(both, apply)
+    return result.read()
 
-    def _current(self, stored: DataFrame) -> DataFrame:
-        paired, once_unpaired = stored.where(_PAIRED), stored.where(~F.col(_PAIRED))
-        unpaired = lookup(once_unpaired, paired.select(*self.identity).distinct(), self.identity, "left_anti")
-        return paired.unionByName(unpaired).drop(_PAIRED)
+
+def merged_table(spark: SparkSession, sink: StreamSink) -> VersionedTable:
+    """The table that ``merge_by_passenger`` keeps."""
+    return replace(sink.table(spark, OUTPUT, MERGED), groups=["passenger_id"])
 
 
 def merge_by_passenger(checkins: DataFrame, tickets: DataFrame, sink: StreamSink) -> DataFrame:
@@ -92,14 +80,24 @@ def merge_by_passenger(checkins: DataFrame, tickets: DataFrame, sink: StreamSink
 
     The rule is that of silver. A row stands alone until its passenger shows up in the other stream.
     """
-    keys = ["passenger_id"]
-
-    def pairs_and_unpaired(left: DataFrame, right: DataFrame) -> DataFrame:
-        merged = reconcile(left.withColumn("checked_in", F.lit(True)), right.withColumn("ticketed", F.lit(True)), keys)
-        return merged.select(*MERGED.names, (F.isnotnull("checked_in") & F.isnotnull("ticketed")).alias(_PAIRED))
-
-    join = _RunningJoin(MERGED, keys, partial(reconcile, keys=keys, how="inner"), pairs_and_unpaired, keys)
-    return join.run(conform_checkins(checkins), conform_tickets(tickets), sink)
+    spark, keys = checkins.sparkSession, ["passenger_id"]
+
+    def step(left: _Side, right: _Side) -> tuple[DataFrame, DataFrame]:
+        joins = [
+            partial(reconcile, left.new, right.all, keys, "left"),
+            partial(reconcile, left.old, right.new, keys, "inner"),
+            partial(lookup, right.new, left.all.select(*keys).distinct(), keys, "left_anti"),
+        ]
+        places = {"had_left": left.old, "had_right": right.old, "gets_left": left.new, "gets_right": right.new}
+        first_paired = (
+            union_all(rows.select(*keys, F.lit(1).alias(place)).dropna() for place, rows in places.items())
+            .groupBy(*keys)
+            .agg(*[(F.count(place) > 0).alias(place) for place in places])
+            .where("had_left != had_right AND (had_left OR gets_left) AND (had_right OR gets_right)")
+        )
+        return first_paired, union_all(run_together(spark, joins))
+
+    return _keep_joined(conform_checkins(checkins), conform_tickets(tickets), keys, step, merged_table(spark, sink), sink)
 
 
 def weather_after_checkin(
@@ -109,7 +107,8 @@ def weather_after_checkin(
 
     A check-in without such an update appears once, with nulls.
     """
-    keys, has_flight = ["flight_id", "period"], F.isnotnull("flight_id")
+    spark, has_flight = checkins.sparkSession, F.isnotnull("flight_id")
+    keys, moment = ["period", "flight_id"], ["flight_id", "created_at"]
     checkins = timed(checkins.where(has_flight).select(*BOOKING, "created_at"), "created_at")
     weather = timed(weather.where(has_flight).select(*WEATHER_COLUMNS.names), "updated_at")
 
@@ -117,13 +116,18 @@ def weather_after_checkin(
         follows = F.col("updated_at").between(F.col("created_at"), shift("created_at", within))
         return pair(left, right, keys).where(follows)
 
-    def pairs_and_unpaired(left: DataFrame, right: DataFrame) -> DataFrame:
-        return union_all([pairs(left, right), left.withColumn(_PAIRED, F.lit(False))])
+    def step(left: _Side, right: _Side) -> tuple[DataFrame, DataFrame]:
+        of_new, of_old = run_together(spark, [partial(pairs, left.new, right.all), partial(pairs, left.old, right.new)])
+        unpaired = lookup(left.new, of_new.select(*moment).distinct(), moment, "left_anti")
+        return of_old.withColumn("updated_at", F.lit(None).cast(INSTANT)), union_all([of_new, of_old, unpaired])
 
     # An update can only follow the check-ins of its own period and of the one before.
     period = period_number("updated_at", within)
-    return _RunningJoin(_NOTICES, keys, pairs, pairs_and_unpaired, ["flight_id", "created_at"], "period").run(
+    return _keep_joined(
         checkins.withColumn("period", period_number("created_at", within)),
         weather.withColumn("period", F.explode(F.array(period - 1, period))),
+        keys,
+        step,
+        replace(sink.table(spark, OUTPUT, _NOTICES), groups=[*moment, "updated_at"]),
         sink,
     )

@@ -1,11 +1,14 @@
 """Run a stream into a sink that takes each batch exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakeloom.session import STATE_STORE, tune
+from lakeloom.storage import files
 from lakeloom.storage.versioned_table import VersionedTable
 
 OUTPUT = "rows"
@@ -27,8 +30,16 @@ class StreamSink:
         """One of the stream's tables. Its versions are the stream's batch numbers."""
         return VersionedTable(spark, f"{self.folder}/{name}", schema.toNullable(), keys)
 
+    def stream_id(self, spark: SparkSession) -> str:
+        """The id of the stream, once it has started. It lasts as long as its checkpoint."""
+        return json.loads(files.read_text(spark, f"{self.folder}/checkpoint/metadata"))["id"]
+
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Pass each new batch and its number to ``handle``, which must bear getting the last one twice."""
+        """Pass each new batch and its number to ``handle``, which must bear getting the last one twice.
+
+        State is kept in RocksDB unless the session has chosen a store.
+        """
+        tune(stream.sparkSession, STATE_STORE)
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
         writer.start(checkpointLocation=f"{self.folder}/checkpoint").awaitTermination()

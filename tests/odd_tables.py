@@ -19,6 +19,7 @@ from tests.support import at
 LAYOUTS = {
     "checkins": schemas.CHECKINS,
     "tickets": schemas.TICKETS,
+    "tickets_snapshot": schemas.TICKETS,
     "weather": schemas.WEATHER,
     "checkin_files": schemas.CHECKIN_FILES,
     "weather_responses": schemas.WEATHER_RESPONSES,
@@ -128,6 +129,14 @@ def _ticket(dice: _Dice, version_id: int) -> dict:
     }
 
 
+def _snapshot(dice: _Dice, tickets: list[dict]) -> list[dict]:
+    """The tickets after deletions, edits in place, lost copies and new sales."""
+    edits = [{"name": None}, {"status": "void"}, {"passenger_id": 3}, {"passenger_id": None}, {"flight_id": "FL9"}]
+    changes = {version_id: dice.choice([*edits, *[{}] * 30]) for version_id in range(200)}
+    kept = [row for row in tickets if row["passenger_id"] != 4 and row["ticket_id"] % 20 != 7 and dice.random() < 0.9]
+    return [row | changes[row["version_id"]] for row in kept] + [_ticket(dice, number) for number in range(200, 205)]
+
+
 def _update(dice: _Dice) -> dict:
     made = dice.moment()
     return {
@@ -163,7 +172,7 @@ def build(seed: int = 0) -> dict[str, list[dict]]:
     from_the_future = {**_checkin(dice), "created_at": "2042-01-01", "delivered_at": at("2024-04-02")}
     marks = [("csv", at("2024-01-20")), ("csv", at("2024-01-03")), ("csv", None), ("sql", at("2024-02-01"))]
     strays = [("CSV", at("2024-03-01")), ("api ", at("2024-03-01")), ("api", None), (None, at("2024-03-01"))]
-    return {
+    tables = {
         "checkins": dice.with_repeats([from_the_future, *[_checkin(dice) for _ in range(300)]]),
         "tickets": dice.with_repeats([_ticket(dice, version_id) for version_id in range(200)]),
         "weather": dice.with_repeats([_update(dice) for _ in range(50)]),
@@ -175,6 +184,7 @@ def build(seed: int = 0) -> dict[str, list[dict]]:
         "flight_delays": dice.with_repeats([_delay(dice) for _ in range(80)]),
         "control_log": [dict(zip(schemas.MARKS.names, row)) for row in marks + strays],
     }
+    return tables | {"tickets_snapshot": _snapshot(dice, tables["tickets"])}
 
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:

@@ -1,10 +1,10 @@
 """The configured jobs, from real files, a database and a service to gold. All people are made up."""
 
 import json
+import os
 import subprocess
 import sys
 from dataclasses import replace
-from datetime import date
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -13,15 +13,19 @@ import pytest
 
 from lakeloom import cli
 from lakeloom.bronze.loading import load
+from lakeloom.bronze.raw_answers import read_archive
 from lakeloom.gold.tables import PASSENGER_SUMMARY
+from lakeloom.models.queries import END_OF_TRAINING
 from lakeloom.plans import jobs, reporting, streams, upkeep
 from lakeloom.plans.lake import SOURCE_NAMES, Lake
 from lakeloom.plans.trials import trial_lake, write_trial_config
+from lakeloom.quality.raw_inputs import schema_drift, validate_answers
 from lakeloom.schemas import API, CHECKIN_HEADER, CSV, SQL, TICKETS
 from lakeloom.session import tune
 from lakeloom.sources.base import FrameSource, SourceUnavailable
 from lakeloom.sources.extracts import Extracts
 from lakeloom.storage.control_log import ControlLog
+from lakeloom.storage.control_table import CONTROL_TABLE, ControlTable
 from tests.stand_ins import SERVICE, insert, new_database, service
 from tests.support import assert_rows, at, files_in, sample_dir, table
 
@@ -76,7 +80,7 @@ def test_a_step_that_fails_once_is_retried_without_doubling_rows(lake, monkeypat
 
     monkeypatch.setattr(ControlLog, "record", fail_once)
     jobs.daily_run(lake)
-    assert failed == set(SOURCE_NAMES)
+    assert failed == {*SOURCE_NAMES, PASSENGER_SUMMARY.name}
     assert_rows(gold(lake), [("Ana", 100.0, "fog"), ("Bo", None, None)])
 
 
@@ -114,6 +118,104 @@ def test_files_with_mixed_headers_are_loaded_audited_and_compacted(lake, tmp_pat
     assert_rows(lake.spark.read.parquet(oldest).select("name", "copies"), [("Ana", 1), ("Bo", 1), ("Cy", 2)])
 
 
+def test_nothing_is_loaded_while_an_expected_file_is_absent(lake):
+    drop = {**lake.sources[CSV], "expected_files": ["monday.csv", "tuesday.csv"], "grace_seconds": 0}
+    with pytest.raises(SourceUnavailable, match="lacks tuesday.csv"):
+        jobs.daily_run(replace(lake, sources={**lake.sources, CSV: drop}))
+    assert not files_in(lake.folders["bronze"])
+
+
+@pytest.mark.parametrize("mixed_headers", [False, True])
+def test_only_files_that_a_committed_load_has_read_are_skipped(lake, tmp_path, mixed_headers):
+    lake = replace(lake, sources={CSV: {**lake.sources[CSV], "mixed_headers": mixed_headers}})
+    drop_file(tmp_path, "future.csv", "9,Cy,FL1,AAA,BBB,2042-01-01")
+    jobs.load_checkins(lake)
+    # With its size and time unchanged, this edit shows whether the file is opened again.
+    written = os.stat(tmp_path / "future.csv").st_mtime_ns
+    drop_file(tmp_path, "future.csv", "9,CY,FL1,AAA,BBB,2044-01-01")
+    os.utime(tmp_path / "future.csv", ns=(written, written))
+    drop_file(tmp_path, "a later, 100% [new] file é.csv", "5,Di,FL1,AAA,BBB,2043-01-01")
+    jobs.load_checkins(lake)
+    assert_rows(lake.bronze(CSV).read().select("name"), [("Ana",), ("Bo",), ("Cy",), ("Di",)])
+
+    jobs.rewind(lake, CSV, at("2024-01-02"))
+    jobs.load_checkins(lake)
+    assert_rows(lake.bronze(CSV).read().select("name"), [("Ana",), ("Bo",), ("CY",), ("Di",)])
+
+
+def test_fields_declared_later_are_recovered_from_the_raw_answers(lake):
+    def update(flight, day):
+        return {"flight_id": flight, "updated_at": f"2024-01-0{day}", "gate": f"G{day}"}
+
+    for body in ([update("A", 2), update("rewound", 8)], [update("late", 1), update("B", 9)]):
+        jobs.load_weather(replace(lake, transport=service({None: json.dumps(body)})))
+        if body[0]["flight_id"] == "A":
+            jobs.rewind(lake, API, at("2024-01-03"))
+    with pytest.raises(SourceUnavailable):
+        jobs.load_weather(replace(lake, transport=service({None: "<html>busy</html>"})))
+    archive = read_archive(lake.bronze(API))
+    assert_rows(validate_answers(archive).select("outcome"), [("ok",), ("ok",), ("bad_body",)])
+    assert "gate" in {row[0] for row in schema_drift(archive).collect()}
+
+    wider = {API: {**SERVICE, "schema": "flight_id string, updated_at string, gate string"}}
+    for _ in range(2):
+        jobs.replay_weather(replace(lake, sources=wider, transport=service({})))
+        assert_rows(lake.bronze(API).read().select("flight_id", "gate", "load_no"), [("A", "G2", 1), ("B", "G9", 3)])
+        assert lake.log.mark(API) == at("2024-01-09")
+
+
+def test_a_stopped_correction_finishes_and_rewrites_only_what_it_touches(spark, lake, monkeypatch):
+    insert(lake.sources[SQL], sale(spark, 101, 8, "2024-01-01"))
+    jobs.daily_run(lake)
+    insert(lake.sources[SQL], untouched := sale(spark, 300, 3, "2024-01-06"))
+    jobs.daily_run(lake)
+    snapshot = sale(spark, 101, 8, "2024-01-01").union(untouched).union(sale(spark, 400, 8, "2024-02-01"))
+    lake = replace(lake, given_sources={SQL: FrameSource(lambda: snapshot)})
+    assert_rows(jobs.list_deleted_tickets(lake).select("version_id", "ticket_gone", "was_current"), [(100, True, True)])
+
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr("lakeloom.silver.passengers.refresh_silver", lambda *_: 1 / 0)
+        jobs.correct_tickets(lake)
+    changes = jobs.correct_tickets(lake).select("name", "ticket_price", "rows_before", "rows_after")
+    assert_rows(changes, [("Ana", 100.0, 1, 0), ("Ana", None, 0, 1), ("Bo", 400.0, 0, 1)])
+    assert [entry.entry_no for entry in lake.bronze(SQL).live_entries()] == [2, 3]
+    assert_rows(lake.silver.written_in(2).select("name"), [("Ana",), ("Bo",), ("Bo",)])
+
+    jobs.daily_run(lake, incremental=True)
+    assert_rows(jobs.correct_tickets(lake), [])
+    assert_rows(gold(lake), [("Ana", None, "fog"), ("Bo", 101.0, None), ("Bo", 400.0, None), (None, 300.0, "fog")])
+
+
+@pytest.mark.parametrize("through_connector", [False, True])
+def test_marks_in_the_warehouse_survive_a_stop_and_follow_a_rewind(lake, tmp_path, monkeypatch, through_connector):
+    connector = {"format": "parquet", "options": {"path": f"{tmp_path}/_warehouse/{{table}}"}}
+    lake = replace(lake, control_table=True, connector=connector if through_connector else None)
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(ControlTable, "add_once", lambda *_: 1 / 0)
+        jobs.load_checkins(lake)
+    for _ in range(2):
+        jobs.load_checkins(lake)
+    assert_rows(lake.destination.read(CONTROL_TABLE), [(CSV, at("2024-01-03"), 2)])
+
+    jobs.rewind(lake, CSV, at("2024-01-02"))
+    jobs.load_checkins(lake)
+    assert_rows(lake.destination.read(CONTROL_TABLE), [(CSV, at("2024-01-02"), None), (CSV, at("2024-01-03"), 1)])
+    assert_rows(lake.bronze(CSV).read().select("name"), [("Ana",), ("Bo",)])
+
+
+def test_views_show_the_live_rows_of_every_layer(spark, lake, tmp_path):
+    inherited = {CSV: Extracts(spark, sample_dir("sf0.001")).path("checkins")}
+    lake = replace(lake, catalog=f"{lake.dataset}_layers", inherited=inherited)
+    jobs.publish_layers(lake)
+    assert_rows(spark.table(f"{lake.catalog}.passengers_cleaned"), [])
+    jobs.rebuild_silver(lake)
+    jobs.load_checkins(lake)
+    jobs.load_tickets(lake)
+    upkeep.refresh_silver(lake)
+    for stored in (*map(lake.bronze, SOURCE_NAMES), lake.silver):
+        assert_rows(spark.newSession().table(stored.view), stored.read())
+
+
 def test_a_source_that_never_delivered_counts_as_empty(lake):
     jobs.load_tickets(lake)
     jobs.rebuild_silver(lake)
@@ -183,17 +285,17 @@ def publications(spark, side_by_side):
     def check(name):
         lake = trial_lake(spark, inherited=extracts.source_paths(), flight_delays=extracts.path("flight_delays"))
         if name in reporting.MODELS:
-            reporting.publish_prediction(lake, name, date(2024, 3, 1))
+            reporting.publish_prediction(lake, name, END_OF_TRAINING.date())
         else:
             reporting.publish_report(lake, name)
-        assert spark.catalog.tableExists(f"{lake.dataset}.{name}")
+        assert_rows(spark.table(f"{lake.dataset}.{name}"), cli.QUERIES[name](spark, extracts.folder))
 
     return side_by_side(check)
 
 
 @pytest.mark.parametrize("name", [*reporting.REPORTS, *reporting.MODELS])
 class TestReport:
-    def test_is_published_under_the_name_of_its_query(self, publications, name):
+    def test_is_published_with_the_name_and_the_rows_of_its_query(self, publications, name):
         assert name in cli.QUERIES
         publications[name].result()
 

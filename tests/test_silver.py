@@ -3,15 +3,17 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakeloom.operators import key_filter
 from lakeloom.plans.trials import trial_lake
 from lakeloom.schemas import CHECKINS, TICKETS, WEATHER
 from lakeloom.silver.identity import match_by_name
 from lakeloom.silver.master import master_rows, upsert_master
-from lakeloom.silver.passengers import build_silver, refresh_silver
+from lakeloom.silver.passengers import UnbuiltSilver, build_silver, refresh_silver
 from lakeloom.silver.tickets import merge_history, upsert_current, validity_intervals
 from lakeloom.sources.extracts import Extracts
-from tests.support import assert_rows, at, plan_of, sample_dir, table
+from tests.support import assert_rows, at, files_in, plan_of, sample_dir, table
 
 MON, TUE, WED = at("2024-01-01"), at("2024-01-02"), at("2024-01-03")
 
@@ -76,6 +78,38 @@ def test_a_refresh_does_not_recompute_untouched_passengers(spark, lake):
     assert_rows(lake.silver.read().select("name"), [("as stored",), ("new",)])
 
 
+def test_a_refresh_writes_no_untouched_row_even_if_its_bitmap_is_full(spark, lake, as_if_large, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 1)
+    nothing = table(spark, TICKETS), table(spark, WEATHER)
+    bronze = table(spark, CHECKINS, *[(str(number), "old" if number < 500 else "new") for number in range(1000)])
+    lake.silver.overwrite(build_silver(bronze.where("name = 'old'"), *nothing))
+    before = files_in(lake.silver.folder)
+    refresh_silver(lake.silver, (bronze, *nothing), (bronze.where("name = 'new'"), *nothing))
+    written = [str(path) for path in files_in(lake.silver.folder) - before]
+    assert_rows(spark.read.schema("name string").parquet(*written).dropna(), [("new",)] * 500)
+    assert_rows(lake.silver.read(), build_silver(bronze, *nothing))
+
+
+def test_a_stretch_of_silver_is_chosen_before_the_join(spark):
+    checkins = table(
+        spark,
+        CHECKINS,
+        ("1", "inside", "FL1", None, None, "2024-01-02"),
+        ("2", "untimed", "FL1", None, None, "soon"),
+        ("3", "outside", "FL1", None, None, "2024-01-03"),
+    )
+    sales = [(1, MON), (2, MON), (2, TUE), (3, TUE), (4, TUE), (4, WED), (None, TUE)]
+    tickets = table(spark, TICKETS, *[version(n, time, n, passenger_id=who) for n, (who, time) in enumerate(sales)])
+    tuesday = UnbuiltSilver(checkins, tickets, table(spark, WEATHER)).where(F.col("created_at") == TUE)
+    assert_rows(tuesday.select("name", "ticket_price"), [("inside", 0.0), ("untimed", 2.0), ("Ana", 4.0), ("Ana", 6.0)])
+
+    stored = UnbuiltSilver(*Extracts(spark, sample_dir("sf0.001")).sources()).where(F.col("created_at") == TUE)
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    above_the_checkins = plan.partition("Join LeftOuter, (passenger_id")[2].partition("Relation")[0]
+    assert "FullOuter" not in plan
+    assert "Filter ((created_at" in above_the_checkins
+
+
 def test_a_late_older_version_never_becomes_current(spark, lake):
     current = lake.current_tickets
     upsert_current(current, table(spark, TICKETS, version(2, TUE), version(1, TUE), version(5, None, ticket_id=2)))

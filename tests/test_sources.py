@@ -1,19 +1,26 @@
 """Reading CSV files, a database and a web service. All damaged input here is made up."""
 
+import csv
 import os
 from datetime import timedelta
 from decimal import Decimal
+from random import Random
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from lakeloom.schemas import CHECKIN_HEADER, TICKETS
+from lakeloom.plans.trials import trial_lake
+from lakeloom.schemas import CHECKIN_HEADER, CSV, TICKETS
+from lakeloom.sources import csv_drop
 from lakeloom.sources.base import SourceUnavailable
 from lakeloom.sources.csv_drop import CsvDrop
 from lakeloom.sources.database import DatabaseTable
 from lakeloom.sources.mixed_headers import records_of_files
 from lakeloom.sources.web_service import WebService
+from lakeloom.streaming.checkins import load_as_they_land
+from lakeloom.streaming.running import StreamSink
 from tests.odd_tables import FILES
 from tests.stand_ins import SERVICE, insert, new_database, service
 from tests.support import assert_rows, at, plan_of, settings, table
@@ -27,6 +34,22 @@ def test_csv_values_arrive_as_they_were_written(spark, tmp_path):
     assert_rows(CsvDrop(str(tmp_path)).read(spark), [(*row, at("2024-01-06")) for row in expected])
 
 
+def test_quoted_line_ends_stay_as_they_are_in_lf_and_crlf_files(spark, tmp_path):
+    dice, header, expected = Random(0), ["first", "created_at", "last"], []
+    (tmp_path / "drop").mkdir()
+    for number, line_end in enumerate(["\n", "\r\n"] * 2):
+        notes = ["".join(dice.choices(["A", " ", ",", '"', "\n", "\r\n", "\r"], k=dice.randrange(5))) for _ in range(8000)]
+        rows = [(first, "2024-01-05", last) for first, last in zip(notes[::2], notes[1::2])]
+        with open(tmp_path / "drop" / f"{number}.csv", "w", newline="") as file:
+            quoting = csv.QUOTE_ALL if number < 2 else csv.QUOTE_MINIMAL
+            csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([header, *rows])
+        expected += [(first or None, last or None) for first, _, last in rows]
+    drop = CsvDrop(f"{tmp_path}/drop", header)
+    assert_rows(drop.read(spark).select("first", "last"), expected)
+    streamed = load_as_they_land(drop, trial_lake(spark).bronze(CSV), StreamSink(f"{tmp_path}/sink"))
+    assert_rows(streamed.select("first", "last"), expected)
+
+
 def test_another_dialect_can_be_declared(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('note;created_at\r\n"é\r\n\0";2024-01-05\r\n'.encode("latin-1"))
     dialect = {"sep": ";", "encoding": "ISO-8859-1", "lineSep": "\r\n"}
@@ -59,18 +82,19 @@ def test_files_cut_among_tasks_give_the_records_of_whole_files(spark, tmp_path,
         assert_rows(drop.read_as_written(spark), records_of_files(drop.whole_files(spark), CHECKIN_HEADER))
 
 
-@pytest.mark.parametrize("mixed_headers", [False, True])
-def test_files_from_long_before_the_mark_are_skipped_only_on_request(spark, tmp_path, mixed_headers):
-    for name, written in {"old": "2024-01-08 23:00", "recent": "2024-01-09 01:00"}.items():
-        (tmp_path / f"{name}.csv").write_text(f"name,created_at\n{name},2024-01-05\n")
-        os.utime(tmp_path / f"{name}.csv", (0, at(written).timestamp()))
+def test_expected_files_are_sought_by_their_literal_names(spark, tmp_path):
+    (tmp_path / "a b[1].csv").write_text("é")
+    (tmp_path / "empty.csv").touch()
+    drop = CsvDrop(str(tmp_path), expected_files=["a b[1].csv", "empty.csv", "*.csv", "EMPTY.csv"], grace_seconds=0)
+    absent = [("*.csv", False, None), ("EMPTY.csv", False, None)]
+    assert_rows(drop.presence(spark), [("a b[1].csv", True, 2), ("empty.csv", True, 0), *absent])
+    with pytest.raises(SourceUnavailable, match=r"lacks \*.csv, EMPTY.csv"):
+        drop.check(spark)
 
-    def names(mark, **lead):
-        return CsvDrop(str(tmp_path), mixed_headers=mixed_headers, **lead).read(spark, at(mark)).select("name")
 
-    assert_rows(names("2024-01-10"), [("old",), ("recent",)])
-    assert_rows(names("2024-01-10", max_lead_hours=24), [("recent",)])
-    assert_rows(names("2024-02-01", max_lead_hours=24), [])
+def test_a_file_may_arrive_during_the_grace_period(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_drop, "time", SimpleNamespace(sleep=lambda _: (tmp_path / "late.csv").touch()))
+    CsvDrop(str(tmp_path), expected_files=["late.csv"]).check(spark)
 
 
 def test_an_empty_drop_has_no_rows_and_a_missing_one_is_unavailable(spark, tmp_path):
@@ -112,6 +136,13 @@ def test_the_database_filters_and_is_read_in_parallel(spark, database):
     assert rows.select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_a_far_future_row_leaves_no_single_busy_range(spark, database):
+    source = DatabaseTable(**database, connections=4)
+    sizes = [row["count"] for row in source.read(spark).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) <= 1.5 * sum(sizes) / 4
+    assert source.newest(spark) == at("2042-01-01")
+
+
 def test_rows_that_change_during_an_extraction_wait_for_the_next(spark, versions):
     changing = new_database(spark)
     insert(changing, versions.where("version_id IN (2, 3)"))
@@ -132,6 +163,20 @@ def test_each_shard_is_asked_with_the_token_and_the_mark(spark):
     assert_rows(rows, [("7", "2024-01-02T09:00:00.500000+00:00"), (None, None), ("FL3", None)])
 
 
+def test_an_unknown_number_of_pages_is_read_whole_by_several_tasks(spark):
+    pages = {str(page): f'[{{"flight_id": {page}}}]' for page in range(1, 10)} | {"10": "[]", "11": 404, "12": 404}
+    source = WebService(**SERVICE, page_parameter="page", pages_at_once=4, transport=service(pages))
+    answers = source.fetch(spark, at("2024-01-01"))
+    assert len([path for path in answers.inputFiles() if "/pages-" in path]) == 12
+    assert_rows(source.records(answers).select("flight_id", "response_id"), [(str(page), page - 1) for page in range(1, 10)])
+
+
+def test_pages_that_keep_failing_end_the_read(spark):
+    paging = {"page_parameter": "page", "pages_at_once": 2, "tolerate_failures": True}
+    with pytest.raises(SourceUnavailable, match="last page is unknown"):
+        WebService(**SERVICE, **paging, transport=service({"1": 403, "2": 403})).read(spark)
+
+
 def test_failed_answers_are_listed_and_stop_the_read_unless_tolerated(spark, tmp_path):
     pages = {"0": '[{"flight_id": "FL1"}]', "1": 503, "2": None, "3": '[{"flight_id": "FL2"}, {"fli'}
     sharded = {**SERVICE, "shards": [{"page": page} for page in pages], "transport": service(pages)}

@@ -1,5 +1,6 @@
 """Stored tables, the control log and the scratch folder."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.times import EPOCH
 from lakeloom.schemas import INT, MARKS, TEXT, layout
-from lakeloom.storage.control_log import ControlLog, LogEntry, latest_mark
+from lakeloom.storage.control_log import ControlLog, LogEntry
+from lakeloom.storage.control_table import latest_mark
 from lakeloom.storage.scratch import materialize_with, scratch_path
 from lakeloom.storage.versioned_table import VersionedTable
 from tests.support import assert_rows, at, table
@@ -45,6 +47,20 @@ def test_an_upsert_writes_only_its_own_rows(spark, stored):
     assert_rows(stored.read(before=1), [(1, "a"), (2, "a")])
 
 
+def test_replaced_groups_show_in_the_table_and_its_view_and_folds_spare_a_large_base(spark, stored, as_if_large):
+    grouped = replace(stored, keys=(), groups=["key % 1000"], view="grouped.rows")
+    grouped.overwrite(spark.range(30_000).selectExpr("int(1000 * id) AS key", "sha2(string(id), 256) AS value"))
+    expected = []
+    for step, (retired, added) in enumerate([([], [1, 1001, 2, None]), ([2001], [1]), ([None], []), ([2], [3]), ([], [3])]):
+        new = [(key, str(step)) for key in added]
+        grouped.replace_groups(table(spark, SCHEMA, *[(key,) for key in retired]), table(spark, SCHEMA, *new))
+        expected = [row for row in expected if (row[0] and row[0] % 1000) not in [key and key % 1000 for key in retired]] + new
+        for rows in (grouped.read(), spark.table(grouped.view)):
+            assert_rows(rows.where("length(value) = 1"), expected)
+    assert grouped.read().count() == 30_003
+    assert [path.name[:11] for path in Path(grouped.folder).glob("*-full-*")] == ["v0000000000"]
+
+
 def test_a_large_table_is_read_only_near_a_batch(spark, stored, as_if_large):
     stored.overwrite(table(spark, SCHEMA, (1, "a"), (2, "a"), (None, "a")))
     stored.upsert(table(spark, SCHEMA, (2, "b"), (3, "b")))

@@ -6,13 +6,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lakeloom.functions.times import EPOCH
 from lakeloom.operators.conform import with_instant
 from lakeloom.plans.trials import trial_lake
 from lakeloom.schemas import CSV
+from lakeloom.silver import passengers
 from lakeloom.sources.csv_drop import CsvDrop
 from lakeloom.sources.extracts import Extracts
+from lakeloom.storage.versioned_table import VersionedTable
 from lakeloom.streaming import checkins, flights, joins
 from lakeloom.streaming.running import StreamSink
 from tests import odd_tables
@@ -117,8 +121,8 @@ def test_files_are_loaded_once_and_late_rows_are_kept(spark, tmp_path):
     folder.mkdir()
 
     def load(sink=StreamSink):
-        stream = CsvDrop(str(folder), ["name", "created_at"]).stream(spark)
-        return checkins.load_as_they_land(stream, bronze, sink(f"{tmp_path}/sink")).select("name", "load_no")
+        drop = CsvDrop(str(folder), ["name", "created_at"])
+        return checkins.load_as_they_land(drop, bronze, sink(f"{tmp_path}/sink")).select("name", "load_no")
 
     assert_rows(load(), [])
     (folder / "a.csv").write_text("name,created_at\nAna,2042-01-01\nBo,soon\n")
@@ -132,6 +136,79 @@ def test_files_are_loaded_once_and_late_rows_are_kept(spark, tmp_path):
     assert bronze.last_entry().mark == at("2042-01-01")
 
 
+def test_a_new_checkpoint_fails_loudly_or_after_a_rewind_loads_every_file(spark, tmp_path):
+    folder, bronze = tmp_path / "drop", trial_lake(spark).bronze(CSV)
+    folder.mkdir()
+
+    def load(name, checkpoint):
+        (folder / f"{name}.csv").write_text(f"name,created_at\n{name},2024-01-01\n")
+        drop = CsvDrop(str(folder), ["name", "created_at"])
+        return checkins.load_as_they_land(drop, bronze, StreamSink(f"{tmp_path}/{checkpoint}")).select("name")
+
+    load("Ana", "first")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        load("Bo", "second")
+    bronze.rewind(EPOCH)
+    assert_rows(load("Cy", "third"), [("Ana",), ("Bo",), ("Cy",)])
+
+
+def test_state_is_kept_in_rocksdb_unless_the_session_has_chosen(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("origin,created_at\nAAA,2024-01-01\n")
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    for ending, chosen in (("changelog", None), ("delta", on_heap)):
+        session = spark.newSession()
+        if chosen:
+            session.conf.set("spark.sql.streaming.stateStore.providerClass", chosen)
+        stream = CsvDrop(f"{tmp_path}/*.csv", ["origin", "created_at"]).stream(session)
+        checkins.count_by_airport_and_hour(stream, StreamSink(f"{tmp_path}/{ending}"))
+        assert list((tmp_path / ending / "checkpoint" / "state").rglob(f"*.{ending}"))
+
+
+@pytest.fixture
+def folders_read(monkeypatch):
+    """For each batch of a stream, the Parquet folders that it opened."""
+    batches, read, run = [set()], DataFrameReader.parquet, StreamSink.for_each_batch
+
+    def noting_read(reader, *folders, **options):
+        batches[-1].update(folders)
+        return read(reader, *folders, **options)
+
+    def noting_run(sink, stream, handle):
+        run(sink, stream, lambda *batch: (handle(*batch), batches.append(set())))
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting_read)
+    monkeypatch.setattr(StreamSink, "for_each_batch", noting_run)
+    return batches
+
+
+def test_thirty_batches_into_bronze_each_read_few_folders_of_the_log(spark, tmp_path, folders_read):
+    for number in range(30):
+        (tmp_path / f"{number}.csv").write_text(f"name,created_at\n{number},2024-01-01\n")
+    drop, sink = CsvDrop(f"{tmp_path}/*.csv", ["name", "created_at"]), StreamSink(f"{tmp_path}/sink")
+    loaded = checkins.load_as_they_land(drop, trial_lake(spark).bronze(CSV), sink, files_per_batch=1)
+    assert_rows(loaded.select("name"), [(str(number),) for number in range(30)])
+    sizes = [sum("control_log" in folder for folder in batch) for batch in folders_read]
+    assert len(sizes) == 31 and max(sizes) <= 17 and sum(sizes) < 70
+
+
+def test_thirty_batches_of_the_merge_each_read_few_folders_and_store_no_outdated_row(spark, odd_dir, tmp_path, folders_read):
+    rows, streams = odd_tables.build(), []
+    for name in ("checkins", "tickets"):
+        (tmp_path / name).mkdir()
+        for number in range(30):
+            part = pa.Table.from_pylist(rows[name][number::30], to_arrow_schema(odd_tables.LAYOUTS[name]))
+            pq.write_table(part, tmp_path / name / f"{number}.parquet")
+        reader = spark.readStream.schema(odd_tables.LAYOUTS[name]).option("maxFilesPerTrigger", 1)
+        streams.append(reader.parquet(f"{tmp_path}/{name}"))
+    sink, extracts = StreamSink(f"{tmp_path}/sink"), Extracts(spark, odd_dir)
+    joins.merge_by_passenger(*streams, sink)
+
+    sizes = [sum("/arrivals/" in folder for folder in batch) for batch in folders_read[:-1]]
+    assert len(sizes) == 30 and max(sizes) <= VersionedTable.max_changes + 1
+    conformed = passengers.conform_checkins(extracts.checkins()), passengers.conform_tickets(extracts.tickets())
+    assert_rows(joins.merged_table(spark, sink).read(), passengers.merge_by_passenger(*conformed))
+
+
 def test_a_running_stream_takes_in_files_that_land_later(spark, tmp_path):
     landing, seen = f"{tmp_path}/landing", []
     spark.range(1).write.parquet(landing)
