@@ -37,7 +37,9 @@ def by_portion(compute: Callable[..., np.ndarray], *columns: pa.Array) -> pa.Arr
     return pa.array(np.concatenate(results))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
     """Batches that split no group of the sorted, numeric ``keys``, each with the rows of its groups.
 
     A group is held in memory, so the caller must have bounded its size.

@@ -43,7 +43,9 @@ def _fold(expressions: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
     wrappers = {}
 
     def finished() -> pa.RecordBatch:
-        return pa.record_batch({"host": list(wrappers), "wrapper": [wrapper.to_json() for wrapper in wrappers.values()]})
+        return pa.record_batch(
+            {"host": list(wrappers), "wrapper": [wrapper.to_json() for wrapper in wrappers.values()]}
+        )
 
     for host, expression in expressions:
         if host in wrappers:
@@ -167,7 +169,8 @@ class _Reading:
         if not containers:
             return None
         strongest = max(map(worths.get, containers))
-        best = max(containers, key=lambda match: (4 * worths[match] >= strongest and _holds_headline(match[0]), worths[match]))
+        headed = [match for match in containers if 4 * worths[match] >= strongest and _holds_headline(match[0])]
+        best = max(headed or containers, key=worths.get)
         if sum(guide is best[1] or guide.tag == best[1].tag == "section" for _, guide in containers) > 1:
             return None
         prose = sum(worth for (term, _), worth in worths.items() if term.tag in _PROSE - HEADINGS)

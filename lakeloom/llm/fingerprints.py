@@ -95,4 +95,6 @@ def to_text(hashes: Column) -> Column:
 
 def from_text(text: Column) -> Column:
     """The sketch that ``to_text`` wrote."""
-    return F.transform(F.regexp_extract_all(text, F.lit(".{16}"), 0), lambda digits: F.conv(digits, 16, 10).cast("long"))
+    return F.transform(
+        F.regexp_extract_all(text, F.lit(".{16}"), 0), lambda digits: F.conv(digits, 16, 10).cast("long")
+    )

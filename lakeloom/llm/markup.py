@@ -19,10 +19,18 @@ _VOID = frozenset("area base col embed img input link meta param source track wb
 _CONTROLS = frozenset("audio button canvas label object select svg video".split())
 
 # For a start tag, the open elements that it ends.
-_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # What markup says about an element's purpose: its tag, or a word of its class, id or role.
-_ROLE_OF_TAG = {"main": MAIN, "article": ARTICLE} | dict.fromkeys("aside dialog footer form header menu nav".split(), FURNITURE)
+_FURNITURE_TAGS = "aside dialog footer form header menu nav".split()
+_ROLE_OF_TAG = {"main": MAIN, "article": ARTICLE} | dict.fromkeys(_FURNITURE_TAGS, FURNITURE)
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination

@@ -156,7 +156,9 @@ def _blocks(documents: DataFrame, row_count: int, max_epochs: int, block_size: i
     return (
         laid_out.where(position < quota)
         .withColumn("block", F.explode(blocks))
-        .withColumns({"offset": piece_start - block_start, "start": piece_start - position, "length": piece_end - piece_start})
+        .withColumns(
+            {"offset": piece_start - block_start, "start": piece_start - position, "length": piece_end - piece_start}
+        )
     )
 
 
@@ -182,7 +184,9 @@ def plan_mix(
         max_epochs: how often a document may be taken. What a source cannot give is shared among the others.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
-    measured = documents.select(_row_key().alias("row_key"), "doc_id", F.col("source").cast("string"), size.alias("size"))
+    measured = documents.select(
+        _row_key().alias("row_key"), "doc_id", F.col("source").cast("string"), size.alias("size")
+    )
     counted = measured.groupBy(*measured.columns).count()
     sized = materialize(counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).drop("count"), "sizes")
 

@@ -104,7 +104,9 @@ def _neighbourhoods(graph: DataFrame) -> DataFrame:
 def _offers(batch: pa.RecordBatch, tiles: list[Tile], descent: Descent) -> pa.RecordBatch:
     """Each probe's best members, or all its links if it is saturated, offered to whichever end they improve."""
     matrix, _ = _unit_rows(batch["vector"])
-    nodes, floors, is_saturated = (batch[name].to_numpy(zero_copy_only=False) for name in ("node", "floor", "is_saturated"))
+    nodes, floors, is_saturated = (
+        batch[name].to_numpy(zero_copy_only=False) for name in ("node", "floor", "is_saturated")
+    )
     found = []
     for rows, probes, members in tiles:
         probes, members = probes + rows.start, members + rows.start
@@ -215,7 +217,9 @@ def embedding_classes(embeddings: DataFrame, descent: Descent = Descent()) -> Da
         .agg(F.first("vector").alias("vector"), F.min(vec_id).alias("first_id"), F.count("*").alias("copies"))
     )
     # The numbers depend on the order of the rows, so nothing may use them before they are stored.
-    vectors, count = materialize_with(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors", F.count("*"))
+    vectors, count = materialize_with(
+        distinct.withColumn("node", F.monotonically_increasing_id()), "vectors", F.count("*")
+    )
     links, recall = _find_links(vectors, count, descent)
 
     weights = vectors.select(F.col("node").alias("neighbour"), "copies")

@@ -63,8 +63,8 @@ def _fill_windows(
 
 def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of ids, each as little-endian 32-bit numbers."""
-    buffers = [None, pa.py_buffer((4 * bounds_of(lengths)).astype(np.int32)), pa.py_buffer(ids.astype("<u4", copy=False))]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+    offsets, data = (4 * bounds_of(lengths)).astype(np.int32), ids.astype("<u4", copy=False)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def pack_by_retrieval(

@@ -38,7 +38,8 @@ def structure_statistics(texts: pa.Array, words: Words) -> np.ndarray:
     follows_itself = (np.diff(words.codes) == 0) & (np.diff(owners) == 0)
     lines = pc.split_pattern(texts.fill_null(""), "\n")
     line_count = pc.list_value_length(lines).to_numpy()
-    line_holders, _, _ = count_pairs(np.repeat(np.arange(count), line_count), lines.flatten().dictionary_encode().indices.to_numpy())
+    line_codes = lines.flatten().dictionary_encode().indices.to_numpy()
+    line_holders, _, _ = count_pairs(np.repeat(np.arange(count), line_count), line_codes)
     lengths = pc.utf8_length(vocabulary)
     marks = pc.subtract(lengths, pc.utf8_length(pc.utf8_trim(vocabulary, PUNCTUATION)))
     sizes = [words.lengths, words.lengths / line_count, mean_over_words(lengths), mean_over_words(marks)]
@@ -111,7 +112,8 @@ class QualityModel:
         """The bias, the linear terms and all pairwise interactions of each document."""
         scaled = self.weights["factors"].take(features.slots, axis=1) * features.values
         interactions = (features.sums(scaled) ** 2 - features.sums(scaled**2)).sum(axis=0) / 2
-        return self.weights["bias"] + features.sums(self.weights["linear"][features.slots] * features.values) + interactions
+        linear = features.sums(self.weights["linear"][features.slots] * features.values)
+        return self.weights["bias"] + linear + interactions
 
     def gradients(self, features: Features, slopes: np.ndarray) -> dict[str, np.ndarray]:
         """The gradients of a loss that has these slopes at the logits."""
@@ -166,7 +168,8 @@ def fit_quality(sample: Sample, rank: int = 8, steps: int = 300, seed: int = 0)
     optimiser = Adam(weights, {"bias": 0.05, "linear": 0.05, "factors": 0.02}, steps)
     for rows, loss_weights in sample.minibatches(steps, 96, random):
         batch = features.take(rows)
-        gradients = model.gradients(batch, np.float32((sigmoid(model.logits(batch)) - sample.labels[rows]) * loss_weights))
+        errors = sigmoid(model.logits(batch)) - sample.labels[rows]
+        gradients = model.gradients(batch, np.float32(errors * loss_weights))
         for name in ("linear", "factors"):
             gradients[name] += penalties * weights[name]
         optimiser.step(gradients)

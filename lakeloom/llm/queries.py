@@ -41,7 +41,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return production_mix(read_table(spark, sf_dir, "documents")).usage()
 
 
-def production_packing(documents: DataFrame, tokenizer_dir: str | None = None, separate_copies: bool = False) -> DataFrame:
+def production_packing(
+    documents: DataFrame, tokenizer_dir: str | None = None, separate_copies: bool = False
+) -> DataFrame:
     """The pieces of sequences of 4,096 tokens, with checksums. The tokenizer is by default in ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_by_retrieval(documents, tokenizer_file, end_id=2, window=4096, separate_copies=separate_copies)
@@ -77,7 +79,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
     def listed(chosen: Column) -> Column:
-        return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(chosen, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return sanitise(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
         "doc_id",

@@ -175,12 +175,15 @@ def revealing_terms(documents: DataFrame, limits: DisclosureLimits = DisclosureL
 
     holders = texts.select("text").mapInArrow(_TermFilter.of(suspects, count).count, "term string, holders long")
     confirmed = beyond_limits(suspects, holders.groupBy("term").sum("holders")).groupBy("term", "bit")
-    revealing = materialize(confirmed.agg(F.max(F.try_divide(given_away, information)).alias("disclosure")), "revealing")
+    disclosure = F.max(F.try_divide(given_away, information)).alias("disclosure")
+    revealing = materialize(confirmed.agg(disclosure), "revealing")
     is_stem = term.endswith(_STEM_MARK)
     stemmed = revealing.where(~is_stem).withColumn("stem", F.concat(term.substr(1, _STEM_LENGTH), F.lit(_STEM_MARK)))
     revealing_stems = revealing.where(is_stem).select(term.alias("stem"), F.lit(True).alias("reveals"))
     replacement = F.when(F.isnull("reveals") & (F.length(term) > _STEM_LENGTH), F.col("stem")).otherwise(REMOVED)
-    return lookup(stemmed, revealing_stems, ["stem"]).select("term", "bit", "disclosure", replacement.alias("replacement"))
+    return lookup(stemmed, revealing_stems, ["stem"]).select(
+        "term", "bit", "disclosure", replacement.alias("replacement")
+    )
 
 
 def _outcome(text: str, replacements: dict[str, str]) -> dict:

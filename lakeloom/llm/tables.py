@@ -37,7 +37,9 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return union_all([lookup(bitmap.inside(rows), table, keys, how), bitmap.outside(rows)])
 
 
-def with_total_before(rows: DataFrame, name: str, value: Column, group: str, chunk: str, order: Sequence[str]) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, name: str, value: Column, group: str, chunk: str, order: Sequence[str]
+) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of each group, without gathering a group in one task.
 
     ``chunk`` must rise with ``order``. Rows are summed within their chunk, and only one total per

@@ -45,4 +45,5 @@ def map_tiles(
             is_probe, is_member = (batch[role].to_numpy(zero_copy_only=False) for role in ("is_probe", "is_member"))
             yield compare(batch, [(own, is_probe[own].nonzero()[0], is_member[own].nonzero()[0]) for own in tiles])
 
-    return tiled.repartition("group", "tile").sortWithinPartitions("group", "tile", "node").mapInArrow(compare_tiles, schema)
+    in_order = tiled.repartition("group", "tile").sortWithinPartitions("group", "tile", "node")
+    return in_order.mapInArrow(compare_tiles, schema)

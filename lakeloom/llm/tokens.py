@@ -14,7 +14,12 @@ from lakeloom.llm.words import Words, bounds_of
 # The library slows down on long inputs, and pays a fixed price for each.
 _CALL_BYTES = 2048
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PROBE = f" It's  one\tTEST,\r\n\n12 Straße\x0b\x0c(naïve) \N{COMBINING ACUTE ACCENT}end. ΟΔΟΣ {_LATIN_LETTERS}{string.punctuation} "
+
+# A tokenizer is only used word by word if that gives its own ids for this text.
+_PROBE = (
+    " It's  one\tTEST,\r\n\n12 Straße\x0b\x0c(naïve) \N{COMBINING ACUTE ACCENT}end. ΟΔΟΣ "
+    f"{_LATIN_LETTERS}{string.punctuation} "
+)
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:

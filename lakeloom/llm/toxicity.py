@@ -26,12 +26,13 @@ _GRAM_BYTES = (4, 5, 6, 7, 8)
 _EMBEDDING, _HIDDEN = 4, 8
 _TELLING_FEATURES, _COMMON_WORDS = 4096, 1024
 _WINDOWS_AT_ONCE = 384
+_KEY_SLICES = 13
 
 
 def _gram_keys(terms: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n, the term number and the packed bytes of every n-gram. A space marks a term's ends."""
     data, bounds = utf8_bytes(pc.binary_join_element_wise(" ", terms, " ", ""))
-    packed = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1).copy()
+    packed = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
     owners = np.repeat(np.arange(len(terms), dtype=np.int32), np.diff(bounds))
     room = bounds[1:].astype(np.int32)[owners] - np.arange(len(data), dtype=np.int32)
     for size in _GRAM_BYTES:
@@ -77,7 +78,8 @@ class _Windows:
         return self._codes[np.where(positions < self._lengths[chosen], self._starts[chosen] + positions, -1)]
 
     def _run(self, chosen: np.ndarray | slice, training: bool = False) -> tuple:
-        return run_network(self._weights, self._table.take(self._terms(chosen), axis=0).mT, self._lengths[chosen], training)
+        inputs = self._table.take(self._terms(chosen), axis=0).mT
+        return run_network(self._weights, inputs, self._lengths[chosen], training)
 
     def logits(self) -> np.ndarray:
         """The logit of every window. Those of text ``i`` are at ``bounds[i]:bounds[i + 1]``."""
@@ -123,15 +125,24 @@ class ToxicityModel:
         return toxicity(text.cast("string"))
 
 
-def _select_features(owners: np.ndarray, keys: np.ndarray, counts: np.ndarray, common: int) -> tuple[np.ndarray, np.ndarray]:
+def _recurring(owners: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The keys that occur several times, with their sums of the ``counts``; a slice at a time, to save memory."""
+    slices = (keys % np.uint64(_KEY_SLICES)).astype(np.uint8)
+    for number in range(_KEY_SLICES):
+        distinct, places = np.unique(keys[slices == number], return_inverse=True)
+        clean, toxic = (np.bincount(places, per_term[owners[slices == number]]) for per_term in counts)
+        yield tuple(values[clean + toxic > 2] for values in (distinct, clean, toxic))
+
+
+def _select_features(
+    owners: np.ndarray, keys: np.ndarray, counts: np.ndarray, common: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The most telling and the ``common`` keys, each with a cautious log ratio of its rates in the classes.
 
     Args:
         counts: per class and term, the number of documents.
     """
-    encoded = pa.array(keys).dictionary_encode()
-    keys, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    clean, toxic = (np.bincount(places, per_term[owners], len(keys)) for per_term in counts)
+    keys, clean, toxic = map(np.concatenate, zip(*_recurring(owners, keys, counts)))
     expected = (clean + np.sqrt(clean) + 1) * (counts[1].sum() + 1) / (counts[0].sum() + 1)
     evidence = np.log(np.maximum((toxic - 1.5 * np.sqrt(toxic)) / (4 * expected), 1))
     telling = np.argsort(-evidence * toxic, kind="stable")[: min(_TELLING_FEATURES, np.count_nonzero(evidence))]
@@ -142,21 +153,23 @@ def _select_features(owners: np.ndarray, keys: np.ndarray, counts: np.ndarray, c
 def _document_counts(sample: Sample) -> tuple[pa.Array, np.ndarray]:
     """The sample's terms and, per class, the number of documents with each."""
     parts = []
-    for batch in text_portions([sample.rows]):
+    for batch in list(text_portions([sample.rows])) or [sample.rows]:
         words = Words.of(batch["text"]).terms()
         documents, codes, _ = count_pairs(words.owners(), words.codes)
         labels = batch["label"].to_numpy()[documents]
         counts = [np.bincount(codes[labels == label], minlength=len(words.vocabulary)) for label in (0, 1)]
-        parts.append(pa.table([words.vocabulary, *counts], ["term", "clean", "toxic"]))
-    summed = pa.concat_tables(parts).group_by("term", use_threads=False).aggregate([("clean", "sum"), ("toxic", "sum")])
-    return summed["term"].combine_chunks(), np.stack([summed["clean_sum"], summed["toxic_sum"]]).astype(np.float32)
+        parts.append((words.vocabulary, np.float32(counts)))
+    vocabularies, counts = zip(*parts)
+    terms = pa.concat_arrays(vocabularies).dictionary_encode()
+    return terms.dictionary, np.float32([np.bincount(terms.indices, per_class) for per_class in np.hstack(counts)])
 
 
 def _untrained(sample: Sample, random: np.random.Generator) -> ToxicityModel:
     """A model whose embeddings start out with each feature's evidence, so that few examples suffice."""
     terms, counts = _document_counts(sample)
     word_keys, word_evidence = _select_features(*_word_keys(terms), counts, _COMMON_WORDS)
-    gram_keys, gram_evidence = map(np.concatenate, zip(*(_select_features(*grams, counts, 0) for grams in _gram_keys(terms))))
+    by_size = [_select_features(*grams, counts, common=0) for grams in _gram_keys(terms)]
+    gram_keys, gram_evidence = map(np.concatenate, zip(*by_size))
 
     weights = new_network(2 * _EMBEDDING, _HIDDEN, random)
     weights["bias"] += np.log(sample.prior / (1 - sample.prior))
@@ -185,4 +198,6 @@ def train_toxicity(
     Only ``text`` is an input. Repeated rows teach once, and with no labels every text scores one third.
     """
     texts = documents.select("doc_id", F.col("text").cast("string"))
-    return fit_toxicity(labelled_sample(texts, labels, max_rows, max_bytes), steps)
+    model = fit_toxicity(labelled_sample(texts, labels, max_rows, max_bytes), steps)
+    pa.default_memory_pool().release_unused()
+    return model

@@ -30,7 +30,9 @@ class Sample:
     def has_both_classes(self) -> bool:
         return 0 < self.labels.sum() < len(self.rows)
 
-    def minibatches(self, steps: int, size: int, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def minibatches(
+        self, steps: int, size: int, random: np.random.Generator
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Row numbers, half from each class, with weights that add up to 1.
 
         A class weighs as the root of its prior, so the rarer one is neither drowned nor exaggerated.
@@ -63,7 +65,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     label, draw = F.col("label"), F.col("draw")
     known = labels.where(label.isin(*_CLASSES)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     prior = known.agg((F.count_if(label == 1) + 1) / (F.count("*") + 3)).first()[0]
-    chosen = union_all(known.where(label == value).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2) for value in _CLASSES)
+    chosen = union_all(
+        known.where(label == value).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2) for value in _CLASSES
+    )
     drawn = (
         documents.join(F.broadcast(chosen), "doc_id")
         .withColumns({"draw": F.xxhash64("doc_id", "text"), "bytes": F.zeroifnull(F.octet_length("text"))})
@@ -77,7 +81,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
         if used[row.label] <= max_bytes // 2:
             last_draws[row.label] = row.draw
     rows = drawn.where(draw <= F.when(label == 0, last_draws[0]).otherwise(last_draws[1])).toArrow().sort_by("draw")
-    return Sample(_without_near_copies(pa.record_batch([column.combine_chunks() for column in rows], rows.schema)), prior)
+    batch = pa.record_batch([column.combine_chunks() for column in rows], rows.schema)
+    return Sample(_without_near_copies(batch), prior)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

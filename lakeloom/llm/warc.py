@@ -68,7 +68,8 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     joined = sparse_lookup(pages, materialize(originals.drop("copies"), "originals"), ["digest"])
-    return joined.select("page_id", "url", "payload", F.when(F.col("original") != page, F.col("original")).alias("original"))
+    elsewhere = F.when(F.col("original") != page, F.col("original"))
+    return joined.select("page_id", "url", "payload", elsewhere.alias("original"))
 
 
 def _sample(pages: DataFrame, size: int) -> list[dict]:

@@ -51,7 +51,9 @@ def info_record(file_name: str, date: str) -> bytes:
     return _record(fields, b"software: lakeloom\r\nformat: WARC File Format 1.1\r\n")
 
 
-def page_record(date: str, page_id: int | None, url: str | None, payload: bytes, original: Mapping | None = None) -> bytes:
+def page_record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, original: Mapping | None = None
+) -> bytes:
     """A response record or, given the ``page_id`` and ``url`` of the ``original`` payload, a revisit record."""
     digest = _digest(payload)
     http_head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"

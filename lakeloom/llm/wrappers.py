@@ -54,7 +54,10 @@ class Term:
             if kind == OPEN:
                 stack.append(cls(value, detail))
                 continue
-            term = cls(TEXT_LABEL, CONTENT, zlib.crc32(value.encode()), len(value), detail, text=value) if kind == TEXT else stack.pop()
+            if kind == TEXT:
+                term = cls(TEXT_LABEL, digest=zlib.crc32(value.encode()), chars=len(value), linked=detail, text=value)
+            else:
+                term = stack.pop()
             if term.chars:
                 parent = stack[-1]
                 parent.parts.append(term)
@@ -73,7 +76,8 @@ class Term:
     def to_json(self) -> str:
         def values(term: Term) -> list:
             counts = term.chars, term.linked, term.seen
-            return [term.label, term.role, term.digest, *counts, +term.optional, term.group, +term.is_opaque, term.parts]
+            shape = int(term.optional), term.group, int(term.is_opaque)
+            return [term.label, term.role, term.digest, *counts, *shape, term.parts]
 
         return json.dumps(self, default=values, separators=(",", ":"))
 
@@ -126,7 +130,9 @@ def align(pattern: list[Term], terms: list[Term]) -> list[int | None]:
     for number, term in enumerate(terms):
         reached = {}
         for place in places.get((term.label, term.role), ()):
-            score, path = max((match for last, match in best.items() if first_next[last] <= place), key=lambda match: match[0])
+            score, path = max(
+                (match for last, match in best.items() if first_next[last] <= place), key=lambda match: match[0]
+            )
             score += _likeness(pattern[place], term)
             if place not in best or score > best[place][0]:
                 reached[place] = score, (number, place, path)
@@ -184,7 +190,9 @@ def _set_parts(term: Term, parts: list[Term]) -> None:
 
 def _merge_sequences(pattern: list[Term], terms: list[Term]) -> list[Term]:
     """One sequence that matches both, in which whatever one of them lacks is optional."""
-    groups = [(side[end - part.group + 1], part) for side in (pattern, terms) for end, part in enumerate(side) if part.group]
+    groups = [
+        (side[end - part.group + 1], part) for side in (pattern, terms) for end, part in enumerate(side) if part.group
+    ]
     inserted, merged_into, last = [[] for _ in range(len(pattern) + 1)], {}, -1
     for term, place in zip(terms, align(pattern, terms)):
         if place is None:

@@ -20,7 +20,9 @@ SCHEMAS = {
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
 }
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", " Two\twords\n", "naïve 😀 ΟΔΟΣ 漢字 glued it's 12,5%", "x" * 70_000, "\x00"]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c", "one", " Two\twords\n", "naïve 😀 ΟΔΟΣ 漢字 glued it's 12,5%", "x" * 70_000, "\x00"
+]
 
 
 def prose(seed: object, length: int) -> list[str]:

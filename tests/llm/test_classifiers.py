@@ -63,7 +63,9 @@ def test_insults_are_found_in_any_window_and_in_unseen_spellings():
 def interacting():
     """A model of a label that no single feature predicts: whether a word agrees with the metadata."""
     texts = [" ".join(["left", "right"][n % 2 : n % 2 + 1] * 3 + plain(n, 4)) for n in range(600)]
-    rows = pa.record_batch({"text": texts, "tags": [str(n // 2 % 2) for n in range(600)], "label": [(n + n // 2) % 2 for n in range(600)]})
+    rows = pa.record_batch(
+        {"text": texts, "tags": [str(n // 2 % 2) for n in range(600)], "label": [(n + n // 2) % 2 for n in range(600)]}
+    )
     return fit_quality(Sample(rows[:400], 0.5), steps=120), rows[400:]
 
 
@@ -79,7 +81,9 @@ def test_the_sum_of_squares_identity_gives_all_pairs_and_their_slopes(interactin
     features = model.features(rows["text"][:1], rows["tags"][:1])
     entries, factors = list(zip(features.slots, features.values)), weights["factors"].T
     pairs = sum(factors[i] @ factors[j] * x * y for (i, x), (j, y) in combinations(entries, 2))
-    assert model.logits(features) == pytest.approx(weights["bias"] + weights["linear"][features.slots] @ features.values + pairs)
+    assert model.logits(features) == pytest.approx(
+        weights["bias"] + weights["linear"][features.slots] @ features.values + pairs
+    )
     for name, gradient in model.gradients(features, np.ones(1)).items():
         assert_slopes(lambda: model.logits(features)[0], weights[name], gradient)
 
@@ -93,7 +97,9 @@ def test_the_sample_keeps_its_bounds_and_holds_copies_once(spark):
 
 
 @pytest.mark.parametrize("train", [train_quality, train_toxicity])
-@pytest.mark.parametrize("labels", [[], [(0, 1), (3, 1), (3, 0), (1, 0), (4, 0), (6, 0), (5, None), (None, 1)]], ids=["none", "odd"])
+@pytest.mark.parametrize(
+    "labels", [[], [(0, 1), (3, 1), (3, 0), (1, 0), (4, 0), (6, 0), (5, None), (None, 1)]], ids=["none", "odd"]
+)
 def test_odd_rows_get_scores(spark, train, labels):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
     documents = table(spark, DOCUMENTS, *rows).withColumns({"label": F.lit("x"), "draw": F.lit(1), "tags": F.lit(2)})
@@ -108,11 +114,17 @@ def test_odd_rows_get_scores(spark, train, labels):
     ("query", "name", "folds", "fold", "accuracy"),
     [(queries.quality_scores, "quality", 3, 1, 0.98), (queries.toxicity_scores, "toxic", 5, 0, 0.93)],
 )
-def test_held_out_labels_are_predicted_even_if_they_are_stored_wrong(spark, tmp_path, query, name, folds, fold, accuracy):
-    documents, labels = (pq.read_table(f"{sample_dir('sf0.01')}/{part}.parquet").to_pylist() for part in ("documents", "labels"))
+def test_held_out_labels_are_predicted_even_if_they_are_stored_wrong(
+    spark, tmp_path, query, name, folds, fold, accuracy
+):
+    documents, labels = (
+        pq.read_table(f"{sample_dir('sf0.01')}/{part}.parquet").to_pylist() for part in ("documents", "labels")
+    )
     held_out = {row["doc_id"] for row in documents if zlib.crc32(str(row["doc_id"]).encode()) % folds == fold}
     flipped = [(row["doc_id"], *[row[name] ^ (row["doc_id"] in held_out)] * 2) for row in labels]
     folder = write_tables(tmp_path, documents=[(row["doc_id"], row["text"]) for row in documents], labels=flipped)
     scored = {row["doc_id"]: row for row in records(query(spark, folder))}
     assert len(scored) == len(documents) and {doc_id for doc_id, row in scored.items() if row["held_out"]} == held_out
-    assert np.mean([scored[row["doc_id"]]["predicted"] == row[name] for row in labels if row["doc_id"] in held_out]) >= accuracy
+    assert np.mean(
+        [scored[row["doc_id"]]["predicted"] == row[name] for row in labels if row["doc_id"] in held_out]
+    ) >= accuracy

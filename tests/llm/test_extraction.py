@@ -19,15 +19,17 @@ PAGES = "page_id long, url string, html string"
 LEGAL = "All rights reserved by the owners of this made-up site and by nobody else."
 
 LAYOUTS = {
-    "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1><p>By {other}</header>"
-    "{body}<div class='ad-slot'>{other}</div><footer>{other}</footer></article><section id=comments>{comments}</section></main>"
+    "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article>"
+    "<header><h1>{title}</h1><p>By {other}</header>{body}<div class='ad-slot'>{other}</div>"
+    "<footer>{other}</footer></article><section id=comments>{comments}</section></main>"
     "<aside>{other}</aside><form><p>{other}<button>Go</button></form>",
-    "bare divs": "<div>{menu}</div>{sometimes}<div><div><h1>{title}</h1>{body}<p>{legal}</p></div><div>{comments}</div></div>"
-    "<div>{legal}</div>",
+    "bare divs": "<div>{menu}</div>{sometimes}<div><div><h1>{title}</h1>{body}<p>{legal}</p></div>"
+    "<div>{comments}</div></div><div>{legal}</div>",
     "opaque classes": "<div class=x1>{legal}</div><div class=q7><div class=k2>{menu}<p>{other}</p></div><div class=z9>"
     "<h1>{title}</h1><div class=b4>{body}</div><div class=c5>{comments}</div></div></div>",
     "table": "<table><tr><td colspan=2>{legal}<tr><td>{menu}<td><h2>{title}</h2>{body}<td>{other}</table>",
-    "enclosed": "<form><div class='page has-sidebar'><div class=sidebar>{other}</div><div><h1>{title}</h1>{body}</div></div></form>",
+    "enclosed": "<form><div class='page has-sidebar'><div class=sidebar>{other}</div>"
+    "<div><h1>{title}</h1>{body}</div></div></form>",
     "flat": "<ul><li>{menu}</ul><h1>{title}</h1>{body}<p>{legal}</p>",
     "trailing records": "<div>{menu}</div><div><h1>{title}</h1>{body}<div>{comments}</div></div>",
 }
@@ -46,7 +48,9 @@ def site(layout: str, count: int) -> list[tuple[str, str]]:
             title=title,
             body="".join(f"<p>{text}</p>" for text in paragraphs),
             menu=" | ".join(f"<a href='/{word}'>{word} section</a>" for word in prose(("menu", n), 6)),
-            comments="".join(f"<div><h4>reader {n} {k}</h4><p>{sentence(('comment', n, k), 25)}</p></div>" for k in range(n % 7)),
+            comments="".join(
+                f"<div><h4>reader {n} {k}</h4><p>{sentence(('comment', n, k), 25)}</p></div>" for k in range(n % 7)
+            ),
             other=sentence(("other", n), 8),
             sometimes=f"<div>{sentence(('advert', n), 9)}</div>" * (n % 3 == 0),
             legal=LEGAL,
@@ -113,7 +117,11 @@ def test_copies_of_one_article_are_no_template_and_long_articles_stay_whole():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(strategies.lists(strategies.lists(strategies.sampled_from("<p>a <p>b <h2>c <div> </div> <li>d <ul> </ul> e".split())), min_size=2))
+@given(
+    strategies.lists(
+        strategies.lists(strategies.sampled_from("<p>a <p>b <h2>c <div> </div> <li>d <ul> </ul> e".split())), min_size=2
+    )
+)
 def test_any_pages_can_be_aligned(pieces):
     pages = ["".join(piece) for piece in pieces]
     wrapper = wrapper_of(*pages)
@@ -122,11 +130,16 @@ def test_any_pages_can_be_aligned(pieces):
 
 
 def test_hosts_are_learnt_across_tasks(spark, either_size):
-    pages = [(f"https://{name[:3]}.example.org/{n}", *page) for name in LAYOUTS for n, page in enumerate(site(name, 40))]
+    pages = [
+        (f"https://{name[:3]}.example.org/{n}", *page) for name in LAYOUTS for n, page in enumerate(site(name, 40))
+    ]
     pages += [pages[0], (None, "<p>alone", "alone"), ("nonsense", "", ""), ("https://sem.example.org", None, "")]
     rows = table(spark, PAGES, *[(n or None, url, page) for n, (url, page, _) in enumerate(pages)]).repartition(3)
     clashing = {name: F.lit(1) for name in ("host", "wrapper", "text")}
-    assert_rows(extract_main_text(rows.withColumns(clashing)), [(n or None, url, text, len(text)) for n, (url, _, text) in enumerate(pages)])
+    assert_rows(
+        extract_main_text(rows.withColumns(clashing)),
+        [(n or None, url, text, len(text)) for n, (url, _, text) in enumerate(pages)],
+    )
     assert extract_main_text(table(spark, PAGES)).isEmpty()
 
 

@@ -11,7 +11,8 @@ from tests.support import plan_of, records, table
 def compared(spark, pairs, k=128):
     first, second = F.col("first"), F.col("second")
     sketches = table(spark, "one string, other string", *pairs).repartition(2)
-    return sketches.withColumns({"first": prints.sketch(F.col("one"), k), "second": prints.sketch(F.col("other"), k)}).select(
+    columns = {"first": prints.sketch(F.col("one"), k), "second": prints.sketch(F.col("other"), k)}
+    return sketches.withColumns(columns).select(
         "*",
         prints.resemblance(first, second, k).alias("resemblance"),
         prints.containment(first, second, k).alias("containment"),
@@ -34,7 +35,9 @@ def test_small_sets_are_compared_exactly(spark):
 
 def test_large_sets_are_estimated_closely(spark):
     words = prose(2, 12_000)
-    pairs = [(" ".join(words[:stop]), " ".join(words[start:])) for stop, start in [(3000, 0), (8000, 4000), (5000, 6000)]]
+    pairs = [
+        (" ".join(words[:stop]), " ".join(words[start:])) for stop, start in [(3000, 0), (8000, 4000), (5000, 6000)]
+    ]
     for row in records(compared(spark, pairs, k=1024)):
         one, other = shingles_of(row["one"]), shingles_of(row["other"])
         assert len(row["first"]) == 1024

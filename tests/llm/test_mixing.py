@@ -25,7 +25,9 @@ def mix_of(documents):
 
 @pytest.fixture(scope="module")
 def documents(spark):
-    return table(spark, DOCUMENTS, *ROWS).withColumns({name: F.lit(7) for name in ("size", "row_key", "times", "epoch")})
+    return table(spark, DOCUMENTS, *ROWS).withColumns(
+        {name: F.lit(7) for name in ("size", "row_key", "times", "epoch")}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +43,13 @@ def test_excess_is_shared_again_until_no_cap_is_exceeded():
 
 def test_each_source_gets_its_target_however_the_rows_are_partitioned(documents, mix):
     usage = records(mix.usage())
-    assert Counter((row["doc_id"], row["size"]) for row in usage) == Counter((row[0], len(words_of(row[1]))) for row in ROWS)
+    assert Counter((row["doc_id"], row["size"]) for row in usage) == Counter(
+        (row[0], len(words_of(row[1]))) for row in ROWS
+    )
     sizes = [sum(len(words_of(row[1])) for row in ROWS if row[3] == source) for source in SOURCES]
-    targets = capped_shares(Fraction(3, 2) * sum(sizes), list(map(Fraction, (3, 1, 2, 3, 1))), [2 * size for size in sizes])
+    targets = capped_shares(
+        Fraction(3, 2) * sum(sizes), list(map(Fraction, (3, 1, 2, 3, 1))), [2 * size for size in sizes]
+    )
     for source, size, target in zip(SOURCES, sizes, targets):
         own = [row for row in usage if row["source"] == source]
         assert {(row["source_size"], row["target"]) for row in own} == {(size, float(target))}

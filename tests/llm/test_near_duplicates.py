@@ -47,7 +47,9 @@ def test_components_are_those_of_all_pairs(spark, as_if_large):
     texts = hard_texts()
     rows = dict(zip(np.random.default_rng(1).permutation(len(texts)).tolist(), texts))
     sets = {doc_id: shingles_of(text) for doc_id, text in rows.items()}
-    links = [(a, b) for a, b in combinations(sets, 2) if 7 * len(sets[a] & sets[b]) >= 3 * (len(sets[a]) + len(sets[b])) > 0]
+    links = [
+        (a, b) for a, b in combinations(sets, 2) if 7 * len(sets[a] & sets[b]) >= 3 * (len(sets[a]) + len(sets[b])) > 0
+    ]
     least = least_reachable(sets, links)
     expected = [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets]
     documents = table(spark, DOCUMENTS, *rows.items(), (None, "one")).repartition(3)
@@ -56,7 +58,14 @@ def test_components_are_those_of_all_pairs(spark, as_if_large):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = prose(1, 100)
-    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(edited(words, 1, 0))), (3, None), (4, None), (None, "x")]
+    rows = [
+        (1, " ".join(words)),
+        (1, " ".join(words)),
+        (2, " ".join(edited(words, 1, 0))),
+        (3, None),
+        (4, None),
+        (None, "x"),
+    ]
     documents = table(spark, "doc_id long, text string", *rows).withColumns({"kept": F.lit("a"), "digest": F.lit("b")})
     assert_rows(drop_near_duplicates(documents), [(*row, "a", "b") for row in (rows[0], *rows[3:])])
 

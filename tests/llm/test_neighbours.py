@@ -8,7 +8,9 @@ from tests.llm.corpus import least_reachable
 from tests.support import assert_rows, table
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
-UNUSABLE = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [1.0, float("inf")]]
+UNUSABLE = [
+    None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [1.0, float("inf")]
+]
 
 
 def planted_vectors() -> np.ndarray:
@@ -17,8 +19,12 @@ def planted_vectors() -> np.ndarray:
     angles = np.arange(12) * 0.25
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 22)])
     around_the_threshold = scattered[:60] + 0.32 * random.normal(size=(60, 24))
-    tight, loose = (scattered[place] + noise * random.normal(size=(70, 24)) for place, noise in ((70, 0.05), (71, 0.22)))
-    return random.permutation(np.vstack([scattered, chain, around_the_threshold, tight, loose, *[tight[:1]] * 40, 3 * chain[:1]]))
+    tight, loose = (
+        scattered[place] + noise * random.normal(size=(70, 24)) for place, noise in ((70, 0.05), (71, 0.22))
+    )
+    return random.permutation(
+        np.vstack([scattered, chain, around_the_threshold, tight, loose, *[tight[:1]] * 40, 3 * chain[:1]])
+    )
 
 
 def test_links_and_components_are_those_of_all_pairs(spark, as_if_large):
@@ -32,7 +38,9 @@ def test_links_and_components_are_those_of_all_pairs(spark, as_if_large):
 
     shorter = [(2000, [1.0, 0.0]), (2000, [1.0, 0.0]), (2001, [1e300, 1e298]), (None, [1e-300, 0.0])]
     rows = table(spark, EMBEDDINGS, *enumerate(vectors.tolist()), *enumerate(UNUSABLE, 1000), *shorter)
-    classes = embedding_classes(rows.withColumns({"vector": F.lit(1), "node": F.lit("x")}), Descent(tile_size=32, target_recall=1))
+    classes = embedding_classes(
+        rows.withColumns({"vector": F.lit(1), "node": F.lit("x")}), Descent(tile_size=32, target_recall=1)
+    )
     assert_rows(classes, [(*row, 1.0) for row in expected])
 
 

@@ -72,7 +72,12 @@ def test_scores_follow_the_bm25_formula(spark):
 
 
 def test_every_id_lies_in_exactly_one_piece_of_gapless_windows(spark):
-    rows = [*enumerate([*ODD_TEXTS, *(topical(number % 5, number) for number in range(90))]), (20, "again"), (20, "again"), (None, "no id")]
+    rows = [
+        *enumerate([*ODD_TEXTS, *(topical(number % 5, number) for number in range(90))]),
+        (20, "again"),
+        (20, "again"),
+        (None, "no id"),
+    ]
     documents = table(spark, DOCUMENTS, *rows).withColumns({"ids": F.lit(0), "offset": F.lit("x")})
     pieces = records(pack_by_retrieval(documents, path_of(WORD_BPE), end_id=2, window=256, shard_documents=40))
 
@@ -93,7 +98,9 @@ def test_every_id_lies_in_exactly_one_piece_of_gapless_windows(spark):
 
 def test_windows_hold_one_topic_and_repeats_can_be_kept_apart(spark):
     rows = [(number, topical(number % 6, number)) for number in range(240)] * 2
-    pieces = pack_by_retrieval(table(spark, DOCUMENTS, *rows), path_of(WORD_BPE), end_id=2, window=256, separate_copies=True)
+    pieces = pack_by_retrieval(
+        table(spark, DOCUMENTS, *rows), path_of(WORD_BPE), end_id=2, window=256, separate_copies=True
+    )
     windows = [[piece["doc_id"] for piece in sequence] for sequence in by_sequence(records(pieces))]
     assert np.mean([len({number % 6 for number in window}) == 1 for window in windows]) > 0.85
     assert sum(len(set(window)) < len(window) for window in windows) <= 1

@@ -21,7 +21,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     rows = [(n, text, None, [None, "a", "b"][(n or 0) % 3], len(text or "")) for n, text in texts.items()]
     folder = write_tables(tmp_path, documents=[*rows, rows[150]], labels=[(n, 1, int(n < 40)) for n in range(200)])
 
-    docs = read_table(spark, folder, "documents").withColumns({name: F.lit(1) for name in ("score", "kept", "spans", "times")})
+    docs = read_table(spark, folder, "documents").withColumns(
+        {name: F.lit(1) for name in ("score", "kept", "spans", "times")}
+    )
     layout, results = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == layout
@@ -32,7 +34,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert ids["toxicity"] == Counter([*texts.keys() - range(40), 150])
     assert ids["near_duplicates"] == ids["personal_data"] == Counter(texts.keys() - range(40) - {200, 201})
     changed = [row for row in results["personal_data"] if row["text"] != texts[row["doc_id"]]]
-    assert [(row["doc_id"], row["text"][-7:], row["n_chars"] - len(row["text"])) for row in changed] == [(202, "[EMAIL]", 0)]
+    assert [
+        (row["doc_id"], row["text"][-7:], row["n_chars"] - len(row["text"])) for row in changed
+    ] == [(202, "[EMAIL]", 0)]
     before, after = (sum(len(words_of(row["text"])) for row in results[name]) for name in ("personal_data", "mixing"))
     assert abs(after - 1.5 * before) <= 3 * 40 and max(ids["mixing"].values()) == 2
     assert Counter(row["doc_id"] for row in results["packing"] if row["start"] == 0) == ids["mixing"]

@@ -15,7 +15,9 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, write_tables
 from tests.support import assert_rows, records, table
 
 CARD = "4111 1111 1111 1111"
-FRAGMENTS = ["a", "b.c", "@", ".", "-", "_", " ", "+", "(", ")", "1", "255", "256", "007", "1.2.3", "+1 (555) 010", "é", CARD]
+FRAGMENTS = [
+    "a", "b.c", "@", ".", "-", "_", " ", "+", "(", ")", "1", "255", "256", "007", "1.2.3", "+1 (555) 010", "é", CARD
+]
 
 
 def by_plain_patterns(text: str) -> list[tuple[str, int, int]]:
@@ -31,7 +33,12 @@ def by_plain_patterns(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 14 <= len(digits(found)) <= 19 and not luhn(found)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
     }
-    spans = [(kind, *match.span()) for kind, (form, passes) in kinds.items() for match in re.finditer(form, text) if passes(match[0])]
+    spans = [
+        (kind, *match.span())
+        for kind, (form, passes) in kinds.items()
+        for match in re.finditer(form, text)
+        if passes(match[0])
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -56,7 +63,9 @@ def test_revealing_terms_are_generalised_or_removed_and_other_text_stays(spark,
         return " ".join(random.Random(seed).choices([*prose("common", 30), "market"], k=length))
 
     clean = [*ODD_TEXTS, *(filler(number) for number in range(100))]
-    changed = {f"{filler(n)} (Marlowe), Zyx: ann@example.org": f"{filler(n)} (mar*), [REDACTED]: [EMAIL]" for n in range(60)}
+    changed = {
+        f"{filler(n)} (Marlowe), Zyx: ann@example.org": f"{filler(n)} (mar*), [REDACTED]: [EMAIL]" for n in range(60)
+    }
     changed |= {
         f"😀 {filler(1, 9000)} marlowe": f"😀 {filler(1, 9000)} mar*",
         f"copied {CARD}": "copied [CARD]",
@@ -65,7 +74,9 @@ def test_revealing_terms_are_generalised_or_removed_and_other_text_stays(spark,
     texts = [*clean, *changed, *[f"copied {CARD}"] * 5]
     clashing = {name: F.lit(7) for name in ("spans", "text_key", "outcome", "replacements")}
     rows = records(sanitise(table(spark, DOCUMENTS, *enumerate(texts), (None, None)).withColumns(clashing)))
-    assert {row["doc_id"]: row["text"] for row in rows} == {None: None} | {n: changed.get(text, text) for n, text in enumerate(texts)}
+    assert {row["doc_id"]: row["text"] for row in rows} == {None: None} | {
+        n: changed.get(text, text) for n, text in enumerate(texts)
+    }
     assert len(rows) == len(texts) + 1 and all(row["text_key"] == row["outcome"] == 7 for row in rows)
     covered = {texts[row["doc_id"]][span["start"] : span["end"]] for row in rows for span in row["spans"]}
     assert covered == {"Marlowe", "marlowe", "Zyx", "ann@example.org", CARD, "10.0.0.1"}

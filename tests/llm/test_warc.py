@@ -33,7 +33,9 @@ def archived(spark, tmp_path_factory):
 
 def test_every_payload_comes_back(spark, archived, either_size):
     pages = resolve_revisits(read_archives(spark, str(archived[0])))
-    expected = [*ROWS, ROWS[0], (402, "https://example.org/copy/402", "é" * 500), (None, "a%20b%0D%0AWARC-Type:%20x", "é" * 500)]
+    expected = [
+        *ROWS, ROWS[0], (402, "https://example.org/copy/402", "é" * 500), (None, "a%20b%0D%0AWARC-Type:%20x", "é" * 500)
+    ]
     assert_rows(pages.select("page_id", "url", "payload"), [(*row[:2], (row[2] or "").encode()) for row in expected])
     revisits = pages.where("record_type = 'revisit'").select("page_id", "refers_to")
     assert_rows(revisits, [(400, 402), (401, 402), (None, 402)])
