@@ -207,7 +207,8 @@ class BronzeTable:
             for schema, folders in self._by_layout(batches)
         ]
         if with_inherited or not scans:
-            rows = self.spark.read.parquet(self.inherited) if with_inherited else empty_frame(self.spark, self.empty_schema)
+            no_rows = empty_frame(self.spark, self.empty_schema)
+            rows = self.spark.read.parquet(self.inherited) if with_inherited else no_rows
             scans.append(numbered(rows.withColumn(LOAD_NO, F.lit(0)), str(_INHERITED_ENTRY)))
         return union_evolved(scans)
 

@@ -140,5 +140,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             .groupBy("node")
             .sum("outflow", "before", "score")
         )
-        scores, moved, stranded = materialize_with(summed.toDF("node", "outflow", "before", "score"), "scores", *measures)
+        scores, moved, stranded = materialize_with(
+            summed.toDF("node", "outflow", "before", "score"), "scores", *measures
+        )
     return scores.select("node", score)

@@ -97,7 +97,8 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
         table, count, slices = materialize_with(heavy, "hot-keys", F.count("*"), F.sum(F.col("_slices")[0]))
     else:
         values = ", ".join(f"({first}L, {second}L, array{tuple(grid)})" for first, second, grid in found)
-        table, count, slices = spark.sql(f"VALUES {values}").toDF(*heavy.columns), len(found), sum(k[2][0] for k in found)
+        table = spark.sql(f"VALUES {values}").toDF(*heavy.columns)
+        count, slices = len(found), sum(grid[0] for _, _, grid in found)
     return HotKeys(keys, table, count, min(slices, MAX_SLICES))
 
 

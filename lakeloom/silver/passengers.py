@@ -123,7 +123,8 @@ def refresh_silver(silver: VersionedTable, bronze: Sources, increment: Sources)
     checkins, tickets, weather = _conformed(*bronze)
     new_checkins, new_tickets, new_weather = _conformed(*increment)
     flights = new_weather.select("flight_id").dropna().distinct()
-    changed = _bookings(new_checkins, new_tickets).union(with_keys_of(_bookings(checkins, tickets), flights, ["flight_id"]))
+    under_new_weather = with_keys_of(_bookings(checkins, tickets), flights, ["flight_id"])
+    changed = _bookings(new_checkins, new_tickets).union(under_new_weather)
 
     group = ["passenger_id", "_flight"]
 

@@ -42,7 +42,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str, built_at: dat
 
 
 def lake_catalog_tables(spark: SparkSession, data_dir: str, built_at: datetime = utc(2024, 3, 25)) -> DataFrame:
-    """What the published names show after a first build, after more loads and a stopped rebuild, and after a rebuild."""
+    """What the published names show after a build, after more loads and a stopped rebuild, and after a rebuild."""
     lake, stages = trial_lake(spark, catalog=f"layers_{uuid4().hex}"), []
 
     def load_delivery(delivery: Extracts) -> None:
@@ -50,7 +50,8 @@ def lake_catalog_tables(spark: SparkSession, data_dir: str, built_at: datetime =
         run_together(spark, loads)
 
     def look() -> None:
-        stages.append(materialize(jobs.count_published(lake).select(F.lit(len(stages) + 1).alias("stage"), "*"), "stage"))
+        stage = F.lit(len(stages) + 1).alias("stage")
+        stages.append(materialize(jobs.count_published(lake).select(stage, "*"), "stage"))
 
     earlier, later = Extracts(spark, data_dir).deliveries(built_at)
     load_delivery(earlier)

@@ -117,7 +117,9 @@ class CsvDrop:
         reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
         return reader.schema(_BINARY_FILES).load(self.folder).select("path")
 
-    def read(self, spark: SparkSession, after: datetime | None = None, only: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, after: datetime | None = None, only: Collection[str] | None = None
+    ) -> DataFrame:
         """The rows, with the cursor as an instant. CSV has no statistics, so ``after`` rules no file out.
 
         Args:
@@ -131,7 +133,7 @@ class CsvDrop:
             columns = self.columns or CHECKIN_HEADER + OPTIONAL_CHECKIN_COLUMNS
             return records_of_lines(self._lines(spark, only), columns)
 
-        # Left to detect the line ends, the parser would turn a quoted CRLF into LF. So each kind of file is told its own.
+        # Left to detect line ends, the parser would turn a quoted CRLF into LF. So it is told those of each file.
         paths = sorted(map(unquote, self.listing(spark).inputFiles()) if only is None else only)
         schema, scans = self.columns and _all_text(self.columns), []
         for line_end, alike in _by_line_end(spark, paths).items():
@@ -139,7 +141,9 @@ class CsvDrop:
             scans.append(spark.read.options(**separator | self._dialect()).csv(alike, schema))
             schema = scans[0].schema
         if not scans:
-            return _with_delivery_time(empty_frame(spark, _all_text([*(self.columns or CHECKIN_HEADER), "delivered_at"])))
+            return _with_delivery_time(
+                empty_frame(spark, _all_text([*(self.columns or CHECKIN_HEADER), "delivered_at"]))
+            )
         return union_all(map(_with_delivery_time, scans))
 
     def whole_files(self, spark: SparkSession) -> DataFrame:

@@ -89,7 +89,9 @@ class DatabaseTable:
         rows = f'SELECT {band} AS band, {self._split} AS place, "{self.cursor}" AS changed FROM {self.table}{recent}'
         measures = "MIN(place) AS low, MAX(place) AS high, SUM(1e0) AS held, MAX(changed) AS newest"
         bands = self._reader(spark).load(query=f"SELECT {measures} FROM ({rows}) banded GROUP BY band")
-        bands = bands.withColumn("newest", F.unix_micros(instant_of(bands, "newest"))).toDF("low", "high", "size", "newest")
+        bands = bands.withColumn(
+            "newest", F.unix_micros(instant_of(bands, "newest"))
+        ).toDF("low", "high", "size", "newest")
         return sorted(bands.collect(), key=lambda band: (band.low is None, band.low))
 
     def _plan(self, spark: SparkSession, after: datetime | None) -> tuple[list[str] | None, datetime | None]:

@@ -182,7 +182,9 @@ class WebService:
             verdicts = (
                 decode_answers(answers, self.schema)
                 .groupBy("shard")
-                .agg(F.min(F.when(outcome == "empty", number)).alias("end"), F.bool_or(outcome == "ok").alias("is_alive"))
+                .agg(
+                    F.min(F.when(outcome == "empty", number)).alias("end"), F.bool_or(outcome == "ok").alias("is_alive")
+                )
             )
             # One row per shard.
             verdicts = materialize(verdicts, "verdicts")

@@ -184,7 +184,8 @@ class VersionedTable:
             names, older, retired = self._group_names, self._with_groups(stored), self._retired(versions[1:])
         else:
             names, older = self.keys, stored
-            retired = stored.where(version > versions[0].number).groupBy(*names).agg(F.max(version).alias("_retired_in"))
+            changed = stored.where(version > versions[0].number)
+            retired = changed.groupBy(*names).agg(F.max(version).alias("_retired_in"))
         doubtful, safe = set_apart(older.where(~is_last), retired, names)
         outdated = same_keys("older", "retired", names) & (version < F.col("_retired_in"))
         kept = doubtful.alias("older").join(retired.alias("retired"), outdated, "left_anti")

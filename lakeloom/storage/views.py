@@ -27,5 +27,6 @@ def publish_view(spark: SparkSession, name: str, folder: str, schema: StructType
     Without any query the view is empty and typed.
     """
     nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in schema)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]} LOCATION {{layer}}", layer=posixpath.dirname(folder))
+    database = name.rpartition(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{layer}}", layer=posixpath.dirname(folder))
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(queries or [f'SELECT {nulls} WHERE false'])}")

@@ -189,7 +189,8 @@ class Warehouse:
     def _writer(self, table: TableSpec, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing joins small days into one task and splits big ones."""
         rows = rows.to(table.schema)
-        return (rows.hint("rebalance", table.day_column) if table.day_column else rows).write.partitionBy(table.partitioning)
+        arranged = rows.hint("rebalance", table.day_column) if table.day_column else rows
+        return arranged.write.partitionBy(table.partitioning)
 
     def _name(self, table: TableSpec) -> str:
         return f"{self.dataset}.{table.name}"

@@ -97,7 +97,9 @@ def merge_by_passenger(checkins: DataFrame, tickets: DataFrame, sink: StreamSink
         )
         return first_paired, union_all(run_together(spark, joins))
 
-    return _keep_joined(conform_checkins(checkins), conform_tickets(tickets), keys, step, merged_table(spark, sink), sink)
+    return _keep_joined(
+        conform_checkins(checkins), conform_tickets(tickets), keys, step, merged_table(spark, sink), sink
+    )
 
 
 def weather_after_checkin(

@@ -136,7 +136,9 @@ def test_the_prices_to_be_predicted_do_not_reach_the_model(spark, odd_dir):
 
 
 def test_the_no_shows_to_be_predicted_do_not_reach_the_model(spark):
-    sold = [(n, n, n, None, "FL1", None, at("2024-01-01" if n < 40 else "2024-04-01"), None, str(n % 3)) for n in range(80)]
+    sold = [
+        (n, n, n, None, "FL1", None, at("2024-01-01" if n < 40 else "2024-04-01"), None, str(n % 3)) for n in range(80)
+    ]
     tickets, results = table(spark, TICKETS, *sold), []
     for came in (range(0, 40, 3), [*range(0, 40, 3), *range(40, 80)]):
         checkins = table(spark, CHECKINS, *[(str(number), None, "FL1") for number in came])

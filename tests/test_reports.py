@@ -16,7 +16,9 @@ from tests.support import assert_rows, at, table
 
 def version(version_id, ticket_id, price="100", day=1, **more):
     time = day and at(f"2024-01-{day:02}")
-    return dict(version_id=version_id, ticket_id=ticket_id, ticket_price=Decimal(price), fecha_actualizacion=time) | more
+    return dict(
+        version_id=version_id, ticket_id=ticket_id, ticket_price=Decimal(price), fecha_actualizacion=time
+    ) | more
 
 
 def deliveries(spark, *times):
@@ -43,7 +45,9 @@ def test_a_flight_stays_on_its_usual_route_and_each_walk_up_counts(spark):
 
 
 def test_routes_are_repaired_to_that_of_most_checkins(spark):
-    routes = [("AAA", "BBB"), ("aaa ", "bbb"), ("aaa ", "bbb"), ("BBB", "AAA"), ("BBB", "AAA"), ("AAA", "ZZZ"), ("AAA", None)]
+    routes = [
+        ("AAA", "BBB"), ("aaa ", "bbb"), ("aaa ", "bbb"), ("BBB", "AAA"), ("BBB", "AAA"), ("AAA", "ZZZ"), ("AAA", None)
+    ]
     repairs = route_repairs(table(spark, CHECKINS, *[(None, None, "FL1", *route) for route in routes]))
     expected = [("aaa ", "bbb", "spelling", 2), ("BBB", "AAA", "swapped", 2), ("AAA", "ZZZ", "other", 1)]
     assert_rows(repairs, [("FL1", *row[:2], "AAA", "BBB", *row[2:]) for row in expected])
@@ -66,7 +70,9 @@ def test_the_audit_tells_short_surplus_and_altered_days_apart(spark):
     source = table(spark, TICKETS, version(1, 1), version(2, 2, day=2), version(4, 4, "99.99", day=4))
     bronze = table(spark, TICKETS, version(1, 1), version(3, 3, day=3), version(4, 4, day=4))
     verdicts = [(1, 1, 1, "complete"), (2, 1, 0, "short"), (3, 0, 1, "surplus"), (4, 1, 1, "altered")]
-    assert_rows(audit_days(source, bronze, "fecha_actualizacion"), [(date(2024, 1, day), *rest) for day, *rest in verdicts])
+    assert_rows(
+        audit_days(source, bronze, "fecha_actualizacion"), [(date(2024, 1, day), *rest) for day, *rest in verdicts]
+    )
 
 
 def test_prices_far_from_the_median_of_their_class_are_listed(spark):
@@ -79,14 +85,18 @@ def test_prices_far_from_the_median_of_their_class_are_listed(spark):
 
 def test_tickets_that_were_exchanged_or_sold_again_are_listed_while_live(spark):
     booking = {"passenger_id": 7, "flight_id": "FL1"}
-    exchanges = [version(1, 1), version(2, 2, replaces_ticket_id=1, status="cancelled"), version(3, 3, replaces_ticket_id=2)]
+    exchanges = [
+        version(1, 1), version(2, 2, replaces_ticket_id=1, status="cancelled"), version(3, 3, replaces_ticket_id=2)
+    ]
     resales = [version(4, 4, **booking), version(5, 5, **booking), version(6, 6, **booking, status="cancelled")]
     listed = double_sales(table(spark, TICKETS, *exchanges, *resales)).select("ticket_id", "reason", "superseded_by")
     assert_rows(listed, [(1, "exchanged", 2), (4, "same_booking", 5)])
 
 
 def test_the_ledger_books_sales_price_changes_and_cancellations(spark):
-    first = [version(1, 1, "80"), version(2, 1, "100"), version(3, 1, "130", 2), version(4, 1, "130", 3, status="cancelled")]
+    first = [
+        version(1, 1, "80"), version(2, 1, "100"), version(3, 1, "130", 2), version(4, 1, "130", 3, status="cancelled")
+    ]
     assert_rows(
         ledger(table(spark, TICKETS, *first, version(5, 2, "50", day=None))),
         [

@@ -38,7 +38,9 @@ def test_quoted_line_ends_stay_as_they_are_in_lf_and_crlf_files(spark, tmp_path)
     dice, header, expected = Random(0), ["first", "created_at", "last"], []
     (tmp_path / "drop").mkdir()
     for number, line_end in enumerate(["\n", "\r\n"] * 2):
-        notes = ["".join(dice.choices(["A", " ", ",", '"', "\n", "\r\n", "\r"], k=dice.randrange(5))) for _ in range(8000)]
+        notes = [
+            "".join(dice.choices(["A", " ", ",", '"', "\n", "\r\n", "\r"], k=dice.randrange(5))) for _ in range(8000)
+        ]
         rows = [(first, "2024-01-05", last) for first, last in zip(notes[::2], notes[1::2])]
         with open(tmp_path / "drop" / f"{number}.csv", "w", newline="") as file:
             quoting = csv.QUOTE_ALL if number < 2 else csv.QUOTE_MINIMAL
@@ -168,7 +170,9 @@ def test_an_unknown_number_of_pages_is_read_whole_by_several_tasks(spark):
     source = WebService(**SERVICE, page_parameter="page", pages_at_once=4, transport=service(pages))
     answers = source.fetch(spark, at("2024-01-01"))
     assert len([path for path in answers.inputFiles() if "/pages-" in path]) == 12
-    assert_rows(source.records(answers).select("flight_id", "response_id"), [(str(page), page - 1) for page in range(1, 10)])
+    assert_rows(
+        source.records(answers).select("flight_id", "response_id"), [(str(page), page - 1) for page in range(1, 10)]
+    )
 
 
 def test_pages_that_keep_failing_end_the_read(spark):

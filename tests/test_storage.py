@@ -51,10 +51,14 @@ def test_replaced_groups_show_in_the_table_and_its_view_and_folds_spare_a_large_
     grouped = replace(stored, keys=(), groups=["key % 1000"], view="grouped.rows")
     grouped.overwrite(spark.range(30_000).selectExpr("int(1000 * id) AS key", "sha2(string(id), 256) AS value"))
     expected = []
-    for step, (retired, added) in enumerate([([], [1, 1001, 2, None]), ([2001], [1]), ([None], []), ([2], [3]), ([], [3])]):
+    for step, (retired, added) in enumerate(
+        [([], [1, 1001, 2, None]), ([2001], [1]), ([None], []), ([2], [3]), ([], [3])]
+    ):
         new = [(key, str(step)) for key in added]
         grouped.replace_groups(table(spark, SCHEMA, *[(key,) for key in retired]), table(spark, SCHEMA, *new))
-        expected = [row for row in expected if (row[0] and row[0] % 1000) not in [key and key % 1000 for key in retired]] + new
+        expected = [
+            row for row in expected if (row[0] and row[0] % 1000) not in [key and key % 1000 for key in retired]
+        ] + new
         for rows in (grouped.read(), spark.table(grouped.view)):
             assert_rows(rows.where("length(value) = 1"), expected)
     assert grouped.read().count() == 30_003

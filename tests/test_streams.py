@@ -191,7 +191,9 @@ def test_thirty_batches_into_bronze_each_read_few_folders_of_the_log(spark, tmp_
     assert len(sizes) == 31 and max(sizes) <= 17 and sum(sizes) < 70
 
 
-def test_thirty_batches_of_the_merge_each_read_few_folders_and_store_no_outdated_row(spark, odd_dir, tmp_path, folders_read):
+def test_thirty_batches_of_the_merge_each_read_few_folders_and_store_no_outdated_row(
+    spark, odd_dir, tmp_path, folders_read
+):
     rows, streams = odd_tables.build(), []
     for name in ("checkins", "tickets"):
         (tmp_path / name).mkdir()
