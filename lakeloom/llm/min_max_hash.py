@@ -18,10 +18,20 @@ import pyarrow as pa
 from lakeloom.llm.batches import text_portions
 from lakeloom.llm.words import mix, shingle_sets
 
-SIGNED = "doc_id long, n_shingles long, digest binary, buckets array<long>, sketch binary"
+SIGNED = "doc_id long, n_shingles long, digest binary, buckets array<long>, sketch binary, parities binary"
 
 _SHINGLES_AT_ONCE = 1024
 _SCREEN_DEVIATIONS = 4.5
+_PARITY_SLOT_BITS = 12
+
+
+def parities(shingles: np.ndarray) -> bytes:
+    """One bit per range of hashes: whether the set has an odd number of shingles there.
+
+    Two sets differ in at least as many shingles as bits, and in hardly more unless they are very large.
+    """
+    slots = (shingles >> np.uint64(64 - _PARITY_SLOT_BITS)).view(np.int64)
+    return np.packbits(np.bincount(slots, minlength=1 << _PARITY_SLOT_BITS).astype(np.uint8) & 1).tobytes()
 
 
 @dataclass(frozen=True)
@@ -59,7 +69,7 @@ class MinMaxHasher:
         return floor(self.size * similarity - _SCREEN_DEVIATIONS * sqrt(self.size * similarity * (1 - similarity)))
 
     def sign(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``SIGNED`` rows: a digest of the whole set, a bucket per band, and one byte of every value."""
+        """``SIGNED`` rows: a digest of the whole set, a bucket per band, a byte of every value, and ``parities``."""
         for batch in text_portions(batches):
             sets = shingle_sets(batch["text"], self.width)
             values = mix(np.stack([self.signature(shingles) for shingles in sets]) + self._factors)
@@ -71,5 +81,6 @@ class MinMaxHasher:
                     "digest": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
                     "buckets": pa.ListArray.from_arrays(self.bands * np.arange(len(sets) + 1), buckets),
                     "sketch": [row.tobytes() for row in values.astype(np.uint8)],
+                    "parities": list(map(parities, sets)),
                 }
             )

@@ -8,6 +8,9 @@ is capped. Instead, links are sought in three rounds, each confirmed on the full
 2. In buckets that still span several components, documents outside the largest component try their
    closest signatures.
 3. They then try every other signature that is close enough, so no link between components is left.
+
+Rounds 2 and 3 pass on only the pairs that an exact upper bound on their similarity does not rule out,
+so documents that merely share a long passage make no candidates.
 """
 
 from dataclasses import dataclass
@@ -47,24 +50,26 @@ def _with_component(rows: DataFrame, labels: DataFrame, node: str, name: str) ->
 def _close_signatures(
     batch: pa.RecordBatch, tiles: list[Tile], similarity: Fraction, least_agreement: int, closest_only: bool
 ) -> pa.RecordBatch:
-    """The pairs of different components whose sizes and signatures allow a link."""
+    """The pairs of different components whose signatures, sizes and parities allow a link."""
     nodes, components, sizes = (batch[name].to_numpy() for name in ("node", "component", "n_shingles"))
-    sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(len(batch), -1)
-    found = [np.empty((3, 0), np.int64)]
+    sketches, parities = (
+        np.frombuffer(b"".join(batch[name].to_pylist()), kind).reshape(len(batch), -1)
+        for name, kind in (("sketch", np.uint8), ("parities", np.uint64))
+    )
+    found = []
     for rows, probes, members in tiles:
         probes, members = probes[:, None] + rows.start, members + rows.start
-        smaller, larger = np.minimum(sizes[probes], sizes[members]), np.maximum(sizes[probes], sizes[members])
         agreement = (sketches[probes] == sketches[members]).view(np.uint8).sum(axis=2, dtype=np.uint16)
-        is_close = (
-            (agreement >= least_agreement)
-            & (components[probes] != components[members])
-            & (smaller * similarity.denominator >= larger * similarity.numerator)
-        )
-        probe, member = is_close.nonzero()
-        if closest_only and len(probe):
-            probe = np.unique(probe)
-            member = (agreement * is_close)[probe].argmax(axis=1)
-        found.append([nodes[probes[probe, 0]], nodes[members[member]], agreement[probe, member]])
+        row, column = ((agreement >= least_agreement) & (components[probes] != components[members])).nonzero()
+        one, other = probes[row, 0], members[column]
+        flipped = np.bitwise_count(parities[one] ^ parities[other]).sum(axis=1, dtype=np.int64)
+        apart, total = np.maximum(flipped, np.abs(sizes[one] - sizes[other])), sizes[one] + sizes[other]
+        is_possible = (total - apart) * similarity.denominator >= (total + apart) * similarity.numerator
+        pairs = np.stack([nodes[one], nodes[other], agreement[row, column]])[:, is_possible]
+        if closest_only:
+            pairs = pairs[:, np.argsort(-pairs[2], kind="stable")]
+            pairs = pairs[:, np.unique(pairs[0], return_index=True)[1]]
+        found.append(pairs)
     return pa.record_batch(list(np.hstack(found)), [*_PAIR, "likeness"])
 
 
@@ -73,7 +78,7 @@ class _LinkSearch:
     """The stored inputs of the three rounds. A node is the least id of the documents with one set.
 
     Attributes:
-        sets: ``node``, ``n_shingles`` and ``sketch`` of each distinct set.
+        sets: ``node``, ``n_shingles``, ``sketch`` and ``parities`` of each distinct set.
         members: ``(group, node, leader)`` for the buckets that hold several nodes.
     """
 
@@ -117,7 +122,7 @@ class _LinkSearch:
             lookup(members, undecided, ["group"], "inner", like=self.members)
             .withColumn("is_probe", F.col("component") != F.col("largest"))
             .drop("largest")
-            .join(self.sets.select("node", "n_shingles", "sketch"), "node")
+            .join(self.sets.select("node", "n_shingles", "sketch", "parities"), "node")
         )
         compare = partial(
             _close_signatures,
@@ -177,7 +182,7 @@ def near_duplicate_classes(
     texts = documents.select(doc_id.cast("long"), F.col("text").cast("string"))
     signed = materialize(texts.mapInArrow(hasher.sign, SIGNED), "signatures")
     can_link = (F.col("n_shingles") > 0) & doc_id.isNotNull()
-    alike_in_all = [F.first(name).alias(name) for name in ("n_shingles", "buckets", "sketch")]
+    alike_in_all = [F.first(name).alias(name) for name in ("n_shingles", "buckets", "sketch", "parities")]
     sets = materialize(signed.where(can_link).groupBy("digest").agg(F.min(doc_id).alias("node"), *alike_in_all), "sets")
 
     banded = sets.select(F.explode("buckets").alias("group"), "node")
