@@ -199,7 +199,9 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: float = 0.75, hasher: MinMaxHasher = MinMaxHasher()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: float = 0.75, hasher: MinMaxHasher = MinMaxHasher()
+) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all their columns. A repeated row stays once."""
     verdicts = (
         near_duplicate_classes(documents, similarity, hasher)
@@ -211,5 +213,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = 0.75, hasher:
     parts = [sparse_lookup(documents, verdicts.select("doc_id"), ["doc_id"], "left_anti")]
     if repeated:
         ids = verdicts.where("kept").select("doc_id")
-        parts.append(lookup(narrow(documents, ids, ["doc_id"]), ids, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"]))
+        parts.append(
+            lookup(narrow(documents, ids, ["doc_id"]), ids, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+        )
     return union_all(parts).to(documents.schema)
