@@ -21,13 +21,17 @@ from lakeloom.storage.scratch import materialize
 _WRAPPERS = "host string, wrapper string"
 _HOSTS_AT_ONCE, _MERGE_SLICES = 512, 64
 
-# A text belongs to the template once so many pages, and such a share of them, have it in one place.
+# A text belongs to the template once an element has held it so often, and in such a share of its matches.
 _TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.8
 # What the text of repeated records, such as comments and teasers, counts for when the article is sought.
 _RECORD_WEIGHT = 0.2
+# A container with less than this share of the strongest one's text is no candidate.
+_RIVAL_SHARE = 0.25
 
 # Elements that are parts of running text, as opposed to containers that lay a page out.
 _PROSE = HEADINGS | {TEXT_LABEL, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
+# Within an article these stay even if they are all link, or the same on every page.
+_CELLS = frozenset(("li", "dt", "dd", "tr", "td", "th"))
 
 # A term of a page, and the wrapper's term that it matched or, failing that, itself.
 _Match = tuple[Term, Term]
@@ -114,19 +118,28 @@ def _is_record(guide: Term) -> bool:
     return guide.group > 0 and len(guide.parts) > 1 and guide.tag in ("div", "li", "article")
 
 
-def _weight(guide: Term) -> float:
-    return _RECORD_WEIGHT if _is_record(guide) else 1.0
-
-
 def _is_discussion(guide: Term) -> bool:
     """Whether a container holds little but records that, unlike sections, have no major heading."""
     if guide.tag in _PROSE:
         return False
     if _is_record(guide):
-        return not any(part.tag in ("h1", "h2", "h3") for part in guide.parts)
+        has_fields = len({part.label for part in guide.parts}) > 1
+        return has_fields and not any(part.tag in ("h1", "h2", "h3") for part in guide.parts)
     return any(5 * part.chars > 4 * guide.chars and _is_discussion(part) for part in guide.parts)
 
 
+def _continues(match: _Match, other: _Match) -> bool:
+    """Whether two containers are parts of one article: repeats, sections, or of one class and with paragraphs."""
+    (term, guide), (other_term, other_guide) = match, other
+    is_named_alike = term.label == other_term.label != term.tag and any(part.tag == "p" for part in other_term.parts)
+    return guide is other_guide or term.tag == other_term.tag == "section" or is_named_alike
+
+
+def _is_text_of(part: Term, block: Term) -> bool:
+    """Whether a part is the text of a paragraph, heading or cell, which is judged as a whole."""
+    return bool(part.text) and (block.tag in _PROSE or block.tag in _CELLS)
+
+
 class _Reading:
     """One page, read with its host's wrapper."""
 
@@ -137,74 +150,85 @@ class _Reading:
         self._worths = {}
 
     def _is_furniture(self, term: Term) -> bool:
-        """A form, or a class such as ``has-sidebar``, may also enclose the whole page."""
+        """A form, or a class such as ``sidebar-left``, may also enclose the whole page."""
         return term.role == FURNITURE and not (2 * term.chars > term.seen * self._page.chars and _holds_headline(term))
 
-    def _is_template(self, guide: Term) -> bool:
-        pages = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * self._wrapper.seen)
-        return self._has_template and guide.digest is not None and guide.seen >= pages
+    def _is_template(self, guide: Term, parent: Term) -> bool:
+        is_usual = guide.seen >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * parent.seen)
+        return self._has_template and is_usual and guide.digest is not None and parent.digest is None
 
-    def _worth(self, guide: Term) -> float:
+    def _worth(self, guide: Term, parent: Term) -> float:
         """The characters of possible article text in an average match."""
         if guide not in self._worths:
             total = guide.chars - guide.linked
-            if self._is_furniture(guide) or self._is_template(guide):
+            if self._is_furniture(guide) or self._is_template(guide, parent):
                 total = 0
             elif guide.parts:
-                total = sum(self._worth(part) * part.seen * _weight(part) for part in guide.parts)
-            self._worths[guide] = total / guide.seen
+                total = sum(self._worth(part, guide) * part.seen for part in guide.parts)
+            self._worths[guide] = total / guide.seen * (_RECORD_WEIGHT if _is_record(guide) else 1)
         return self._worths[guide]
 
     def _is_marked(self, term: Term) -> bool:
         return not self._is_furniture(term) and (term.role in (MAIN, ARTICLE) or any(map(self._is_marked, term.parts)))
 
-    def _narrowed(self, matches: list[_Match]) -> _Match | None:
+    def _narrowed(self, matches: list[_Match], parent: Term) -> _Match | None:
         """The one container among an element's parts that holds the article, if there is such a one."""
-        worths = {match: self._worth(match[1]) * _weight(match[1]) for match in matches}
+        worths = {match: self._worth(match[1], parent) for match in matches}
         if marked := [match for match in matches if self._is_marked(match[0])]:
             best = max(marked, key=lambda match: (_holds_headline(match[0]), worths[match], match[0].chars))
-            if _holds_headline(best[0]) or 4 * worths[best] >= max(worths.values()):
+            if _holds_headline(best[0]) or worths[best] >= _RIVAL_SHARE * max(worths.values()):
                 return best
         containers = [match for match in matches if match[0].tag not in _PROSE and worths[match]]
         if not containers:
             return None
-        strongest = max(map(worths.get, containers))
-        headed = [match for match in containers if 4 * worths[match] >= strongest and _holds_headline(match[0])]
-        best = max(headed or containers, key=worths.get)
-        if sum(guide is best[1] or guide.tag == best[1].tag == "section" for _, guide in containers) > 1:
+        least = _RIVAL_SHARE * max(map(worths.get, containers))
+        rivals = [match for match in containers if worths[match] >= least]
+        best = max(rivals, key=lambda match: (_holds_headline(match[0]), worths[match]))
+        if any(_continues(best, rival) for rival in rivals if rival is not best):
             return None
         prose = sum(worth for (term, _), worth in worths.items() if term.tag in _PROSE - HEADINGS)
         is_whole = _holds_headline(best[0]) and len(best[0].parts) > 1
-        if 4 * prose < worths[best] and (is_whole or 2 * worths[best] > sum(worths.values())):
+        if prose < _RIVAL_SHARE * worths[best] and (is_whole or 2 * worths[best] > sum(worths.values())):
             return best
         return None
 
     def _blocks(self, term: Term, guide: Term, in_article: bool) -> Iterator[str]:
-        matches = _matches(term, guide)
+        matches, subheading = _matches(term, guide), []
         if any(part.tag == "p" for part in term.parts):
             while _is_discussion(matches[-1][1]):
                 matches.pop()
         for part, own in matches:
-            if self._is_template(own):
+            is_cell = in_article and part.tag in _CELLS
+            may_be_link = is_cell or part.tag in HEADINGS or (part.tag == "p" and in_article)
+            if self._is_template(own, guide) and not is_cell:
+                # A fixed subheading counts only if some of the article follows it.
+                subheading = list(_headlines(part, HEADINGS)) if part.tag in HEADINGS - {"h1"} else []
                 continue
             if self._is_furniture(part):
-                if in_article and "header" in part.label.split("."):
-                    yield from _headlines(part, HEADINGS)
-            elif part.text:
-                if term.tag in _PROSE or not (own.is_mostly_links() and part.is_mostly_links()):
-                    yield part.text
-            elif part.tag in HEADINGS or not (own.is_mostly_links() and part.is_mostly_links()):
-                yield from self._blocks(part, own, in_article)
+                blocks = list(_headlines(part, HEADINGS)) if in_article and "header" in part.label.split(".") else []
+            elif own.is_mostly_links() and part.is_mostly_links() and not may_be_link and not _is_text_of(part, term):
+                blocks = []
+            else:
+                blocks = [part.text] if part.text else list(self._blocks(part, own, in_article))
+            yield from blocks and subheading + blocks
+            subheading = []
+
+    def _lead_in(self, matches: list[_Match], parent: Term, is_open: bool) -> Iterator[str]:
+        """Of what precedes the article's container: the headline, and the paragraphs that follow one."""
+        for part, own in matches:
+            if self._worth(own, parent):
+                tags = [part.tag] if part.tag in HEADINGS or (is_open and part.tag == "p") else ["h1"]
+                for block in _headlines(part, tags):
+                    is_open = True
+                    yield block
 
     def text(self) -> str:
-        (term, guide), headlines = (self._page, self._wrapper), []
-        while term.role != ARTICLE and (best := self._narrowed(matches := _matches(term, guide))):
+        term, guide, lead_in = self._page, self._wrapper, []
+        while term.role != ARTICLE and (best := self._narrowed(matches := _matches(term, guide), guide)):
             if not _holds_headline(best[0]):
-                for part, own in matches[: matches.index(best)]:
-                    if self._worth(own):
-                        headlines += _headlines(part, HEADINGS if part.tag in HEADINGS else ["h1"])
+                lead_in += self._lead_in(matches[: matches.index(best)], guide, bool(lead_in))
             term, guide = best
-        return "\n".join([*headlines, *self._blocks(term, guide, term is not self._page)])
+        return "\n".join([*lead_in, *self._blocks(term, guide, term is not self._page)])
 
 
 def main_text(html: str | None, wrapper: Term | None = None) -> str:

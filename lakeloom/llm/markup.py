@@ -33,9 +33,12 @@ _FURNITURE_TAGS = "aside dialog footer form header menu nav".split()
 _ROLE_OF_TAG = {"main": MAIN, "article": ARTICLE} | dict.fromkeys(_FURNITURE_TAGS, FURNITURE)
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    contentinfo cookie cookies copyright footer gdpr header login masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
+# A class such as ``has-sidebar`` tells what lies beside an element, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*+")
 
 _MAX_DEPTH = 64
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -57,7 +60,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     if not attributes:
         return tag, role
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    words = re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = re.findall("[a-z]+", _MODIFIER.sub("", names))
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     if is_hidden or not _FURNITURE_WORDS.isdisjoint(words):
         role = FURNITURE

@@ -28,7 +28,7 @@ LAYOUTS = {
     "opaque classes": "<div class=x1>{legal}</div><div class=q7><div class=k2>{menu}<p>{other}</p></div><div class=z9>"
     "<h1>{title}</h1><div class=b4>{body}</div><div class=c5>{comments}</div></div></div>",
     "table": "<table><tr><td colspan=2>{legal}<tr><td>{menu}<td><h2>{title}</h2>{body}<td>{other}</table>",
-    "enclosed": "<form><div class='page has-sidebar'><div class=sidebar>{other}</div>"
+    "enclosed": "<form><div class='page sidebar-left'><div class=sidebar>{other}</div>"
     "<div><h1>{title}</h1>{body}</div></div></form>",
     "flat": "<ul><li>{menu}</ul><h1>{title}</h1>{body}<p>{legal}</p>",
     "trailing records": "<div>{menu}</div><div><h1>{title}</h1>{body}<div>{comments}</div></div>",
@@ -108,6 +108,23 @@ def test_a_lone_page_is_judged_by_itself(page, text):
     assert main_text(page) == text
 
 
+def test_a_host_may_have_several_layouts():
+    pages = [site(["semantic", "opaque classes", "table"][n % 3], 24)[n] for n in range(24)]
+    wrapper = wrapper_of(*(page for page, _ in pages))
+    assert [main_text(page, wrapper) for page, _ in pages] == [text for _, text in pages]
+
+
+def test_a_divided_article_keeps_its_lead_links_tables_and_fixed_subheadings():
+    layout = (
+        "<div class='story with-comments'><h1>{0}</h1><p>{1}</p><div><div class=part><p>{2}<p><a href=/>{3}</a></div>"
+        "<div class=ad>{1}</div><div class=part><h2>Figures</h2><table><tr><th>Year<tr><td>{4}</table><p>{5}</p>"
+        "<h3>See also</h3><ul><li><a href=/>{1}</a></ul></div></div></div>"
+    )
+    texts = [[sentence((n, k), length) for k, length in enumerate((5, 9, 90, 4, 1, 50))] for n in range(6)]
+    pages = [layout.format(*own) for own in texts]
+    assert main_text(pages[0], wrapper_of(*pages)).split("\n") == [*texts[0][:4], "Figures", "Year", *texts[0][4:]]
+
+
 def test_copies_of_one_article_are_no_template_and_long_articles_stay_whole():
     page, text = site("flat", 4)[3]
     assert main_text(page, wrapper_of(*[page] * 5)) == f"{text}\n{LEGAL}"
