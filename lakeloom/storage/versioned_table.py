@@ -147,7 +147,8 @@ class VersionedTable:
 
     def _change(self, rows: DataFrame, retired: DataFrame | None, version: int | None) -> bool:
         if (number := self._unwritten(version)) is not None:
-            retired = retired and retired.withColumn("_retired_in", F.lit(number).cast("long"))
+            if retired is not None:
+                retired = retired.withColumn("_retired_in", F.lit(number).cast("long"))
             self.commit(self._write(rows, number, number, retired))
         if len(live := self._live_versions()) > self.max_changes:
             # A version is rewritten only with at least as much newer data, so each row is rewritten rarely.

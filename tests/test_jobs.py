@@ -5,6 +5,7 @@ import os
 import subprocess
 import sys
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -15,7 +16,6 @@ from lakeloom import cli
 from lakeloom.bronze.loading import load
 from lakeloom.bronze.raw_answers import read_archive
 from lakeloom.gold.tables import PASSENGER_SUMMARY
-from lakeloom.models.queries import END_OF_TRAINING
 from lakeloom.plans import jobs, reporting, streams, upkeep
 from lakeloom.plans.lake import SOURCE_NAMES, Lake
 from lakeloom.plans.trials import trial_lake, write_trial_config
@@ -285,7 +285,7 @@ def publications(spark, side_by_side):
     def check(name):
         lake = trial_lake(spark, inherited=extracts.source_paths(), flight_delays=extracts.path("flight_delays"))
         if name in reporting.MODELS:
-            reporting.publish_prediction(lake, name, END_OF_TRAINING.date())
+            reporting.publish_prediction(lake, name, date(2024, 3, 11 if name == "airport_demand_forecast" else 1))
         else:
             reporting.publish_report(lake, name)
         assert_rows(spark.table(f"{lake.dataset}.{name}"), cli.QUERIES[name](spark, extracts.folder))
