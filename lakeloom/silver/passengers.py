@@ -122,7 +122,7 @@ def refresh_silver(silver: VersionedTable, bronze: Sources, increment: Sources)
     """
     checkins, tickets, weather = _conformed(*bronze)
     new_checkins, new_tickets, new_weather = _conformed(*increment)
-    flights = new_weather.select("flight_id").dropna().distinct()
+    flights = new_weather.select("flight_id").dropna()
     under_new_weather = with_keys_of(_bookings(checkins, tickets), flights, ["flight_id"])
     changed = _bookings(new_checkins, new_tickets).union(under_new_weather)
 
