@@ -1,5 +1,8 @@
 """Graph algorithms as repeated joins. Each pass is written to the shared folder."""
 
+from itertools import count
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,9 @@ _ENDS = ("src", "dst")
 # Per hop that it gains, a pass that doubles the reach may join this many times the rows of a plain step.
 _DOUBLING_COST = 4
 
+# From how many passes PageRank extrapolates.
+_PASSES_BLENDED = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of the undirected ``(src, dst)`` edges.
@@ -110,37 +116,60 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             return union_all(levels)
 
 
+def _best_blend(products: np.ndarray) -> list[float]:
+    """Weights that add up to 1 and give the shortest blend of the vectors with these dot products."""
+    lengths = np.sqrt(np.diag(products))
+    weights = np.linalg.solve(products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths)), 1 / lengths)
+    return (weights / lengths / (weights / lengths).sum()).tolist()
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(node, score)``: the weighted PageRank of the ``(src, dst, weight)`` edges, by power iteration.
 
-    A pass joins the scores to the edges and sums the flows per node, within each task first.
+    A pass joins the scores to the edges and sums the flows per node, within each task first. The next
+    pass starts from the blend of the last few results whose changes cancel best (Anderson's
+    extrapolation), which saves about two passes in three.
 
     Args:
         edges: read twice, so best a stored table.
         tolerance: stop once the scores, which add up to 1, move by less than this in total.
     """
-    score, weight = F.col("score"), F.col("weight")
+    weight = F.col("weight")
     nodes = (
         edges.select(F.posexplode(F.array(*_ENDS)).alias("end", "node"), weight)
         .groupBy("node")
         .agg(F.sum(F.when(F.col("end") == 0, weight)).alias("outflow"))
     )
     nodes, size, dead_ends = materialize_with(nodes, "nodes", F.count("*"), F.count_if(F.isnull("outflow")))
+    if not size:
+        return nodes.select("node", F.lit(0.0).alias("score"))
     follows = lookup(edges.withColumnRenamed("src", "node"), nodes, ["node"])
     moves = materialize(follows.select("node", "dst", (damping * weight / F.col("outflow")).alias("chance")), "moves")
 
-    scores, moved, stranded = nodes.withColumn("score", F.lit(1 / max(size, 1))), 1.0, dead_ends / max(size, 1)
-    measures = F.sum(F.abs(score - F.col("before"))), F.zeroifnull(F.sum(F.when(F.isnull("outflow"), score)))
-    while size and moved >= tolerance:
-        jumps = (1 - damping + damping * stranded) / size
-        flows = lookup(moves, scores, ["node"], "inner").selectExpr("dst", "NULL", "NULL", "score * chance")
-        summed = (
-            scores.selectExpr("node", "outflow", "score AS before", f"{jumps!r}D AS score")
-            .union(flows)
-            .groupBy("node")
-            .sum("outflow", "before", "score")
-        )
-        scores, moved, stranded = materialize_with(
-            summed.toDF("node", "outflow", "before", "score"), "scores", *measures
+    # For each kept pass the nodes have its result and its change, and this has the result's sum over dead ends.
+    stranded_in: dict[int, float] = {}
+    start, stranded, products = f"{1 / size!r}D", dead_ends / size, np.zeros((0, 0))
+    for number in count():
+        kept = [f"{kind}_{earlier}" for earlier in stranded_in for kind in ("result", "change")]
+        scores = nodes.selectExpr("node", "outflow", *kept, f"{start} AS score")
+        flows = lookup(moves, scores.select("node", "score"), ["node"], "inner")
+        result = f"zeroifnull(sum(flow)) + {(1 - damping + damping * stranded) / size!r}D"
+        sums = [f"{result} AS result_{number}", f"{result} - sum(score) AS change_{number}"]
+        sums += [f"sum({name}) AS {name}" for name in ("outflow", *kept)]
+        rows = union_all([scores, flows.selectExpr("dst AS node", "score * chance AS flow")])
+        measures = [f"sum(abs(change_{number}))", f"sum(if(outflow IS NULL, result_{number}, 0))"]
+        measures += [f"sum(change_{number} * change_{other})" for other in (*stranded_in, number)]
+        nodes, moved, stranded_in[number], *new_products = materialize_with(
+            rows.groupBy("node").agg(*map(F.expr, sums)), "scores", *map(F.expr, measures)
         )
-    return scores.select("node", score)
+        if moved < tolerance:
+            return nodes.selectExpr("node", f"result_{number} AS score")
+
+        # Plain passes are sure to converge at this rate, so they take over whenever blending falls behind it.
+        depth = _PASSES_BLENDED if moved <= 2 * damping**number else 1
+        products = np.pad(products, (0, 1))
+        products[-1] = products[:, -1] = new_products
+        stranded_in, products = dict(list(stranded_in.items())[-depth:]), products[-depth:, -depth:]
+        blend = dict(zip(stranded_in, _best_blend(products)))
+        start = " + ".join(f"{share!r}D * result_{earlier}" for earlier, share in blend.items())
+        stranded = sum(share * stranded_in[earlier] for earlier, share in blend.items())
