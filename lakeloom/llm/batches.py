@@ -11,6 +11,11 @@ import pyarrow.compute as pc
 PORTION_BYTES = 2 << 20
 
 
+def release_memory() -> None:
+    """Return freed Arrow memory to the system. A worker that waits for its next task would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The size of each text in UTF-8; 0 for null."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
@@ -28,12 +33,14 @@ def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for rows in portions(byte_lengths(batch["text"])):
             yield batch[rows]
+    release_memory()
 
 
 def by_portion(compute: Callable[..., np.ndarray], *columns: pa.Array) -> pa.Array:
     """Apply a function of string columns, which gives one number per row, a portion at a time."""
     sizes = sum(map(byte_lengths, columns))
     results = [compute(*(column[rows] for column in columns)) for rows in portions(sizes)]
+    release_memory()
     return pa.array(np.concatenate(results))
 
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.batches import text_portions
+from lakeloom.llm.batches import release_memory, text_portions
 from lakeloom.llm.bm25 import ShardIndex, corpus_statistics
 from lakeloom.llm.tokens import Encoder
 from lakeloom.llm.words import Words, bounds_of
@@ -100,29 +100,36 @@ def pack_by_retrieval(
     statistics = corpus_statistics(documents)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
+    def pack_shard(shard: pa.RecordBatch, encoder: Encoder, first_sequence: int) -> pa.RecordBatch:
+        texts = shard["text"].fill_null("")
+        words = Words.of(texts)
+        release_memory()
+        index = ShardIndex(words, statistics)
+        ids, bounds = encoder.encode(texts, words, end_id)
+        release_memory()
+        sizes = np.diff(bounds)
+        text_numbers = texts.dictionary_encode().indices.to_numpy() if separate_copies else None
+        pieces = sorted(_fill_windows(index, sizes.tolist(), text_numbers, window, query_terms))
+        document, start, length, sequence, offset = np.array(pieces, np.int64).T
+        return pa.record_batch(
+            {
+                "doc_id": shard["doc_id"].take(document),
+                "start": start,
+                "length": length,
+                "doc_tokens": sizes[document],
+                "sequence_id": first_sequence + sequence,
+                "offset": offset,
+                "ids": _as_binary(ids, length),
+            }
+        )
+
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first_sequence = Encoder(definition), TaskContext.get().partitionId() << 32
         for shard in _shards(batches, shard_bytes * 3 // 2, shard_documents * 3 // 2):
-            texts = shard["text"].fill_null("")
-            words = Words.of(texts)
-            index = ShardIndex(words, statistics)
-            ids, bounds = encoder.encode(texts, words, end_id)
-            sizes = np.diff(bounds)
-            text_numbers = texts.dictionary_encode().indices.to_numpy() if separate_copies else None
-            pieces = sorted(_fill_windows(index, sizes.tolist(), text_numbers, window, query_terms))
-            document, start, length, sequence, offset = np.array(pieces, np.int64).T
-            yield pa.record_batch(
-                {
-                    "doc_id": shard["doc_id"].take(document),
-                    "start": start,
-                    "length": length,
-                    "doc_tokens": sizes[document],
-                    "sequence_id": first_sequence + sequence,
-                    "offset": offset,
-                    "ids": _as_binary(ids, length),
-                }
-            )
-            first_sequence += sequence.max() + 1
+            pieces = pack_shard(shard, encoder, first_sequence)
+            first_sequence = pieces["sequence_id"].to_numpy().max() + 1
+            release_memory()
+            yield pieces
 
     shard_count = max(ceil(statistics.text_bytes / shard_bytes), ceil(statistics.documents / shard_documents), 1)
     # Dealing in turn spreads even identical rows; the sort makes a repeated task give the same pieces.

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.batches import by_portion, text_portions
+from lakeloom.llm.batches import by_portion, release_memory, text_portions
 from lakeloom.llm.recurrent import Arrays, new_network, run_network
 from lakeloom.llm.training import Adam, Sample, labelled_sample, sigmoid
 from lakeloom.llm.words import Words, bounds_of, count_pairs, hash_strings, ranges, utf8_bytes
@@ -199,5 +199,5 @@ def train_toxicity(
     """
     texts = documents.select("doc_id", F.col("text").cast("string"))
     model = fit_toxicity(labelled_sample(texts, labels, max_rows, max_bytes), steps)
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return model
