@@ -8,12 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.llm.anchors import ANCHOR_SLOTS, anchor_slots
 from lakeloom.llm.batches import byte_lengths, text_portions
 from lakeloom.llm.words import Words, as_terms, bounds_of, count_pairs, hash_strings, ranges
 
 # Document frequencies are counted per hashed term, so their table has this size for any corpus.
 _FREQUENCY_SLOTS = 1 << 17
 
+# The counters of a corpus: its words; documents per slot of terms; documents and bytes per slot of anchors.
+_COUNTER_BOUNDS = bounds_of(np.array([1, _FREQUENCY_SLOTS, ANCHOR_SLOTS, ANCHOR_SLOTS]))
+
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length is discounted.
 _K1, _B = 1.2, 0.75
 
@@ -25,12 +29,18 @@ def _term_hashes(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """Totals over all documents, and the number of documents per slot of hashed terms."""
+    """Totals over all documents.
+
+    Attributes:
+        frequencies: the number of documents per slot of hashed terms.
+        anchor_shares: per slot of anchors, the mean of its shares of the documents and of their bytes.
+    """
 
     documents: int
     words: int
     text_bytes: int
     frequencies: np.ndarray
+    anchor_shares: np.ndarray
 
     def idf(self) -> np.ndarray:
         """The inverse document frequency of each slot; always positive."""
@@ -38,13 +48,16 @@ class CorpusStatistics:
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals, frequencies = np.zeros(3, np.int64), np.zeros(_FREQUENCY_SLOTS, np.int64)
+    counters = np.zeros(_COUNTER_BOUNDS[-1], np.int64)
+    word_count, frequencies, anchored, anchored_bytes = np.split(counters, _COUNTER_BOUNDS[1:-1])
     for batch in text_portions(batches):
         words = Words.of(batch["text"])
-        totals += len(batch), len(words.codes), byte_lengths(batch["text"]).sum()
+        word_count += len(words.codes)
         _, slots, _ = count_pairs(words.owners(), _term_hashes(words) & (_FREQUENCY_SLOTS - 1))
         frequencies += np.bincount(slots, minlength=_FREQUENCY_SLOTS)
-    counters = np.concatenate([totals, frequencies])
+        anchors = anchor_slots(words)
+        np.add.at(anchored, anchors, 1)
+        np.add.at(anchored_bytes, anchors, byte_lengths(batch["text"]))
     yield pa.record_batch({"counter": np.flatnonzero(counters), "value": counters[counters > 0]})
 
 
@@ -52,9 +65,11 @@ def corpus_statistics(documents: DataFrame) -> CorpusStatistics:
     """Count over every ``text``. Each task passes on one fixed set of counters."""
     partial = documents.select("text").mapInArrow(_count, "counter long, value long")
     summed = partial.groupBy("counter").agg(F.sum("value").alias("value")).toArrow()
-    counters = np.zeros(3 + _FREQUENCY_SLOTS, np.int64)
+    counters = np.zeros(_COUNTER_BOUNDS[-1], np.int64)
     counters[summed["counter"].to_numpy()] = summed["value"].to_numpy()
-    return CorpusStatistics(*counters[:3].tolist(), counters[3:])
+    word_count, frequencies, anchored, anchored_bytes = np.split(counters, _COUNTER_BOUNDS[1:-1])
+    shares = np.mean([counts / max(counts.sum(), 1) for counts in (anchored, anchored + anchored_bytes)], axis=0)
+    return CorpusStatistics(int(anchored.sum()), word_count.item(), int(anchored_bytes.sum()), frequencies, shares)
 
 
 class ShardIndex:

@@ -1,8 +1,9 @@
 """Pack documents into training sequences so that each sequence holds lexically related text.
 
-The corpus is dealt evenly into shards of bounded size, each with its own BM25 index. A seed document
-opens a window, and its best unused neighbours fill it. The document that overflows is cut, and its
-rest is the next window's seed. So only the last window of a shard needs padding.
+The corpus is dealt into even shards of bounded size by the documents' ``anchors``, so that related
+documents meet however many shards there are. Each shard has its own BM25 index. A seed document opens
+a window, and its best unused neighbours fill it. The document that overflows is cut, and its rest is
+the next window's seed. So only the last window of a shard needs padding.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.llm.anchors import shard_number
 from lakeloom.llm.batches import release_memory, text_portions
 from lakeloom.llm.bm25 import ShardIndex, corpus_statistics
 from lakeloom.llm.tokens import Encoder
@@ -132,5 +134,7 @@ def pack_by_retrieval(
             yield pieces
 
     shard_count = max(ceil(statistics.text_bytes / shard_bytes), ceil(statistics.documents / shard_documents), 1)
-    # Dealing in turn spreads even identical rows; the sort makes a repeated task give the same pieces.
-    return documents.repartition(shard_count).sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
+    dealt = documents.withColumn("shard", shard_number(documents, statistics.anchor_shares, shard_count))
+    shards = dealt.repartitionById(shard_count, "shard").drop("shard")
+    # The sort makes a repeated task give the same pieces.
+    return shards.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)

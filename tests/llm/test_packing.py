@@ -14,6 +14,7 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lakeloom.llm.anchors import anchor_slots, shard_number
 from lakeloom.llm.bm25 import ShardIndex, corpus_statistics
 from lakeloom.llm.packing import pack_by_retrieval
 from lakeloom.llm.tokens import Encoder
@@ -106,5 +107,30 @@ def test_windows_hold_one_topic_and_repeats_can_be_kept_apart(spark):
     assert sum(len(set(window)) < len(window) for window in windows) <= 1
 
 
+def test_related_documents_meet_although_there_are_many_shards(spark):
+    rows = [(number, topical(number % 100, number)) for number in range(2000)]
+    documents = table(spark, DOCUMENTS, *rows)
+    shard = shard_number(documents, corpus_statistics(documents).anchor_shares, 100)
+    placed = records(documents.select("doc_id", shard.alias("shard")))
+    company = Counter((row["doc_id"] % 100, row["shard"]) for row in placed)
+    # Dealt at random, one document in six would meet another of its topic.
+    assert sum(count for count in company.values() if count > 1) > 0.6 * len(rows)
+
+
+@pytest.mark.parametrize("copied", [topical(0, 0), None])
+def test_a_third_of_the_rows_with_one_text_leave_the_shards_even(spark, copied):
+    rows = [(number, topical(number, number) if number % 3 else copied) for number in range(3000)]
+    documents = table(spark, DOCUMENTS, *rows)
+    shard = shard_number(documents, corpus_statistics(documents).anchor_shares, 20)
+    sizes = Counter(row["shard"] for row in records(documents.select(shard.alias("shard"))))
+    assert sizes.keys() == set(range(20)) and max(sizes.values()) < 2.3 * len(rows) / 20
+
+
+def test_a_text_has_the_same_anchor_in_any_batch():
+    texts = [*ODD_TEXTS, "...", *(topical(number % 2, number) for number in range(10))]
+    alone = [anchor_slots(Words.of(pa.array([text], pa.string()))).item() for text in texts]
+    assert anchor_slots(Words.of(pa.array(texts))).tolist() == alone
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_by_retrieval(table(spark, DOCUMENTS), path_of(WORD_BPE), end_id=2).isEmpty()
