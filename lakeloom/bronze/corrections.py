@@ -48,7 +48,7 @@ def correct(bronze: BronzeTable, snapshot: DataFrame, identity: str) -> None:
     mark moves up to the snapshot's newest row, so the next load doubles nothing.
     """
     newest = F.unix_micros(F.max(instant_of(snapshot, bronze.cursor)))
-    snapshot, newest = materialize_with(snapshot, "snapshot", newest)
+    snapshot, newest = materialize_with(bronze.admitted(snapshot), "snapshot", newest)
     previous, stored = bronze.resume(), bronze.read()
     unequal = compare_groups(snapshot, union_all([snapshot.limit(0), stored]), identity).where(~F.col("is_same"))
     unequal, count = materialize_with(unequal.select(identity), "unequal", F.count("*"))

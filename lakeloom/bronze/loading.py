@@ -68,7 +68,7 @@ def load_new_files(drop: CsvDrop, bronze: BronzeTable) -> LogEntry | None:
     load's mark, so they are skipped while they are unchanged and the mark is not set back.
     """
     spark, previous = bronze.spark, bronze.resume()
-    history = [previous] if previous.receipt else bronze.log.history(bronze.source)
+    history = [previous] if previous.receipt and not previous.step else bronze.log.history(bronze.source)
     earlier = [entry.receipt for entry in history if entry.receipt and not entry.step and entry.mark <= previous.mark]
     # Spark lists a folder once, when the frame is made, so the receipt names no file that came later.
     listing = unread = drop.listing(spark)

@@ -40,6 +40,6 @@ def load_screened(checkins: DataFrame, bronze: BronzeTable, quarantine: Versione
 
     Pass all check-ins of the drop: a row that was mended or withdrawn then leaves the quarantine.
     """
-    accepted, rejected = screen_checkins(checkins)
+    accepted, rejected = screen_checkins(bronze.admitted(checkins))
     writes = [lambda: load(FrameSource(lambda: accepted), bronze), lambda: quarantine.overwrite(rejected)]
     return run_together(bronze.spark, writes)[0]

@@ -3,7 +3,7 @@
 import json
 from collections import defaultdict
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,8 +13,9 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from lakeloom.frames import empty_frame
 from lakeloom.functions.times import from_micros, parse_time_sql
 from lakeloom.operators.conform import instant_of, newer_than, union_evolved
+from lakeloom.session import TIME_ENCODING, tune
 from lakeloom.storage import files
-from lakeloom.storage.control_log import CORRECTION, REWIND, ControlLog, LogEntry
+from lakeloom.storage.control_log import CORRECTION, ERASURE, REWIND, ControlLog, LogEntry
 from lakeloom.storage.views import parquet_relation, publish_view, quoted
 
 LOAD_NO = "load_no"
@@ -35,6 +36,7 @@ class BronzeTable:
         empty_schema: the columns to show until the source has delivered.
         inherited: a plain Parquet dataset loaded before this lake. It is only read.
         view: a catalog name under which any SQL reader sees the rows of the finished loads.
+        admitted: gives those of some rows that may be stored. Every batch passes through it.
     """
 
     spark: SparkSession
@@ -45,6 +47,7 @@ class BronzeTable:
     empty_schema: StructType
     inherited: str | None = None
     view: str | None = None
+    admitted: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows, compare=False)
 
     @property
     def receipts_folder(self) -> str:
@@ -83,7 +86,7 @@ class BronzeTable:
         """What ``loaded_between`` gives, plus the rows that corrections took out; None if that is not known."""
         steps = [entry for entry in self.log.history(self.source) if after < entry.entry_no <= up_to]
         corrections = [entry for entry in steps if entry.step or entry.replaces]
-        if any(entry.step != CORRECTION or max(entry.replaces, default=0) > after for entry in corrections):
+        if any(e.step not in (CORRECTION, ERASURE) or max(e.replaces, default=0) > after for e in corrections):
             return None
         loaded = self._scan([entry for entry in steps if entry not in corrections], with_inherited=False)
         return union_evolved([loaded, *[self.spark.read.parquet(entry.receipt) for entry in corrections]])
@@ -104,7 +107,8 @@ class BronzeTable:
         Count and mark are gathered during the write, so they describe exactly what was written.
         Without rows, nothing is left behind and None is returned.
         """
-        entry_no = previous.entry_no + 1
+        tune(rows.sparkSession, TIME_ENCODING)
+        rows, entry_no = self.admitted(rows), previous.entry_no + 1
         folder = files.NewFolder(self.spark, self.folder, f"batch-{entry_no:08d}")
         observation = Observation()
         newest = F.unix_micros(F.max(instant_of(rows, self.cursor)))
@@ -175,15 +179,16 @@ class BronzeTable:
         affected = [entry.entry_no for entry in self.live_entries() if entry.mark > to]
         self.rewrite(until_then, REWIND, [_INHERITED_ENTRY, *affected], mark=to)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that no reader needs: batches of stopped loads, and those replaced by a rewind.
+    def unused_folders(self, idle: bool = False) -> list[str]:
+        """Folders that no reader needs: batches of stopped loads, and those that were rewritten.
 
-        Nothing here removes them; that is left to the storage's retention policy.
+        Unless the table is ``idle``, what a running load may be writing is spared. Nothing here removes
+        a folder; that is left to the storage's retention policy.
         """
         live = {entry.batch for entry in self.live_entries()}
         running = f"batch-{self.last_entry().entry_no + 1:08d}"
-        names = files.child_names(self.spark, self.folder)
-        return [f"{self.folder}/{n}" for n in names if n.startswith("batch-") and n < running and n not in live]
+        names = [name for name in files.child_names(self.spark, self.folder) if name.startswith("batch-")]
+        return [f"{self.folder}/{name}" for name in names if (idle or name < running) and name not in live]
 
     def _live(self, history: list[LogEntry]) -> tuple[list[LogEntry], bool]:
         """The entries whose batches count, and whether the inherited dataset still does."""

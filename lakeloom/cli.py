@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from lakeloom.bronze import queries as bronze
 from lakeloom.gold import queries as gold
 from lakeloom.models import queries as models
-from lakeloom.plans import jobs, reporting, streams, upkeep
+from lakeloom.plans import erasure, jobs, reporting, streams, upkeep
 from lakeloom.plans.lake import SOURCE_NAMES, Lake
 from lakeloom.quality import queries as quality
 from lakeloom.reports import queries as reports
@@ -57,6 +57,7 @@ _JOBS = {
     jobs.replay_weather: {},
     jobs.list_deleted_tickets: {},
     jobs.correct_tickets: {},
+    erasure.erase_passengers: {"--requests": {"required": True, "help": "Parquet dataset with passenger_id"}},
     jobs.audit_bronze: _SOURCE,
     jobs.rewind: {**_SOURCE, "--to": {"type": _instant, "required": True}},
     jobs.compact_checkins: {},
@@ -78,7 +79,7 @@ _JOBS = {
     reporting.publish_route_passengers: {},
     streams.run_stream: {**_named(streams.STREAMS), **_INTERVAL},
     streams.read_stream: _named(streams.STREAMS),
-    jobs.list_unused: {},
+    jobs.list_unused: {"--idle": {"action": "store_true"}},
 }
 
 

@@ -64,3 +64,19 @@ LAKE_APPLY_TICKET_CORRECTIONS = query(
     GROUP BY ALL HAVING rows_before <> rows_after""",
     "later AS (SELECT * REPLACE (timezone('UTC', fecha_actualizacion) AS fecha_actualizacion) FROM tickets_snapshot)",
 )
+
+LAKE_ERASE_PASSENGERS = query(
+    """
+    SELECT passenger_id, count(*) FILTER (layer = 'checkins') AS checkin_rows,
+           count(*) FILTER (layer = 'tickets') AS ticket_rows, count(*) FILTER (layer = 'gold') AS silver_rows,
+           count(*) FILTER (layer = 'gold') AS gold_rows, count(DISTINCT [fecha]) FILTER (layer = 'gold') AS gold_days
+    FROM (SELECT passenger_id FROM tickets EXCEPT SELECT passenger_id FROM tickets_snapshot)
+    LEFT JOIN owned ON owner = passenger_id::VARCHAR
+    WHERE passenger_id IS NOT NULL GROUP BY passenger_id""",
+    rf"""
+    owned AS (
+        SELECT regexp_replace(passenger_id, '^ *0*([0-9]+)(\.0)? *$', '\1') AS owner, layer, fecha
+        FROM (SELECT passenger_id, 'gold' AS layer, fecha FROM {gold(silver())}
+              UNION ALL SELECT passenger_id, 'checkins', NULL FROM checkins
+              UNION ALL SELECT passenger_id::VARCHAR, 'tickets', NULL FROM tickets))""",
+)

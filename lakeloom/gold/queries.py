@@ -11,6 +11,7 @@ from lakeloom.gold import publishing
 from lakeloom.gold.summaries import daily_summary
 from lakeloom.gold.tables import DECLARED_PASSENGER_SUMMARY, FLIGHT_STATS, PASSENGER_SUMMARY
 from lakeloom.plans import jobs
+from lakeloom.plans.erasure import erase_passengers
 from lakeloom.plans.lake import Lake
 from lakeloom.plans.trials import trial_lake, write_trial_config
 from lakeloom.schemas import SQL
@@ -77,3 +78,13 @@ def lake_apply_ticket_corrections(spark: SparkSession, data_dir: str) -> DataFra
     jobs.rebuild_silver(lake)
     jobs.export_gold(lake)
     return jobs.correct_tickets(lake)
+
+
+def lake_erase_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt for erasing, from all stored layers, the passengers whom a later snapshot of the tickets lacks."""
+    extracts = Extracts(spark, data_dir)
+    lake = trial_lake(spark, inherited=extracts.source_paths())
+    jobs.rebuild_silver(lake)
+    publishing.export(lake.warehouse, lake.silver.read())
+    remaining = extracts.tickets_snapshot().select("passenger_id").distinct()
+    return erase_passengers(lake, extracts.tickets().select("passenger_id").distinct().subtract(remaining))

@@ -34,6 +34,7 @@ from lakeloom.silver.passengers import UnbuiltSilver
 from lakeloom.sources.csv_drop import CsvDrop
 from lakeloom.sources.web_service import WebService
 from lakeloom.storage import files, versioned_table
+from lakeloom.storage.control_log import CORRECTION, LogEntry
 
 logger = logging.getLogger(__name__)
 
@@ -116,8 +117,9 @@ def correct_tickets(lake: Lake) -> DataFrame:
 
 
 def audit_bronze(lake: Lake, source: str) -> DataFrame:
-    """Show the days on which bronze does not hold what its source holds."""
-    days = audit_days(lake.source(source).read(lake.spark), lake.bronze(source).read(), CURSORS[source])
+    """Show the days on which bronze does not hold what its source holds, erased passengers aside."""
+    bronze = lake.bronze(source)
+    days = audit_days(bronze.admitted(lake.source(source).read(lake.spark)), bronze.read(), CURSORS[source])
     return days.where("verdict != 'complete'").orderBy("day")
 
 
@@ -198,14 +200,22 @@ def fill_flight_stats(lake: Lake, processed_at: datetime | None = None) -> None:
     lake.destination.fill(FLIGHT_STATS, stats)
 
 
-def list_unused(lake: Lake) -> list[str]:
-    """List the folders that no reader needs any more, for the retention policy."""
-    children = partial(files.children, lake.spark)
-    tables = [lake.quarantine.folder, lake.compacted_folder, *children(lake.folders["silver"])]
-    tables += [table for stream in children(lake.streams_folder) for table in children(stream)]
-    unused = [folder for table in tables for folder in versioned_table.unused_folders(lake.spark, table)]
-    unused += [] if lake.connector else lake.warehouse.unused_folders()
-    return unused + [folder for name in SOURCE_NAMES for folder in lake.bronze(name).unused_folders()]
+def list_unused(lake: Lake, idle: bool = False) -> list[str]:
+    """List the folders that no reader needs any more, for the retention policy.
+
+    Args:
+        idle: nothing reads or writes the lake until they are removed, so nothing is spared for that.
+    """
+    children, unused_in = partial(files.children, lake.spark), partial(versioned_table.unused_folders, lake.spark)
+    tables = [lake.quarantine.folder, lake.erasures.folder, lake.compacted_folder, *children(lake.folders["silver"])]
+    unused = [folder for table in tables for folder in unused_in(table, idle)]
+    # A stream may repeat its last batch whenever it starts again, so its tables never count as idle.
+    streamed = [table for stream in children(lake.streams_folder) for table in children(stream)]
+    unused += [folder for table in streamed for folder in unused_in(table)]
+    unused += [] if lake.connector else lake.warehouse.unused_folders(idle)
+    unused += [folder for name in SOURCE_NAMES for folder in lake.bronze(name).unused_folders(idle)]
+    in_silver = lake.progress_of(lake.silver.folder).last_entry(SQL).entry_no
+    return unused + [e.receipt for e in lake.log.history(SQL) if _is_spent_correction(lake, e, in_silver)]
 
 
 def daily_run(lake: Lake, incremental: bool = False) -> None:
@@ -236,6 +246,11 @@ def _load(lake: Lake, name: str) -> None:
     _LOADERS.get(type(source), load)(source, lake.bronze(name))
 
 
+def _is_spent_correction(lake: Lake, entry: LogEntry, in_silver: int) -> bool:
+    """Whether an entry still has a receipt of corrected rows, although silver has seen them."""
+    return entry.step == CORRECTION and entry.entry_no <= in_silver and files.exists(lake.spark, entry.receipt)
+
+
 def _built_silver(lake: Lake) -> DataFrame:
     """Stored silver. A missing one must not pass for an empty one, or it would wipe gold."""
     if lake.silver.latest_version() < 0:

@@ -4,12 +4,14 @@ import json
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeloom import schemas
+from lakeloom.bronze.erasure import ERASURES, skip_erased
 from lakeloom.bronze.quarantine import QUARANTINE
 from lakeloom.bronze.table import BronzeTable
 from lakeloom.frames import empty_frame
@@ -112,6 +114,10 @@ class Lake:
     def quarantine(self) -> VersionedTable:
         return self._table("bronze", "quarantine", QUARANTINE)
 
+    @property
+    def erasures(self) -> VersionedTable:
+        return self._table("bronze", "erasures", ERASURES)
+
     @property
     def silver(self) -> VersionedTable:
         name = "passengers_cleaned"
@@ -154,10 +160,11 @@ class Lake:
         return ControlLog(self.spark, f"{folder}/progress")
 
     def bronze(self, name: str) -> BronzeTable:
-        """The bronze table of one source."""
+        """The bronze table of one source. It takes no rows of erased passengers."""
         table, inherited = f"passengers_{name}", self.inherited.get(name)
         folder, view = f"{self.folders['bronze']}/{table}", self._view(table)
-        return BronzeTable(self.spark, folder, self.log, name, CURSORS[name], _DECLARED[name], inherited, view)
+        cursor, admitted = CURSORS[name], partial(skip_erased, self.erasures)
+        return BronzeTable(self.spark, folder, self.log, name, cursor, _DECLARED[name], inherited, view, admitted)
 
     def bronze_rows(self) -> Sources:
         """All loaded check-ins, tickets and weather. A source that never delivered is empty."""

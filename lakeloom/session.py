@@ -19,14 +19,16 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
+TIME_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join partition even if the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting once the measured partitions of a join side are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    **TIME_ENCODING,
     **STATE_STORE,
 }
 

@@ -32,7 +32,7 @@ LOG_SCHEMA = layout(
 )
 
 # The steps that change what bronze holds already.
-REWIND, CORRECTION, REPLAY = "rewind", "correction", "replay"
+REWIND, CORRECTION, ERASURE, REPLAY = "rewind", "correction", "erasure", "replay"
 
 _ENTRIES_PER_SNAPSHOT = 16
 
@@ -48,9 +48,9 @@ class LogEntry:
         row_count, batch, batch_schema: the size, folder name and JSON schema of the rows written.
         replaces: the earlier entries whose batches no longer count.
         stream_batch, stream_id: for a load by a stream, the batch's number and the id in its checkpoint.
-        step: ``REWIND``, ``CORRECTION`` or ``REPLAY``; None for a load.
+        step: ``REWIND``, ``CORRECTION``, ``ERASURE`` or ``REPLAY``; None for a load.
         receipt: a Parquet folder with what the step was given: the files in the drop, the service's
-            raw answers, or the rows that needed correcting.
+            raw answers, the rows that needed correcting, or the erased ids.
         days: for a published table, its days beyond the mark, counted from the epoch.
     """
 

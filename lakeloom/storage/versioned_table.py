@@ -66,6 +66,10 @@ class VersionedTable:
         """
         return self._combine(self._live_versions(before), near)
 
+    def read_with_replaced(self) -> DataFrame:
+        """All rows in the files that ``read`` needs, also those that later changes have replaced."""
+        return self._scan(self._live_versions())
+
     def written_in(self, version: int) -> DataFrame:
         """The rows that one ``append``, ``upsert`` or ``replace_groups`` wrote."""
         attempts = [v for v in self._attempts() if v.number == v.first == version]
@@ -123,15 +127,16 @@ class VersionedTable:
         if self.view:
             publish_view(self.spark, self.view, self.folder, self.schema, self._as_sql(self._live_versions()))
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, idle: bool = False) -> list[str]:
         """Folders that no reader needs: stopped writes, and versions replaced before the last write.
 
-        The state before the last write is spared, for running readers and for a stream that repeats
-        its last batch. Nothing here removes a folder; that is left to the storage's retention policy.
+        Unless the table is ``idle``, a write that may be running is spared, and so is the state before
+        the last write, for running readers and for a stream that repeats its last batch. Nothing here
+        removes a folder; that is left to the storage's retention policy.
         """
         latest = self.latest_version()
-        needed = {*self._live_versions(), *self._live_versions(before=latest)}
-        return [v.path for v in self._attempts() if v.number < latest and v not in needed]
+        needed = {*self._live_versions(), *([] if idle else self._live_versions(before=latest))}
+        return [v.path for v in self._attempts() if (idle or v.number < latest) and v not in needed]
 
     @property
     def _group_names(self) -> list[str]:
@@ -241,6 +246,6 @@ class VersionedTable:
         return live
 
 
-def unused_folders(spark: SparkSession, folder: str) -> list[str]:
+def unused_folders(spark: SparkSession, folder: str, idle: bool = False) -> list[str]:
     """The unused folders of whichever table is kept in ``folder``; none if it holds no table."""
-    return VersionedTable(spark, folder, StructType()).unused_folders()
+    return VersionedTable(spark, folder, StructType()).unused_folders(idle)

@@ -20,6 +20,7 @@ from lakeloom.storage.scratch import materialize, materialize_with
 
 _PUBLISHED = "_PUBLISHED"
 _EDITION = "lakeloom.edition"
+_WORKING_FOLDERS = ("_staging-", "_temporary", ".spark-staging-")
 
 # Loads that run side by side must not both create a table.
 _catalog_lock = RLock()
@@ -131,12 +132,22 @@ class Warehouse:
             self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT * FROM {{no_rows}}", no_rows=no_rows)
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
 
-    def unused_folders(self) -> list[str]:
-        """The editions of all tables that are older than their last two, for the retention policy."""
+    def unused_folders(self, idle: bool = False) -> list[str]:
+        """The editions of all tables that are older than their last two, for the retention policy.
+
+        If the warehouse is ``idle``: all but the current ones, and what stopped writes left in those.
+        """
         unused = []
         for name in files.child_names(self.spark, self.folder):
-            if published := self._published(name):
-                unused += [edition for edition in self._editions(name) if edition < published[0]]
+            published = self._published(name)
+            editions = [path for path in self._editions(name) if path.rpartition("/")[2].startswith("edition-")]
+            if idle:
+                unused += [edition for edition in editions if edition not in published[-1:]]
+                for current in published[-1:]:
+                    names = files.child_names(self.spark, current)
+                    unused += [f"{current}/{child}" for child in names if child.startswith(_WORKING_FOLDERS)]
+            elif published:
+                unused += [edition for edition in editions if edition < published[0]]
         return unused
 
     def _editions(self, name: str) -> list[str]:
