@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.markup import ARTICLE, FURNITURE, HEADINGS, MAIN
-from lakeloom.llm.wrappers import TEXT_LABEL, Term, align, bounded, generalise
+from lakeloom.llm.wrappers import TEXT_LABEL, Term, align, bounded, generalise, self_aligned
 from lakeloom.operators.joins import lookup
 from lakeloom.storage.scratch import materialize
 
@@ -113,6 +113,21 @@ def _varying_chars(guide: Term) -> int:
     return sum(map(_varying_chars, guide.parts)) if guide.parts else guide.chars - guide.linked
 
 
+def _plain_chars(term: Term) -> int:
+    """The unlinked characters that lie in no furniture within the term."""
+    if not term.parts:
+        return term.chars - term.linked
+    return sum(_plain_chars(part) for part in term.parts if part.role != FURNITURE)
+
+
+def _holds_paragraph(term: Term) -> bool:
+    return term.tag == "p" or any(part.role != FURNITURE and _holds_paragraph(part) for part in term.parts)
+
+
+def _is_header(term: Term) -> bool:
+    return "header" in term.label.split(".")
+
+
 def _is_record(guide: Term) -> bool:
     """Whether a term is a repeated container with several fields, as a comment or a teaser is."""
     return guide.group > 0 and len(guide.parts) > 1 and guide.tag in ("div", "li", "article")
@@ -146,12 +161,16 @@ class _Reading:
     def __init__(self, page: Term, wrapper: Term):
         self._page, self._wrapper = page, wrapper
         # If hardly anything varies, the host serves copies of one article, and that is no template.
-        self._has_template = 10 * _varying_chars(wrapper) > wrapper.chars - wrapper.linked
+        self._has_template = wrapper.seen > 1 and 10 * _varying_chars(wrapper) > wrapper.chars - wrapper.linked
+        self._plain_chars = _plain_chars(page)
         self._worths = {}
 
     def _is_furniture(self, term: Term) -> bool:
-        """A form, or a class such as ``sidebar-left``, may also enclose the whole page."""
-        return term.role == FURNITURE and not (2 * term.chars > term.seen * self._page.chars and _holds_headline(term))
+        """A form, or a class such as ``sidebar-left``, may also enclose the article: its headline, and most text."""
+        if term.role != FURNITURE or not _holds_headline(term):
+            return term.role == FURNITURE
+        has_most_prose = _holds_paragraph(term) and _plain_chars(term) > term.seen * self._plain_chars
+        return 2 * term.chars <= term.seen * self._page.chars and (_is_header(term) or not has_most_prose)
 
     def _is_template(self, guide: Term, parent: Term) -> bool:
         is_usual = guide.seen >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * parent.seen)
@@ -192,12 +211,21 @@ class _Reading:
             return best
         return None
 
+    def _before_discussion(self, matches: list[_Match], parent: Term) -> list[_Match]:
+        """An element's parts up to the records that follow its paragraphs and that no prose follows."""
+        end = len(matches)
+        for place, (part, own) in reversed(list(enumerate(matches))):
+            if self._is_furniture(part) or self._is_template(own, parent) or part.is_mostly_links():
+                continue
+            if not _is_discussion(own):
+                break
+            end = place
+        earlier = (part for part, _ in matches[:end] if not self._is_furniture(part))
+        return matches[:end] if end < len(matches) and any(map(_holds_paragraph, earlier)) else matches
+
     def _blocks(self, term: Term, guide: Term, in_article: bool) -> Iterator[str]:
         matches, subheading = _matches(term, guide), []
-        if any(part.tag == "p" for part in term.parts):
-            while _is_discussion(matches[-1][1]):
-                matches.pop()
-        for part, own in matches:
+        for part, own in self._before_discussion(matches, guide) if len(matches) > 1 else matches:
             is_cell = in_article and part.tag in _CELLS
             may_be_link = is_cell or part.tag in HEADINGS or (part.tag == "p" and in_article)
             if self._is_template(own, guide) and not is_cell:
@@ -205,7 +233,7 @@ class _Reading:
                 subheading = list(_headlines(part, HEADINGS)) if part.tag in HEADINGS - {"h1"} else []
                 continue
             if self._is_furniture(part):
-                blocks = list(_headlines(part, HEADINGS)) if in_article and "header" in part.label.split(".") else []
+                blocks = list(_headlines(part, HEADINGS)) if in_article and _is_header(part) else []
             elif own.is_mostly_links() and part.is_mostly_links() and not may_be_link and not _is_text_of(part, term):
                 blocks = []
             else:
@@ -213,12 +241,22 @@ class _Reading:
             yield from blocks and subheading + blocks
             subheading = []
 
+    def _own_headlines(self, term: Term, guide: Term, tags: list[str], in_header: bool = False) -> Iterator[str]:
+        """``_headlines`` but for the site's name. In a header, only a text that is known to vary is not that name."""
+        if self._is_furniture(term) and not (in_header := _is_header(term)):
+            return
+        for part, own in _matches(term, guide):
+            if not part.text:
+                yield from self._own_headlines(part, own, tags, in_header)
+            elif term.tag in tags and (own.digest is None or not (in_header or self._is_template(own, self._wrapper))):
+                yield part.text
+
     def _lead_in(self, matches: list[_Match], parent: Term, is_open: bool) -> Iterator[str]:
         """Of what precedes the article's container: the headline, and the paragraphs that follow one."""
         for part, own in matches:
-            if self._worth(own, parent):
+            if self._worth(own, parent) or _is_header(part):
                 tags = [part.tag] if part.tag in HEADINGS or (is_open and part.tag == "p") else ["h1"]
-                for block in _headlines(part, tags):
+                for block in self._own_headlines(part, own, tags):
                     is_open = True
                     yield block
 
@@ -232,9 +270,10 @@ class _Reading:
 
 
 def main_text(html: str | None, wrapper: Term | None = None) -> str:
-    """The blocks of a page's article, one per line. Without a wrapper the page is judged by itself."""
-    page = Term.of_page(html)
-    return _Reading(page, wrapper or page).text()
+    """The blocks of a page's article, one per line. Without other pages' wrapper it is judged by itself."""
+    if wrapper is None or wrapper.seen == 1:
+        wrapper = self_aligned(Term.of_page(html))
+    return _Reading(Term.of_page(html), wrapper).text()
 
 
 def _main_texts(pages: pa.Array, wrappers: pa.Array) -> pa.Array:

@@ -32,13 +32,17 @@ _ENDS = {
 _FURNITURE_TAGS = "aside dialog footer form header menu nav".split()
 _ROLE_OF_TAG = {"main": MAIN, "article": ARTICLE} | dict.fromkeys(_FURNITURE_TAGS, FURNITURE)
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright footer gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies copyright disqus footer gdpr header login masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# A class such as ``has-sidebar`` tells what lies beside an element, not what it is.
-_MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*+")
+# A class such as ``has-sidebar``, ``tag-cookies`` or ``comments-open`` does not tell what an element is.
+_MODIFIER = re.compile(
+    r"(?<![a-z])(?:has|no|with|without|category|tag|topic)[-_]\S*+"
+    r"|(?<![a-z])[a-z]++[-_]++(?:open|closed|enabled|disabled)(?!\S)"
+)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 _MAX_DEPTH = 64
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -59,15 +63,19 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     role = _ROLE_OF_TAG.get(tag, CONTENT)
     if not attributes:
         return tag, role
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = re.findall("[a-z]+", _MODIFIER.sub("", names))
+    written = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    values = {name: value.lower() for name, value in written.items()}
+    # The id of a heading or of an inline element is a link target, which is often made of its text.
+    naming = ("class", "id", "role") if tag in _BLOCKS and tag not in HEADINGS else ("class", "role")
+    names = " ".join(written.get(name, "") for name in naming)
+    spellings = names if names.islower() else f"{names} {_CAMEL_HUMP.sub('-', names)}".lower()
+    words = re.findall("[a-z]+", _MODIFIER.sub("", spellings))
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     if is_hidden or not _FURNITURE_WORDS.isdisjoint(words):
         role = FURNITURE
     elif role == CONTENT:
         role = _ROLE_OF_TAG.get(values.get("role"), CONTENT)
-    return ".".join([tag, *words[:2]]), role
+    return ".".join([tag, *words[:2], *{"header"}.intersection(words[2:])]), role
 
 
 def _decoded(text: str) -> str:

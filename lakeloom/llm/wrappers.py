@@ -8,7 +8,7 @@ wrappers are aligned in the same way, so the pages of a site can be learnt in pa
 
 import json
 import zlib
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -19,6 +19,7 @@ TEXT_LABEL = "#text"
 _LONGEST_GROUP = 4
 # A longer sequence is searched for repeats without waiting for a mismatch.
 _LITERAL_PARTS = 16
+_RECORDS_IN_A_LIST = 3
 # Beyond these sizes an element becomes one slot. Its text is still extracted, by the page's own figures.
 _MAX_PARTS, _MAX_TERMS = 64, 1024
 
@@ -154,9 +155,12 @@ def _echoes(term: Term, other: Term) -> bool:
     )
 
 
-def _fold_repeats(parts: list[Term]) -> list[Term]:
-    """Merge each run of terms that echoes the run before it, unless both are always there exactly once."""
-    folded, is_long = [], len(parts) > _LITERAL_PARTS
+def _fold_repeats(parts: list[Term], eager: bool = False) -> list[Term]:
+    """Merge each run of terms that echoes the run before it.
+
+    Two runs that are always there exactly once stay apart, unless ``eager`` or in a long sequence.
+    """
+    folded, eager = [], eager or len(parts) > _LITERAL_PARTS
     for part in parts:
         folded.append(part)
         part.group = min(part.group, len(folded))
@@ -164,7 +168,7 @@ def _fold_repeats(parts: list[Term]) -> list[Term]:
         while size <= min(_LONGEST_GROUP, len(folded) // 2):
             runs = first, second = folded[-2 * size : -size], folded[-size:]
             if all(map(_echoes, *runs)) and (
-                is_long or any(run[-1].group == size or all(term.optional for term in run) for run in runs)
+                eager or any(run[-1].group == size or all(term.optional for term in run) for run in runs)
             ):
                 for term, echo in zip(first, second):
                     optional = term.optional and echo.optional
@@ -182,8 +186,8 @@ def _make_opaque(term: Term) -> None:
     term.is_opaque, term.parts = True, []
 
 
-def _set_parts(term: Term, parts: list[Term]) -> None:
-    term.parts = _fold_repeats(parts)
+def _set_parts(term: Term, parts: list[Term], eager: bool = False) -> None:
+    term.parts = _fold_repeats(parts, eager)
     if len(term.parts) > _MAX_PARTS:
         _make_opaque(term)
 
@@ -231,6 +235,16 @@ def generalise(wrapper: Term, other: Term) -> None:
         _set_parts(wrapper, _merge_sequences(wrapper.parts, other.parts))
 
 
+def self_aligned(page: Term) -> Term:
+    """A wrapper from one page alone, in which three or more like containers side by side are a repeated group."""
+    for part in page.parts:
+        self_aligned(part)
+    records = Counter((part.label, part.parts[0].label) for part in page.parts if len(part.parts) > 1)
+    if max(records.values(), default=0) >= _RECORDS_IN_A_LIST or len(page.parts) > _LITERAL_PARTS:
+        _set_parts(page, page.parts, eager=True)
+    return page
+
+
 def bounded(wrapper: Term) -> Term:
     """The wrapper without literal texts, and with its deepest elements made slots if it has too many terms."""
     waiting, room = deque([wrapper]), _MAX_TERMS

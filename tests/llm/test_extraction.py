@@ -32,6 +32,17 @@ LAYOUTS = {
     "<div><h1>{title}</h1>{body}</div></div></form>",
     "flat": "<ul><li>{menu}</ul><h1>{title}</h1>{body}<p>{legal}</p>",
     "trailing records": "<div>{menu}</div><div><h1>{title}</h1>{body}<div>{comments}</div></div>",
+    "records before furniture": "<div><h1>{title}</h1>{body}<div>{comments}</div><form>Say</form><p>{legal}</div>",
+    "records after the body": "<article><h1>{title}</h1><div>{body}</div><div>{comments}</div></article>",
+    "topics as classes": "<nav>{menu}</nav><div class='post comments-open category-social tag-cookies'>"
+    "<h1 id=cookie-recipes><span id=Social_life>{title}</span></h1>{body}</div><div class=comments>{comments}</div>",
+    "enclosed beside comments": "<div class='layout sidebar-right'><div><h1>{title}</h1>{body}</div>"
+    "<div class=sidebar>{other}</div></div><div id=comments>{comments}</div>",
+    "headline in a header": "<header><h1>Site</h1></header><div><div class=c-story__header><h1>{title}</h1></div>"
+    "<div>{body}</div></div><footer>{legal}</footer>",
+    "site name as headline": "<div><h1>Site</h1>{menu}</div><div><h2>{title}</h2>{body}</div><div>{comments}</div>",
+    "camel case": "<div class=topMenu>{other}</div><div><h1>{title}</h1>{body}<div class=adSlot>{other}</div></div>"
+    "<div id=commentList>{comments}</div>",
 }
 
 
@@ -108,6 +119,11 @@ def test_a_lone_page_is_judged_by_itself(page, text):
     assert main_text(page) == text
 
 
+def test_a_lone_page_loses_its_list_of_unnamed_comments():
+    page, text = site("trailing records", 7)[6]
+    assert main_text(page) == main_text(page, wrapper_of(page)) == text
+
+
 def test_a_host_may_have_several_layouts():
     pages = [site(["semantic", "opaque classes", "table"][n % 3], 24)[n] for n in range(24)]
     wrapper = wrapper_of(*(page for page, _ in pages))
@@ -147,10 +163,9 @@ def test_any_pages_can_be_aligned(pieces):
 
 
 def test_hosts_are_learnt_across_tasks(spark, either_size):
-    pages = [
-        (f"https://{name[:3]}.example.org/{n}", *page) for name in LAYOUTS for n, page in enumerate(site(name, 40))
-    ]
-    pages += [pages[0], (None, "<p>alone", "alone"), ("nonsense", "", ""), ("https://sem.example.org", None, "")]
+    hosts = {f"https://s{number}.example.org": site(name, 40) for number, name in enumerate(LAYOUTS)}
+    pages = [(f"{host}/{n}", *page) for host, own in hosts.items() for n, page in enumerate(own)]
+    pages += [pages[0], (None, "<p>alone", "alone"), ("nonsense", "", ""), ("https://s0.example.org", None, "")]
     rows = table(spark, PAGES, *[(n or None, url, page) for n, (url, page, _) in enumerate(pages)]).repartition(3)
     clashing = {name: F.lit(1) for name in ("host", "wrapper", "text")}
     assert_rows(
