@@ -1,9 +1,9 @@
 """Deal documents into even shards so that those which share telling words tend to share a shard.
 
-Each document draws one of its terms as its anchor, by a race of exponential clocks that are the same
-in every document. Two documents therefore draw the same anchor about as often as their weighted terms
-overlap (Moulton and Jiang, "Maximally Consistent Sampling"). The anchors are laid end to end, each as
-long as its share of the corpus, and that line is cut into shards. A frequent anchor spans many shards.
+A document's anchor is the word with the least hash in its whole text, long words being favoured. Two
+documents therefore have the same anchor about as often as their long words overlap. The anchors are
+laid end to end, each as long as its share of the corpus, and that line is cut into shards. So a rare
+anchor's documents stay together, and a frequent one spans as many shards as it needs.
 """
 
 import numpy as np
@@ -11,36 +11,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.batches import byte_lengths, portions, release_memory
-from lakeloom.llm.words import Words, as_terms, count_pairs, hash_strings
+from lakeloom.llm.batches import by_portion
+from lakeloom.llm.words import mix, utf8_bytes
 from lakeloom.operators.hot_keys import scatter
 
 # Anchors are counted by their hash, so their table has this size for any corpus.
 ANCHOR_SLOTS = 1 << 17
 
-# Beyond so many bytes a term is hardly rarer, and beyond so many uses hardly more typical of its text.
-_TELLING_BYTES, _TELLING_USES = 8, 3
+# A word is known by its stem: its first bytes, without the bit that tells the cases of a letter apart.
+_STEM_BYTES = 8
+_STEM_MASKS = np.array([int.from_bytes(b"\xdf" * length) for length in range(_STEM_BYTES + 1)], np.uint64)
 
 
-def anchor_slots(words: Words) -> np.ndarray:
-    """The slot of each text's anchor; 0 for a text without words.
+def anchor_slots(texts: pa.Array) -> np.ndarray:
+    """The slot of each text's anchor; 0 for a text that is null or has no words.
 
-    A term's chance grows with its uses and its length. Length stands in for rarity, so that anchors
-    need no statistics and can be counted in the pass that gathers them.
+    Each byte of a stem doubles its chance. Length stands in for rarity, so that anchors need no
+    statistics and can be counted in the pass that gathers them.
     """
-    terms = as_terms(words.vocabulary)
-    hashes = hash_strings(terms)
-    clocks = -np.log(((hashes >> np.uint64(32)) + 0.5) / 2**32) / np.clip(byte_lengths(terms), 1, _TELLING_BYTES) ** 3
-    texts, codes, uses = count_pairs(words.owners(), words.codes)
-    times = clocks[codes] / np.minimum(uses, _TELLING_USES) ** 2
+    data, bounds = utf8_bytes(texts.fill_null(""))
+    # A space goes before every text, and enough of them after the last one to read a whole stem there.
+    spaced = np.insert(data, np.append(bounds, [len(data)] * _STEM_BYTES), ord(" "))
+    starts, ends = (np.flatnonzero(np.diff(spaced > ord(" "))) + 1).reshape(-1, 2).T
+    lengths = np.minimum(ends - starts, _STEM_BYTES)
+    stems = np.ndarray(len(spaced) - _STEM_BYTES, "<u8", spaced, strides=1)[starts] & _STEM_MASKS[lengths]
 
-    # Positive floats sort as their bits do, so the least of these keys names the winner's slot.
-    slots = (hashes % np.uint64(ANCHOR_SLOTS)).view(np.int64)
-    keys = times.view(np.int64) & -ANCHOR_SLOTS | slots[codes]
-    firsts = np.flatnonzero(np.diff(texts, prepend=-1))
-    anchors = np.zeros(len(words.lengths), np.int64)
-    anchors[texts[firsts]] = np.minimum.reduceat(keys, firsts) % ANCHOR_SLOTS
-    return anchors
+    first_words = np.searchsorted(starts, bounds + np.arange(len(bounds)))
+    has_words = np.diff(first_words) > 0
+    least = np.zeros(len(texts), np.uint64)
+    least[has_words] = np.minimum.reduceat(mix(stems) >> lengths.view(np.uint64), first_words[:-1][has_words])
+    return (least % ANCHOR_SLOTS).view(np.int64)
 
 
 def shard_number(documents: DataFrame, shares: np.ndarray, shard_count: int) -> Column:
@@ -52,8 +52,7 @@ def shard_number(documents: DataFrame, shares: np.ndarray, shard_count: int) ->
 
     @F.arrow_udf("int")
     def shard(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        slots = np.concatenate([anchor_slots(Words.of(texts[rows])) for rows in portions(byte_lengths(texts))])
-        release_memory()
+        slots = by_portion(anchor_slots, texts).to_numpy()
         places = edges[slots] + (draws.to_numpy() / 2**64 + 0.5) * (edges[slots + 1] - edges[slots])
         return pa.array(np.minimum(places, shard_count - 1).astype(np.int32))
 

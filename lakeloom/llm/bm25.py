@@ -55,7 +55,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_count += len(words.codes)
         _, slots, _ = count_pairs(words.owners(), _term_hashes(words) & (_FREQUENCY_SLOTS - 1))
         frequencies += np.bincount(slots, minlength=_FREQUENCY_SLOTS)
-        anchors = anchor_slots(words)
+        anchors = anchor_slots(batch["text"])
         np.add.at(anchored, anchors, 1)
         np.add.at(anchored_bytes, anchors, byte_lengths(batch["text"]))
     yield pa.record_batch({"counter": np.flatnonzero(counters), "value": counters[counters > 0]})

@@ -128,8 +128,8 @@ def test_a_third_of_the_rows_with_one_text_leave_the_shards_even(spark, copied):
 
 def test_a_text_has_the_same_anchor_in_any_batch():
     texts = [*ODD_TEXTS, "...", *(topical(number % 2, number) for number in range(10))]
-    alone = [anchor_slots(Words.of(pa.array([text], pa.string()))).item() for text in texts]
-    assert anchor_slots(Words.of(pa.array(texts))).tolist() == alone
+    alone = [anchor_slots(pa.array([text], pa.string())).item() for text in texts]
+    assert anchor_slots(pa.array(texts)).tolist() == alone
 
 
 def test_no_documents_give_no_pieces(spark):
