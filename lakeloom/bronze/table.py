@@ -13,7 +13,6 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from lakeloom.frames import empty_frame
 from lakeloom.functions.times import from_micros, parse_time_sql
 from lakeloom.operators.conform import instant_of, newer_than, union_evolved
-from lakeloom.session import TIME_ENCODING, tune
 from lakeloom.storage import files
 from lakeloom.storage.control_log import CORRECTION, ERASURE, REWIND, ControlLog, LogEntry
 from lakeloom.storage.views import parquet_relation, publish_view, quoted
@@ -107,7 +106,6 @@ class BronzeTable:
         Count and mark are gathered during the write, so they describe exactly what was written.
         Without rows, nothing is left behind and None is returned.
         """
-        tune(rows.sparkSession, TIME_ENCODING)
         rows, entry_no = self.admitted(rows), previous.entry_no + 1
         folder = files.NewFolder(self.spark, self.folder, f"batch-{entry_no:08d}")
         observation = Observation()
