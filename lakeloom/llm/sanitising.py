@@ -4,15 +4,13 @@ Every identifier that ``personal_data`` finds is a protected entity. Naming an e
 ``IC(c) = -log p(c)`` bits, and a term ``t`` gives away ``PMI(c; t) = log p(c | t) / p(c)`` of them. A term
 that gives away nearly all is as revealing as the entity itself, also in texts that lack the entity
 (Sánchez and Batet, "C-sanitized"). It is generalised to its stem, or removed if the stem reveals too.
-All probabilities are shares of documents, counted over the whole corpus.
+All probabilities are shares of documents, counted over the whole texts of the whole corpus.
 """
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -26,13 +24,12 @@ from lakeloom.llm.batches import text_portions
 from lakeloom.llm.personal_data import Span, find_identifiers, may_hold_identifiers, redact
 from lakeloom.llm.tables import spare_name, sparse_lookup
 from lakeloom.llm.words import PUNCTUATION, WORD_PATTERN, Words, as_terms, count_pairs, hash_strings
-from lakeloom.operators.joins import lookup
+from lakeloom.operators.joins import lookup, pair
 from lakeloom.storage.scratch import materialize, materialize_with
 
 REMOVED = "[REDACTED]"
 
 _STEM_LENGTH, _STEM_MARK = 3, "*"
-_ANY_ENTITY = b""
 _MAX_BITMAP_WORDS = 1 << 20
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _OUTCOME = pa.struct({"spans": pa.list_(_SPAN), "text": pa.string()})
@@ -46,13 +43,11 @@ class DisclosureLimits:
         share: the part of the entity's information that the term gives away, at least.
         bits: and in absolute terms, so that an entity that nearly every text has protects nothing.
         texts: in how many different texts the two must meet. Once may be chance, and copies add nothing.
-        reach: they meet if the term is within this many words of the entity.
     """
 
     share: float = 0.98
     bits: float = 1.0
     texts: int = 2
-    reach: int = 32
 
 
 def _blanked(text: str, spans: list[Span]) -> str:
@@ -74,28 +69,20 @@ def _stems(terms: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, _STEM_LENGTH), _STEM_MARK, "")
 
 
-def _meetings(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Once per document, each entity with each term and stem near it, and with the empty term.
+def _entity(text: str, span: Span) -> bytes:
+    value = re.sub(r"\D" if span.kind in ("card", "phone") else " ", "", text[span.start : span.end])
+    return hashlib.blake2b(f"{span.kind} {value.lower()}".encode(), digest_size=12).digest()
 
-    Those terms also meet ``_ANY_ENTITY``, without a text key so that these rows add up within the task.
-    """
+
+def _entities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each entity of each document, once."""
     for batch in text_portions(batches):
         rows = []
         for document in batch.filter(may_hold_identifiers(batch["text"])).to_pylist():
-            if identifiers := find_identifiers(text := document["text"]):
-                words, terms = _located_terms(text, identifiers)
-                stems, terms, near = _stems(terms).to_pylist(), terms.to_pylist(), {}
-                for span in identifiers:
-                    place = bisect_left(words, span.start, key=re.Match.start)
-                    around = slice(max(place - reach, 0), place + reach)
-                    value = re.sub(r"\D" if span.kind in ("card", "phone") else " ", "", text[span.start : span.end])
-                    entity = hashlib.blake2b(f"{span.kind} {value.lower()}".encode(), digest_size=12).digest()
-                    near.setdefault(entity, {""}).update(terms[around], stems[around])
-                rows += [(document["text_key"], entity, term) for entity, found in near.items() for term in found]
-                rows += [(None, _ANY_ENTITY, term) for term in set().union(*near.values())]
+            text = document["text"]
+            rows += {(document["text_key"], _entity(text, span)) for span in find_identifiers(text)}
         if rows:
-            keys, entities, terms = map(pa.array, zip(*rows))
-            yield pa.record_batch({"text_key": keys, "entity": entities, "term": terms, "bit": _bits(terms)})
+            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["text_key", "entity"])
 
 
 def _bits(terms: pa.Array) -> np.ndarray:
@@ -142,6 +129,16 @@ class _TermFilter:
             yield pa.record_batch({"text_key": batch["text_key"].take(rows), "term": terms.take(numbers)})
 
 
+def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per portion, every term and stem with the number of its documents and the greatest ``ceiling`` among them."""
+    every_term = _TermFilter(np.full(1, -1, np.int64))
+    for batch in text_portions(batches):
+        terms, rows, numbers = every_term.postings(batch)
+        holders, ceilings = np.bincount(numbers, minlength=len(terms)), np.zeros(len(terms), np.int64)
+        np.maximum.at(ceilings, numbers, batch["ceiling"].to_numpy()[rows])
+        yield pa.record_batch({"term": terms, "bit": _bits(terms), "holders": holders, "ceiling": ceilings})
+
+
 def _keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("text").cast("string")).withColumn("text_key", F.xxhash64("text"))
 
@@ -152,29 +149,47 @@ def revealing_terms(documents: DataFrame, limits: DisclosureLimits = DisclosureL
     ``disclosure`` is the greatest share of an entity's information that the term gives away. The table
     is as sensitive as the identifiers themselves.
     """
-    texts, term, is_any = _keyed_texts(documents), F.col("term"), F.col("entity") == F.lit(_ANY_ENTITY)
-    meetings = materialize(
-        texts.mapInArrow(partial(_meetings, reach=limits.reach), "text_key long, entity binary, term string, bit long")
-        .groupBy("entity", "term", "bit")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_key").alias("texts"))
-        .where(F.when(is_any, F.col("together")).otherwise(F.col("texts")) >= limits.texts),
-        "meetings",
-    )
+    texts, term, ceiling = _keyed_texts(documents), F.col("term"), F.col("ceiling")
     information = F.log2(F.lit(documents.count()) / F.col("with_entity"))
     given_away = information + F.log2(F.try_divide("together", "with_term"))
-
-    def beyond_limits(pairs: DataFrame, term_counts: DataFrame) -> DataFrame:
-        counted = lookup(pairs, term_counts.toDF("term", "with_term"), ["term"], "inner", like=meetings)
-        return counted.where(given_away >= F.greatest(limits.share * information, F.lit(limits.bits)))
-
-    # A term is in at least the documents in which it is near any entity. That alone clears all common terms.
-    entity_counts = meetings.where(term == "").select("entity", F.col("together").alias("with_entity"))
-    pairs = lookup(meetings.where(~is_any & (term != "")), entity_counts, ["entity"], "inner")
-    suspects = beyond_limits(pairs, meetings.where(is_any).select(term, "together")).drop("with_term")
-    suspects, count = materialize_with(suspects, "suspects", F.count("*"))
-
+    too_much = F.greatest(limits.share * information, F.lit(limits.bits))
+    recurs, is_rare = F.col("texts") >= limits.texts, F.col("with_term") <= ceiling
+
+    named = texts.mapInArrow(_entities, "text_key long, entity binary").groupBy("text_key", "entity")
+    named = materialize(named.agg(F.count("*").alias("copies")), "named")
+    # A term in more documents than an entity's ceiling cannot reveal it, even if it is in all of the entity's.
+    entities = (
+        named.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
+        .where(recurs & (information >= too_much))
+        .select("entity", "with_entity", F.ceil(F.col("with_entity") * 2 ** (information - too_much)).alias("ceiling"))
+    )
+    mentions = materialize(lookup(named, materialize(entities, "entities"), ["entity"], "inner"), "mentions")
+    ceilings = materialize(mentions.groupBy("text_key").agg(F.max(ceiling).alias("ceiling")), "ceilings")
+    exposed = sparse_lookup(texts, ceilings, ["text_key"]).where(ceiling.isNotNull())
+
+    # The texts with recurring entities alone clear most common terms. The rest are counted over the corpus.
+    suspects = (
+        exposed.mapInArrow(_tally, "term string, bit long, holders long, ceiling long")
+        .groupBy("term", "bit")
+        .agg(F.sum("holders").alias("with_term"), F.max(ceiling).alias("ceiling"))
+        .where((term != "") & (F.col("with_term") >= limits.texts) & is_rare)
+    )
+    suspects, count = materialize_with(suspects.drop("with_term"), "suspects", F.count("*"))
     holders = texts.select("text").mapInArrow(_TermFilter.of(suspects, count).count, "term string, holders long")
-    confirmed = beyond_limits(suspects, holders.groupBy("term").sum("holders")).groupBy("term", "bit")
+    counted = suspects.join(holders.groupBy("term").agg(F.sum("holders").alias("with_term")), "term")
+    rare, count = materialize_with(counted.where(is_rare).drop("ceiling"), "rare", F.count("*"))
+
+    sightings = exposed.mapInArrow(_TermFilter.of(rare, count).locate, "text_key long, term string")
+    sightings = materialize(sightings.distinct(), "sightings")
+    confirmed = (
+        pair(lookup(sightings, rare, ["term"], "inner"), mentions, ["text_key"], like=sightings)
+        .where(is_rare)
+        .groupBy("entity", "with_entity", "term", "bit", "with_term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .where(recurs & (given_away >= too_much))
+        .groupBy("term", "bit")
+    )
     disclosure = F.max(F.try_divide(given_away, information)).alias("disclosure")
     revealing = materialize(confirmed.agg(disclosure), "revealing")
     is_stem = term.endswith(_STEM_MARK)

@@ -1,16 +1,18 @@
 """Identifiers and revealing terms. All names, addresses and numbers are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 import time
 
+import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from lakeloom.llm import queries
 from lakeloom.llm.personal_data import find_identifiers, may_hold_identifiers, redact
-from lakeloom.llm.sanitising import sanitise
+from lakeloom.llm.sanitising import DisclosureLimits, revealing_terms, sanitise
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, write_tables
 from tests.support import assert_rows, records, table
 
@@ -82,6 +84,35 @@ def test_revealing_terms_are_generalised_or_removed_and_other_text_stays(spark,
     assert covered == {"Marlowe", "marlowe", "Zyx", "ann@example.org", CARD, "10.0.0.1"}
 
 
+def test_a_term_reveals_an_identifier_from_anywhere_in_the_text(spark):
+    body = " ".join(prose("letter", 200))
+    clean = [f"{n} {body}" for n in range(40)]
+    changed = {f"Quillon {text} ann@example.org": f"[REDACTED] {text} [EMAIL]" for text in clean[:4]}
+    changed[f"{body} Quillon ann@example.org"] = f"{body} [REDACTED] [EMAIL]"
+    rows = sanitise(table(spark, DOCUMENTS, *enumerate([*clean, *changed])))
+    assert_rows(rows.select("doc_id", "text"), list(enumerate([*clean, *changed.values()])))
+
+
+def test_disclosures_are_those_of_all_pairs_of_an_entity_and_a_term(spark, either_size):
+    draw, bags = random.Random(0), []
+    for _ in range(150):
+        people = draw.sample(range(25), draw.randint(1, 2))
+        words = {f"w{draw.randrange(900)}" for _ in range(60)} | {f"name{person}" for person in people}
+        bags.append(words | {f"a{person}@example.org" for person in people if draw.random() < 0.8})
+    bags += bags[:10] * 2
+    texts, expected = [" ".join(sorted(bag)) for bag in bags], {}
+    holders = {word: {n for n, bag in enumerate(bags) if word in bag} for word in set().union(*bags)}
+    for entity in (word for word in holders if "@" in word):
+        information = math.log2(len(bags) / len(holders[entity]))
+        for term, own in holders.items():
+            if "@" not in term and len({texts[n] for n in own & holders[entity]}) > 1:
+                given_away = information + math.log2(len(own & holders[entity]) / len(own))
+                if given_away >= max(0.8 * information, 1):
+                    expected[term] = max(expected.get(term, 0), given_away / information)
+    found = records(revealing_terms(table(spark, DOCUMENTS, *enumerate(texts)), DisclosureLimits(share=0.8)))
+    assert expected and {row["term"]: row["disclosure"] for row in found} == pytest.approx(expected)
+
+
 def test_the_query_counts_and_digests_the_identifiers(spark, tmp_path):
     def row(doc_id: int, counts: tuple, spans: str) -> tuple:
         return doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans
