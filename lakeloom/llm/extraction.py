@@ -6,19 +6,32 @@ same on nearly every page, lists of links, records that follow the paragraphs an
 calls furniture are left out.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.markup import ARTICLE, FURNITURE, HEADINGS, MAIN
-from lakeloom.llm.wrappers import TEXT_LABEL, Term, align, bounded, generalise, self_aligned
+from lakeloom.llm.tables import sparse_lookup
+from lakeloom.llm.wrappers import (
+    IRREGULAR,
+    TEXT_LABEL,
+    Term,
+    align,
+    bounded,
+    generalise,
+    is_irregular,
+    located,
+    self_aligned,
+    split_irregular,
+    text_path,
+)
 from lakeloom.operators.joins import lookup
 from lakeloom.storage.scratch import materialize
 
-_WRAPPERS = "host string, wrapper string"
+_WRAPPERS = "host string, path string, wrapper string"
 _HOSTS_AT_ONCE, _MERGE_SLICES = 512, 64
 
 # A text belongs to the template once an element has held it so often, and in such a share of its matches.
@@ -33,7 +46,7 @@ _PROSE = HEADINGS | {TEXT_LABEL, "p", "pre", "blockquote", "ul", "ol", "dl", "fi
 # Within an article these stay even if they are all link, or the same on every page.
 _CELLS = frozenset(("li", "dt", "dd", "tr", "td", "th"))
 
-# A term of a page, and the wrapper's term that it matched or, failing that, itself.
+# A term of a page, and the wrapper's term that it matched or, failing that, one made from itself.
 _Match = tuple[Term, Term]
 
 
@@ -42,57 +55,71 @@ def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def _fold(expressions: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
-    """Generalise each host's expressions into one wrapper, or into several if they come far apart."""
-    wrappers = {}
+def _fold(expressions: Iterable[tuple[str, str, Term]], may_spill: bool = True) -> Iterator[pa.RecordBatch]:
+    """Generalise the expressions of each host and path into one wrapper, or into several if they come far apart."""
+    wrappers, rows = {}, []
 
-    def finished() -> pa.RecordBatch:
-        return pa.record_batch(
-            {"host": list(wrappers), "wrapper": [wrapper.to_json() for wrapper in wrappers.values()]}
-        )
+    def pass_on(host: str, path: str, wrapper: Term) -> None:
+        rows.append({"host": host, "path": path, "wrapper": wrapper.to_json()})
 
-    for host, expression in expressions:
-        if host in wrappers:
-            generalise(wrappers[host], expression)
+    def spill(host: str, path: str, wrapper: Term) -> None:
+        pass_on(host, path, bounded(wrapper, path, partial(spill, host)))
+
+    def finish() -> None:
+        for key, wrapper in wrappers.items():
+            pass_on(*key, wrapper)
+        wrappers.clear()
+
+    for host, path, expression in expressions:
+        if (host, path) in wrappers:
+            generalise(wrappers[host, path], expression)
         elif len(wrappers) == _HOSTS_AT_ONCE:
-            yield finished()
-            wrappers.clear()
-        bounded(wrappers.setdefault(host, expression))
-    if wrappers:
-        yield finished()
+            finish()
+        bounded(wrappers.setdefault((host, path), expression), path, partial(spill, host) if may_spill else None)
+        if len(rows) >= _HOSTS_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows.clear()
+    finish()
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
-def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return ((host.as_py(), value.as_py()) for batch in batches for host, value in zip(*batch.columns))
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
 
 
 def _learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = ((host, Term.of_page(html)) for host, html in _pairs(batches))
-    return _fold((host, page) for host, page in pages if page.chars)
+    pages = ((host, Term.of_page(html)) for host, html in _rows(batches))
+    return _fold((host, *piece) for host, page in pages if page.chars for piece in split_irregular(page))
 
 
-def _combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _fold((host, Term.from_json(wrapper)) for host, wrapper in _pairs(batches))
+def _combine(batches: Iterable[pa.RecordBatch], may_spill: bool) -> Iterator[pa.RecordBatch]:
+    return _fold(((host, path, Term.from_json(wrapper)) for host, path, wrapper in _rows(batches)), may_spill)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, wrapper)`` from all ``(url, html)`` rows that have a host and some text; see ``Term.from_json``.
+    """``(host, path, wrapper)`` from all ``(url, html)`` rows that have a host and some text; see ``Term.from_json``.
 
-    Every task learns from the pages that it reads. Only wrappers, which are of bounded size, are
-    shuffled, and those of one host are combined in two steps, so a host may have any number of pages.
+    A host's own wrapper has the empty path, and further ones hold what did not fit. Every task learns
+    from the pages that it reads. Only wrappers are shuffled, and those of one host are combined in
+    steps, so a host may have any number of pages. The last step joins what the one before split off.
     """
     hosted = pages.select(_host(F.col("url")).alias("host"), F.col("html").cast("string")).where(F.col("host") != "")
     wrappers = hosted.mapInArrow(_learn, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SLICES))], ["host"]):
-        wrappers = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(_combine, _WRAPPERS)
+    for slices, may_spill in (([F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SLICES))], True), ([], True), ([], False)):
+        dealt = wrappers.repartition("host", "path", *slices).sortWithinPartitions("host", "path", "wrapper")
+        wrappers = dealt.mapInArrow(partial(_combine, may_spill=may_spill), _WRAPPERS)
     return wrappers
 
 
-def _matches(term: Term, guide: Term) -> list[_Match]:
-    if term is guide:
-        return [(part, part) for part in term.parts]
-    places = align(guide.parts, term.parts)
-    return [(part, part if place is None else guide.parts[place]) for part, place in zip(term.parts, places)]
+def _aligned(guide: Term, terms: list[Term]) -> dict[Term, Term]:
+    return {term: guide.parts[place] for term, place in zip(terms, align(guide.parts, terms)) if place is not None}
+
+
+def _terms(term: Term) -> Iterator[Term]:
+    yield term
+    for part in term.parts:
+        yield from _terms(part)
 
 
 def _holds_headline(term: Term) -> bool:
@@ -107,10 +134,15 @@ def _headlines(term: Term, tags: Iterable[str]) -> Iterator[str]:
             yield from _headlines(part, tags)
 
 
+def _chars_beside_parts(guide: Term) -> int:
+    """The unlinked characters of a text, or of those parts of an element that further wrappers hold."""
+    return guide.chars - guide.linked - sum(part.chars - part.linked for part in guide.parts)
+
+
 def _varying_chars(guide: Term) -> int:
     if guide.digest is not None or guide.role == FURNITURE:
         return 0
-    return sum(map(_varying_chars, guide.parts)) if guide.parts else guide.chars - guide.linked
+    return sum(map(_varying_chars, guide.parts)) + _chars_beside_parts(guide)
 
 
 def _plain_chars(term: Term) -> int:
@@ -158,13 +190,51 @@ def _is_text_of(part: Term, block: Term) -> bool:
 class _Reading:
     """One page, read with its host's wrapper."""
 
-    def __init__(self, page: Term, wrapper: Term):
+    def __init__(self, page: Term, wrapper: Term | None, further: Mapping[str, Term]):
+        self._spilled, self._irregular, self._notices, self._lone = {}, {}, set(), set()
+        if further:
+            self._consult(page, further)
+        wrapper = self._guide(page, wrapper)
         self._page, self._wrapper = page, wrapper
         # If hardly anything varies, the host serves copies of one article, and that is no template.
         self._has_template = wrapper.seen > 1 and 10 * _varying_chars(wrapper) > wrapper.chars - wrapper.linked
         self._plain_chars = _plain_chars(page)
         self._worths = {}
 
+    def _consult(self, page: Term, further: Mapping[str, Term]) -> None:
+        """Note what the page's terms match in the further wrappers, and the fixed texts of its irregular elements."""
+        paths = dict(located(page))
+        for term, path in paths.items():
+            by_path = {}
+            for part in term.parts:
+                by_path.setdefault(paths[part], []).append(part)
+            for inner in by_path.keys() & further.keys():
+                self._spilled |= _aligned(further[inner], by_path[inner])
+            if (wrapper := further.get(path + IRREGULAR)) and is_irregular(term):
+                self._irregular |= _aligned(wrapper, [term])
+                least = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * wrapper.seen)
+                usual = [part for part in term.parts if further.get(text_path(path, part), part).seen >= least]
+                if 10 * (term.chars - sum(part.chars for part in usual)) > term.chars:
+                    self._notices.update(usual)
+
+    def _guide(self, term: Term, guide: Term | None) -> Term:
+        """All that is known of a term that matched ``guide``. If nothing else matched it, it is aligned with itself."""
+        if spilled := self._spilled.get(term):
+            guide, own = spilled.copy(), guide
+            if own:
+                generalise(guide, own.copy())
+        if irregular := self._irregular.get(term):
+            if guide is None or irregular.seen >= min(_TEMPLATE_PAGES, guide.seen - guide.irregular):
+                guide = irregular
+        if guide is None or (guide.seen == 1 and term.parts and guide not in self._lone):
+            guide = self_aligned(term.copy())
+            self._lone.update(_terms(guide))
+        return guide
+
+    def _matches(self, term: Term, guide: Term) -> list[_Match]:
+        found = _aligned(guide, term.parts)
+        return [(part, self._guide(part, found.get(part))) for part in term.parts]
+
     def _is_furniture(self, term: Term) -> bool:
         """A form, or a class such as ``sidebar-left``, may also enclose the article: its headline, and most text."""
         if term.role != FURNITURE or not _holds_headline(term):
@@ -173,17 +243,19 @@ class _Reading:
         return 2 * term.chars <= term.seen * self._page.chars and (_is_header(term) or not has_most_prose)
 
     def _is_template(self, guide: Term, parent: Term) -> bool:
-        is_usual = guide.seen >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * parent.seen)
+        is_usual = guide.seen >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * (parent.seen - parent.irregular))
         return self._has_template and is_usual and guide.digest is not None and parent.digest is None
 
+    def _is_fixed(self, term: Term, guide: Term, parent: Term) -> bool:
+        """An irregular element is learnt apart, so a text of its own can stand where the template has another."""
+        return term in self._notices or (term.digest == guide.digest and self._is_template(guide, parent))
+
     def _worth(self, guide: Term, parent: Term) -> float:
         """The characters of possible article text in an average match."""
         if guide not in self._worths:
-            total = guide.chars - guide.linked
-            if self._is_furniture(guide) or self._is_template(guide, parent):
-                total = 0
-            elif guide.parts:
-                total = sum(self._worth(part, guide) * part.seen for part in guide.parts)
+            total = 0
+            if not (self._is_furniture(guide) or self._is_template(guide, parent)):
+                total = _chars_beside_parts(guide) + sum(self._worth(part, guide) * part.seen for part in guide.parts)
             self._worths[guide] = total / guide.seen * (_RECORD_WEIGHT if _is_record(guide) else 1)
         return self._worths[guide]
 
@@ -215,7 +287,7 @@ class _Reading:
         """An element's parts up to the records that follow its paragraphs and that no prose follows."""
         end = len(matches)
         for place, (part, own) in reversed(list(enumerate(matches))):
-            if self._is_furniture(part) or self._is_template(own, parent) or part.is_mostly_links():
+            if self._is_furniture(part) or self._is_fixed(part, own, parent) or part.is_mostly_links():
                 continue
             if not _is_discussion(own):
                 break
@@ -224,11 +296,11 @@ class _Reading:
         return matches[:end] if end < len(matches) and any(map(_holds_paragraph, earlier)) else matches
 
     def _blocks(self, term: Term, guide: Term, in_article: bool) -> Iterator[str]:
-        matches, subheading = _matches(term, guide), []
+        matches, subheading = self._matches(term, guide), []
         for part, own in self._before_discussion(matches, guide) if len(matches) > 1 else matches:
             is_cell = in_article and part.tag in _CELLS
             may_be_link = is_cell or part.tag in HEADINGS or (part.tag == "p" and in_article)
-            if self._is_template(own, guide) and not is_cell:
+            if self._is_fixed(part, own, guide) and not is_cell:
                 # A fixed subheading counts only if some of the article follows it.
                 subheading = list(_headlines(part, HEADINGS)) if part.tag in HEADINGS - {"h1"} else []
                 continue
@@ -245,7 +317,7 @@ class _Reading:
         """``_headlines`` but for the site's name. In a header, only a text that is known to vary is not that name."""
         if self._is_furniture(term) and not (in_header := _is_header(term)):
             return
-        for part, own in _matches(term, guide):
+        for part, own in self._matches(term, guide):
             if not part.text:
                 yield from self._own_headlines(part, own, tags, in_header)
             elif term.tag in tags and (own.digest is None or not (in_header or self._is_template(own, self._wrapper))):
@@ -262,26 +334,58 @@ class _Reading:
 
     def text(self) -> str:
         term, guide, lead_in = self._page, self._wrapper, []
-        while term.role != ARTICLE and (best := self._narrowed(matches := _matches(term, guide), guide)):
+        while term.role != ARTICLE and (best := self._narrowed(matches := self._matches(term, guide), guide)):
             if not _holds_headline(best[0]):
                 lead_in += self._lead_in(matches[: matches.index(best)], guide, bool(lead_in))
             term, guide = best
         return "\n".join([*lead_in, *self._blocks(term, guide, term is not self._page)])
 
 
-def main_text(html: str | None, wrapper: Term | None = None) -> str:
-    """The blocks of a page's article, one per line. Without other pages' wrapper it is judged by itself."""
-    if wrapper is None or wrapper.seen == 1:
-        wrapper = self_aligned(Term.of_page(html))
-    return _Reading(Term.of_page(html), wrapper).text()
+def main_text(html: str | None, wrapper: Term | None = None, further: Mapping[str, Term] | None = None) -> str:
+    """The blocks of a page's article, one per line. Without other pages' wrapper it is judged by itself.
+
+    Args:
+        further: the host's further wrappers by path.
+    """
+    return _Reading(Term.of_page(html), wrapper, further or {}).text()
 
 
-def _main_texts(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
+def _main_texts(pages: pa.Array, wrappers: pa.Array, further: pa.Array) -> pa.Array:
     decode = lru_cache(_HOSTS_AT_ONCE)(lambda wrapper: wrapper and Term.from_json(wrapper))
-    texts = (main_text(html.as_py(), decode(wrapper.as_py())) for html, wrapper in zip(pages, wrappers))
+    texts = (
+        main_text(html.as_py(), decode(wrapper.as_py()), {path: decode(other) for path, other in others.as_py() or ()})
+        for html, wrapper, others in zip(pages, wrappers, further)
+    )
     return pa.array(texts, pa.string(), size=len(pages))
 
 
+def _paths(pages: pa.Array) -> pa.Array:
+    """For each page, the paths at which a further wrapper could describe it."""
+
+    def paths_of(html: str | None) -> list[str]:
+        paths = set()
+        for term, path in located(Term.of_page(html)):
+            paths.add(path)
+            if is_irregular(term):
+                paths.update([path + IRREGULAR], (text_path(path, part) for part in term.parts))
+        return list(paths)
+
+    return pa.array([paths_of(html.as_py()) for html in pages], pa.list_(pa.string()))
+
+
+def _with_further(hosted: DataFrame, further: DataFrame) -> DataFrame:
+    """Add ``further``: by path, those of its host's further wrappers that a page needs."""
+    if further.isEmpty():
+        return hosted.withColumn("further", F.lit(None).cast("map<string, string>"))
+    keyed = hosted.withColumn("page_key", F.xxhash64("host", "html"))
+    needed = lookup(keyed, materialize(further.select("host").distinct(), "hosts"), ["host"], "left_semi").select(
+        "page_key", "host", F.explode_outer(F.arrow_udf(_paths, "array<string>")("html")).alias("path")
+    )
+    found = lookup(materialize(needed.distinct(), "paths"), further, ["host", "path"], "inner")
+    by_path = F.map_from_entries(F.collect_list(F.struct("path", "wrapper"))).alias("further")
+    return sparse_lookup(keyed, materialize(found.groupBy("page_key").agg(by_path), "further"), ["page_key"])
+
+
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every ``(page_id, url, html)`` row, however long its html.
 
@@ -295,6 +399,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = materialize(infer_wrappers(pages), "wrappers") if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", F.col("html").cast("string"), _host(F.col("url")).alias("host"))
-    text = F.arrow_udf(_main_texts, "string")("html", "wrapper")
-    extracted = lookup(hosted, wrappers, ["host"]).select("page_id", "url", text.alias("text"))
+    text = F.arrow_udf(_main_texts, "string")("html", "wrapper", "further")
+    is_own = F.col("path") == ""
+    own, further = wrappers.where(is_own).drop("path"), wrappers.where(~is_own)
+    guided = lookup(_with_further(hosted, further), own, ["host"], like=hosted)
+    extracted = guided.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -4,23 +4,30 @@ A page's token stream is a literal expression. Aligning it with the wrapper so f
 wrapper (Crescenzi, Mecca and Merialdo, "RoadRunner"): texts that differ become a slot, tokens that one
 side lacks become a repeated group if they echo the tokens beside them, and otherwise optional. Two
 wrappers are aligned in the same way, so the pages of a site can be learnt in parts.
+
+What does not fit a wrapper goes to a further one, which is known by the path of labels that leads there.
 """
 
+import hashlib
 import json
 import zlib
-from collections import Counter, deque
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Self
 
 from lakeloom.llm.markup import CONTENT, OPEN, TEXT, tokens
 
 TEXT_LABEL = "#text"
+# Ends the path of the further wrapper for an element's long, irregular matches.
+IRREGULAR = "*"
 
 _LONGEST_GROUP = 4
 # A longer sequence is searched for repeats without waiting for a mismatch.
 _LITERAL_PARTS = 16
 _RECORDS_IN_A_LIST = 3
-# Beyond these sizes an element becomes one slot. Its text is still extracted, by the page's own figures.
+# Beyond these sizes, of an element and of a wrapper, parts are learnt in further wrappers.
 _MAX_PARTS, _MAX_TERMS = 64, 1024
 
 
@@ -32,6 +39,7 @@ class Term:
         digest: of the text that every match had; None for a slot, whose text varies.
         group: if positive, so many terms, ending with this one, repeat as a group.
         seen: how often it matched, with ``chars`` characters in all, ``linked`` of them in links.
+        irregular: in so many of these matches its parts were learnt in a further wrapper.
         text: only in the literal expression of a page.
     """
 
@@ -43,7 +51,7 @@ class Term:
     seen: int = 1
     optional: bool = False
     group: int = 0
-    is_opaque: bool = False
+    irregular: int = 0
     parts: list["Term"] = field(default_factory=list)
     text: str = ""
 
@@ -77,11 +85,14 @@ class Term:
     def to_json(self) -> str:
         def values(term: Term) -> list:
             counts = term.chars, term.linked, term.seen
-            shape = int(term.optional), term.group, int(term.is_opaque)
+            shape = int(term.optional), term.group, term.irregular
             return [term.label, term.role, term.digest, *counts, *shape, term.parts]
 
         return json.dumps(self, default=values, separators=(",", ":"))
 
+    def copy(self) -> Self:
+        return replace(self, parts=[part.copy() for part in self.parts])
+
     @property
     def tag(self) -> str:
         return self.label.partition(".")[0]
@@ -102,7 +113,7 @@ class Term:
             if part.group:
                 written[end - part.group + 1] = "(" + written[end - part.group + 1]
                 written[end] += ")+"
-        return f"<{self.label}>{TEXT_LABEL if self.is_opaque else ''.join(written)}</{self.tag}>"
+        return f"<{self.label}>{''.join(written)}</{self.tag}>"
 
 
 def _likeness(term: Term, other: Term) -> float:
@@ -118,7 +129,8 @@ def _likeness(term: Term, other: Term) -> float:
 def align(pattern: list[Term], terms: list[Term]) -> list[int | None]:
     """For each of the ``terms``, its place in the best match with ``pattern``; None if it has none.
 
-    A match moves forward through the pattern, and back only within a repeated group.
+    A match moves forward through the pattern, and back only within a repeated group. An optional element
+    with a name of its own matches anywhere, since alternatives that never share a page have no order.
     """
     places, first_next = {}, list(range(1, len(pattern) + 1)) + [0]
     for place, part in enumerate(pattern):
@@ -142,6 +154,11 @@ def align(pattern: list[Term], terms: list[Term]) -> list[int | None]:
     matches, path = [None] * len(terms), max(best.values(), key=lambda match: match[0])[1]
     while path:
         number, matches[number], path = path
+    for number, term in enumerate(terms):
+        if matches[number] is None and term.label != term.tag:
+            own = places.get((term.label, term.role), ())
+            if len(own) == 1 and pattern[own[0]].optional and own[0] not in matches:
+                matches[number] = own[0]
     return matches
 
 
@@ -182,14 +199,43 @@ def _fold_repeats(parts: list[Term], eager: bool = False) -> list[Term]:
     return folded
 
 
-def _make_opaque(term: Term) -> None:
-    term.is_opaque, term.parts = True, []
+def _retained(parts: list[Term], kept: set[Term]) -> list[Term]:
+    """The ``kept`` terms of a sequence, as new terms whose groups have shrunk to their kept members."""
+    retained, before = [], []
+    for part in parts:
+        before.append(len(retained))
+        if part in kept:
+            retained.append(replace(part, group=0))
+        if part.group and retained:
+            retained[-1].group = max(retained[-1].group, len(retained) - before[-min(part.group, len(before))])
+    return retained
+
+
+def _fold_mixture(parts: list[Term]) -> list[Term]:
+    """Make the kinds of terms that keep recurring, in no fixed order, one repeated group."""
+    kinds = {}
+    for place, part in enumerate(parts):
+        if not part.is_constant() or part.group:
+            first = part.parts[0].label if part.parts else ""
+            kinds.setdefault((part.label, part.role, first, part.is_mostly_links()), []).append(place)
+    kept, members = set(parts), []
+    for first, *others in kinds.values():
+        if len(others) >= _LONGEST_GROUP:
+            for other in others:
+                generalise(parts[first], parts[other])
+                parts[other].group = 0
+                kept.remove(parts[other])
+            parts[first].optional = True
+            members.append(first)
+    if members:
+        parts[members[-1]].group = max(parts[members[-1]].group, members[-1] - members[0] + 1)
+    return _retained(parts, kept)
 
 
 def _set_parts(term: Term, parts: list[Term], eager: bool = False) -> None:
     term.parts = _fold_repeats(parts, eager)
     if len(term.parts) > _MAX_PARTS:
-        _make_opaque(term)
+        term.parts = _fold_mixture(term.parts)
 
 
 def _merge_sequences(pattern: list[Term], terms: list[Term]) -> list[Term]:
@@ -222,16 +268,18 @@ def generalise(wrapper: Term, other: Term) -> None:
     wrapper.optional = wrapper.optional or other.optional
     wrapper.chars += other.chars
     wrapper.linked += other.linked
+    described = [term for term in (wrapper, other) if term.parts and term.seen > term.irregular]
     wrapper.seen += other.seen
-    for term in (wrapper, other):
+    wrapper.irregular += other.irregular
+    for term in described:
         if len(term.parts) > _LITERAL_PARTS:
             _set_parts(term, term.parts)
-    if wrapper.is_opaque or other.is_opaque:
-        _make_opaque(wrapper)
+    if len(described) < 2:
+        wrapper.parts = described[0].parts if described else wrapper.parts
     elif len(wrapper.parts) == len(other.parts) == 1 and _echoes(part := wrapper.parts[0], other.parts[0]):
         part.group = max(part.group, other.parts[0].group)
         generalise(part, other.parts[0])
-    elif wrapper.parts or other.parts:
+    else:
         _set_parts(wrapper, _merge_sequences(wrapper.parts, other.parts))
 
 
@@ -245,16 +293,83 @@ def self_aligned(page: Term) -> Term:
     return page
 
 
-def bounded(wrapper: Term) -> Term:
-    """The wrapper without literal texts, and with its deepest elements made slots if it has too many terms."""
-    waiting, room = deque([wrapper]), _MAX_TERMS
-    while waiting:
-        term = waiting.popleft()
+def path_to(path: str, label: str) -> str:
+    """The path of the parts with a label in the element at ``path``. A page's own path is empty."""
+    return hashlib.blake2b(f"{path}/{label}".encode(), digest_size=12).hexdigest()
+
+
+def text_path(path: str, part: Term) -> str:
+    """The path of the further wrapper that counts the irregular elements at ``path`` with this part's text."""
+    return path_to(path, f"{part.label}={part.digest}")
+
+
+def located(term: Term, path: str = "") -> Iterator[tuple[Term, str]]:
+    """A term and all terms within it, each with its path."""
+    yield term, path
+    for part in term.parts:
+        yield from located(part, path_to(path, part.label))
+
+
+def is_irregular(term: Term) -> bool:
+    """Whether an element of a page has too many parts even when its repeats are folded."""
+    return len(term.parts) > _MAX_PARTS and len(_fold_repeats(term.copy().parts)) > _MAX_PARTS
+
+
+def _is_long(term: Term) -> bool:
+    return len(term.parts) > _MAX_PARTS or any(map(_is_long, term.parts))
+
+
+def _further_wrapper(parts: list[Term]) -> Term:
+    return Term("further", digest=None, parts=parts)
+
+
+def split_irregular(page: Term) -> Iterator[tuple[str, Term]]:
+    """By path, further wrappers for a page's irregular elements, and the page without the parts of those."""
+    if _is_long(page):
+        for term, path in reversed([(term, path) for term, path in located(page) if is_irregular(term)]):
+            yield from {text_path(path, part): _further_wrapper([]) for part in term.parts}.items()
+            yield path + IRREGULAR, _further_wrapper([replace(term)])
+            # The label of the first part stays, since it tells the element from its like.
+            term.irregular, term.parts = 1, [replace(term.parts[0], digest=None, parts=[])]
+    yield "", page
+
+
+def _spill_parts(term: Term, sizes: list[int], path: str, spill: Callable[[str, Term], None]) -> int:
+    """Pass on whole parts, those with the rarest labels first, until an element fits. Return its number of terms."""
+    by_label, size_of = {}, Counter()
+    for part, size in zip(term.parts, sizes):
+        by_label.setdefault(part.label, set()).add(part)
+        size_of[part.label] += size
+    kept, size = set(term.parts), 1 + sum(sizes)
+    for label in sorted(by_label, key=lambda label: (max(part.seen for part in by_label[label]), -size_of[label])):
+        if len(kept) <= _MAX_PARTS and size <= _MAX_TERMS:
+            break
+        spill(path_to(path, label), _further_wrapper(_retained(term.parts, by_label[label])))
+        kept -= by_label[label]
+        size -= size_of[label]
+    term.parts = _retained(term.parts, kept)
+    return size
+
+
+def bounded(wrapper: Term, path: str = "", spill: Callable[[str, Term], None] | None = None) -> Term:
+    """The wrapper at ``path`` without literal texts, and with its long sequences folded.
+
+    Args:
+        spill: takes each further wrapper, with its path, for what does not fit. Without it all terms stay.
+    """
+
+    def fit(term: Term, labels: tuple[str, ...]) -> int:
         term.text = ""
+        if not term.parts:
+            return 1
         if len(term.parts) > _LITERAL_PARTS:
             _set_parts(term, term.parts)
-        if len(term.parts) > room:
-            _make_opaque(term)
-        room -= len(term.parts)
-        waiting += term.parts
+        sizes = [fit(part, (*labels, part.label)) for part in term.parts]
+        size = 1 + sum(sizes)
+        if spill and (len(sizes) > _MAX_PARTS or size > _MAX_TERMS):
+            return _spill_parts(term, sizes, reduce(path_to, labels, path.removesuffix(IRREGULAR)), spill)
+        return size
+
+    for root in wrapper.parts if path else [wrapper]:
+        fit(root, ())
     return wrapper

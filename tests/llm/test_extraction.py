@@ -1,6 +1,7 @@
 """Wrapper inference and main text, on pages that are made up for the tests."""
 
 import html
+import random
 import re
 from functools import reduce
 
@@ -175,6 +176,61 @@ def test_hosts_are_learnt_across_tasks(spark, either_size):
     assert extract_main_text(table(spark, PAGES)).isEmpty()
 
 
+def irregular_page(layout: str, seed: int) -> tuple[str, str]:
+    """A page of ``site`` whose article has hundreds of blocks in no fixed order, with its main text."""
+    page, text = site(layout, 7 * seed + 6)[-1]
+    title, *paragraphs = text.split("\n")
+    blocks = [(["p", "h2", "pre", "blockquote"][len(word) % 4], sentence(word, 9)) for word in prose(seed, 400)]
+    page = page.replace(f"{title}</h1>", f"{title}</h1>" + "".join(f"<{tag}>{own}</{tag}>" for tag, own in blocks))
+    return page, "\n".join([title, *(own for _, own in blocks), *paragraphs])
+
+
+def assert_texts(spark, hosts: list[list[tuple[str, str]]], tasks: int = 1) -> None:
+    pages = [(f"https://s{number}.example.org/", *page) for number, own in enumerate(hosts) for page in own]
+    rows = table(spark, PAGES, *[(n, url, page) for n, (url, page, _) in enumerate(pages)])
+    extracted = extract_main_text(rows.repartition(tasks) if tasks > 1 else rows.coalesce(1))
+    assert_rows(extracted.select("page_id", "text"), [(n, text) for n, (*_, text) in enumerate(pages)])
+
+
+def test_a_long_irregular_page_leaves_the_texts_of_the_others_unchanged(spark, either_size):
+    hosts = []
+    for layout in ("flat", "bare divs", "trailing records", "records before furniture"):
+        pages, long = site(layout, 12), irregular_page(layout, 2)
+        hosts += [long, *pages], [*pages, long]
+    assert_texts(spark, hosts)
+
+
+def test_notices_are_learnt_from_long_irregular_pages_alone_but_not_from_copies(spark):
+    pages = [irregular_page("flat", seed) for seed in range(4)]
+    assert_texts(spark, [pages, [(pages[0][0], f"{pages[0][1]}\n{LEGAL}")] * 4], tasks=2)
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_notices_are_learnt_under_any_number_of_labels(spark, tasks):
+    labels = [first + second for first in "bcdfghjklm" for second in "pqrstvwxyz"]
+    pages = [
+        (f"<div class={label}>{page.replace(LEGAL, f'{LEGAL} {label}')}</div>", text)
+        for page, text in site("records before furniture", 14)
+        for label in labels
+    ]
+    random.Random(0).shuffle(pages)
+    assert_texts(spark, [pages], tasks)
+
+
+def test_notices_are_learnt_beside_a_template_of_any_size(spark):
+    names = [first + second for first in "bcdfg" for second in "pqrstvwx"]
+    links = "".join(f"<li class={name}><a href=/>{name}</a></li>" for name in names)
+    menu = "<nav>" + "".join(f"<ul class={name}>{links}</ul>" for name in names[:25]) + "</nav>"
+    pages = site("records before furniture", 12)
+    assert_texts(spark, [[(f"{menu}<div><div><div>{page}</div></div></div>", text) for page, text in pages]])
+
+
+def test_a_part_that_the_wrapper_lacks_is_aligned_with_itself():
+    wrapper = wrapper_of(*(page for page, _ in site("table", 5)))
+    page, text = site("trailing records", 7)[6]
+    assert main_text(page, wrapper) == text
+
+
 def test_the_query_returns_the_articles_of_the_sample(spark):
     expected = []
     for page in pq.read_table(f"{sample_dir('sf0.1')}/pages.parquet").to_pylist():
