@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeloom.frames import empty_frame
+from lakeloom.frames import empty_frame, union_all
 from lakeloom.llm.tables import with_least_of_component
 from lakeloom.llm.tiles import Tile, map_tiles
 from lakeloom.llm.words import mix, ranges
@@ -30,7 +30,10 @@ from lakeloom.storage.scratch import materialize, materialize_with
 _OFFERS = "node long, neighbour long, cosine double"
 _GRAPH = f"{_OFFERS}, is_new boolean, rank int, floor double, is_saturated boolean, hub long, has_news boolean"
 _AUDIT_BLOCK = 512
-_MAX_TREES = 16
+# The audit covers at least one vector in so many.
+_AUDIT_STRIDE = 100
+# More trees than this are searched as several forests, one after another.
+_TREES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -41,9 +44,10 @@ class Descent:
         threshold: the least cosine of a link.
         neighbours: the length of a list until it is saturated.
         tile_size: the size of a tree's leaves, and of the tiles into which larger neighbourhoods are cut.
-        audit_size: how many vectors, at most, the audit compares with all others.
+        audit_size: how many vectors the audit compares with all others in one pass. It makes as many
+            passes as cover a hundredth of the vectors.
         target_recall: the mean share of their links that these vectors must have found.
-        max_forests: after this many starts the search ends with a warning.
+        max_forests: after this many starts the search ends with a warning, once it has used all planned trees.
     """
 
     threshold: float = 0.95
@@ -68,10 +72,16 @@ def _unit_rows(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return _unit(matrix), dimensions
 
 
-def _leaves(vectors: DataFrame, count: int, forest: int, descent: Descent) -> DataFrame:
-    """``(group, node, is_probe)``: each vector's leaf in so many trees that a link shares about six leaves."""
+def _tree_plan(count: int, descent: Descent) -> tuple[int, int]:
+    """The depth of the trees, and so many of them that a link shares about six leaves."""
     depth = ceil(log2(max(count / descent.tile_size, 1)))
-    trees = min(ceil(6 / (1 - acos(descent.threshold) / pi) ** depth), _MAX_TREES)
+    return depth, ceil(6 / (1 - acos(descent.threshold) / pi) ** depth)
+
+
+def _leaves(vectors: DataFrame, count: int, forest: int, descent: Descent) -> DataFrame:
+    """``(group, node, is_probe)``: each vector's leaf in every tree of one forest."""
+    depth, trees = _tree_plan(count, descent)
+    trees = min(trees, _TREES_AT_ONCE)
 
     @F.arrow_udf("array<long>")
     def leaves(column: pa.Array) -> pa.Array:
@@ -157,9 +167,8 @@ def _refine(graph: DataFrame, members: DataFrame, vectors: DataFrame, descent: D
     return materialize_with(merged, "graph", F.count_if(is_link & F.col("is_new")))
 
 
-def _true_link_counts(vectors: DataFrame, descent: Descent) -> DataFrame:
+def _true_link_counts(vectors: DataFrame, audited: pa.Table, descent: Descent) -> DataFrame:
     """``(node, links)`` by brute force, for those of the audited vectors that have a link."""
-    audited = vectors.orderBy("digest").limit(descent.audit_size).select("node", "vector").toArrow()
     nodes, threshold = audited["node"].to_numpy(), descent.threshold
     queries, query_dimensions = _unit_rows(audited["vector"].combine_chunks())
 
@@ -179,20 +188,35 @@ def _true_link_counts(vectors: DataFrame, descent: Descent) -> DataFrame:
     return materialize(counted.groupBy("node").agg(F.sum("links").alias("links")), "audit")
 
 
-def _find_links(vectors: DataFrame, count: int, descent: Descent) -> tuple[DataFrame, float]:
-    """``(node, neighbour)`` in both directions for every link that was found, and the audited recall."""
-    truth = _true_link_counts(vectors, descent)
+def _audit(vectors: DataFrame, count: int, descent: Descent) -> DataFrame:
+    """``_true_link_counts`` for the vectors with the least digests, a sample that grows with the table."""
+    counts, waiting = [], vectors
+    for _ in range(max(ceil(count / (_AUDIT_STRIDE * descent.audit_size)), 1)):
+        audited = waiting.orderBy("digest").limit(descent.audit_size).select("digest", "node", "vector").toArrow()
+        counts.append(_true_link_counts(vectors, audited, descent))
+        for last in audited["digest"][-1:].to_pylist():
+            done = F.struct(*[F.lit(value).cast("long").alias(name) for name, value in last.items()])
+            waiting = vectors.where(F.col("digest") > done)
+    return union_all(counts)
+
+
+def _find_links(vectors: DataFrame, count: int, descent: Descent) -> tuple[DataFrame, float | None]:
+    """``(node, neighbour)`` in both directions for every link that was found, and the audited recall, if any."""
+    truth = _audit(vectors, count, descent)
+    audited, planned = truth.count(), ceil(_tree_plan(count, descent)[1] / _TREES_AT_ONCE)
     graph = empty_frame(vectors.sparkSession, StructType.fromDDL(_GRAPH))
-    for forest in range(descent.max_forests):
+    for forest in range(max(descent.max_forests, planned)):
         graph, _ = _refine(graph, _leaves(vectors, count, forest, descent), vectors, descent)
         new_links = True
         while new_links:
             graph, new_links = _refine(graph, _neighbourhoods(graph), vectors, descent)
 
         links = graph.where(F.col("cosine") >= descent.threshold).select("node", "neighbour")
+        if forest + 1 < planned:
+            continue
         shares = links.join(F.broadcast(truth), "node").agg(F.zeroifnull(F.sum(1 / F.col("links")))).first()[0]
-        recall = round(shares / audited, 9) if (audited := truth.count()) else 1.0
-        if recall >= descent.target_recall:
+        recall = round(shares / audited, 9) if audited else None
+        if recall is None or recall >= descent.target_recall:
             return links, recall
     warnings.warn(f"The audited recall is {recall:.3f}, below the target of {descent.target_recall}.", stacklevel=3)
     return links, recall
@@ -205,7 +229,8 @@ def embedding_classes(embeddings: DataFrame, descent: Descent = Descent()) -> Da
     id, and that vector is kept. Equal vectors, repeated rows included, are searched once and count as
     linked to each other. A vector that is null, empty or zero, or has a null or non-finite component,
     links with nothing; nor do vectors of different dimensions. A null id never names a component that
-    has another. Other columns are ignored, and no rows give no rows.
+    has another. ``audit_recall`` is null if no audited vector has a link to an unequal one, since nothing
+    was measured then. Other columns are ignored, and no rows give no rows.
     """
     vec_id, vector = F.col("vec_id"), F.col("embedding")
     is_usable = F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
@@ -241,5 +266,5 @@ def embedding_classes(embeddings: DataFrame, descent: Descent = Descent()) -> Da
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(vec_id).alias("kept"),
-        F.lit(recall).alias("audit_recall"),
+        F.lit(recall).cast("double").alias("audit_recall"),
     )

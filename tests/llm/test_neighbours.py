@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from lakeloom.llm import neighbours
 from lakeloom.llm.neighbours import Descent, embedding_classes
 from tests.llm.corpus import least_reachable
 from tests.support import assert_rows, table
@@ -44,5 +45,22 @@ def test_links_and_components_are_those_of_all_pairs(spark, as_if_large):
     assert_rows(classes, [(*row, 1.0) for row in expected])
 
 
+def test_an_audit_without_links_reports_no_recall_and_spares_no_tree(spark, monkeypatch):
+    forests, leaves = [], neighbours._leaves
+    monkeypatch.setattr(neighbours, "_leaves", lambda *arguments: forests.append(arguments[2]) or leaves(*arguments))
+    # Trees of depth 3 hold a link at this threshold so seldom that 21 of them are needed.
+    rows = table(spark, EMBEDDINGS, *enumerate(np.eye(20).tolist()))
+    classes = embedding_classes(rows, Descent(threshold=0.5, tile_size=4))
+    assert_rows(classes, [(vec_id, 0, vec_id, True, None) for vec_id in range(20)])
+    assert forests == [0, 1]
+
+
+def test_the_audit_grows_with_the_table(spark):
+    rows = table(spark, "node long, vector array<double>", *[(node, [1.0, node / 1e4]) for node in range(600)])
+    vectors = rows.withColumn("digest", F.struct(F.xxhash64("node").alias("high"), F.col("node").alias("low")))
+    truth = dict(neighbours._audit(vectors, 600, Descent(audit_size=2)).collect())
+    assert list(truth.values()) == [599] * 6
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_classes(table(spark, EMBEDDINGS)).isEmpty()
