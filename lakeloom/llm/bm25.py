@@ -2,59 +2,74 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.anchors import ANCHOR_SLOTS, anchor_slots
 from lakeloom.llm.batches import byte_lengths, text_portions
 from lakeloom.llm.words import Words, as_terms, bounds_of, count_pairs, hash_strings, ranges
 
-# Document frequencies are counted per hashed term, so their table has this size for any corpus.
-_FREQUENCY_SLOTS = 1 << 17
+# So many common terms have counters of their own, which every shard gets. The others are counted in a table.
+_COMMON_TERMS = 1 << 16
+# They are chosen from the openings of a few documents. That choice affects the size of the table and no count.
+_OPENINGS, _OPENING_CHARS = 8000, 1000
 
-# The counters of a corpus: its words; documents per slot of terms; documents and bytes per slot of anchors.
-_COUNTER_BOUNDS = bounds_of(np.array([1, _FREQUENCY_SLOTS, ANCHOR_SLOTS, ANCHOR_SLOTS]))
+# The counters of a corpus: its words; documents per common term; documents and bytes per slot of anchors.
+_COUNTER_BOUNDS = bounds_of(np.array([1, _COMMON_TERMS, ANCHOR_SLOTS, ANCHOR_SLOTS]))
+
+# A term in more than this share of a shard's documents is added up faster from a full row of weights.
+_DENSE_SHARE = 1 / 16
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length is discounted.
 _K1, _B = 1.2, 0.75
 
 
-def _term_hashes(words: Words) -> np.ndarray:
-    """For every word of the texts, a 31-bit hash of its term."""
-    return (hash_strings(as_terms(words.vocabulary)) >> np.uint64(33)).astype(np.int32)[words.codes]
-
-
 @dataclass(frozen=True)
 class CorpusStatistics:
     """Totals over all documents.
 
     Attributes:
-        frequencies: the number of documents per slot of hashed terms.
+        common, common_holders: the hashes of the common terms, and their numbers of documents.
         anchor_shares: per slot of anchors, the mean of its shares of the documents and of their bytes.
     """
 
     documents: int
     words: int
     text_bytes: int
-    frequencies: np.ndarray
+    common: np.ndarray
+    common_holders: np.ndarray
     anchor_shares: np.ndarray
 
-    def idf(self) -> np.ndarray:
-        """The inverse document frequency of each slot; always positive."""
-        return np.log1p((self.documents - self.frequencies + 0.5) / (self.frequencies + 0.5)).astype(np.float32)
+
+def _hashes(terms: pa.Array) -> np.ndarray:
+    return hash_strings(terms).view(np.int64)
+
+
+def _common_terms(documents: DataFrame) -> np.ndarray:
+    openings = documents.select(F.substring("text", 1, _OPENING_CHARS)).limit(_OPENINGS).collect()
+    terms = Words.of(pa.array([text for (text,) in openings], pa.string())).terms()
+    return np.unique(_hashes(terms.vocabulary.take(np.argsort(-np.bincount(terms.codes))[:_COMMON_TERMS])))
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _postings(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and the number of one of its words, but for words whose number is null."""
+    found = numbers.fill_null(-1).to_numpy()[words.codes]
+    return count_pairs(words.owners()[found >= 0], found[found >= 0])[:2]
+
+
+def _count(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     counters = np.zeros(_COUNTER_BOUNDS[-1], np.int64)
-    word_count, frequencies, anchored, anchored_bytes = np.split(counters, _COUNTER_BOUNDS[1:-1])
+    word_count, holders, anchored, anchored_bytes = np.split(counters, _COUNTER_BOUNDS[1:-1])
     for batch in text_portions(batches):
         words = Words.of(batch["text"])
         word_count += len(words.codes)
-        _, slots, _ = count_pairs(words.owners(), _term_hashes(words) & (_FREQUENCY_SLOTS - 1))
-        frequencies += np.bincount(slots, minlength=_FREQUENCY_SLOTS)
+        _, places = _postings(words, pc.index_in(_hashes(as_terms(words.vocabulary)), value_set=pa.array(common)))
+        holders += np.bincount(places, minlength=len(holders))
         anchors = anchor_slots(batch["text"])
         np.add.at(anchored, anchors, 1)
         np.add.at(anchored_bytes, anchors, byte_lengths(batch["text"]))
@@ -63,42 +78,103 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def corpus_statistics(documents: DataFrame) -> CorpusStatistics:
     """Count over every ``text``. Each task passes on one fixed set of counters."""
-    partial = documents.select("text").mapInArrow(_count, "counter long, value long")
-    summed = partial.groupBy("counter").agg(F.sum("value").alias("value")).toArrow()
+    common = _common_terms(documents)
+    counted = documents.select("text").mapInArrow(partial(_count, common=common), "counter long, value long")
+    summed = counted.groupBy("counter").agg(F.sum("value").alias("value")).toArrow()
     counters = np.zeros(_COUNTER_BOUNDS[-1], np.int64)
     counters[summed["counter"].to_numpy()] = summed["value"].to_numpy()
-    word_count, frequencies, anchored, anchored_bytes = np.split(counters, _COUNTER_BOUNDS[1:-1])
+    word_count, holders, anchored, anchored_bytes = np.split(counters, _COUNTER_BOUNDS[1:-1])
     shares = np.mean([counts / max(counts.sum(), 1) for counts in (anchored, anchored + anchored_bytes)], axis=0)
-    return CorpusStatistics(int(anchored.sum()), word_count.item(), int(anchored_bytes.sum()), frequencies, shares)
+    totals = int(anchored.sum()), word_count.item(), int(anchored_bytes.sum())
+    return CorpusStatistics(*totals, common, holders[: len(common)], shares)
+
+
+def _term_sets(texts: pa.Array, common: np.ndarray) -> pa.Array:
+    """For each text, the 64-bit hashes of its distinct terms, but for the common ones."""
+    words = Words.of(texts)
+    hashes = _hashes(as_terms(words.vocabulary))
+    rare = pc.if_else(pc.is_in(hashes, value_set=pa.array(common)), None, hashes).dictionary_encode()
+    rows, codes = _postings(words, rare.indices)
+    offsets = (8 * bounds_of(np.bincount(rows, minlength=len(texts)))).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rare.dictionary.to_numpy()[codes])]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
+def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From the ``_term_sets`` of one shard, each term's number of documents there."""
+    if held := list(batches):
+        hashes = np.frombuffer(b"".join(own for batch in held for own in batch["hashes"].to_pylist()), np.int64)
+        terms, holders = np.unique(hashes, return_counts=True)
+        yield pa.record_batch({"shard": pa.repeat(held[0]["shard"][0], len(terms)), "term": terms, "here": holders})
+
+
+def shard_frequencies(dealt: DataFrame, statistics: CorpusStatistics, shard_count: int) -> DataFrame:
+    """``(shard, frequencies)`` from ``(shard, text)`` rows, for each shard in which documents share rare terms.
+
+    ``frequencies`` lists those terms as ``(term, holders)``: a hash, and its documents in the whole corpus.
+    """
+
+    # As a column function it shares one Python worker with the function that gives the shard.
+    @F.arrow_udf("binary")
+    def term_sets(texts: pa.Array) -> pa.Array:
+        batches = text_portions([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([_term_sets(batch["text"], statistics.common) for batch in batches])
+
+    sets = dealt.select("shard", term_sets("text").alias("hashes"))
+    return (
+        sets.repartitionById(shard_count, "shard")
+        .mapInArrow(_count_holders, "shard int, term long, here long")
+        .withColumn("holders", F.sum("here").over(Window.partitionBy("term")))
+        .where("here > 1")
+        .groupBy("shard")
+        .agg(F.collect_list(F.struct("term", "holders")).alias("frequencies"))
+    )
+
+
+def _idf(terms: pa.Array, statistics: CorpusStatistics, frequencies: pa.StructArray) -> np.ndarray:
+    """The inverse document frequency of each term; always positive. One that is not listed counts as unique."""
+    known = pa.array(np.append(statistics.common, frequencies.field("term")))
+    holders = pa.array(np.append(statistics.common_holders, frequencies.field("holders")))
+    holders = holders.take(pc.index_in(_hashes(terms), value_set=known)).fill_null(1).to_numpy()
+    return np.log1p((statistics.documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
 
 
 class ShardIndex:
     """The postings of one shard's documents, which are known by their positions in it."""
 
-    def __init__(self, words: Words, statistics: CorpusStatistics):
+    def __init__(self, words: Words, statistics: CorpusStatistics, frequencies: pa.StructArray):
         self.size = len(words.lengths)
-        hashes, documents, counts = count_pairs(_term_hashes(words), words.owners())
+        encoded = as_terms(words.vocabulary).dictionary_encode()
+        codes, documents, counts = count_pairs(encoded.indices.to_numpy()[words.codes], words.owners())
         # A term that only one document of the shard has can find no neighbour.
-        repeats = np.diff(hashes, prepend=-1, append=-1) == 0
+        repeats = np.diff(codes, prepend=-1, append=-1) == 0
         shared = repeats[1:] | repeats[:-1]
-        hashes, documents, counts, opens_term = hashes[shared], documents[shared], counts[shared], ~repeats[:-1][shared]
+        codes, documents, counts, opens_term = codes[shared], documents[shared], counts[shared], ~repeats[:-1][shared]
+        self._terms = np.cumsum(opens_term, dtype=np.int32) - 1
 
+        idf = _idf(encoded.dictionary.take(codes[opens_term]), statistics, frequencies)
         relative_lengths = words.lengths * (statistics.documents / max(statistics.words, 1))
         damping = (_K1 * (1 - _B + _B * relative_lengths)).astype(np.float32)[documents]
         counts = counts.astype(np.float32)
-        self._weights = statistics.idf()[hashes & (_FREQUENCY_SLOTS - 1)] * counts * (_K1 + 1) / (counts + damping)
+        self._weights = idf[self._terms] * counts * (_K1 + 1) / (counts + damping)
         self._documents = documents
-        self._terms = np.cumsum(opens_term, dtype=np.int32) - 1
         self._term_bounds = np.append(np.flatnonzero(opens_term), len(documents))
         self._by_document = count_pairs(documents, np.arange(len(documents)))[1]
         self._document_bounds = bounds_of(np.bincount(documents, minlength=self.size))
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for a query of the seed document's weightiest terms."""
-        own = self._by_document[self._document_bounds[seed] : self._document_bounds[seed + 1]]
-        if len(own) > query_terms:
-            own = own[np.argpartition(self._weights[own], -query_terms)[-query_terms:]]
-        terms = self._terms[own]
+        is_dense = np.diff(self._term_bounds) > _DENSE_SHARE * self.size
+        self._row_of_term = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._rows = np.zeros((is_dense.sum(), self.size), np.float32)
+        dense = is_dense[self._terms]
+        self._rows[self._row_of_term[self._terms[dense]], documents[dense]] = self._weights[dense]
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's BM25 score for a query of all the seed document's terms."""
+        terms = self._terms[self._by_document[self._document_bounds[seed] : self._document_bounds[seed + 1]]]
+        rows = self._row_of_term[terms]
+        terms = terms[rows < 0]
         starts = self._term_bounds[terms]
         postings = ranges(starts, self._term_bounds[terms + 1] - starts)
-        return np.bincount(self._documents[postings], self._weights[postings], self.size).astype(float, copy=False)
+        scores = self._rows.take(rows[rows >= 0], axis=0).sum(axis=0)
+        np.add.at(scores, self._documents.take(postings), self._weights.take(postings))
+        return scores

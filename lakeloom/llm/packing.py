@@ -17,9 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.frames import union_all
 from lakeloom.llm.anchors import shard_number
 from lakeloom.llm.batches import release_memory, text_portions
-from lakeloom.llm.bm25 import ShardIndex, corpus_statistics
+from lakeloom.llm.bm25 import ShardIndex, corpus_statistics, shard_frequencies
 from lakeloom.llm.tokens import Encoder
 from lakeloom.llm.words import Words, bounds_of
 
@@ -29,6 +30,14 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 _COPY, _USED = -1.0, -2.0
 
 
+def _split_frequencies(batches: Iterator[pa.RecordBatch]) -> tuple[pa.StructArray | None, Iterator[pa.RecordBatch]]:
+    """The frequencies that lead a task's rows, and the documents that follow them."""
+    if (first := next(batches, None)) is None:
+        return None, batches
+    rest = chain([first[int(first["frequencies"][0].is_valid) :]], batches)
+    return first["frequencies"].flatten(), (batch.select(["doc_id", "text"]) for batch in rest)
+
+
 def _shards(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int) -> Iterator[pa.RecordBatch]:
     """A task's rows as one shard or, if they came out too many, as several."""
     held = []
@@ -41,7 +50,7 @@ def _shards(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int) ->
 
 
 def _fill_windows(
-    index: ShardIndex, sizes: list[int], text_numbers: np.ndarray | None, window: int, query_terms: int
+    index: ShardIndex, sizes: list[int], text_numbers: np.ndarray | None, window: int
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """``(document, start, length, sequence, offset)`` for every piece of a shard."""
     used = np.zeros(len(sizes), bool)
@@ -56,7 +65,7 @@ def _fill_windows(
             start += length
             position += length
         if offset == 0:
-            scores = index.scores(document, query_terms)
+            scores = index.scores(document)
             np.putmask(scores, used, _USED)
         if text_numbers is not None:
             np.putmask(scores, (text_numbers == text_numbers[document]) & ~used, _COPY)
@@ -75,7 +84,6 @@ def pack_by_retrieval(
     *,
     end_id: int,
     window: int = 4096,
-    query_terms: int = 32,
     separate_copies: bool = False,
     shard_bytes: int = 12 << 20,
     shard_documents: int = 10_000,
@@ -89,7 +97,6 @@ def pack_by_retrieval(
 
     Args:
         tokenizer_file: a ``tokenizers`` JSON file, read where the application starts.
-        query_terms: how many of the seed's weightiest terms make up its query.
         separate_copies: put equal texts into one window only when nothing else is left. Use it on a
             corpus with deliberate repeats, which are each other's best neighbours.
         shard_bytes, shard_documents: the size of a shard, which bounds a task's memory.
@@ -102,16 +109,18 @@ def pack_by_retrieval(
     statistics = corpus_statistics(documents)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def pack_shard(shard: pa.RecordBatch, encoder: Encoder, first_sequence: int) -> pa.RecordBatch:
+    def pack_shard(
+        shard: pa.RecordBatch, frequencies: pa.StructArray, encoder: Encoder, first_sequence: int
+    ) -> pa.RecordBatch:
         texts = shard["text"].fill_null("")
         words = Words.of(texts)
         release_memory()
-        index = ShardIndex(words, statistics)
         ids, bounds = encoder.encode(texts, words, end_id)
         release_memory()
+        index = ShardIndex(words, statistics, frequencies)
         sizes = np.diff(bounds)
         text_numbers = texts.dictionary_encode().indices.to_numpy() if separate_copies else None
-        pieces = sorted(_fill_windows(index, sizes.tolist(), text_numbers, window, query_terms))
+        pieces = sorted(_fill_windows(index, sizes.tolist(), text_numbers, window))
         document, start, length, sequence, offset = np.array(pieces, np.int64).T
         return pa.record_batch(
             {
@@ -127,14 +136,16 @@ def pack_by_retrieval(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first_sequence = Encoder(definition), TaskContext.get().partitionId() << 32
+        frequencies, batches = _split_frequencies(iter(batches))
         for shard in _shards(batches, shard_bytes * 3 // 2, shard_documents * 3 // 2):
-            pieces = pack_shard(shard, encoder, first_sequence)
+            pieces = pack_shard(shard, frequencies, encoder, first_sequence)
             first_sequence = pieces["sequence_id"].to_numpy().max() + 1
             release_memory()
             yield pieces
 
     shard_count = max(ceil(statistics.text_bytes / shard_bytes), ceil(statistics.documents / shard_documents), 1)
     dealt = documents.withColumn("shard", shard_number(documents, statistics.anchor_shares, shard_count))
-    shards = dealt.repartitionById(shard_count, "shard").drop("shard")
-    # The sort makes a repeated task give the same pieces.
-    return shards.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
+    rows = union_all([dealt, shard_frequencies(dealt, statistics, shard_count)])
+    shards = rows.repartitionById(shard_count, "shard").drop("shard")
+    # The sort puts the frequencies first, and makes a repeated task give the same pieces.
+    return shards.sortWithinPartitions(F.isnull("frequencies"), "doc_id", "text").mapInArrow(pack, _PIECES)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeloom.llm.anchors import anchor_slots, shard_number
-from lakeloom.llm.bm25 import ShardIndex, corpus_statistics
+from lakeloom.llm.bm25 import ShardIndex, corpus_statistics, shard_frequencies
 from lakeloom.llm.packing import pack_by_retrieval
 from lakeloom.llm.tokens import Encoder
 from lakeloom.llm.words import Words
@@ -58,9 +58,15 @@ def test_ids_are_those_of_the_tokenizer(name, texts):
     assert [run.tolist() for run in np.split(ids, bounds[1:-1])] == [ids_of(text, name) for text in column.to_pylist()]
 
 
-def test_scores_follow_the_bm25_formula(spark):
+@pytest.mark.parametrize("other_terms", [0, 60_000])
+def test_scores_follow_the_bm25_formula(spark, monkeypatch, other_terms):
+    # With so few common terms, both ways of counting contribute to the scores.
+    monkeypatch.setattr("lakeloom.llm.bm25._COMMON_TERMS", 20)
     texts = [topical(number % 3, number) + " the" * number for number in range(12)]
-    statistics = corpus_statistics(table(spark, "text string", *[(text,) for text in texts]).repartition(3))
+    texts[11] += "".join(f" w{number}" for number in range(other_terms))
+    dealt = table(spark, "shard int, text string", *[(n // 8, text) for n, text in enumerate(texts)]).repartition(3)
+    statistics = corpus_statistics(dealt)
+    frequencies = shard_frequencies(dealt, statistics, 2).where("shard = 0").toArrow()["frequencies"][0].values
     bags = [Counter(text.split()) for text in texts]
 
     def weight(term: str, bag: Counter) -> float:
@@ -68,10 +74,17 @@ def test_scores_follow_the_bm25_formula(spark):
         damping = 1.2 * (0.25 + 0.75 * bag.total() / np.mean([other.total() for other in bags]))
         return math.log(1 + (12 - holders + 0.5) / (holders + 0.5)) * bag[term] * 2.2 / (bag[term] + damping)
 
-    scores = ShardIndex(Words.of(pa.array(texts[:8])), statistics).scores(0, query_terms=100)
+    scores = ShardIndex(Words.of(pa.array(texts[:8])), statistics, frequencies).scores(0)
     assert scores[1:] == pytest.approx([sum(weight(term, bag) for term in bags[0]) for bag in bags[1:8]], rel=1e-5)
 
 
+def test_all_terms_of_the_seed_choose_its_neighbour(spark):
+    stressed, others = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in (("a", 32), ("b", 90)))
+    documents = table(spark, DOCUMENTS, (0, f"{stressed} {stressed} {others}"), (1, stressed), (2, others))
+    (window,) = by_sequence(records(pack_by_retrieval(documents, path_of(WORD_BPE), end_id=2)))
+    assert [piece["doc_id"] for piece in window] == [0, 2, 1]
+
+
 def test_every_id_lies_in_exactly_one_piece_of_gapless_windows(spark):
     rows = [
         *enumerate([*ODD_TEXTS, *(topical(number % 5, number) for number in range(90))]),
