@@ -7,12 +7,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.anchors import ANCHOR_SLOTS, anchor_slots
 from lakeloom.llm.batches import byte_lengths, text_portions
-from lakeloom.llm.words import Words, as_terms, bounds_of, count_pairs, hash_strings, ranges
+from lakeloom.llm.words import Words, as_terms, bounds_of, count_pairs, hash_strings
 
 # So many common terms have counters of their own, which every shard gets. The others are counted in a table.
 _COMMON_TERMS = 1 << 16
@@ -28,6 +28,8 @@ _DENSE_SHARE = 1 / 16
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length is discounted.
 _K1, _B = 1.2, 0.75
 
+_POSTING = np.dtype([("document", np.int32), ("weight", np.float32)])
+
 
 @dataclass(frozen=True)
 class CorpusStatistics:
@@ -108,19 +110,21 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"shard": pa.repeat(held[0]["shard"][0], len(terms)), "term": terms, "here": holders})
 
 
-def shard_frequencies(dealt: DataFrame, statistics: CorpusStatistics, shard_count: int) -> DataFrame:
-    """``(shard, frequencies)`` from ``(shard, text)`` rows, for each shard in which documents share rare terms.
+def shard_frequencies(
+    documents: DataFrame, statistics: CorpusStatistics, shard_count: int, shard: Column | str = "shard"
+) -> DataFrame:
+    """``(shard, frequencies)`` from each row's ``text`` and ``shard``, for the shards whose documents share rare terms.
 
     ``frequencies`` lists those terms as ``(term, holders)``: a hash, and its documents in the whole corpus.
     """
 
-    # As a column function it shares one Python worker with the function that gives the shard.
     @F.arrow_udf("binary")
     def term_sets(texts: pa.Array) -> pa.Array:
         batches = text_portions([pa.record_batch({"text": texts})])
         return pa.concat_arrays([_term_sets(batch["text"], statistics.common) for batch in batches])
 
-    sets = dealt.select("shard", term_sets("text").alias("hashes"))
+    # Only within one projection do the two functions share a Python worker. A second would stay on the executor.
+    sets = documents.select(shard, term_sets("text")).toDF("shard", "hashes")
     return (
         sets.repartitionById(shard_count, "shard")
         .mapInArrow(_count_holders, "shard int, term long, here long")
@@ -150,31 +154,36 @@ class ShardIndex:
         repeats = np.diff(codes, prepend=-1, append=-1) == 0
         shared = repeats[1:] | repeats[:-1]
         codes, documents, counts, opens_term = codes[shared], documents[shared], counts[shared], ~repeats[:-1][shared]
-        self._terms = np.cumsum(opens_term, dtype=np.int32) - 1
+        terms = np.cumsum(opens_term, dtype=np.int32) - 1
 
         idf = _idf(encoded.dictionary.take(codes[opens_term]), statistics, frequencies)
         relative_lengths = words.lengths * (statistics.documents / max(statistics.words, 1))
         damping = (_K1 * (1 - _B + _B * relative_lengths)).astype(np.float32)[documents]
         counts = counts.astype(np.float32)
-        self._weights = idf[self._terms] * counts * (_K1 + 1) / (counts + damping)
-        self._documents = documents
+        postings = np.empty(len(documents), _POSTING)
+        postings["weight"] = idf[terms] * counts * (_K1 + 1) / (counts + damping)
+        postings["document"] = documents
+        del codes, counts, damping
+        # Slices of a memory view are much cheaper to make and to join than those of an array.
+        self._postings = memoryview(postings.view(np.int64))
         self._term_bounds = np.append(np.flatnonzero(opens_term), len(documents))
-        self._by_document = count_pairs(documents, np.arange(len(documents)))[1]
+        self._terms_by_document = count_pairs(documents, terms)[1]
         self._document_bounds = bounds_of(np.bincount(documents, minlength=self.size))
 
         is_dense = np.diff(self._term_bounds) > _DENSE_SHARE * self.size
         self._row_of_term = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-        self._rows = np.zeros((is_dense.sum(), self.size), np.float32)
-        dense = is_dense[self._terms]
-        self._rows[self._row_of_term[self._terms[dense]], documents[dense]] = self._weights[dense]
+        rows, dense = np.zeros((is_dense.sum(), self.size), np.float32), is_dense[terms]
+        rows[self._row_of_term[terms[dense]], documents[dense]] = postings["weight"][dense]
+        self._rows = list(rows)
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's BM25 score for a query of all the seed document's terms."""
-        terms = self._terms[self._by_document[self._document_bounds[seed] : self._document_bounds[seed + 1]]]
-        rows = self._row_of_term[terms]
+        terms = self._terms_by_document[self._document_bounds[seed] : self._document_bounds[seed + 1]]
+        rows, scores = self._row_of_term[terms], np.zeros(self.size, np.float32)
+        for row in rows[rows >= 0].tolist():
+            scores += self._rows[row]
         terms = terms[rows < 0]
-        starts = self._term_bounds[terms]
-        postings = ranges(starts, self._term_bounds[terms + 1] - starts)
-        scores = self._rows.take(rows[rows >= 0], axis=0).sum(axis=0)
-        np.add.at(scores, self._documents.take(postings), self._weights.take(postings))
+        spans = zip(self._term_bounds[terms].tolist(), self._term_bounds[terms + 1].tolist())
+        postings = np.frombuffer(b"".join([self._postings[start:stop] for start, stop in spans]), _POSTING)
+        np.add.at(scores, postings["document"], postings["weight"])
         return scores

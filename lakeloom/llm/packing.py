@@ -144,8 +144,9 @@ def pack_by_retrieval(
             yield pieces
 
     shard_count = max(ceil(statistics.text_bytes / shard_bytes), ceil(statistics.documents / shard_documents), 1)
-    dealt = documents.withColumn("shard", shard_number(documents, statistics.anchor_shares, shard_count))
-    rows = union_all([dealt, shard_frequencies(dealt, statistics, shard_count)])
+    number = shard_number(documents, statistics.anchor_shares, shard_count)
+    dealt = documents.withColumn("shard", number)
+    rows = union_all([dealt, shard_frequencies(documents, statistics, shard_count, number)])
     shards = rows.repartitionById(shard_count, "shard").drop("shard")
     # The sort puts the frequencies first, and makes a repeated task give the same pieces.
     return shards.sortWithinPartitions(F.isnull("frequencies"), "doc_id", "text").mapInArrow(pack, _PIECES)

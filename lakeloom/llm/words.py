@@ -57,10 +57,15 @@ def as_terms(words: pa.Array) -> pa.Array:
 
 def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of 31-bit numbers, in order, and how often each occurs."""
-    keys = first.astype(np.int64) << 32
-    keys |= second
-    keys, counts = np.unique(keys, return_counts=True)
-    return (keys >> 32).astype(np.int32), keys.astype(np.int32), counts.astype(np.int32)
+    # Each pair is sorted in place as one 64-bit number; ``np.unique`` would hold several copies of them.
+    halves = np.empty(2 * len(first), "<i4")
+    halves[1::2], halves[::2] = first, second
+    keys = halves.view("<i8")
+    keys.sort()
+    is_bound = np.ones(len(keys) + 1, bool)
+    np.not_equal(keys[1:], keys[:-1], out=is_bound[1:-1])
+    bounds = np.flatnonzero(is_bound)
+    return halves[1::2][bounds[:-1]], halves[::2][bounds[:-1]], np.subtract(bounds[1:], bounds[:-1], dtype=np.int32)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
@@ -20,7 +21,7 @@ from lakeloom.llm.packing import pack_by_retrieval
 from lakeloom.llm.tokens import Encoder
 from lakeloom.llm.words import Words
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
-from tests.support import records, table
+from tests.support import plan_of, records, table
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -147,3 +148,11 @@ def test_a_text_has_the_same_anchor_in_any_batch():
 
 def test_no_documents_give_no_pieces(spark):
     assert pack_by_retrieval(table(spark, DOCUMENTS), path_of(WORD_BPE), end_id=2).isEmpty()
+
+
+def test_no_task_needs_a_second_python_worker(spark):
+    documents = table(spark, DOCUMENTS, *[(number, topical(number % 2, number)) for number in range(8)])
+    plan = plan_of(pack_by_retrieval(documents, path_of(WORD_BPE), end_id=2, shard_documents=4))
+    steps = re.findall(r"^\(\d+\) \w*?(ArrowEvalPython|MapInArrow|Exchange|Scan)", plan, re.MULTILINE)
+    stages = re.split("Exchange|Scan", " ".join(steps))
+    assert max(len(stage.split()) for stage in stages) == 1
