@@ -1,5 +1,7 @@
 """Cut the Arrow batches of a task into portions that bound its memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -12,8 +14,11 @@ PORTION_BYTES = 2 << 20
 
 
 def release_memory() -> None:
-    """Return freed Arrow memory to the system. A worker that waits for its next task would otherwise keep it."""
+    """Return freed memory to the system. A worker that waits for its next task would otherwise keep it."""
     pa.default_memory_pool().release_unused()
+    # NumPy and the tokenizer use the C library, and glibc keeps whatever is freed below a block still in use.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

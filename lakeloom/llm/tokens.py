@@ -38,6 +38,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The library's cache of words outlives its model, so a worker would grow with every task.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._model = Tokenizer(self._tokenizer.model)
         self._model.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
@@ -57,7 +60,8 @@ class Encoder:
 
     def _of_letter_runs(self, runs: pa.Array) -> pa.ListArray:
         lengths = byte_lengths(runs)
-        lines = (" ".join(runs[rows].to_pylist()) for rows in portions(lengths, _CALL_BYTES))
+        cuts = [0, *(rows.stop for rows in portions(lengths, _CALL_BYTES))]
+        lines = pc.binary_join(pa.ListArray.from_arrays(cuts, runs), pa.scalar(" ", runs.type)).to_pylist()
         ids = np.fromiter(chain.from_iterable(_ids(self._model, line) for line in lines), np.uint32)
         ends = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1)
         return pa.ListArray.from_arrays(ends.take(bounds_of(lengths > 0), mode="clip"), ids)
