@@ -1,5 +1,6 @@
 """Typing, ordering, summarising and matching operators, each against a brute-force version."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -17,7 +18,7 @@ from lakeloom.operators.conform import conform, newer_than
 from lakeloom.operators.similarity import similar_text_join
 from lakeloom.operators.timeline import Timeline
 from lakeloom.schemas import DOUBLE, INSTANT, TEXT, layout
-from tests.support import assert_rows, at, table
+from tests.support import assert_rows, at, plan_of, table
 
 
 def test_conform_narrows_renames_and_nulls_what_does_not_fit(spark):
@@ -132,3 +133,11 @@ def test_the_similarity_join_misses_no_pair(spark, max_edits):
     probe_rows, target_rows = table(spark, "key int, a string", *probes), table(spark, "key int, b string", *targets)
     found = similar_text_join(probe_rows, target_rows, ["key"], "a", "b", max_edits)
     assert_rows(found, [pair for pair in pairs if pair[-1] <= max_edits])
+
+
+def test_comparing_groups_keeps_one_hash_table_per_task(spark):
+    left, right = (spark.range(first, first + 3, numPartitions=2).withColumn("value", F.lit("x")) for first in (0, 1))
+    groups = compare_groups(left, right, "id")
+    steps = re.findall(r"^\(\d+\) (\w*Aggregate|Exchange)", plan_of(groups), re.MULTILINE)
+    assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert_rows(groups, [(0, 1, 0, False), (1, 1, 1, True), (2, 1, 1, True), (3, 0, 1, False)])
