@@ -160,3 +160,23 @@ def test_a_passenger_counts_once_among_equally_close_names(spark, either_size):
             ("Ana Rxxxx", None, None, 0),
         ],
     )
+
+
+def counting_reads(checkins):
+    """The same rows, and a counter that rises whenever one of them is read."""
+    reads = checkins.sparkSession.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return checkins.mapInArrow(read, checkins.schema), reads
+
+
+def test_a_refresh_searches_bronze_once_for_the_touched_rows(spark, lake):
+    new = table(spark, CHECKINS, ("7", "ANA", "FL1")), table(spark, TICKETS), table(spark, WEATHER)
+    checkins, reads = counting_reads(new[0])
+    refresh_silver(lake.silver, (checkins, table(spark, TICKETS, version(1, MON)), new[2]), new)
+    assert_rows(lake.silver.read().select("name", "ticket_price"), [("ANA", 100.0)])
+    assert reads.value == 1
