@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from lakeloom.bronze.table import BronzeTable
-from lakeloom.functions.text import repaired_id
+from lakeloom.functions.text import canonical_id
 from lakeloom.operators.key_filter import with_keys_of, without_keys_of
 from lakeloom.schemas import LONG, layout
 from lakeloom.storage.control_log import ERASURE
@@ -33,8 +33,7 @@ ERASURES = layout(
 
 
 def _with_owner(rows: DataFrame) -> DataFrame:
-    written = F.col("passenger_id").cast("string")
-    return rows.withColumn(OWNER, F.coalesce(repaired_id(written), written))
+    return rows.withColumn(OWNER, canonical_id(F.col("passenger_id").cast("string")))
 
 
 def _owners(requests: DataFrame) -> DataFrame:

@@ -35,6 +35,12 @@ def repaired_id(passenger_id: Column) -> Column:
     return F.when(digits != "", F.regexp_replace(digits, r"\A0+(?=[0-9])", ""))
 
 
+def canonical_id(passenger_id: Column) -> Column:
+    """The ``repaired_id`` or, if there is none, the id as written. Only padded ids meet the costly patterns."""
+    is_padded = passenger_id.startswith("0") | passenger_id.startswith(" ") | passenger_id.endswith(" ")
+    return F.coalesce(F.when(is_padded | passenger_id.endswith(".0"), repaired_id(passenger_id)), passenger_id)
+
+
 def plain_word(text: Column) -> Column:
     """Text without outer spaces and with A to Z in lower case."""
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)

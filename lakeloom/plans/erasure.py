@@ -84,14 +84,15 @@ def _erase_from_table(table: VersionedTable, requests: DataFrame) -> None:
 def _erase_from_gold(warehouse: Warehouse, requests: DataFrame) -> None:
     """Rewrite only the days that hold such rows. The calendar bounds the days that are collected."""
 
-    def days_of(rows: DataFrame) -> set:
-        return {day for (day,) in rows.select(DAY).distinct().collect()}
+    def per_day(rows: DataFrame) -> dict:
+        return dict(rows.groupBy(DAY).count().collect())
 
     gold = warehouse.read(PASSENGER_SUMMARY)
-    if days := days_of(of_passengers(gold, requests)):
-        others = materialize(without_passengers(gold.where(on_days(days)), requests), "days")
-        warehouse.add_days(PASSENGER_SUMMARY, others)
-        warehouse.drop_days(PASSENGER_SUMMARY, days - days_of(others))
+    if erased := per_day(of_passengers(gold, requests)):
+        affected = gold.where(on_days(erased))
+        emptied = [day for day, count in per_day(affected).items() if count == erased[day]]
+        warehouse.add_days(PASSENGER_SUMMARY, without_passengers(affected, requests))
+        warehouse.drop_days(PASSENGER_SUMMARY, emptied)
 
 
 def _renew_side_tables(lake: Lake) -> None:

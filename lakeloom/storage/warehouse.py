@@ -116,7 +116,7 @@ class Warehouse:
         self.spark.catalog.refreshTable(self._name(table))
 
     def add_days(self, table: TableSpec, rows: DataFrame) -> None:
-        """A day that the table has already is replaced."""
+        """A day that the table has already is replaced, but only once all are written; so ``rows`` may read it."""
         writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location(table), mode="overwrite")
         self.spark.catalog.recoverPartitions(self._name(table))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lakeloom.bronze.erasure import of_passengers
 from lakeloom.gold.tables import PASSENGER_SUMMARY
 from lakeloom.plans import jobs, upkeep
 from lakeloom.plans.erasure import erase_passengers
@@ -14,6 +15,7 @@ from lakeloom.plans.trials import trial_lake
 from lakeloom.schemas import CHECKIN_HEADER, CSV, SQL, TICKETS
 from lakeloom.silver.passengers import build_silver
 from lakeloom.sources.base import FrameSource
+from lakeloom.storage.scratch import scratch_path
 from lakeloom.storage.warehouse import Warehouse
 from tests.support import assert_rows, at, files_in, table
 
@@ -97,3 +99,19 @@ def test_a_stopped_erasure_finishes_with_its_receipt_and_a_repeat_removes_nothin
     before = list(map(files_in, folders))
     assert_rows(erase(lake), [(passenger_id, 0, 0, 0, 0, 0) for passenger_id, *_ in RECEIPT])
     assert list(map(files_in, folders)) == before
+
+
+def test_gold_is_rewritten_without_a_working_copy(lake):
+    scratch = scratch_path(lake.spark, "unused").rpartition("/")[0]
+    before = files_in(scratch)
+    assert_rows(erase(lake), RECEIPT)
+    beside_gold = files_in(scratch) - before - files_in(lake.folders["gold"])
+    assert beside_gold
+    assert not [file for file in beside_gold if "fecha" in pq.read_schema(file).names]
+    assert_rows(names_in_gold(lake), OTHERS)
+
+
+def test_every_padding_of_an_id_belongs_to_its_request(spark):
+    own, others = ["7", " 7", "7 ", "07", "7.0", " 007.0 ", "0", "00"], ["7.00", "7.", "+7", "7\t", "0x7", "", None]
+    rows = table(spark, "passenger_id string", *zip(own + others))
+    assert_rows(of_passengers(rows, table(spark, "passenger_id long", (7,), (0,))).select("passenger_id"), zip(own))
