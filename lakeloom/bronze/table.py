@@ -111,7 +111,7 @@ class BronzeTable:
         observation = Observation()
         newest = F.unix_micros(F.max(instant_of(rows, self.cursor)))
         observed = rows.observe(observation, F.count("*").alias("rows"), newest.alias("newest"))
-        observed.write.mode("append").parquet(folder.path)
+        observed.write.mode("append").parquet(folder.path, compression=files.parquet_codec(self.spark))
         written = observation.get
         if not written["rows"]:
             folder.remove()

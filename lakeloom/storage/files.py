@@ -17,6 +17,11 @@ def literally(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """How a layer's files are compressed: as the session has chosen, or else by zstd, which packs them tightly."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)

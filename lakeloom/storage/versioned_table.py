@@ -175,7 +175,8 @@ class VersionedTable:
         if retired is not None:
             parts[f"{version.path}/retired"] = retired
         unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        run_together(self.spark, [partial(part.write.options(**unmarked).parquet, at) for at, part in parts.items()])
+        options = {"compression": files.parquet_codec(self.spark), **unmarked}
+        run_together(self.spark, [partial(part.write.options(**options).parquet, at) for at, part in parts.items()])
         return version
 
     def _combine(self, versions: list[Version], near: DataFrame | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,6 +66,12 @@ def files_in(folder: str | Path) -> set[Path]:
     return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
 
 
+def codecs_in(folder: str | Path) -> set[str]:
+    """How the Parquet files under a local folder are compressed."""
+    footers = map(pq.read_metadata, files_in(folder))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_row_groups}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:

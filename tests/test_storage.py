@@ -7,13 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lakeloom.bronze.loading import load_all
 from lakeloom.functions.times import EPOCH
-from lakeloom.schemas import INT, MARKS, TEXT, layout
+from lakeloom.plans.trials import trial_lake
+from lakeloom.schemas import CHECKINS, CSV, INT, MARKS, TEXT, layout
 from lakeloom.storage.control_log import ControlLog, LogEntry
 from lakeloom.storage.control_table import latest_mark
 from lakeloom.storage.scratch import materialize_with, scratch_path
 from lakeloom.storage.versioned_table import VersionedTable
-from tests.support import assert_rows, at, table
+from tests.support import assert_rows, at, codecs_in, settings, table
 
 SCHEMA = layout(key=INT, value=TEXT)
 
@@ -124,3 +126,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "numbers")
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_layers_are_stored_with_zstd_unless_the_session_chose_a_codec(spark, stored, chosen, codec):
+    bronze = trial_lake(spark).bronze(CSV)
+    with settings(spark, chosen):
+        stored.overwrite(table(spark, SCHEMA, (1, "a")))
+        load_all(table(spark, CHECKINS, ("7",)), bronze)
+    assert codecs_in(stored.folder) == codecs_in(bronze.folder) == {codec}
