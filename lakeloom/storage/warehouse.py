@@ -201,7 +201,7 @@ class Warehouse:
         """Rebalancing joins small days into one task and splits big ones."""
         rows = rows.to(table.schema)
         arranged = rows.hint("rebalance", table.day_column) if table.day_column else rows
-        return arranged.write.partitionBy(table.partitioning)
+        return arranged.write.option("compression", files.parquet_codec(self.spark)).partitionBy(table.partitioning)
 
     def _name(self, table: TableSpec) -> str:
         return f"{self.dataset}.{table.name}"
