@@ -101,14 +101,16 @@ def pair(
     return joined.where(~is_spare).drop(_LEFT_COPIED, _RIGHT_COPIED)
 
 
-def reconcile(primary: DataFrame, fallback: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
+def reconcile(
+    primary: DataFrame, fallback: DataFrame, keys: Sequence[str], how: str = "full", like: DataFrame | None = None
+) -> DataFrame:
     """Merge two sources that describe the same things, by default keeping unpaired rows of both.
 
     A column that both have takes the primary's value or, where that is null, the fallback's. A key
-    with m and n rows gives m times n rows; null keys never pair.
+    with m and n rows gives m times n rows; null keys never pair. ``how`` and ``like`` are as for ``pair``.
     """
     stand_ins = {name: f"_fallback_{name}" for name in primary.columns if name in fallback.columns and name not in keys}
-    joined = pair(primary, fallback.withColumnsRenamed(stand_ins), keys, how)
+    joined = pair(primary, fallback.withColumnsRenamed(stand_ins), keys, how, like)
     merged = joined.withColumns({name: F.coalesce(name, stand_in) for name, stand_in in stand_ins.items()})
     return merged.drop(*stand_ins.values())
 

@@ -56,13 +56,15 @@ def conform_weather(weather: DataFrame) -> DataFrame:
     return conform(weather, WEATHER_COLUMNS)
 
 
-def merge_by_passenger(checkins: DataFrame, tickets: DataFrame, how: str = "full") -> DataFrame:
+def merge_by_passenger(
+    checkins: DataFrame, tickets: DataFrame, how: str = "full", like: DataFrame | None = None
+) -> DataFrame:
     """Pair each conformed check-in with each ticket row of its passenger; the check-in's values win.
 
     The flight plays no part in the pairing, so a price can land on another flight of the same
     passenger, and a sum of these prices is not revenue.
     """
-    return reconcile(checkins, tickets, ["passenger_id"], how).select(*MERGED.names)
+    return reconcile(checkins, tickets, ["passenger_id"], how, like).select(*MERGED.names)
 
 
 def _conformed(checkins: DataFrame, tickets: DataFrame, weather: DataFrame) -> Sources:
@@ -102,13 +104,15 @@ class UnbuiltSilver:
         """
         timed = with_instant(self.checkins, "created_at").where(is_wanted | F.isnull("created_at"))
         checkins, tickets, weather = _conformed(timed, self.tickets, self.weather)
-        partners = narrow(tickets, checkins, ["passenger_id"])
-        paired = merge_by_passenger(checkins, partners, "left").where(is_wanted)
+        # Bitmaps and the searches for hot keys need only these keys, and would each parse every time again.
+        booked = materialize(checkins.select(*BOOKING), "booked")
+        partners = narrow(tickets, booked, ["passenger_id"])
+        paired = merge_by_passenger(checkins, partners, "left", like=booked).where(is_wanted)
 
         sold = tickets.where(is_wanted)
         checked_in = narrow(conform_checkins(self.checkins).select("passenger_id"), sold, ["passenger_id"]).distinct()
         merged = union_all([paired, lookup(sold, checked_in, ["passenger_id"], "left_anti")])
-        return enrich(merged, weather, ["flight_id"], like=_bookings(checkins, sold)).select(*SILVER.names)
+        return enrich(merged, weather, ["flight_id"], like=_bookings(booked, sold)).select(*SILVER.names)
 
 
 def refresh_silver(silver: VersionedTable, bronze: Sources, increment: Sources) -> None:

@@ -180,3 +180,11 @@ def test_a_refresh_searches_bronze_once_for_the_touched_rows(spark, lake):
     refresh_silver(lake.silver, (checkins, table(spark, TICKETS, version(1, MON)), new[2]), new)
     assert_rows(lake.silver.read().select("name", "ticket_price"), [("ANA", 100.0)])
     assert reads.value == 1
+
+
+def test_a_stretch_of_silver_reads_checkins_only_for_its_keys_its_rows_and_all_ids(spark, as_if_large):
+    checkins, reads = counting_reads(table(spark, CHECKINS, ("7", "ANA", "FL1", None, None, "2024-01-02")))
+    tickets, weather = table(spark, TICKETS, version(1, TUE)), table(spark, WEATHER, ("FL1", "fog"))
+    tuesday = UnbuiltSilver(checkins, tickets, weather).where(F.col("created_at") == TUE)
+    assert_rows(tuesday.select("name", "ticket_price", "weather_conditions"), [("ANA", 100.0, "fog")])
+    assert reads.value == 3
