@@ -8,6 +8,7 @@ anchor's documents stay together, and a frequent one spans as many shards as it
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,20 +30,31 @@ def anchor_slots(texts: pa.Array) -> np.ndarray:
     Each byte of a stem doubles its chance. Length stands in for rarity, so that anchors need no
     statistics and can be counted in the pass that gathers them.
     """
-    data, bounds = utf8_bytes(texts.fill_null(""))
     # A space goes before every text, and enough of them after the last one to read a whole stem there.
-    spaced = np.insert(data, np.append(bounds, [len(data)] * _STEM_BYTES), ord(" "))
-    starts, ends = (np.flatnonzero(np.diff(spaced > ord(" "))) + 1).reshape(-1, 2).T
+    data, bounds = utf8_bytes(pc.binary_replace_slice(texts.fill_null(""), 0, 0, " "))
+    spaced = np.append(data, np.full(_STEM_BYTES + 1, ord(" "), np.uint8))
+    starts, ends = np.flatnonzero(np.diff(spaced > ord(" "), prepend=False)).reshape(-1, 2).T
     lengths = np.minimum(ends - starts, _STEM_BYTES)
     stems = np.ndarray(len(spaced) - _STEM_BYTES, "<u8", spaced, strides=1)[starts] & _STEM_MASKS[lengths]
 
-    first_words = np.searchsorted(starts, bounds + np.arange(len(bounds)))
+    first_words = np.searchsorted(starts, bounds)
     has_words = np.diff(first_words) > 0
     least = np.zeros(len(texts), np.uint64)
     least[has_words] = np.minimum.reduceat(mix(stems) >> lengths.view(np.uint64), first_words[:-1][has_words])
     return (least % ANCHOR_SLOTS).view(np.int64)
 
 
+def draw_of(documents: DataFrame) -> Column:
+    """The hash that places a row within its anchor's stretch: its column ``draw``, if it has been given one."""
+    return F.col("draw") if "draw" in documents.columns else scatter(documents)
+
+
+def _deal(slots: pa.Array, draws: pa.Array, edges: np.ndarray, shard_count: int) -> pa.Array:
+    slots = slots.to_numpy()
+    places = edges[slots] + (draws.to_numpy() / 2**64 + 0.5) * (edges[slots + 1] - edges[slots])
+    return pa.array(np.minimum(places, shard_count - 1).astype(np.int32))
+
+
 def shard_number(documents: DataFrame, shares: np.ndarray, shard_count: int) -> Column:
     """The shard of each row with a ``text``, given each anchor slot's share of the corpus.
 
@@ -52,8 +64,17 @@ def shard_number(documents: DataFrame, shares: np.ndarray, shard_count: int) ->
 
     @F.arrow_udf("int")
     def shard(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        slots = by_portion(anchor_slots, texts).to_numpy()
-        places = edges[slots] + (draws.to_numpy() / 2**64 + 0.5) * (edges[slots + 1] - edges[slots])
-        return pa.array(np.minimum(places, shard_count - 1).astype(np.int32))
+        return _deal(by_portion(anchor_slots, texts), draws, edges, shard_count)
+
+    return shard("text", draw_of(documents))
+
+
+def shard_of_anchor(shares: np.ndarray, shard_count: int) -> Column:
+    """The ``shard_number`` of a row that has, in place of its text, its ``anchor`` slot and its ``draw``."""
+    edges = shard_count * np.append(0, np.cumsum(shares))
+
+    @F.arrow_udf("int")
+    def shard(slots: pa.Array, draws: pa.Array) -> pa.Array:
+        return _deal(slots, draws, edges, shard_count)
 
-    return shard("text", scatter(documents))
+    return shard("anchor", "draw")

@@ -3,16 +3,21 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeloom.llm.anchors import ANCHOR_SLOTS, anchor_slots
-from lakeloom.llm.batches import byte_lengths, text_portions
-from lakeloom.llm.words import Words, as_terms, bounds_of, count_pairs, hash_strings
+from lakeloom.llm.anchors import ANCHOR_SLOTS, anchor_slots, draw_of
+from lakeloom.llm.batches import byte_lengths, release_memory, text_portions
+from lakeloom.llm.runs import as_binary, numbers_of
+from lakeloom.llm.terms import TermTable, first_in_slot, hash_terms, occurrences
+from lakeloom.llm.words import Words, as_terms, bounds_of, count_pairs
+from lakeloom.storage.scratch import materialize
 
 # So many common terms have counters of their own, which every shard gets. The others are counted in a table.
 _COMMON_TERMS = 1 << 16
@@ -21,6 +26,7 @@ _OPENINGS, _OPENING_CHARS = 8000, 1000
 
 # The counters of a corpus: its words; documents per common term; documents and bytes per slot of anchors.
 _COUNTER_BOUNDS = bounds_of(np.array([1, _COMMON_TERMS, ANCHOR_SLOTS, ANCHOR_SLOTS]))
+_COUNTERS = pa.list_(pa.struct({"counter": pa.int64(), "value": pa.int64()}))
 
 # A term in more than this share of a shard's documents is added up faster from a full row of weights.
 _DENSE_SHARE = 1 / 16
@@ -48,58 +54,75 @@ class CorpusStatistics:
     anchor_shares: np.ndarray
 
 
-def _hashes(terms: pa.Array) -> np.ndarray:
-    return hash_strings(terms).view(np.int64)
-
-
 def _common_terms(documents: DataFrame) -> np.ndarray:
     openings = documents.select(F.substring("text", 1, _OPENING_CHARS)).limit(_OPENINGS).collect()
     terms = Words.of(pa.array([text for (text,) in openings], pa.string())).terms()
-    return np.unique(_hashes(terms.vocabulary.take(np.argsort(-np.bincount(terms.codes))[:_COMMON_TERMS])))
+    hashes = hash_terms(terms.vocabulary.take(np.argsort(-np.bincount(terms.codes))))
+    return hashes[first_in_slot(hashes)[:_COMMON_TERMS]]
 
 
-def _postings(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of one of its words, but for words whose number is null."""
-    found = numbers.fill_null(-1).to_numpy()[words.codes]
-    return count_pairs(words.owners()[found >= 0], found[found >= 0])[:2]
+def _term_sets(owners: np.ndarray, hashes: np.ndarray, text_count: int) -> pa.Array:
+    """For each text, the distinct ones of the 64-bit hashes that it owns."""
+    encoded = pa.array(hashes).dictionary_encode()
+    rows, codes, _ = count_pairs(owners, encoded.indices.to_numpy())
+    return as_binary(encoded.dictionary.to_numpy()[codes], bounds_of(np.bincount(rows, minlength=text_count)))
 
 
 def _count(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    counters = np.zeros(_COUNTER_BOUNDS[-1], np.int64)
+    """A task's rows of a ``Tally``. Each batch is held back until the next comes, for the last gets the counters."""
+    counters, table, held = np.zeros(_COUNTER_BOUNDS[-1], np.int64), TermTable(common), None
     word_count, holders, anchored, anchored_bytes = np.split(counters, _COUNTER_BOUNDS[1:-1])
     for batch in text_portions(batches):
-        words = Words.of(batch["text"])
-        word_count += len(words.codes)
-        _, places = _postings(words, pc.index_in(_hashes(as_terms(words.vocabulary)), value_set=pa.array(common)))
-        holders += np.bincount(places, minlength=len(holders))
+        if held:
+            yield held.append_column("counters", pa.nulls(len(held), _COUNTERS))
+        owners, hashes = occurrences(batch["text"])
+        word_count += len(hashes)
+        is_common, places = table.find(hashes)
+        holders += np.bincount(count_pairs(owners[is_common], places[is_common])[1], minlength=len(holders))
+        rare = np.flatnonzero(~is_common)
+        sets = _term_sets(owners[rare], hashes[rare], len(batch))
         anchors = anchor_slots(batch["text"])
         np.add.at(anchored, anchors, 1)
         np.add.at(anchored_bytes, anchors, byte_lengths(batch["text"]))
-    yield pa.record_batch({"counter": np.flatnonzero(counters), "value": counters[counters > 0]})
+        held = batch.drop_columns("text").append_column("anchor", pa.array(anchors)).append_column("hashes", sets)
+    if held:
+        used = pa.StructArray.from_arrays([np.flatnonzero(counters), counters[counters > 0]], ["counter", "value"])
+        yield held.append_column("counters", pa.ListArray.from_arrays([0] * len(held) + [len(used)], used))
+
+
+@dataclass(frozen=True)
+class Tally:
+    """What one pass over the texts finds, stored so that no text has to be split again to count its terms.
+
+    Attributes:
+        rows: the documents without ``text``, but with their ``draw`` and ``anchor`` for ``shard_of_anchor``
+            and the ``hashes`` of their rare terms. The last row of each task has that task's ``counters``.
+        common: the hashes of the terms that are not rare.
+    """
+
+    rows: DataFrame
+    common: np.ndarray
+
+    @classmethod
+    def of(cls, documents: DataFrame, common: np.ndarray | None = None) -> Self:
+        """Count over every ``text``. Each task passes on one fixed set of counters."""
+        common = _common_terms(documents) if common is None else common
+        drawn = documents.withColumn("draw", draw_of(documents))
+        added = StructType.fromDDL("anchor long, hashes binary, counters array<struct<counter: long, value: long>>")
+        rows = drawn.mapInArrow(partial(_count, common=common), StructType([*drawn.drop("text").schema, *added]))
+        return cls(materialize(rows, "tally"), common)
 
 
-def corpus_statistics(documents: DataFrame) -> CorpusStatistics:
-    """Count over every ``text``. Each task passes on one fixed set of counters."""
-    common = _common_terms(documents)
-    counted = documents.select("text").mapInArrow(partial(_count, common=common), "counter long, value long")
-    summed = counted.groupBy("counter").agg(F.sum("value").alias("value")).toArrow()
+def corpus_statistics(documents: DataFrame | Tally) -> CorpusStatistics:
+    """The totals of documents with a ``text``, or of their tally."""
+    tally = documents if isinstance(documents, Tally) else Tally.of(documents)
+    summed = tally.rows.select(F.inline("counters")).groupBy("counter").agg(F.sum("value").alias("value")).toArrow()
     counters = np.zeros(_COUNTER_BOUNDS[-1], np.int64)
     counters[summed["counter"].to_numpy()] = summed["value"].to_numpy()
     word_count, holders, anchored, anchored_bytes = np.split(counters, _COUNTER_BOUNDS[1:-1])
     shares = np.mean([counts / max(counts.sum(), 1) for counts in (anchored, anchored + anchored_bytes)], axis=0)
     totals = int(anchored.sum()), word_count.item(), int(anchored_bytes.sum())
-    return CorpusStatistics(*totals, common, holders[: len(common)], shares)
-
-
-def _term_sets(texts: pa.Array, common: np.ndarray) -> pa.Array:
-    """For each text, the 64-bit hashes of its distinct terms, but for the common ones."""
-    words = Words.of(texts)
-    hashes = _hashes(as_terms(words.vocabulary))
-    rare = pc.if_else(pc.is_in(hashes, value_set=pa.array(common)), None, hashes).dictionary_encode()
-    rows, codes = _postings(words, rare.indices)
-    offsets = (8 * bounds_of(np.bincount(rows, minlength=len(texts)))).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rare.dictionary.to_numpy()[codes])]
-    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+    return CorpusStatistics(*totals, tally.common, holders[: len(tally.common)], shares)
 
 
 def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,20 +134,14 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def shard_frequencies(
-    documents: DataFrame, statistics: CorpusStatistics, shard_count: int, shard: Column | str = "shard"
+    documents: DataFrame | Tally, statistics: CorpusStatistics, shard_count: int, shard: Column | str = "shard"
 ) -> DataFrame:
-    """``(shard, frequencies)`` from each row's ``text`` and ``shard``, for the shards whose documents share rare terms.
+    """``(shard, frequencies)`` from each row's terms and ``shard``, for the shards whose documents share rare terms.
 
     ``frequencies`` lists those terms as ``(term, holders)``: a hash, and its documents in the whole corpus.
     """
-
-    @F.arrow_udf("binary")
-    def term_sets(texts: pa.Array) -> pa.Array:
-        batches = text_portions([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([_term_sets(batch["text"], statistics.common) for batch in batches])
-
-    # Only within one projection do the two functions share a Python worker. A second would stay on the executor.
-    sets = documents.select(shard, term_sets("text")).toDF("shard", "hashes")
+    tally = documents if isinstance(documents, Tally) else Tally.of(documents, statistics.common)
+    sets = tally.rows.select(shard, "hashes").toDF("shard", "hashes")
     return (
         sets.repartitionById(shard_count, "shard")
         .mapInArrow(_count_holders, "shard int, term long, here long")
@@ -139,7 +156,7 @@ def _idf(terms: pa.Array, statistics: CorpusStatistics, frequencies: pa.StructAr
     """The inverse document frequency of each term; always positive. One that is not listed counts as unique."""
     known = pa.array(np.append(statistics.common, frequencies.field("term")))
     holders = pa.array(np.append(statistics.common_holders, frequencies.field("holders")))
-    holders = holders.take(pc.index_in(_hashes(terms), value_set=known)).fill_null(1).to_numpy()
+    holders = holders.take(pc.index_in(hash_terms(terms), value_set=known)).fill_null(1).to_numpy()
     return np.log1p((statistics.documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
 
 
@@ -149,6 +166,7 @@ class ShardIndex:
     def __init__(self, words: Words, statistics: CorpusStatistics, frequencies: pa.StructArray):
         self.size = len(words.lengths)
         encoded = as_terms(words.vocabulary).dictionary_encode()
+        release_memory()
         codes, documents, counts = count_pairs(encoded.indices.to_numpy()[words.codes], words.owners())
         # A term that only one document of the shard has can find no neighbour.
         repeats = np.diff(codes, prepend=-1, append=-1) == 0
@@ -163,14 +181,14 @@ class ShardIndex:
         postings = np.empty(len(documents), _POSTING)
         postings["weight"] = idf[terms] * counts * (_K1 + 1) / (counts + damping)
         postings["document"] = documents
-        del codes, counts, damping
-        # Slices of a memory view are much cheaper to make and to join than those of an array.
-        self._postings = memoryview(postings.view(np.int64))
-        self._term_bounds = np.append(np.flatnonzero(opens_term), len(documents))
+        del encoded, codes, counts, damping, repeats, shared
+        release_memory()
+        term_bounds = np.append(np.flatnonzero(opens_term), len(documents))
+        self._postings = as_binary(postings, term_bounds)
         self._terms_by_document = count_pairs(documents, terms)[1]
         self._document_bounds = bounds_of(np.bincount(documents, minlength=self.size))
 
-        is_dense = np.diff(self._term_bounds) > _DENSE_SHARE * self.size
+        is_dense = np.diff(term_bounds) > _DENSE_SHARE * self.size
         self._row_of_term = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
         rows, dense = np.zeros((is_dense.sum(), self.size), np.float32), is_dense[terms]
         rows[self._row_of_term[terms[dense]], documents[dense]] = postings["weight"][dense]
@@ -182,8 +200,7 @@ class ShardIndex:
         rows, scores = self._row_of_term[terms], np.zeros(self.size, np.float32)
         for row in rows[rows >= 0].tolist():
             scores += self._rows[row]
-        terms = terms[rows < 0]
-        spans = zip(self._term_bounds[terms].tolist(), self._term_bounds[terms + 1].tolist())
-        postings = np.frombuffer(b"".join([self._postings[start:stop] for start, stop in spans]), _POSTING)
-        np.add.at(scores, postings["document"], postings["weight"])
+        postings, _ = numbers_of(self._postings.take(terms[rows < 0]), _POSTING)
+        # ``add.at`` is fast only with NumPy's own type objects, and a task's ``_POSTING`` holds unpickled copies.
+        np.add.at(scores, postings["document"], postings["weight"].view(np.float32))
         return scores

@@ -13,14 +13,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import union_all
-from lakeloom.llm.anchors import shard_number
+from lakeloom.llm.anchors import draw_of, shard_number, shard_of_anchor
 from lakeloom.llm.batches import release_memory, text_portions
-from lakeloom.llm.bm25 import ShardIndex, corpus_statistics, shard_frequencies
+from lakeloom.llm.bm25 import ShardIndex, Tally, corpus_statistics, shard_frequencies
+from lakeloom.llm.runs import as_binary
 from lakeloom.llm.tokens import Encoder
 from lakeloom.llm.words import Words, bounds_of
 
@@ -72,10 +73,12 @@ def _fill_windows(
         scores[document] = _USED
 
 
-def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Consecutive runs of ids, each as little-endian 32-bit numbers."""
-    offsets, data = (4 * bounds_of(lengths)).astype(np.int32), ids.astype("<u4", copy=False)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+def _worker_encoder(tokenizer: Broadcast) -> Encoder:
+    """A Python worker keeps a broadcast value from task to task, so an encoder stored in it is built only once."""
+    held = tokenizer.value
+    if "encoder" not in held:
+        held["encoder"] = Encoder(held["definition"])
+    return held["encoder"]
 
 
 def pack_by_retrieval(
@@ -106,8 +109,12 @@ def pack_by_retrieval(
         ``sequence_id`` and the ``offset`` there; and ``ids``, as little-endian unsigned 32-bit numbers.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    statistics = corpus_statistics(documents)
+    # Texts and their terms are dealt separately, and only the same draw brings them to the same shard.
+    documents = documents.withColumn("draw", draw_of(documents))
+    tally = Tally.of(documents)
+    statistics = corpus_statistics(tally)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack_shard(
         shard: pa.RecordBatch, frequencies: pa.StructArray, encoder: Encoder, first_sequence: int
@@ -130,12 +137,12 @@ def pack_by_retrieval(
                 "doc_tokens": sizes[document],
                 "sequence_id": first_sequence + sequence,
                 "offset": offset,
-                "ids": _as_binary(ids, length),
+                "ids": as_binary(ids.astype("<u4", copy=False), bounds_of(length)),
             }
         )
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first_sequence = Encoder(definition), TaskContext.get().partitionId() << 32
+        encoder, first_sequence = _worker_encoder(tokenizer), TaskContext.get().partitionId() << 32
         frequencies, batches = _split_frequencies(iter(batches))
         for shard in _shards(batches, shard_bytes * 3 // 2, shard_documents * 3 // 2):
             pieces = pack_shard(shard, frequencies, encoder, first_sequence)
@@ -144,9 +151,9 @@ def pack_by_retrieval(
             yield pieces
 
     shard_count = max(ceil(statistics.text_bytes / shard_bytes), ceil(statistics.documents / shard_documents), 1)
-    number = shard_number(documents, statistics.anchor_shares, shard_count)
-    dealt = documents.withColumn("shard", number)
-    rows = union_all([dealt, shard_frequencies(documents, statistics, shard_count, number)])
+    dealt = documents.withColumn("shard", shard_number(documents, statistics.anchor_shares, shard_count))
+    number = shard_of_anchor(statistics.anchor_shares, shard_count)
+    rows = union_all([dealt.drop("draw"), shard_frequencies(tally, statistics, shard_count, number)])
     shards = rows.repartitionById(shard_count, "shard").drop("shard")
     # The sort puts the frequencies first, and makes a repeated task give the same pieces.
     return shards.sortWithinPartitions(F.isnull("frequencies"), "doc_id", "text").mapInArrow(pack, _PIECES)

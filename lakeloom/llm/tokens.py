@@ -6,15 +6,20 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from lakeloom.llm.batches import byte_lengths, portions
+from lakeloom.llm.batches import byte_lengths, portions, release_memory
+from lakeloom.llm.runs import as_binary, numbers_of
+from lakeloom.llm.terms import TermTable, first_in_slot, hash_terms
 from lakeloom.llm.words import Words, bounds_of
 
 # The library slows down on long inputs, and pays a fixed price for each.
 _CALL_BYTES = 2048
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
+# An encoder remembers runs of letters until they and their ids take this much.
+_MEMO_BYTES = 12 << 20
+
 # A tokenizer is only used word by word if that gives its own ids for this text.
 _PROBE = (
     " It's  one\tTEST,\r\n\n12 Straße\x0b\x0c(naïve) \N{COMBINING ACUTE ACCENT}end. ΟΔΟΣ "
@@ -31,7 +36,8 @@ class Encoder:
 
     A tokenizer that lowers case, drops white space and marks word ends gives a word the same ids
     wherever it stands. With such a tokenizer each distinct word is encoded only once, and a run of
-    Latin letters goes straight to the model. Any other tokenizer is given whole texts.
+    Latin letters goes straight to the model. The first runs that it meets, and so the frequent ones,
+    are remembered from call to call. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -42,46 +48,67 @@ class Encoder:
         if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
             resize_cache(0)
         self._model = Tokenizer(self._tokenizer.model)
-        self._model.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-        )
+        self._model.normalizer = normalizers.ByteLevel()
+        self._model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(self._model.normalizer.normalize_str(" "))
         end_mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab() if end_mark else {}
         self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(end_mark)])
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._table, self._is_full = TermTable(hash_terms(self._known)), False
         self._goes_by_word = bool(end_mark) and self._agrees_on(_PROBE)
 
     def _agrees_on(self, text: str) -> bool:
         words = Words.of(pa.array([text]))
-        return self._of_words(words.vocabulary).take(words.codes).flatten().to_pylist() == _ids(self._tokenizer, text)
+        ids, _ = numbers_of(self._of_words(words.vocabulary).take(words.codes), np.uint32)
+        return ids.tolist() == _ids(self._tokenizer, text)
 
-    def _of_texts(self, texts: pa.Array) -> pa.ListArray:
-        runs = [np.array(_ids(self._tokenizer, text or ""), np.uint32) for text in texts.to_pylist()]
-        return pa.array(runs, pa.list_(pa.uint32()))
+    def _of_texts(self, texts: pa.Array) -> pa.Array:
+        runs = [np.array(_ids(self._tokenizer, text or ""), np.uint32).tobytes() for text in texts.to_pylist()]
+        return pa.array(runs, pa.binary())
 
-    def _of_letter_runs(self, runs: pa.Array) -> pa.ListArray:
+    def _of_letter_runs(self, runs: pa.Array) -> pa.Array:
         lengths = byte_lengths(runs)
         cuts = [0, *(rows.stop for rows in portions(lengths, _CALL_BYTES))]
         lines = pc.binary_join(pa.ListArray.from_arrays(cuts, runs), pa.scalar(" ", runs.type)).to_pylist()
         ids = np.fromiter(chain.from_iterable(_ids(self._model, line) for line in lines), np.uint32)
         ends = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1)
-        return pa.ListArray.from_arrays(ends.take(bounds_of(lengths > 0), mode="clip"), ids)
-
-    def _of_words(self, words: pa.Array) -> pa.ListArray:
+        return as_binary(ids, ends.take(bounds_of(lengths > 0), mode="clip"))
+
+    def _remember(self, runs: pa.Array, ids: pa.Array) -> None:
+        hashes = hash_terms(runs)
+        placed = first_in_slot(hashes)
+        kept = placed[np.cumsum((byte_lengths(runs) + byte_lengths(ids))[placed]) <= _MEMO_BYTES]
+        self._known, self._known_ids = runs.take(kept), ids.take(kept)
+        self._table, self._is_full = TermTable(hashes[kept]), len(kept) < len(placed)
+
+    def _recall(self, runs: pa.Array) -> pa.Array:
+        """The ids of runs of letters. Only those that are not remembered, letter for letter, go to the model."""
+        is_found, places = self._table.find(hash_terms(runs))
+        is_new = pc.not_equal(self._known.take(pa.array(places, mask=~is_found)), runs).fill_null(True)
+        new = runs.filter(is_new).dictionary_encode()
+        places = pc.replace_with_mask(places.astype(np.int64), is_new, pc.add(new.indices, len(self._known)))
+        ids = pa.concat_arrays([self._known_ids, self._of_letter_runs(new.dictionary)])
+        if len(new) and not self._is_full:
+            release_memory()
+            self._remember(pa.concat_arrays([self._known, new.dictionary.cast(pa.string())]), ids)
+        return ids.take(places)
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
         """Each word is a head of Latin letters and a tail of punctuation, or else all tail."""
         after_letters = pc.utf8_ltrim(words, _LATIN_LETTERS)
         is_plain = pc.equal(pc.ascii_rtrim(after_letters, string.punctuation), "")
-        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), "").dictionary_encode()
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), "")
         tails = pc.if_else(is_plain, after_letters, words).dictionary_encode()
-        known = pa.concat_arrays([self._of_letter_runs(heads.dictionary), self._of_texts(tails.dictionary)])
-        halves = known.take(np.column_stack([heads.indices, pc.add(tails.indices, len(heads.dictionary))]).ravel())
-        return pa.ListArray.from_arrays(halves.offsets.to_numpy()[::2], halves.values)
+        tail_ids = self._of_texts(tails.dictionary).take(tails.indices)
+        return pc.binary_join_element_wise(self._recall(heads), tail_ids, b"")
 
     def encode(self, texts: pa.Array, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and each text's bounds. Null counts as empty."""
         if self._goes_by_word:
-            runs = self._of_words(words.vocabulary).take(words.codes)
-            ends = runs.offsets.to_numpy()[words.bounds[1:]]
+            runs, codes, bounds = self._of_words(words.vocabulary), words.codes, words.bounds
         else:
-            runs = self._of_texts(texts)
-            ends = runs.offsets.to_numpy()[1:]
-        return np.insert(runs.values.to_numpy(), ends, end_id), bounds_of(np.diff(ends, prepend=0) + 1)
+            runs, codes, bounds = self._of_texts(texts), np.arange(len(texts)), np.arange(len(texts) + 1)
+        release_memory()
+        with_end = pa.concat_arrays([runs, pa.array([np.uint32(end_id).tobytes()])])
+        ids, run_bounds = numbers_of(with_end.take(np.insert(codes, bounds[1:], len(runs))), np.uint32)
+        return ids, run_bounds[bounds + np.arange(len(bounds))].astype(np.int64)

@@ -4,6 +4,8 @@ import math
 import os
 import random
 import re
+import time
+import timeit
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
@@ -18,8 +20,9 @@ from tokenizers import Tokenizer
 from lakeloom.llm.anchors import anchor_slots, shard_number
 from lakeloom.llm.bm25 import ShardIndex, corpus_statistics, shard_frequencies
 from lakeloom.llm.packing import pack_by_retrieval
+from lakeloom.llm.terms import hash_terms, occurrences
 from lakeloom.llm.tokens import Encoder
-from lakeloom.llm.words import Words
+from lakeloom.llm.words import Words, as_terms
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import plan_of, records, table
 
@@ -156,3 +159,60 @@ def test_no_task_needs_a_second_python_worker(spark):
     steps = re.findall(r"^\(\d+\) \w*?(ArrowEvalPython|MapInArrow|Exchange|Scan)", plan, re.MULTILINE)
     stages = re.split("Exchange|Scan", " ".join(steps))
     assert max(len(stage.split()) for stage in stages) == 1
+
+
+def test_scoring_is_as_fast_in_a_task_as_where_the_application_starts(spark):
+    texts = [" ".join(f"w{word}" for word in random.Random(number).sample(range(8000), 300)) for number in range(2000)]
+    statistics = corpus_statistics(table(spark, DOCUMENTS, (0, texts[0])))
+
+    def seconds(_=None) -> float:
+        index = ShardIndex(Words.of(pa.array(texts)), statistics, pa.array([{"term": 0, "holders": 1}]))
+        return min(timeit.repeat(lambda: index.scores(0), timer=time.thread_time, repeat=7, number=100))
+
+    assert spark.sparkContext.parallelize([0], 1).map(seconds).first() < 3 * seconds()
+
+
+def test_texts_are_read_once_to_count_and_once_to_pack(spark, monkeypatch):
+    monkeypatch.setattr("lakeloom.llm.bm25._OPENINGS", 0)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text_of(number):
+        reads.add(1)
+        return f"text {number % 3}"
+
+    documents = spark.range(10).select(F.col("id").alias("doc_id"), text_of("id").alias("text"))
+    assert len(records(pack_by_retrieval(documents, path_of(WORD_BPE), end_id=2))) == 10
+    assert reads.value == 2 * 10
+
+
+@settings(max_examples=150, deadline=None, database=None)
+@given(texts=strategies.lists(strategies.text() | strategies.text("aAÉİẞ.«… \n\x00\x1c", max_size=60), max_size=4))
+def test_occurrences_are_the_terms_of_the_words(texts):
+    column = pa.array(["cut off", *texts, None, "", "a" * 16 + " " + "a" * 17 + " " + "a" * 24])[1:]
+    words = Words.of(column)
+    terms = as_terms(words.vocabulary).take(words.codes)
+    owners, hashes = occurrences(column)
+    assert owners.tolist() == words.owners().tolist() and hashes.tolist() == hash_terms(terms).tolist()
+    assert len(set(hashes.tolist())) == len(terms.unique())
+
+
+def test_words_of_an_earlier_shard_do_not_go_to_the_model_again(monkeypatch):
+    encoder, asked = Encoder(Path(path_of(WORD_BPE)).read_text(encoding="utf-8")), []
+    of_letter_runs = encoder._of_letter_runs
+    monkeypatch.setattr(encoder, "_of_letter_runs", lambda runs: asked.extend(runs.to_pylist()) or of_letter_runs(runs))
+    for text in "Harbour lights, harbour walls.", "Walls of the harbour!":
+        column = pa.array([text])
+        assert encoder.encode(column, Words.of(column), 2)[0].tolist() == ids_of(text)
+    assert asked == ["harbour", "lights", "walls", "of", "the"]
+
+
+@pytest.mark.parametrize("hash_bits", [3, 62])
+def test_ids_stay_exact_when_the_memo_is_full_or_hashes_collide(monkeypatch, hash_bits):
+    monkeypatch.setattr("lakeloom.llm.tokens._MEMO_BYTES", 2000)
+    monkeypatch.setattr("lakeloom.llm.tokens.hash_terms", lambda runs: hash_terms(runs) % 2**hash_bits)
+    encoder = Encoder(Path(path_of(WORD_BPE)).read_text(encoding="utf-8"))
+    for text in (topical(number % 20, number) for number in range(40)):
+        column = pa.array([text], pa.large_string())
+        assert encoder.encode(column, Words.of(column), 2)[0].tolist() == ids_of(text)
+    assert encoder._known.cast(pa.binary()).total_values_length + encoder._known_ids.total_values_length <= 2000
